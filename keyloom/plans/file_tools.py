@@ -33,9 +33,9 @@ def number_files(
     return numbered
 
 
-def count_lines(spark: SparkSession, source: str) -> int:
+def count_lines(spark: SparkSession, source: str) -> DataFrame:
     """Count the lines of text files that are not blank."""
-    return count_nonblank(read_lines(spark, source)).first().n_nonblank
+    return count_nonblank(read_lines(spark, source))
 
 
 def audit_lines(numbered_lines: DataFrame, n_fields: int) -> Audit:

@@ -24,15 +24,11 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
-    return get_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-        }
-    )
+    spark = get_session({"spark.master": f"local[{cores}]", "spark.driver.memory": memory})
+    spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -15,7 +15,7 @@ from keyloom.operators.numbering import number_rows, number_runs
 # Part files carry five-digit numbers. With more of them, name order would not be line order.
 MAX_ORDERED_FILES = 100_000
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Spark counts a partition's rows in the low 33 bits of its increasing ids.
 _IDS_PER_PARTITION = 1 << 33
 

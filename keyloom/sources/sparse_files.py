@@ -8,6 +8,8 @@ A line is accepted or rejected as a whole. Indices must count from 1 and strictl
 values must be finite.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,38 +22,52 @@ from keyloom.storage import checkpoint
 NO_LABEL = -999
 
 # The parts of a line. Possessive repeats keep the matcher's stack flat on very long lines.
-_ID = r"[0-9]{1,18}"
 _LABEL = r"[+-]?[0-9]{1,9}"
-_ENTRY = r"[0-9]{1,9}:[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
-_MORE_ENTRIES = rf"(?:[ \t]{_ENTRY})*+"
+_VALUE = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
+
+
+class Limits(NamedTuple):
+    """The patterns of the ids and the indices that a reader accepts."""
+
+    id: str
+    idx: str
+
+    def entries(self) -> str:
+        return rf"(?:[ \t]{self.idx}:{_VALUE})*+"
+
+
+# In files from other tools a longer number is taken for damage. A table that was written out as
+# text may hold any 64-bit number.
+USUAL = Limits(id=r"[0-9]{1,18}", idx=r"[0-9]{1,9}")
+FULL_RANGE = Limits(id=r"-?[0-9]{1,19}", idx=r"[0-9]{1,19}")
 
 
-def parse_keyed(lines: DataFrame) -> Parsed:
+def parse_keyed(lines: DataFrame, limits: Limits = USUAL) -> Parsed:
     """``(position, id, label, features)``. Ids may repeat, while positions do not."""
     head = {"id": F.expr("bigint(fields[0])"), "label": _label(F.expr("fields[1]"))}
-    return _parse(lines, rf"{_ID}\t{_LABEL}{_MORE_ENTRIES}", head)
+    return _parse(lines, rf"{limits.id}\t{_LABEL}{limits.entries()}", head)
 
 
-def parse_vectors(lines: DataFrame) -> Parsed:
+def parse_vectors(lines: DataFrame, limits: Limits = USUAL) -> Parsed:
     """``(position, id, features)`` from the layout without labels."""
     head = {"id": F.expr("bigint(fields[0])")}
-    return _parse(lines, rf"{_ID}(?:\t{_ENTRY}{_MORE_ENTRIES})?", head)
+    return _parse(lines, rf"{limits.id}(?! ){limits.entries()}", head)
 
 
-def parse_plain(numbered_lines: DataFrame) -> Parsed:
+def parse_plain(numbered_lines: DataFrame, limits: Limits = USUAL) -> Parsed:
     """``(id, label, features)`` from LIBSVM lines, with the line number as id and as position."""
     lines = numbered_lines.withColumnRenamed("id", "position")
-    parsed = _parse(lines, _LABEL + _MORE_ENTRIES, {"label": _label(F.expr("fields[0]"))})
+    parsed = _parse(lines, _LABEL + limits.entries(), {"label": _label(F.expr("fields[0]"))})
     return parsed._replace(rows=parsed.rows.selectExpr("position AS id", "label", "features"))
 
 
-def parse_keyed_labels(lines: DataFrame) -> Parsed:
+def parse_keyed_labels(lines: DataFrame, limits: Limits = USUAL) -> Parsed:
     """``(position, id, label)`` from keyed lines, without looking at their entries."""
-    label = F.regexp_extract(trimmed("line"), rf"\A{_ID}\t({_LABEL})(?:[ \t]|\z)", 1)
+    label = F.regexp_extract(trimmed("line"), rf"\A{limits.id}\t({_LABEL})(?:[ \t]|\z)", 1)
     found = lines.where(is_nonblank("line")).withColumn("label", label)
     rows = found.where("label != ''").select(
         "position",
-        before_tab(trimmed("line")).try_cast("bigint").alias("id"),
+        before_tab(trimmed("line")).cast("bigint").alias("id"),
         _label(F.col("label")).alias("label"),
     )
     return Parsed(rows, found.where("label = ''").select("position", "line"))

@@ -85,7 +85,8 @@ def _deal(examples: DataFrame, problem: Problem) -> DataFrame:
     columns = [
         f"int(pmod(xxhash64(id), {problem.n_shards}) * {n_groups} + label_group) AS task",
         "label",
-        "features",
+        "features.idx AS indices",
+        "features.value AS amounts",
     ]
     if "offsets" in examples.columns:
         columns.append(f"filter(offsets, (_, slot) -> slot % {n_groups} = label_group) AS offsets")

@@ -18,16 +18,16 @@ class SvmSettings:
         tolerance: Training stops once every class's objective is proven to be within this share
             of its minimum.
         max_sweeps: Training also stops, with a warning, after this many passes over the shards.
-        shard_entries: The number of vector entries that one task holds. A task needs about 100
+        shard_entries: The number of vector entries that one task holds. A task needs about 60
             bytes of Python memory for each; larger shards agree in fewer sweeps.
     """
 
     cost: float = 1.0
     bias: float = 1.0
     loss: str = SQUARED_HINGE
-    tolerance: float = 0.005
+    tolerance: float = 0.008
     max_sweeps: int = 300
-    shard_entries: int = 4_000_000
+    shard_entries: int = 12_000_000
 
     def __post_init__(self) -> None:
         if self.loss not in (SQUARED_HINGE, HINGE):

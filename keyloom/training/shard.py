@@ -11,9 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Proposals overshoot the local optimum by this factor, which saves about a third of the sweeps.
-OVER_RELAXATION = 1.7
-# While shards still disagree, a refit only has to shrink its own error by this factor.
-SWEEP_REDUCTION = 1e-3
+OVER_RELAXATION = 1.8
+# A guard for the inner loops, which usually end after a few dozen steps.
 MAX_STEPS = 200
 
 _WEIGHTS = pa.list_(pa.float32())
@@ -110,15 +109,13 @@ class OneClass:
             sharpness *= 4
 
     def _newton(self, weights, slack, penalty, center, sharpness):
-        enough = None
         for _ in range(MAX_STEPS):
             active = slack > 0
             rows, forces = self.rows.where(active), np.minimum(sharpness * slack[active], self.cap)
             gradient = penalty * (weights - center) - rows.weighted_sum(forces * self.signs[active])
+            # The penalty makes the problem strongly convex, so the gradient bounds the error.
             error = gradient @ (gradient / self.share) / 2
-            if enough is None:
-                enough = SWEEP_REDUCTION * error if self.problem.n_shards > 1 else 0
-            if error <= max(enough, self.problem.tolerance / 10 * self.objective(weights, slack)):
+            if error <= self.problem.tolerance / 10 * self.objective(weights, slack):
                 break
             step = _conjugate_gradient(rows.where(forces < self.cap), sharpness, penalty, -gradient)
             change = self.signs * self.rows.times(step)
@@ -166,7 +163,7 @@ def propose(problem: Problem, examples: pa.Table, state: pa.Table | None) -> pa.
     the first sweep.
     """
     task = examples["task"][0].as_py()
-    rows, indices = _matrix(examples["features"].combine_chunks(), problem.bias)
+    rows, indices = _matrix(examples, problem.bias)
     shape = (len(problem.label_groups[0]), rows.width)
     if state is None:
         share = np.full(rows.width, 1 / problem.n_shards)
@@ -176,12 +173,12 @@ def propose(problem: Problem, examples: pa.Table, state: pa.Table | None) -> pa.
         share = state["share"].to_numpy()
         agreed, earlier, total_pull = (_dense(state[key]) for key in ("agreed", "proposal", "pull"))
 
-    # The coupling is the geometric mean of the least and the greatest curvature along a feature.
-    # A feature that no other shard has needs none.
-    stiffness = np.sqrt(0.25 + 2 * problem.cost * rows.column_squares())
+    # ADMM converges fastest when the coupling grows with the root of the curvature (Giselsson and
+    # Boyd, 2017), here taken per feature. A feature that no other shard has needs no coupling.
+    stiffness = np.sqrt(0.25 + 2 * problem.cost * rows.column_squares()) / 2
     if not np.isfinite(stiffness).all():
         raise ValueError("feature values are too large to train on")
-    coupling = np.where(share < 1, np.sqrt(np.maximum(share, 1 / 8)) * stiffness, 0)
+    coupling = np.where(share < 1, stiffness, 0)
     overshoot = np.where(share < 1, 1 if state is None else OVER_RELAXATION, 1)
 
     truth = examples["label"].to_numpy()
@@ -201,22 +198,22 @@ def propose(problem: Problem, examples: pa.Table, state: pa.Table | None) -> pa.
         strain = (share * total_pull[slot]) @ total_pull[slot] / 2
         totals.append((label, local.objective(start, slack), local.gain(forces), strain))
 
-    per_feature = _table(
-        rows.width, task, idx=indices, stiffness=stiffness, proposal=_lists(proposal), pull=_lists(pull)
-    )
+    per_class = {"proposal": _lists(proposal), "pull": _lists(pull)}
+    per_feature = _table(rows.width, task, idx=indices, stiffness=stiffness, **per_class)
     return pa.concat_tables([per_feature, _table(1, task, totals=[totals])])
 
 
-def _matrix(features: pa.ListArray, bias: float) -> tuple[SparseRows, pa.Array]:
+def _matrix(examples: pa.Table, bias: float) -> tuple[SparseRows, pa.Array]:
     """The vectors with the bias in front and renumbered columns, and each column's ``idx``."""
-    lengths = features.value_lengths().to_numpy().astype(np.int64)
+    lengths = pc.list_value_length(examples["indices"]).to_numpy().astype(np.int64)
     starts = np.cumsum(lengths) - lengths
-    entries = features.flatten()
-    coded = pa.array(np.insert(entries.field("idx").to_numpy(), starts, 0), pa.int64())
-    coded = coded.dictionary_encode()
-    values = np.insert(entries.field("value").to_numpy(), starts, max(bias, 0))
-    columns = coded.indices.to_numpy().astype(np.int64)
-    return SparseRows(lengths + 1, columns, values, len(coded.dictionary)), coded.dictionary
+
+    def flat(name: str, first: float) -> np.ndarray:
+        return np.insert(pc.list_flatten(examples[name]).to_numpy(), starts, first)
+
+    coded = pa.array(flat("indices", 0), pa.int64()).dictionary_encode()
+    columns, width = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+    return SparseRows(lengths + 1, columns, flat("amounts", max(bias, 0)), width), coded.dictionary
 
 
 def _dense(lists: pa.ChunkedArray) -> np.ndarray:
