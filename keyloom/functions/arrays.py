@@ -1,6 +1,6 @@
 """Support for expressions over arrays."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,8 @@ def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     Spark evaluates an expression that is used inside an array lambda anew for every element.
     """
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def int_array_sql(values: Iterable[int]) -> str:
+    """The SQL literal for an array of integers, which may be empty."""
+    return f"cast(array({', '.join(str(int(value)) for value in values)}) AS array<int>)"

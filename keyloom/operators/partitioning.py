@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is too small to have been split that far."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of an input that is too small to have been split that far.
+
+    Spreading by ``keys`` spares a later grouping by them its own shuffle.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def by_id(rows: DataFrame) -> DataFrame:

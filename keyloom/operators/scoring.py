@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.arrays import int_array_sql
 from keyloom.functions.sparse import with_bias
 from keyloom.model import LinearModel
 from keyloom.operators.lookup import fits_broadcast, lookup
@@ -21,7 +22,7 @@ class Scorer:
 
     def __init__(self, model: LinearModel):
         self._model = model
-        self._labels = f"cast(array({', '.join(map(str, model.labels))}) AS array<int>)"
+        self._labels = int_array_sql(model.labels)
         self._by_feature = _weights_by_feature(model)
         row_bytes = 48 + 8 * len(model.labels)
         self._size = (model.n_dim + 1) * row_bytes
@@ -35,7 +36,7 @@ class Scorer:
         ``keys`` must identify an example; it may name further columns to carry along.
         """
         features = with_bias(F.col("features"), self._model.bias)
-        entries = spread(examples).select(*keys, F.inline_outer(features))
+        entries = spread(examples, *keys).select(*keys, F.inline_outer(features))
         matched = lookup(entries, self._by_feature, ["idx"], "left", self._size)
         sums = (f"nvl(sum(value * weights[{slot}]), 0)" for slot in range(len(self._model.labels)))
         scores = f"cast(array({', '.join(sums)}) AS array<double>) AS scores"
@@ -70,6 +71,8 @@ def best_class(scores: DataFrame) -> DataFrame:
 def _weights_by_feature(model: LinearModel) -> DataFrame:
     if not model.labels:
         return model.weights.selectExpr("idx", "array(weight) AS weights")
-    by_class = model.weights.groupBy("idx").pivot("label", list(model.labels)).sum("weight")
+    # A pivot aggregates twice; partitioned by feature first, it shuffles only once.
+    features = model.weights.repartition("idx").groupBy("idx")
+    by_class = features.pivot("label", list(model.labels)).sum("weight")
     weights = ", ".join(f"nvl(`{label}`, 0)" for label in model.labels)
     return by_class.selectExpr("idx", f"array({weights}) AS weights")

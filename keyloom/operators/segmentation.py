@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.tokenizers import LETTER
+from keyloom.functions.arrays import int_array_sql
+from keyloom.functions.tokenizers import LETTER, words
 from keyloom.operators.lookup import lookup
 from keyloom.operators.partitioning import by_id
 from keyloom.storage import checkpoint
@@ -14,7 +15,7 @@ _OTHER = rf"[{LETTER}&&\P{{IsHan}}]"
 # Candidates come by position and longest first. Take each one that starts where the last ended.
 _GREEDY_WALK = """
     aggregate(
-        sort_array(collect_list(struct(start, -steps AS back, word)) FILTER (WHERE steps > 0)),
+        sort_array(collect_list(struct(start, -steps AS back, word))),
         named_struct('next', 0, 'tokens', cast(array() AS array<string>)),
         (walk, found) -> if(
             found.start = walk.next,
@@ -36,31 +37,32 @@ def segment(texts: DataFrame, lexicon: DataFrame, column: str = "keyword") -> Da
     known = checkpoint(lexicon.where(is_han_word).selectExpr("word", "true AS known").distinct())
     # Words of k different lengths hold k*k/2 characters between them, so this list stays short.
     [(lengths,)] = known.agg(F.collect_set(F.length("word"))).collect()
-    candidates = _candidates(by_id(texts.select("id", column)), column, sorted([1, *lengths]))
-    return (
-        lookup(candidates, known, ["word"], "left")
-        .where("known OR nvl(steps, 1) = 1")
+    has_han = F.coalesce(F.col(column).rlike(_HAN), F.lit(False))
+    unspaced = by_id(texts.where(has_han).select("id", column))
+    cut = (
+        lookup(_candidates(unspaced, column, sorted([1, *lengths])), known, ["word"], "left")
+        .where("known OR steps = 1")
         .groupBy("id")
         .agg(F.expr(_GREEDY_WALK).alias("tokens"))
     )
+    return cut.union(texts.where(~has_han).select("id", words(column)))
 
 
 def _candidates(texts: DataFrame, column: str, lengths: list[int]) -> DataFrame:
     """``(id, start, steps, word)`` for everything that could be a token.
 
-    A step is one Han character or one whole stretch of other letters. A text without any gives
-    one row of nulls.
+    A step is one Han character or one whole stretch of other letters.
     """
     step_and_what_follows = rf"(?=({_HAN}{{1,{lengths[-1]}}}|{_OTHER}+))(?:{_HAN}|{_OTHER}+)"
     windows = F.regexp_extract_all(F.lower(column), F.lit(step_and_what_follows), 1)
     options = f"""
         if(is_han,
-           transform(filter(array({", ".join(map(str, lengths))}), n -> n <= length(ahead)),
+           transform(filter({int_array_sql(lengths)}, n -> n <= length(ahead)),
                      n -> struct(n AS steps, substring(ahead, 1, n) AS word)),
-           if(ahead IS NULL, NULL, array(struct(1 AS steps, ahead AS word))))
+           array(struct(1 AS steps, ahead AS word)))
     """
     return (
-        texts.select("id", F.posexplode_outer(windows).alias("start", "ahead"))
+        texts.select("id", F.posexplode(windows).alias("start", "ahead"))
         .withColumn("is_han", F.col("ahead").rlike(rf"\A{_HAN}"))
-        .selectExpr("id", "start", f"inline_outer({options})")
+        .selectExpr("id", "start", f"inline({options})")
     )

@@ -47,10 +47,23 @@ def idf_entries(texts: DataFrame, tokens: Column, dictionary: DataFrame) -> Data
     return known.select("id", "term", "idx", unit_value("idf"))
 
 
-def binary_entries(texts: DataFrame, tokens: Column, dictionary: DataFrame) -> DataFrame:
-    """``(id, term, idx, value)``: ``1 / sqrt(k)`` for each of a text's k distinct known terms."""
+def binary_vectors(texts: DataFrame, tokens: Column, dictionary: DataFrame) -> DataFrame:
+    """``(id, features)``: ``1 / sqrt(k)`` for each of a text's k distinct known terms."""
     known = known_terms(by_id(texts).select("id", distinct_terms(tokens)), dictionary)
-    return known.select("id", "term", "idx", unit_value("1D"))
+    return pack_presence(known, "id")
+
+
+def pack_presence(indices: DataFrame, key: str) -> DataFrame:
+    """One unit-length vector per ``key`` with equal values at its distinct, non-null ``idx``.
+
+    Gathering bare indices takes less than half the time of scaling entries and packing them.
+    """
+    return (
+        indices.groupBy(key)
+        .agg(F.expr("sort_array(collect_list(idx)) AS idx"))
+        .selectExpr(key, "idx", "array_repeat(try_divide(1, sqrt(size(idx))), size(idx)) AS value")
+        .selectExpr(key, "arrays_zip(idx, value) AS features")
+    )
 
 
 def unit_value(weight: str) -> Column:
@@ -62,18 +75,26 @@ def unit_value(weight: str) -> Column:
     return F.expr(f"coalesce(try_divide({weight}, {length}), {weight}) AS value")
 
 
-def user_entries(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """``(keyword, user_name, idx, value)``: unit-length presence vectors of a keyword's buyers.
+def known_buyers(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Each keyword's distinct ``(keyword, user_name, idx)``; all unknown buyers are one null row.
 
-    Names match those of ``users`` without their padding. A keyword with no known buyer keeps one
-    row of nulls. Buyers are counted, never gathered, so a keyword may have any number of them.
+    Names match those of the dictionary ``users`` without their padding.
     """
     bought = pairs.where("keyword IS NOT NULL").withColumn("user_name", trimmed("user_name"))
-    matched = checkpoint(
+    return (
         lookup(bought, trimmed_users(users), ["user_name"], "left")
         .selectExpr("keyword", "nvl2(idx, user_name, NULL) AS user_name", "idx")
         .distinct()
     )
+
+
+def user_entries(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """``(keyword, user_name, idx, value)``: unit-length presence vectors of a keyword's buyers.
+
+    A keyword with no known buyer keeps one row of nulls. Buyers are counted, never gathered, so a
+    keyword may have any number of them.
+    """
+    matched = checkpoint(known_buyers(pairs, users))
     counts = matched.groupBy("keyword").agg(F.count("idx").alias("n_known"))
     return (
         lookup(matched, counts, ["keyword"])
@@ -120,6 +141,11 @@ def unpack(vectors: DataFrame) -> DataFrame:
     return vectors.select(*others, F.inline_outer("features"))
 
 
+def named_entries(vectors: DataFrame, names: DataFrame) -> DataFrame:
+    """The unpacked vectors with the columns of ``names``, such as the term, for each ``idx``."""
+    return lookup(unpack(vectors), names, ["idx"], "left")
+
+
 def attach_vectors(rows: DataFrame, vectors: DataFrame, how: str = "left") -> DataFrame:
     """Join packed vectors to ``rows`` by id. A row without one gets an empty vector."""
     return rows.join(vectors, "id", how).withColumn("features", F.expr("nvl(features, array())"))

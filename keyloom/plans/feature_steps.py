@@ -4,30 +4,32 @@
 or bring their own tokens.
 """
 
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.sparse import largest_index
 from keyloom.functions.text import after_tab, before_tab
 from keyloom.functions.tokenizers import TOKENIZERS, field_tokens, with_pairs
-from keyloom.operators.blocks import block_widths, concat_blocks
+from keyloom.operators.blocks import concat_vectors
 from keyloom.operators.dictionaries import dictionary_except, fit_dictionary, fit_user_dictionary
 from keyloom.operators.partitioning import spread
 from keyloom.operators.records import first_per_key, rekey_by_id
 from keyloom.operators.segmentation import segment
 from keyloom.operators.vectors import (
     attach_vectors,
-    binary_entries,
+    binary_vectors,
     idf_entries,
+    known_buyers,
     pack,
+    pack_presence,
     tfidf_entries,
-    user_entries,
 )
+from keyloom.plans.features import FeatureSet
 from keyloom.sources import delimited
 from keyloom.sources.delimited import read_delimited, write_delimited
-from keyloom.sources.lines import read_lines
+from keyloom.sources.lines import Parsed, read_lines
 from keyloom.sources.raw_files import (
     first_titles,
     parse_titles,
@@ -112,7 +114,7 @@ def vectorize_tokens(
     binary: bool = False,
     min_df: int = 2,
     rejects: str | None = None,
-) -> DataFrame:
+) -> FeatureSet:
     """Turn token files into unit-length TF-IDF or presence vectors.
 
     If ``dictionary`` holds none yet, one is fitted and written there. A stored one is used as it
@@ -125,10 +127,12 @@ def vectorize_tokens(
         fitted = fit_dictionary(texts, tokens, min_df)
         write_delimited(fitted, delimited.DICTIONARY, dictionary, append=True)
     terms = read_delimited(spark, delimited.DICTIONARY, dictionary)
-    entries = (binary_entries if binary else tfidf_entries)(texts, tokens, terms)
-    vectors = checkpoint(pack(entries, carry=["term"]))
+    if binary:
+        vectors = checkpoint(binary_vectors(texts, tokens, terms))
+    else:
+        vectors = checkpoint(pack(tfidf_entries(texts, tokens, terms)))
     write_vectors(vectors, target)
-    return vectors
+    return FeatureSet(vectors, terms.select("idx", "term"))
 
 
 def fit_idf_dictionary(
@@ -182,7 +186,7 @@ def vectorize_users(spark: SparkSession, source: str, dictionary: str, target: s
     protect_inputs(spark, target, source, dictionary)
     pairs = parse_user_pairs(read_lines(spark, source)).rows
     users = read_delimited(spark, delimited.USER_DICTIONARY, dictionary)
-    write_vectors(pack(user_entries(pairs, users), ["keyword"]), target, key="keyword")
+    write_vectors(pack_presence(known_buyers(pairs, users), "keyword"), target, key="keyword")
 
 
 def merge_blocks(
@@ -199,20 +203,12 @@ def merge_blocks(
     is as wide as the largest index found in it.
     """
     protect_inputs(spark, target, labels, *blocks)
-    numbered = (
-        _first_per_id(parse_vectors(read_lines(spark, path)).settle(strict=True)).selectExpr(
-            "id", f"{block_no} AS block_no", "inline(features)"
-        )
-        for block_no, path in enumerate(blocks)
-    )
-    entries = reduce(DataFrame.union, numbered)
+    vectors = [_first_per_id(parse_vectors(read_lines(spark, path))) for path in blocks]
     if widths is None:
-        by_block = dict.fromkeys(range(len(blocks)), 0) | block_widths(entries)
-    else:
-        by_block = dict(zip(range(len(blocks)), widths, strict=True))
-    given = _first_per_id(parse_keyed_labels(read_lines(spark, labels)).settle(strict=True))
-    write_keyed(attach_vectors(given, pack(concat_blocks(entries, by_block)), "full"), target)
+        widths = [block.agg(F.max(largest_index("features"))).first()[0] or 0 for block in vectors]
+    given = _first_per_id(parse_keyed_labels(read_lines(spark, labels)))
+    write_keyed(concat_vectors(given, vectors, widths, "full"), target)
 
 
-def _first_per_id(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, "id", ["position"]).drop("position")
+def _first_per_id(parsed: Parsed) -> DataFrame:
+    return first_per_key(parsed.settle(strict=True), "id", ["position"]).drop("position")

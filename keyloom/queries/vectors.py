@@ -68,8 +68,8 @@ def tfidf_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a dictionary on the token files and write their TF-IDF vectors."""
     source = text_files(spark, data_dir, "example_lines", "tokens")
     out = scratch_path(spark, "tfidf")
-    packed = vectorize_tokens(spark, source, f"{out}/dictionary", f"{out}/vectors")
-    return unpack(packed).select("id", "term", "idx", "value")
+    features = vectorize_tokens(spark, source, f"{out}/dictionary", f"{out}/vectors")
+    return vectors.named_entries(*features).select("id", "term", "idx", "value")
 
 
 _DOCUMENT_WORDS = f"(SELECT doc_id AS id, {sql.words('text')} AS tokens FROM documents)"
@@ -112,7 +112,8 @@ def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each keyword text by the accounts that bought it."""
     pairs = load_table(spark, data_dir, "keyword_users")
     entries = vectors.user_entries(pairs, fit_user_dictionary(pairs))
-    write_vectors(pack(entries, ["keyword"]), scratch_path(spark, "vectors"), key="keyword")
+    packed = vectors.pack_presence(entries, "keyword")
+    write_vectors(packed, scratch_path(spark, "vectors"), key="keyword")
     return entries
 
 

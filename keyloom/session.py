@@ -11,6 +11,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 4
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session for a job. Master, memory and partition counts come from ``spark-submit``."""
@@ -18,15 +20,28 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         SparkSession.builder.appName("keyloom")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of each column costs several JVM round trips.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Iterative jobs cycle through more generated classes than the default cache holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Running counts grow with the vocabulary, so they belong on disk, not on the heap.
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKS_DB)
     )
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
-    """A session on this machine, with one shuffle partition per core."""
-    spark = get_session({"spark.master": f"local[{cores}]", "spark.driver.memory": memory})
+    """A session on this machine, tuned for throughput, with one shuffle partition per core."""
+    spark = get_session(
+        {
+            "spark.master": f"local[{cores}]",
+            "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+            # With isolation, planner and tasks each compile their own copy of generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
+        }
+    )
     spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyloom.model import LinearModel
 from keyloom.operators.examples import unlabeled
 from keyloom.operators.scoring import Scorer
-from keyloom.operators.vectors import binary_entries
+from keyloom.operators.vectors import binary_vectors, unpack
 from keyloom.streaming.batches import start
 from keyloom.streaming.tables import BatchTable, UpsertTable
 
@@ -38,7 +38,7 @@ def vectorize(
     table = vectors_table(texts.sparkSession, folder)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.write(binary_entries(batch, tokens, dictionary).drop("term"), batch_id)
+        table.write(unpack(binary_vectors(batch, tokens, dictionary)), batch_id)
 
     return start(texts, process, folder, interval)
 

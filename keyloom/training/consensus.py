@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from keyloom.storage import ScratchTable
+from keyloom.functions.arrays import int_array_sql
+from keyloom.operators.examples import Profile
+from keyloom.storage import ScratchTable, checkpoint
 from keyloom.training import shard
 from keyloom.training.settings import SQUARED_HINGE, SvmSettings
 from keyloom.training.shard import Problem, propose
@@ -41,32 +43,35 @@ _PROPOSALS = from_arrow_schema(shard.PROPOSAL_SCHEMA)
 
 
 def fit_weights(
-    examples: DataFrame, labels: Sequence[int], n_entries: int, settings: SvmSettings
+    examples: DataFrame, labels: Sequence[int], extent: Profile, settings: SvmSettings
 ) -> DataFrame:
     """``(label, idx, weight)``: the non-zero weights of each of ``labels`` against the rest.
 
-    ``id`` must identify an example, and ``n_entries`` counts the entries of all of them. An
-    optional array ``offsets``, in the order of ``labels``, is added to an example's scores; a null
-    in it leaves the example out of that class's fit.
+    ``extent`` is the profile of the examples, which must all be labeled. An optional array
+    ``offsets``, in the order of ``labels``, is added to an example's scores; a null in it leaves
+    the example out of that class's fit.
     """
-    problem = _lay_out(examples, labels, n_entries, settings)
+    problem = _lay_out(examples, labels, extent, settings)
     tasks = _deal(examples, problem)
     if problem.n_shards == 1:
-        only = _sweep(tasks, None, problem)
-        return _weight_rows(_by_feature(only.rows, problem), "proposal", problem)
+        # A lone shard has nobody to agree with, so its first proposal is final.
+        final = _by_feature(_sweep(tasks, None, problem), problem)
+        return _weight_rows(final.withColumnRenamed("proposal", "agreed"), problem)
     tasks = tasks.sortWithinPartitions("task").persist()
     try:
-        final = _sweep_until_agreed(tasks, problem, settings.max_sweeps)
+        last = _sweep_until_agreed(tasks, problem, settings.max_sweeps)
     finally:
         tasks.unpersist()
-    return _weight_rows(_agree(_by_feature(final.rows, problem), problem), "agreed", problem)
+    weights = _weight_rows(_agree(_by_feature(last.rows, problem), problem), problem)
+    last.drop()
+    return weights
 
 
 def _lay_out(
-    examples: DataFrame, labels: Sequence[int], n_entries: int, settings: SvmSettings
+    examples: DataFrame, labels: Sequence[int], extent: Profile, settings: SvmSettings
 ) -> Problem:
     """Use as few shards as their size allows, and split the classes to occupy spare cores."""
-    n_shards = max(1, math.ceil(n_entries / settings.shard_entries))
+    n_shards = math.ceil((extent.n_entries + extent.n_rows) / settings.shard_entries)
     spare = examples.sparkSession.sparkContext.defaultParallelism // n_shards
     n_groups = max(min(spare, len(labels)), math.ceil(len(labels) / MAX_CLASSES_PER_TASK))
     return Problem(
@@ -82,16 +87,15 @@ def _lay_out(
 def _deal(examples: DataFrame, problem: Problem) -> DataFrame:
     """One partition per ``task``, which is a shard and a group of classes."""
     n_groups = len(problem.label_groups)
-    columns = [
-        f"int(pmod(xxhash64(id), {problem.n_shards}) * {n_groups} + label_group) AS task",
-        "label",
-        "features.idx AS indices",
-        "features.value AS amounts",
-    ]
+    vectors = examples.withColumns(
+        {"indices": F.col("features.idx"), "amounts": F.col("features.value")}
+    )
+    task = f"int(pmod(xxhash64(id), {problem.n_shards}) * {n_groups} + label_group) AS task"
+    columns = [task, "label", "indices", "amounts"]
     if "offsets" in examples.columns:
         columns.append(f"filter(offsets, (_, slot) -> slot % {n_groups} = label_group) AS offsets")
     return (
-        examples.withColumn("label_group", F.expr(f"explode(sequence(0, {n_groups - 1}))"))
+        vectors.withColumn("label_group", F.expr(f"explode(sequence(0, {n_groups - 1}))"))
         .selectExpr(*columns)
         .repartitionById(problem.n_shards * n_groups, "task")
     )
@@ -103,12 +107,12 @@ def _sweep_until_agreed(tasks: DataFrame, problem: Problem, max_sweeps: int) ->
     Each sweep's proposals are written to shared storage, so a lost executor costs part of one
     sweep. A sweep also measures the average of the proposals before it.
     """
-    current = _sweep(tasks, None, problem)
+    current = ScratchTable(_sweep(tasks, None, problem), "proposals")
     totals = _totals(current.rows)
     floors = dict.fromkeys(totals, 0.0)
     gap = 1.0
     for number in range(1, max_sweeps + 1):
-        following = _sweep(tasks, current.rows, problem)
+        following = ScratchTable(_sweep(tasks, current.rows, problem), "proposals")
         measured = _totals(following.rows)
         for label, row in measured.items():
             floors[label] = max(floors[label], totals[label].gain - row.strain)
@@ -133,22 +137,21 @@ def _relative_gap(objective: float, floor: float) -> float:
     return objective / floor - 1 if floor > 0 else math.inf
 
 
-def _sweep(tasks: DataFrame, previous: DataFrame | None, problem: Problem) -> ScratchTable:
+def _sweep(tasks: DataFrame, previous: DataFrame | None, problem: Problem) -> DataFrame:
+    """Every task's proposals, given the ``previous`` ones of all tasks."""
     shards = tasks.groupBy("task")
     if previous is None:
-        proposals = shards.applyInArrow(lambda rows: propose(problem, rows, None), _PROPOSALS)
-    else:
-        earlier = _by_feature(previous, problem)
-        state = (
-            earlier.drop("pull")
-            .join(_agree(earlier, problem), ["label_group", "idx"])
-            .select("task", "idx", "share", "proposal", "agreed", "pull")
-            .repartitionById(problem.n_shards * len(problem.label_groups), "task")
-        )
-        proposals = shards.cogroup(state.groupBy("task")).applyInArrow(
-            lambda rows, weights: propose(problem, rows, weights), _PROPOSALS
-        )
-    return ScratchTable(proposals, "proposals")
+        return shards.applyInArrow(lambda rows: propose(problem, rows, None), _PROPOSALS)
+    earlier = _by_feature(previous, problem)
+    state = (
+        earlier.drop("pull")
+        .join(_agree(earlier, problem), ["label_group", "idx"])
+        .select("task", "idx", "share", "proposal", "agreed", "pull")
+        .repartitionById(problem.n_shards * len(problem.label_groups), "task")
+    )
+    return shards.cogroup(state.groupBy("task")).applyInArrow(
+        lambda rows, weights: propose(problem, rows, weights), _PROPOSALS
+    )
 
 
 def _by_feature(proposals: DataFrame, problem: Problem) -> DataFrame:
@@ -178,10 +181,12 @@ def _totals(proposals: DataFrame) -> dict:
     return {row.label: row for row in per_class.collect()}
 
 
-def _weight_rows(by_feature: DataFrame, weights: str, problem: Problem) -> DataFrame:
-    groups = ", ".join(f"array({', '.join(map(str, group))})" for group in problem.label_groups)
+def _weight_rows(by_feature: DataFrame, problem: Problem) -> DataFrame:
+    """Checkpoint the agreed weights in their compact form, and list them one per row."""
+    groups = ", ".join(map(int_array_sql, problem.label_groups))
     return (
-        by_feature.selectExpr("label_group", "idx", f"posexplode({weights}) AS (slot, weight)")
+        checkpoint(by_feature.select("label_group", "idx", "agreed"))
+        .selectExpr("label_group", "idx", "posexplode(agreed) AS (slot, weight)")
         .where("weight != 0")
         .selectExpr(f"array({groups})[label_group][slot] AS label", "idx", "double(weight) weight")
     )

@@ -27,7 +27,7 @@ def train_binary(
 def _train(examples: DataFrame, extent: Profile, settings: SvmSettings) -> LinearModel:
     if extent.n_rows:
         rows = labeled(examples).select("id", "label", "features")
-        weights = fit_weights(rows, extent.labels, extent.n_rows + extent.n_entries, settings)
+        weights = fit_weights(rows, extent.labels, extent, settings)
     else:
         weights = small_table(examples.sparkSession, [], WEIGHTS_SCHEMA)
     return LinearModel(weights, extent.labels, extent.max_idx, settings.bias, settings.loss)

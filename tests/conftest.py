@@ -10,6 +10,13 @@ from tests import odd_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Jobs this short end before the optimizing compiler pays off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+
+def pytest_addoption(parser):
+    parser.addoption("--scale", default="sf0.001", help="the folder of TEST_DATA_DIR to test on")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,11 +24,10 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # Jobs this short end before the optimizing compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.log.level": "OFF",
         }
     )
@@ -37,8 +43,8 @@ def shuffling_spark(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir(pytestconfig) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("scale"))
 
 
 @pytest.fixture(scope="session")

@@ -51,13 +51,12 @@ def test_shards_agree_on_the_optimum_after_losing_their_cache(shuffling_spark, m
 
     monkeypatch.setattr(consensus, "_sweep", forgetful_sweep)
     scratch = Path(shared_folder(shuffling_spark).removeprefix("file:"))
-    before = set(scratch.glob("proposals-*"))
     examples = noisy_examples(300)
     settings = SvmSettings(cost=0.5, bias=2, shard_entries=900)
     model = train_one_vs_rest(examples_table(shuffling_spark, examples), settings)
 
     assert len(sweeps) > 3 and set(sweeps) == {2}
-    assert len(set(scratch.glob("proposals-*")) - before) == 1
+    assert not list(scratch.glob("proposals-*"))
     exact, weights = ExactSvm(examples, 0.5, bias=2), weights_by_class(model)
     for label in exact.labels:
         reached = objective(weights[label], labeled(examples), label, 0.5, bias=2)
