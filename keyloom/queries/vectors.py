@@ -118,10 +118,10 @@ def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNIT_ENTRIES_SQL = """
-    SELECT keyword_id, block_no, idx, coalesce(share / sqrt(sum(share ** 2) OVER vector), 0) AS value
-    FROM (SELECT *, value / nullif(max(abs(value)) OVER (PARTITION BY keyword_id, block_no), 0) share
+    SELECT keyword_id, block_no, idx,
+           coalesce(x / sqrt(sum(x * x) OVER (PARTITION BY keyword_id, block_no)), 0) AS value
+    FROM (SELECT *, value / nullif(max(abs(value)) OVER (PARTITION BY keyword_id, block_no), 0) x
           FROM (SELECT DISTINCT * FROM feature_entries))
-    WINDOW vector AS (PARTITION BY keyword_id, block_no)
 """
 
 

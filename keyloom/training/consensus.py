@@ -59,7 +59,7 @@ def fit_weights(
         return _weight_rows(final.withColumnRenamed("proposal", "agreed"), problem)
     tasks = tasks.sortWithinPartitions("task").persist()
     try:
-        last = _sweep_until_agreed(tasks, problem, settings.max_sweeps)
+        last = _sweep_until_agreed(tasks, problem, settings)
     finally:
         tasks.unpersist()
     weights = _weight_rows(_agree(_by_feature(last.rows, problem), problem), problem)
@@ -70,17 +70,19 @@ def fit_weights(
 def _lay_out(
     examples: DataFrame, labels: Sequence[int], extent: Profile, settings: SvmSettings
 ) -> Problem:
-    """Use as few shards as their size allows, and split the classes to occupy spare cores."""
+    """Use as few shards as their size allows, and split the classes to keep all cores busy."""
     n_shards = math.ceil((extent.n_entries + extent.n_rows) / settings.shard_entries)
-    spare = examples.sparkSession.sparkContext.defaultParallelism // n_shards
-    n_groups = max(min(spare, len(labels)), math.ceil(len(labels) / MAX_CLASSES_PER_TASK))
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(n_shards * math.ceil(len(labels) / MAX_CLASSES_PER_TASK) / cores)
+    n_groups = min(waves * cores // n_shards, len(labels))
     return Problem(
         label_groups=tuple(tuple(labels[group::n_groups]) for group in range(n_groups)),
         n_shards=n_shards,
         cost=float(settings.cost),
         bias=float(settings.bias),
         squared=settings.loss == SQUARED_HINGE,
-        tolerance=settings.tolerance,
+        # Several shards leave half of the tolerance to their disagreement.
+        tolerance=settings.tolerance / min(n_shards, 2),
     )
 
 
@@ -101,7 +103,7 @@ def _deal(examples: DataFrame, problem: Problem) -> DataFrame:
     )
 
 
-def _sweep_until_agreed(tasks: DataFrame, problem: Problem, max_sweeps: int) -> ScratchTable:
+def _sweep_until_agreed(tasks: DataFrame, problem: Problem, settings: SvmSettings) -> ScratchTable:
     """The proposals whose average is within the tolerance.
 
     Each sweep's proposals are written to shared storage, so a lost executor costs part of one
@@ -110,21 +112,20 @@ def _sweep_until_agreed(tasks: DataFrame, problem: Problem, max_sweeps: int) ->
     current = ScratchTable(_sweep(tasks, None, problem), "proposals")
     totals = _totals(current.rows)
     floors = dict.fromkeys(totals, 0.0)
-    gap = 1.0
-    for number in range(1, max_sweeps + 1):
+    for number in range(1, settings.max_sweeps + 1):
         following = ScratchTable(_sweep(tasks, current.rows, problem), "proposals")
         measured = _totals(following.rows)
         for label, row in measured.items():
             floors[label] = max(floors[label], totals[label].gain - row.strain)
         gap = max(_relative_gap(row.objective, floors[label]) for label, row in measured.items())
         log.info("sweep %d over %d shards: relative gap %.4g", number, problem.n_shards, gap)
-        if gap <= problem.tolerance:
+        if gap <= settings.tolerance:
             following.drop()
             return current
         current.drop()
         current, totals = following, measured
     warnings.warn(
-        f"training stopped after {max_sweeps} sweeps with a relative gap of {gap:.3g}",
+        f"training stopped after {number} sweeps with a relative gap of {gap:.3g}",
         RuntimeWarning,
         stacklevel=2,
     )

@@ -32,7 +32,10 @@ PROPOSAL_SCHEMA = pa.schema(
 
 
 class Problem(NamedTuple):
-    """What all tasks share. Task t fits ``label_groups[t % len(label_groups)]``."""
+    """What all tasks share. Task t fits ``label_groups[t % len(label_groups)]``.
+
+    ``tolerance`` is the share of its objective by which a refit may miss its own minimum.
+    """
 
     label_groups: tuple[tuple[int, ...], ...]
     n_shards: int
@@ -109,15 +112,22 @@ class OneClass:
             sharpness *= 4
 
     def _newton(self, weights, slack, penalty, center, sharpness):
+        """Step until the error is proven small and a step no longer gains much.
+
+        The second condition sharpens easy problems, on which the proof comes early, at little cost.
+        """
+        gained = np.inf
         for _ in range(MAX_STEPS):
             active = slack > 0
             rows, forces = self.rows.where(active), np.minimum(sharpness * slack[active], self.cap)
             gradient = penalty * (weights - center) - rows.weighted_sum(forces * self.signs[active])
-            # The penalty makes the problem strongly convex, so the gradient bounds the error.
-            error = gradient @ (gradient / self.share) / 2
-            if error <= self.problem.tolerance / 10 * self.objective(weights, slack):
+            error = self._error_bound(gradient)
+            allowed = self.problem.tolerance / 2 * self.objective(weights, slack)
+            if error <= allowed and min(error, gained / 20) <= allowed / 200:
                 break
-            step = _conjugate_gradient(rows.where(forces < self.cap), sharpness, penalty, -gradient)
+            curved, goal = rows.where(forces < self.cap), min(allowed / 2, error / 25)
+            step = self._conjugate_gradient(curved, sharpness, penalty, -gradient, goal)
+            gained = -gradient @ step / 2
             change = self.signs * self.rows.times(step)
             slope, bend = (penalty * step) @ (weights - center), (penalty * step) @ step
             length = self._line_search(slack, change, sharpness, slope, bend)
@@ -137,23 +147,29 @@ class OneClass:
             length = length + move if low < length + move < high else (low + high) / 2
         return length
 
+    def _conjugate_gradient(self, rows: SparseRows, scale, diagonal, wanted, goal):
+        """Roughly solve ``(diagonal + scale * rows' rows) x = wanted``.
+
+        The preconditioner is the damped diagonal of Hsia, Chiang and Lin (2018).
+        """
+        preconditioner = diagonal + 0.01 * scale * rows.column_squares()
+        solution, residual = np.zeros_like(wanted), wanted
+        direction = residual / preconditioner
+        size = initial = residual @ direction
+        for _ in range(MAX_STEPS):
+            image = diagonal * direction + rows.weighted_sum(scale * rows.times(direction))
+            length = size / (direction @ image)
+            solution, residual = solution + length * direction, residual - length * image
+            guess = residual / preconditioner
+            previous, size = size, residual @ guess
+            if size <= initial / 25 or self._error_bound(residual) <= goal:
+                break
+            direction = guess + size / previous * direction
+        return solution
 
-def _conjugate_gradient(rows: SparseRows, scale: float, diagonal, wanted):
-    """Roughly solve ``(diagonal + scale * rows' rows) x = wanted``."""
-    preconditioner = diagonal + 0.03 * scale * rows.column_squares()
-    solution, residual = np.zeros_like(wanted), wanted
-    direction = residual / preconditioner
-    size = initial = residual @ direction
-    for _ in range(MAX_STEPS):
-        image = diagonal * direction + rows.weighted_sum(scale * rows.times(direction))
-        length = size / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        guess = residual / preconditioner
-        previous, size = size, residual @ guess
-        if size <= 0.04 * initial:
-            break
-        direction = guess + size / previous * direction
-    return solution
+    def _error_bound(self, gradient) -> float:
+        """The penalty makes the objective strongly convex, so its gradient bounds its error."""
+        return gradient @ (gradient / self.share) / 2
 
 
 def propose(problem: Problem, examples: pa.Table, state: pa.Table | None) -> pa.Table:

@@ -125,8 +125,8 @@ class ExactSvm:
         return np.mean([row[1] == label and score > threshold for row, (label, score) in outcomes])
 
     def weights(self, label: int) -> dict:
-        weights = Counter()
-        for (_, _, vector), factor in zip(self.rows, self._coefficients.T[self.labels.index(label)]):
+        weights, factors = Counter(), self._coefficients[:, self.labels.index(label)]
+        for (_, _, vector), factor in zip(self.rows, factors):
             if factor:
                 weights.update({key: factor * value for key, value in vector.items()})
         return weights

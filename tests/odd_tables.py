@@ -121,7 +121,8 @@ TABLES = {
         {"m": ["4 3 2.000000", "10\t0 1.5 0 0 -0.25 ", "2\t1E-7 0.0 -0 0 0.125 ", "1\t0 0 0 0 0 "]}
     ),
     "keywords": [
-        (number * 2**33 - 5, text, (None, 0, 1, 2)[number % 4]) for number, text in enumerate(_TEXTS)
+        (number * 2**33 - 5, text, (None, 0, 1, 2)[number % 4])
+        for number, text in enumerate(_TEXTS)
     ],
     "keyword_users": [
         *[("blue pen", name) for name in ("u1", "u1", " u1", "U1", "u2 ", "once", "", None, "é")],

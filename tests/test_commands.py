@@ -52,7 +52,7 @@ def test_the_main_job_stores_every_stage_and_replaces_earlier_output(work):
     work.put("out/labels/part-stale", "stale\t9")
     work.run("classify-keyword-files @in @out")
     assert work.lines("out/labels") == [*KEYWORDS[:6], "box red\t1", *KEYWORDS[7:13], "Blue pen\t2"]
-    assert [line.split()[:2] for line in work.sorted("out/predictions")] == [["14", "2"], ["7", "1"]]
+    assert [line.split(" ")[0] for line in work.sorted("out/predictions")] == ["14\t2", "7\t1"]
     assert len(work.lines("out/features/labeled")) == 12
     assert [line.split()[1] for line in work.lines("out/features/unlabeled")] == ["-999"] * 2
     # Only "b" is in ten keywords, and it is in all of them.
@@ -116,7 +116,8 @@ def test_training_set_commands(work, capsys):
     assert work.sorted("thin") == ["1\t1 1:1.0", "2\t2 2:1.0"]
     work.run("profile-files @data @classes")
     assert work.lines("classes") == ["1", "2"]
-    assert {"n_added: 1", "n_fell_back: 1", "max_idx: 2"} <= set(capsys.readouterr().out.split("\n"))
+    printed = set(capsys.readouterr().out.splitlines())
+    assert {"n_added: 1", "n_fell_back: 1", "max_idx: 2"} <= printed
 
     work.run("fit-lift-files @data @lift")
     assert work.sorted("lift") == ["1\t1.5", "2\t1.5"]
