@@ -1,8 +1,8 @@
 """Tokenizers: expressions from a text to an array of tokens.
 
-All keep order and repeats, and give an empty array for null. Any function of the same shape,
-a pandas UDF included, can stand in for them. ``letter`` is the regular expression for one
-character that may be part of a token; all other characters separate tokens.
+All keep order and repeats, and give an empty array for null. Any function of the same shape can
+stand in for them. ``letter`` is the regular expression for one character that may be part of a
+token; all other characters separate tokens.
 """
 
 from collections.abc import Callable

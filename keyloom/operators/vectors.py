@@ -75,32 +75,27 @@ def unit_value(weight: str) -> Column:
     return F.expr(f"coalesce(try_divide({weight}, {length}), {weight}) AS value")
 
 
-def known_buyers(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """Each keyword's distinct ``(keyword, user_name, idx)``; all unknown buyers are one null row.
+def match_buyers(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """The distinct ``(keyword, user_name, idx)``, with a null ``idx`` for an unknown buyer.
 
     Names match those of the dictionary ``users`` without their padding.
     """
     bought = pairs.where("keyword IS NOT NULL").withColumn("user_name", trimmed("user_name"))
-    return (
-        lookup(bought, trimmed_users(users), ["user_name"], "left")
-        .selectExpr("keyword", "nvl2(idx, user_name, NULL) AS user_name", "idx")
-        .distinct()
-    )
+    return checkpoint(lookup(bought.distinct(), trimmed_users(users), ["user_name"], "left"))
 
 
-def user_entries(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """``(keyword, user_name, idx, value)``: unit-length presence vectors of a keyword's buyers.
+def buyer_entries(buyers: DataFrame) -> DataFrame:
+    """``(keyword, user_name, idx, value)``: unit-length presence vectors of matched buyers.
 
     A keyword with no known buyer keeps one row of nulls. Buyers are counted, never gathered, so a
     keyword may have any number of them.
     """
-    matched = checkpoint(known_buyers(pairs, users))
-    counts = matched.groupBy("keyword").agg(F.count("idx").alias("n_known"))
-    return (
-        lookup(matched, counts, ["keyword"])
-        .where("idx IS NOT NULL OR n_known = 0")
-        .selectExpr("keyword", "user_name", "idx", "try_divide(1, sqrt(n_known)) AS value")
+    counts = checkpoint(buyers.groupBy("keyword").agg(F.count("idx").alias("n_known")))
+    entries = lookup(buyers.where("idx IS NOT NULL"), counts, ["keyword"]).selectExpr(
+        "keyword", "user_name", "idx", "1 / sqrt(n_known) AS value"
     )
+    without_buyers = counts.where("n_known = 0").select("keyword")
+    return entries.unionByName(without_buyers, allowMissingColumns=True)
 
 
 def l2_normalize(entries: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:

@@ -21,7 +21,7 @@ from keyloom.operators.vectors import (
     attach_vectors,
     binary_vectors,
     idf_entries,
-    known_buyers,
+    match_buyers,
     pack,
     pack_presence,
     tfidf_entries,
@@ -186,7 +186,7 @@ def vectorize_users(spark: SparkSession, source: str, dictionary: str, target: s
     protect_inputs(spark, target, source, dictionary)
     pairs = parse_user_pairs(read_lines(spark, source)).rows
     users = read_delimited(spark, delimited.USER_DICTIONARY, dictionary)
-    write_vectors(pack_presence(known_buyers(pairs, users), "keyword"), target, key="keyword")
+    write_vectors(pack_presence(match_buyers(pairs, users), "keyword"), target, key="keyword")
 
 
 def merge_blocks(

@@ -111,10 +111,10 @@ BUYER_VECTORS_SQL = f"""
 def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each keyword text by the accounts that bought it."""
     pairs = load_table(spark, data_dir, "keyword_users")
-    entries = vectors.user_entries(pairs, fit_user_dictionary(pairs))
-    packed = vectors.pack_presence(entries, "keyword")
+    buyers = vectors.match_buyers(pairs, fit_user_dictionary(pairs))
+    packed = vectors.pack_presence(buyers, "keyword")
     write_vectors(packed, scratch_path(spark, "vectors"), key="keyword")
-    return entries
+    return vectors.buyer_entries(buyers)
 
 
 UNIT_ENTRIES_SQL = """

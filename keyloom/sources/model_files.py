@@ -5,6 +5,8 @@ The text form starts with the header ``n_dim n_classes bias``. Each class follow
 more slot holds its weight.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from keyloom.bounded import collect_bounded, small_table
 from keyloom.functions.text import after_tab, before_tab, is_nonblank
 from keyloom.model import BIAS_IDX, MAX_CLASSES, WEIGHTS_SCHEMA, LinearModel
 from keyloom.operators.partitioning import spread
+from keyloom.session import run_together
 from keyloom.sources.lines import read_lines, write_lines
-from keyloom.sources.tables import read_table
+from keyloom.sources.tables import read_table, store_table
 from keyloom.storage import is_complete
 
 # A line of zeros this long is half a gigabyte, which leaves room for the other weights.
@@ -23,17 +26,19 @@ _HEADER_SCHEMA = "labels array<int>, n_dim bigint, bias double, loss string"
 _SLOTS_PER_CHUNK = 4096
 
 
-def save_model(model: LinearModel, path: str) -> LinearModel:
+def save_model(model: LinearModel, path: str, companions: Iterable[Callable] = ()) -> LinearModel:
     """Store a model as tables, replacing earlier output, and return the stored model.
 
-    The header lies inside the weight table's folder and is written last, so a save that broke off
-    leaves no header at all rather than an old one.
+    The header lies inside the weight table's folder, so it goes first and comes back last. The
+    ``companions``, such as writes of the model's dictionaries, run in between. A save that broke
+    off therefore never looks complete.
     """
     spark = model.weights.sparkSession
-    model.weights.select("label", "idx", "weight").write.mode("overwrite").parquet(path)
+    weights = store_table(model.weights.select("label", "idx", "weight"), path)
+    run_together(spark, companions)
     header = (model.labels, model.n_dim, model.bias, model.loss)
     small_table(spark, [header], _HEADER_SCHEMA).write.parquet(_header_path(path))
-    return LinearModel(read_table(spark, path, WEIGHTS_SCHEMA), *header)
+    return LinearModel(weights, *header)
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
