@@ -24,7 +24,7 @@ def words(text: Column | str, letter: str = LETTER) -> Column:
 
 def chars(text: Column | str, letter: str = LETTER) -> Column:
     """The single characters, case kept: 'Ab.c' gives A, b, c."""
-    return _matches(text, f"({letter})")
+    return F.array_remove(F.split(F.array_join(_matches(text, f"({letter}+)"), ""), ""), "")
 
 
 def char_ngrams(text: Column | str, longest: int = 4, letter: str = LETTER) -> Column:

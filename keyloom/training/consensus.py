@@ -28,16 +28,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from keyloom.functions.arrays import int_array_sql
 from keyloom.operators.examples import Profile
 from keyloom.storage import ScratchTable, checkpoint
-from keyloom.training import shard
+from keyloom.training import newton, shard
+from keyloom.training.newton import Loss
 from keyloom.training.settings import SQUARED_HINGE, SvmSettings
 from keyloom.training.shard import Problem, propose
 
+cloudpickle.register_pickle_by_value(newton)
 cloudpickle.register_pickle_by_value(shard)
 
 log = logging.getLogger(__name__)
 
 # This bounds a task's weights by a small multiple of its shard.
 MAX_CLASSES_PER_TASK = 17
+# The first proposals know nothing of the other shards, so precision would be wasted on them.
+OPENING_TOLERANCE = 0.1
 
 _PROPOSALS = from_arrow_schema(shard.PROPOSAL_SCHEMA)
 
@@ -75,14 +79,13 @@ def _lay_out(
     cores = examples.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(n_shards * math.ceil(len(labels) / MAX_CLASSES_PER_TASK) / cores)
     n_groups = min(waves * cores // n_shards, len(labels))
+    # Several shards leave half of the tolerance to their disagreement.
+    tolerance = settings.tolerance / min(n_shards, 2)
     return Problem(
         label_groups=tuple(tuple(labels[group::n_groups]) for group in range(n_groups)),
         n_shards=n_shards,
-        cost=float(settings.cost),
-        bias=float(settings.bias),
-        squared=settings.loss == SQUARED_HINGE,
-        # Several shards leave half of the tolerance to their disagreement.
-        tolerance=settings.tolerance / min(n_shards, 2),
+        bias=settings.bias,
+        loss=Loss(settings.cost, settings.loss == SQUARED_HINGE, tolerance),
     )
 
 
@@ -109,7 +112,8 @@ def _sweep_until_agreed(tasks: DataFrame, problem: Problem, settings: SvmSetting
     Each sweep's proposals are written to shared storage, so a lost executor costs part of one
     sweep. A sweep also measures the average of the proposals before it.
     """
-    current = ScratchTable(_sweep(tasks, None, problem), "proposals")
+    opening = problem._replace(loss=problem.loss._replace(tolerance=OPENING_TOLERANCE))
+    current = ScratchTable(_sweep(tasks, None, opening), "proposals")
     totals = _totals(current.rows)
     floors = dict.fromkeys(totals, 0.0)
     for number in range(1, settings.max_sweeps + 1):

@@ -1,7 +1,7 @@
-"""What one task does in a sweep: refit a few classes to one shard, close to the agreed weights.
+"""What one task does in a sweep: propose weights for a few classes from one shard of examples.
 
-``consensus`` describes the whole method. This module depends on NumPy and Arrow alone and is
-shipped with the task, so executors need not have the package installed.
+``consensus`` describes the whole method. This module and ``newton`` depend on NumPy and Arrow
+alone and are shipped with the task, so executors need not have the package installed.
 """
 
 from typing import NamedTuple
@@ -10,10 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Proposals overshoot the local optimum by this factor, which saves about a third of the sweeps.
+from keyloom.training.newton import Loss, OneClass, SparseRows
+
+# Proposals overshoot the local optimum by this factor, which saves sweeps.
 OVER_RELAXATION = 1.8
-# A guard for the inner loops, which usually end after a few dozen steps.
-MAX_STEPS = 200
 
 _WEIGHTS = pa.list_(pa.float32())
 _TOTALS = pa.struct(
@@ -32,154 +32,35 @@ PROPOSAL_SCHEMA = pa.schema(
 
 
 class Problem(NamedTuple):
-    """What all tasks share. Task t fits ``label_groups[t % len(label_groups)]``.
-
-    ``tolerance`` is the share of its objective by which a refit may miss its own minimum.
-    """
+    """What all tasks share. Task t fits ``label_groups[t % len(label_groups)]``."""
 
     label_groups: tuple[tuple[int, ...], ...]
     n_shards: int
-    cost: float
     bias: float
-    squared: bool
-    tolerance: float
-
-
-class SparseRows:
-    """A sparse matrix stored row by row. No row is empty."""
-
-    def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int):
-        self.lengths, self.columns, self.values, self.width = lengths, columns, values, width
-        self.starts = np.cumsum(lengths) - lengths
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        products = weights[self.columns]
-        products *= self.values
-        return np.add.reduceat(products, self.starts)
-
-    def weighted_sum(self, factors: np.ndarray) -> np.ndarray:
-        products = np.repeat(factors, self.lengths)
-        products *= self.values
-        return np.bincount(self.columns, products, self.width)
-
-    def column_squares(self) -> np.ndarray:
-        return np.bincount(self.columns, self.values**2, self.width)
+    loss: Loss
 
-    def where(self, wanted: np.ndarray) -> "SparseRows":
-        if wanted.all():
-            return self
-        kept = np.repeat(wanted, self.lengths)
-        return SparseRows(self.lengths[wanted], self.columns[kept], self.values[kept], self.width)
 
+def propose(problem: Problem, examples: pa.Table, state: pa.Table | None) -> pa.Table:
+    """Refit the task's classes close to the agreed weights.
 
-class OneClass:
-    """One class against the rest on one shard. A row's slack is ``target - sign * w.x``.
-
-    ``share`` is this shard's part of each weight's penalty.
-    """
-
-    def __init__(self, problem: Problem, rows: SparseRows, signs, targets, share):
-        self.problem, self.rows, self.share = problem, rows, share
-        self.signs, self.targets = signs, targets
-        self.cap = np.inf if problem.squared else problem.cost
-
-    def slack(self, weights):
-        return self.targets - self.signs * self.rows.times(weights)
-
-    def objective(self, weights, slack) -> float:
-        """This shard's part of the training objective."""
-        missed = np.maximum(slack, 0)
-        loss = missed @ missed if self.problem.squared else missed.sum()
-        return self.problem.cost * loss + (self.share * weights) @ weights / 2
-
-    def gain(self, forces) -> float:
-        """This shard's part of the dual objective, before the length of the total pull."""
-        squares = forces @ forces / (4 * self.problem.cost) if self.problem.squared else 0
-        return forces @ self.targets - squares
-
-    def refit(self, weights, slack, penalty, center):
-        """Minimize the loss plus ``penalty * (w - center)^2 / 2``; return weights and row forces.
-
-        The plain hinge has a kink, so it is approached by ever sharper rounded hinges.
-        """
-        sharpness = 2 * self.problem.cost
-        while True:
-            weights, slack = self._newton(weights, slack, penalty, center, sharpness)
-            forces = np.clip(sharpness * slack, 0, self.cap)
-            rounding = 0 if self.problem.squared else np.maximum(slack, 0) @ (self.cap - forces)
-            if not rounding > self.problem.tolerance / 2 * self.objective(weights, slack):
-                return weights, forces
-            sharpness *= 4
-
-    def _newton(self, weights, slack, penalty, center, sharpness):
-        """Step until the error is proven small and a step no longer gains much.
-
-        The second condition sharpens easy problems, on which the proof comes early, at little cost.
-        """
-        gained = np.inf
-        for _ in range(MAX_STEPS):
-            active = slack > 0
-            rows, forces = self.rows.where(active), np.minimum(sharpness * slack[active], self.cap)
-            gradient = penalty * (weights - center) - rows.weighted_sum(forces * self.signs[active])
-            error = self._error_bound(gradient)
-            allowed = self.problem.tolerance / 2 * self.objective(weights, slack)
-            if error <= allowed and min(error, gained / 20) <= allowed / 200:
-                break
-            curved, goal = rows.where(forces < self.cap), min(allowed / 2, error / 25)
-            step = self._conjugate_gradient(curved, sharpness, penalty, -gradient, goal)
-            gained = -gradient @ step / 2
-            change = self.signs * self.rows.times(step)
-            slope, bend = (penalty * step) @ (weights - center), (penalty * step) @ step
-            length = self._line_search(slack, change, sharpness, slope, bend)
-            weights, slack = weights + length * step, slack - length * change
-        return weights, slack
-
-    def _line_search(self, slack, change, sharpness, slope, bend) -> float:
-        """The step length at which the derivative vanishes, by bracketed Newton steps."""
-        low, high, length = 0.0, np.inf, 1.0
-        for _ in range(MAX_STEPS):
-            forces = np.clip(sharpness * (slack - length * change), 0, self.cap)
-            curved = change[(forces > 0) & (forces < self.cap)]
-            move = (forces @ change - slope - length * bend) / (bend + sharpness * curved @ curved)
-            if abs(move) <= 1e-3 * length:
-                return length + move
-            low, high = (length, high) if move > 0 else (low, length)
-            length = length + move if low < length + move < high else (low + high) / 2
-        return length
-
-    def _conjugate_gradient(self, rows: SparseRows, scale, diagonal, wanted, goal):
-        """Roughly solve ``(diagonal + scale * rows' rows) x = wanted``.
-
-        The preconditioner is the damped diagonal of Hsia, Chiang and Lin (2018).
-        """
-        preconditioner = diagonal + 0.01 * scale * rows.column_squares()
-        solution, residual = np.zeros_like(wanted), wanted
-        direction = residual / preconditioner
-        size = initial = residual @ direction
-        for _ in range(MAX_STEPS):
-            image = diagonal * direction + rows.weighted_sum(scale * rows.times(direction))
-            length = size / (direction @ image)
-            solution, residual = solution + length * direction, residual - length * image
-            guess = residual / preconditioner
-            previous, size = size, residual @ guess
-            if size <= initial / 25 or self._error_bound(residual) <= goal:
-                break
-            direction = guess + size / previous * direction
-        return solution
-
-    def _error_bound(self, gradient) -> float:
-        """The penalty makes the objective strongly convex, so its gradient bounds its error."""
-        return gradient @ (gradient / self.share) / 2
+    ``state`` holds the shard's last proposals beside what all shards agreed on; the first sweep
+    has none. The result has one row per feature of the shard:
 
+    * ``proposal``: per class, the refitted weight plus the shard's running disagreement.
+    * ``stiffness``: how much this shard's proposal counts in the average.
+    * ``pull``: per class, this shard's part of the weight that the dual variables stand for.
 
-def propose(problem: Problem, examples: pa.Table, state: pa.Table | None) -> pa.Table:
-    """One row per feature of the shard with the proposed weights, and one row of totals.
-
-    ``state`` holds the shard's last proposals beside what all shards agreed on. There is none in
-    the first sweep.
+    One more row holds the shard's part of each class's ``totals``: the ``objective`` of the agreed
+    weights, and the two terms of the dual objective ``gain - strain``. The strain, half the
+    squared length of the summed pull, belongs to the sweep before.
     """
     task = examples["task"][0].as_py()
     rows, indices = _matrix(examples, problem.bias)
+    copies = _count_copies(examples)
+    distinct = copies > 0
+    rows, copies = rows.where(distinct), copies[distinct]
+    truth = examples["label"].to_numpy()[distinct]
+
     shape = (len(problem.label_groups[0]), rows.width)
     if state is None:
         share = np.full(rows.width, 1 / problem.n_shards)
@@ -191,26 +72,27 @@ def propose(problem: Problem, examples: pa.Table, state: pa.Table | None) -> pa.
 
     # ADMM converges fastest when the coupling grows with the root of the curvature (Giselsson and
     # Boyd, 2017), here taken per feature. A feature that no other shard has needs no coupling.
-    stiffness = np.sqrt(0.25 + 2 * problem.cost * rows.column_squares()) / 2
+    stiffness = np.sqrt(0.25 + 2 * problem.loss.cost * rows.weighted_squares(copies)) / 2
     if not np.isfinite(stiffness).all():
         raise ValueError("feature values are too large to train on")
     coupling = np.where(share < 1, stiffness, 0)
     overshoot = np.where(share < 1, 1 if state is None else OVER_RELAXATION, 1)
+    penalty = share + coupling
 
-    truth = examples["label"].to_numpy()
     offsets = _dense(examples["offsets"]) if "offsets" in examples.column_names else None
     proposal, pull, totals = np.zeros(shape, np.float32), np.zeros(shape, np.float32), []
     for slot, label in enumerate(problem.label_groups[task % len(problem.label_groups)]):
         signs = np.where(truth == label, 1.0, -1.0)
-        targets = np.ones(len(signs)) if offsets is None else 1 - signs * offsets[slot]
+        targets = np.ones(len(signs)) if offsets is None else 1 - signs * offsets[slot, distinct]
         used = ~np.isnan(targets)
-        local = OneClass(problem, rows.where(used), signs[used], targets[used], share)
+        local = OneClass(
+            problem.loss, rows.where(used), copies[used], signs[used], targets[used], share
+        )
         start = agreed[slot].astype(float)
         slack, debt = local.slack(start), np.where(share < 1, earlier[slot] - start, 0)
-        penalty = share + coupling
         weights, forces = local.refit(start, slack, penalty, coupling * (start - debt) / penalty)
         proposal[slot] = start + overshoot * (weights - start) + debt
-        pull[slot] = local.rows.weighted_sum(forces * local.signs)
+        pull[slot] = local.pull(forces)
         strain = (share * total_pull[slot]) @ total_pull[slot] / 2
         totals.append((label, local.objective(start, slack), local.gain(forces), strain))
 
@@ -219,6 +101,22 @@ def propose(problem: Problem, examples: pa.Table, state: pa.Table | None) -> pa.
     return pa.concat_tables([per_feature, _table(1, task, totals=[totals])])
 
 
+def _count_copies(examples: pa.Table) -> np.ndarray:
+    """For the first of each set of equal examples their number, and 0 for the others."""
+    keys = {"label": examples["label"]}
+    for name in {"indices", "amounts", "offsets"}.intersection(examples.column_names):
+        # Arrow cannot group by a list, but it can by the list's bytes.
+        items = pc.list_flatten(examples[name]).to_numpy()
+        bounds = np.append(0, pc.list_value_length(examples[name])).cumsum() * items.itemsize
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(items)]
+        spelled = pa.Array.from_buffers(pa.large_binary(), len(examples), buffers)
+        keys[name] = spelled.dictionary_encode().indices
+    numbered = pa.table(keys | {"row": np.arange(len(examples))})
+    groups = numbered.group_by(list(keys), use_threads=False)
+    found = groups.aggregate([("row", "min"), ("row", "count")])
+    return np.bincount(found["row_min"], found["row_count"], len(examples))
+
+
 def _matrix(examples: pa.Table, bias: float) -> tuple[SparseRows, pa.Array]:
     """The vectors with the bias in front and renumbered columns, and each column's ``idx``."""
     lengths = pc.list_value_length(examples["indices"]).to_numpy().astype(np.int64)

@@ -28,7 +28,7 @@ def noisy_examples(count: int) -> list[Example]:
         own = [10 * label + chance.randint(1, 14) for _ in range(2)]
         indices = [*own, *(chance.randint(1, 400) for _ in range(2))]
         examples.append((row_id, label, {idx: chance.uniform(0.2, 0.8) for idx in indices}))
-    return examples
+    return examples + [(-10 - copy, *examples[9][1:]) for copy in range(3)]
 
 
 def weights_by_class(model: LinearModel) -> dict[int, dict[int, float]]:

@@ -6,7 +6,7 @@ import pytest
 
 from keyloom.storage import shared_folder
 from keyloom.training import consensus
-from keyloom.training.settings import HINGE, SvmSettings
+from keyloom.training.settings import HINGE, SQUARED_HINGE, SvmSettings
 from keyloom.training.svm import train_binary, train_one_vs_rest
 from tests.brute_force import ExactSvm, hinge_lower_bound, labeled, objective
 from tests.comparison import rows
@@ -35,6 +35,14 @@ def test_a_target_that_never_occurs_is_still_trained(spark):
     assert rows(model.weights) == [(1, 0, -0.666667)]
 
 
+@pytest.mark.parametrize(("loss", "weight"), [(SQUARED_HINGE, 400 / 801), (HINGE, 1)])
+def test_every_copy_of_an_example_counts(spark, loss, weight):
+    copies = [(row_id, 1 if row_id % 4 else 2, {5: 1.0}) for row_id in range(400)]
+    settings = SvmSettings(bias=0, loss=loss, tolerance=1e-4)
+    [row] = train_binary(examples_table(spark, copies), 1, settings).weights.collect()
+    assert row == (1, 5, pytest.approx(weight, abs=1e-3))
+
+
 def test_no_labels_give_a_model_without_classes(spark):
     model = train_one_vs_rest(examples_table(spark, [(1, None, {1: 1.0})]))
     assert (model.labels, rows(model.weights)) == ((), [])
