@@ -115,7 +115,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation, default) -> None:
-    flag, shown = "--" + name.replace("_", "-"), f"default: {default}" if default else None
+    flag = "--" + name.replace("_", "-")
+    shown = None if default is None or annotation is bool else f"default: {default}"
     command.add_argument(flag, default=default, help=shown, **_conversion(annotation))
 
 

@@ -17,7 +17,7 @@ from keyloom.operators.partitioning import spread
 from keyloom.session import run_together
 from keyloom.sources.lines import read_lines, write_lines
 from keyloom.sources.tables import read_table, store_table
-from keyloom.storage import is_complete
+from keyloom.storage import data_files, is_complete
 
 # A line of zeros this long is half a gigabyte, which leaves room for the other weights.
 MAX_TEXT_DIMENSION = 250_000_000
@@ -50,7 +50,8 @@ def load_model(spark: SparkSession, path: str, legacy_bias: bool = False) -> Lin
     """The model at ``path``, in either form. ``legacy_bias`` is that of ``parse_text_model``."""
     if not has_model(spark, path):
         return parse_text_model(read_lines(spark, path), legacy_bias)
-    header = read_table(spark, f"{_header_path(path)}/part-*", _HEADER_SCHEMA).first()
+    [header_file] = data_files(spark, _header_path(path))
+    header = read_table(spark, header_file, _HEADER_SCHEMA).first()
     weights = read_table(spark, path, WEIGHTS_SCHEMA)
     return LinearModel(weights, tuple(header.labels), header.n_dim, header.bias, header.loss)
 
