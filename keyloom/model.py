@@ -23,7 +23,8 @@ class LinearModel:
 
     ``weights`` has a row ``(label, idx, weight)`` per weight; absent weights are 0. ``labels``
     lists every class in ascending order, also those without any weight. ``n_dim`` is the largest
-    feature index. If ``bias`` is positive, every example has that value at index 0.
+    feature index. If ``bias`` is positive, every example has that value at index 0. Where they
+    are known, ``loss`` and ``blocks`` tell how and on which feature blocks it was trained.
     """
 
     weights: DataFrame
@@ -31,6 +32,7 @@ class LinearModel:
     n_dim: int
     bias: float = 1.0
     loss: str | None = None
+    blocks: tuple[str, ...] = ()
 
     @classmethod
     def from_weights(cls, weights: DataFrame, bias: float = 1.0) -> "LinearModel":

@@ -19,11 +19,12 @@ from keyloom.sources.lines import read_lines, write_lines
 from keyloom.sources.tables import read_table, store_table
 from keyloom.storage import data_files, is_complete
 
-# A line of zeros this long is half a gigabyte, which leaves room for the other weights.
-MAX_TEXT_DIMENSION = 250_000_000
+# A line with this many slots is at least 100 MB long, and stays under Spark's 2 GB when full.
+MAX_TEXT_DIMENSION = 50_000_000
 
-_HEADER_SCHEMA = "labels array<int>, n_dim bigint, bias double, loss string"
+_HEADER_SCHEMA = "labels array<int>, n_dim bigint, bias double, loss string, blocks array<string>"
 _SLOTS_PER_CHUNK = 4096
+_CHUNK = f"(?:[^ ]++ *+){{1,{_SLOTS_PER_CHUNK}}}+"
 
 
 def save_model(model: LinearModel, path: str, companions: Iterable[Callable] = ()) -> LinearModel:
@@ -36,7 +37,7 @@ def save_model(model: LinearModel, path: str, companions: Iterable[Callable] = (
     spark = model.weights.sparkSession
     weights = store_table(model.weights.select("label", "idx", "weight"), path)
     run_together(spark, companions)
-    header = (model.labels, model.n_dim, model.bias, model.loss)
+    header = (model.labels, model.n_dim, model.bias, model.loss, model.blocks)
     small_table(spark, [header], _HEADER_SCHEMA).write.parquet(_header_path(path))
     return LinearModel(weights, *header)
 
@@ -51,9 +52,9 @@ def load_model(spark: SparkSession, path: str, legacy_bias: bool = False) -> Lin
     if not has_model(spark, path):
         return parse_text_model(read_lines(spark, path), legacy_bias)
     [header_file] = data_files(spark, _header_path(path))
-    header = read_table(spark, header_file, _HEADER_SCHEMA).first()
+    labels, n_dim, bias, loss, blocks = read_table(spark, header_file, _HEADER_SCHEMA).first()
     weights = read_table(spark, path, WEIGHTS_SCHEMA)
-    return LinearModel(weights, tuple(header.labels), header.n_dim, header.bias, header.loss)
+    return LinearModel(weights, tuple(labels), n_dim, bias, loss, tuple(blocks))
 
 
 def write_text_model(model: LinearModel, path: str) -> None:
@@ -106,16 +107,22 @@ def parse_text_model(lines: DataFrame, legacy_bias: bool = False) -> LinearModel
     served the last feature. ``legacy_bias`` reads them that way.
     """
     is_class = F.contains("line", F.lit("\t"))
+    # Cutting a line into chunks first keeps a task from holding a string for each of its slots.
+    chunks = F.regexp_extract_all(after_tab("line"), F.lit(_CHUNK), 0)
     spelled = spread(lines.where(is_nonblank("line")).select("line")).select(
         F.when(~is_class, F.col("line")).alias("header"),
         F.when(is_class, before_tab("line").try_cast("int")).alias("label"),
-        F.when(is_class, F.array_remove(F.split(after_tab("line"), " "), "")).alias("numbers"),
+        F.when(is_class, chunks).alias("chunks"),
     )
-    outline = spelled.selectExpr("label", "header", "size(numbers) AS n_slots")
+    in_last_chunk = "regexp_count(try_element_at(chunks, -1), '[^ ]+')"
+    n_slots = f"nvl((size(chunks) - 1) * {_SLOTS_PER_CHUNK} + {in_last_chunk}, 0) AS n_slots"
+    outline = spelled.selectExpr("label", "header", n_slots)
     labels, n_dim, bias = _check_outline(collect_bounded(outline, MAX_CLASSES + 1, "model lines"))
 
     weights = (
-        spelled.selectExpr("label", "posexplode_outer(numbers) AS (slot, number)")
+        spelled.selectExpr("label", "posexplode_outer(chunks) AS (chunk, text)")
+        .selectExpr("label", "chunk", "posexplode(array_remove(split(text, ' '), '')) (at, number)")
+        .withColumn("slot", F.expr(f"chunk * {_SLOTS_PER_CHUNK} + at"))
         .where("number != '0'")
         .selectExpr(
             "label",

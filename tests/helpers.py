@@ -2,7 +2,8 @@
 
 import random
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,13 @@ def written_lines(folder: Path | str) -> list[str]:
     return b"".join(file.read_bytes() for file in files).decode().split("\n")[:-1]
 
 
+def run_ahead(spark: SparkSession, folder: str, queries: Iterable[Callable]):
+    """Yield each query's future result. A few run at a time, since one leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(lambda q=query: q(spark, folder).toArrow()) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that computed ``rows``."""
     rows.collect()

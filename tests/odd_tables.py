@@ -65,6 +65,9 @@ _TEXTS = [
     "blue pen",
 ]
 
+_TERMS = ["\ufeffa", "red", "blue", "pen", "a", "null", "NaN", "007", "#x", '"q', "\\", " ", "北京"]
+_WORDS = ["北京", "北京", "鲜花", "鲜花店", "京鲜", "𠀁𠀂", "", " 店", "abc", "店a"]
+
 _SPARSE_BODIES = [
     *["1 1:0.5 3:-1e-2", "+2\t2:1 4:0", "-999 1:1", "1", "2 1:.5 2:5. 999999999:1E+0", "-1 2:2"],
     *["1 0:1", "1 2:1 1:1", "1 1:1 1:1", "1 1:NaN", "1 1:1e999", "1 1:", "1  1:1", "x 1:1"],
@@ -149,14 +152,7 @@ TABLES = {
         *[(1, 0, 0.25), (1, 1, 1.5), (1, 2, 1.0), (1, 3, 0.0001), (1, 4, 0.00009)],
         *[(2, 0, 0.25), (2, 2, 2.0), (2, 3, -2.0), (2, 4096, -0.0001), (5, 2, 0.0)],
     ],
-    "term_dictionary": [
-        (term, 3 * number + 1, 0.1 * number + 1e-9)
-        for number, term in enumerate(
-            ["\ufeffa", "red", "blue", "pen", "a", "null", "NaN", "007", "#x", '"q', "\\", " ", "北京"]
-        )
-    ],
-    "lexicon": [
-        (word,) for word in ("北京", "北京", "鲜花", "鲜花店", "京鲜", "𠀁𠀂", "", " 店", "abc", "店a")
-    ],
+    "term_dictionary": [(term, 3 * at + 1, 0.1 * at + 1e-9) for at, term in enumerate(_TERMS)],
+    "lexicon": [(word,) for word in _WORDS],
     "documents": [(1, "One two\ntwo"), (2, "two THREE"), (3, "three one"), (4, None), (5, "")],
 }

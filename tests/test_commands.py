@@ -79,6 +79,8 @@ def test_titles_and_buyers_decide_where_the_text_cannot(work):
     work.run("classify-with-side-files @keywords @titles @users @out")
     assert [line[-1] for line in work.lines("out/labels")] == list("121212")
     assert work.lines("out/rejected/titles") == ["short"]
+    with pytest.raises(ValueError, match="not just keyword text"):
+        work.run("classify-delivery @out @keywords @answers")
 
 
 def test_a_stored_classifier_is_not_fitted_again(spark, work):
