@@ -31,6 +31,7 @@ def feature_lift(counts: DataFrame) -> DataFrame:
     counts = checkpoint(counts)
     totals = collect_bounded(counts.groupBy("label").agg(F.sum("n")), MAX_CLASSES, "classes")
     n_entries = sum(total for _, total in totals)
+    # The check above bounds this table, and with it the broadcast.
     per_class = small_table(counts.sparkSession, totals, "label int, class_total bigint")
     return (
         counts.join(F.broadcast(per_class), "label")

@@ -76,25 +76,37 @@ def read_delimited(
     lines that agree in the field ``unique``, only the first counts.
     """
     types = StructType.fromDDL(layout.schema)
-    pattern = r"(?s)\A"
-    for literal, name, _, _ in Formatter().parse(layout.template):
-        is_number = isinstance(types[name].dataType, NumericType)
-        pattern += re.escape(literal) + (r"([-+.\w]*)" if is_number else "(.*?)")
-    pattern += r"\z"
-
-    lines = read_numbered_lines(spark, path) if layout.numbered_by else read_lines(spark, path)
+    if layout.numbered_by:
+        place = layout.numbered_by
+        lines = read_numbered_lines(spark, path).withColumnRenamed("id", place)
+    else:
+        place, lines = "position", read_lines(spark, path)
+
+    # One match puts a line break, which no line holds, before each field. Passing the pieces through
+    # a generator keeps Spark from repeating the match for every column and filter.
+    groups = "".join(f"\n${group}" for group in range(1, len(types) + 1))
+    pieces = F.split(F.regexp_replace("line", _pattern(layout, types), groups), "\n")
+    matched = lines.where("line != ''").withColumn("pieces", F.explode(F.array(pieces)))
     failure = F.raise_error(F.concat(F.lit(f"malformed line in {path}: "), "line"))
-    line = F.when(F.col("line").rlike(pattern), F.col("line")).otherwise(failure)
-    columns = [F.col("id").alias(layout.numbered_by)] if layout.numbered_by else ["position"]
+    columns = []
     for group, field in enumerate(types, start=1):
-        text = F.regexp_extract(line, pattern, group)
+        text = F.coalesce(F.get("pieces", group), failure)
         columns.append(_parse(text, field.dataType, layout.separators, failure).alias(field.name))
-    rows = lines.where("line != ''").select(*columns)
+    rows = matched.select(place, *columns)
     if unique is not None:
-        rows = checkpoint(first_per_key(rows, unique, [layout.numbered_by or "position"]))
+        rows = checkpoint(first_per_key(rows, unique, [place]))
     return rows.drop("position")
 
 
+def _pattern(layout: Layout, types: StructType) -> str:
+    """The regular expression for a whole line, with one group per field."""
+    parts = []
+    for literal, name, _, _ in Formatter().parse(layout.template):
+        is_number = isinstance(types[name].dataType, NumericType)
+        parts += [re.escape(literal), r"([-+.\w]*)" if is_number else "(.*?)"]
+    return rf"(?s)\A{''.join(parts)}\z"
+
+
 def _spell(value: Column, data_type: DataType, separators: Sequence[str]) -> Column:
     if not isinstance(data_type, ArrayType):
         return value

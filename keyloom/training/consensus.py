@@ -79,13 +79,15 @@ def _lay_out(
     cores = examples.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(n_shards * math.ceil(len(labels) / MAX_CLASSES_PER_TASK) / cores)
     n_groups = min(waves * cores // n_shards, len(labels))
-    # Several shards leave half of the tolerance to their disagreement.
-    tolerance = settings.tolerance / min(n_shards, 2)
+    # Half of the tolerance is left to the shards' disagreement. A lone shard with a smooth loss
+    # goes much further, because its last Newton steps cost little.
+    squared = settings.loss == SQUARED_HINGE
+    tolerance = settings.tolerance / (20 if n_shards == 1 and squared else 2)
     return Problem(
         label_groups=tuple(tuple(labels[group::n_groups]) for group in range(n_groups)),
         n_shards=n_shards,
         bias=settings.bias,
-        loss=Loss(settings.cost, settings.loss == SQUARED_HINGE, tolerance),
+        loss=Loss(settings.cost, squared, tolerance),
     )
 
 

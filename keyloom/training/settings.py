@@ -1,6 +1,7 @@
 """What to train, and how precisely."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 SQUARED_HINGE = "squared_hinge"
 HINGE = "hinge"
@@ -24,7 +25,7 @@ class SvmSettings:
 
     cost: float = 1.0
     bias: float = 1.0
-    loss: str = SQUARED_HINGE
+    loss: Literal["squared_hinge", "hinge"] = SQUARED_HINGE
     tolerance: float = 0.008
     max_sweeps: int = 300
     shard_entries: int = 12_000_000
@@ -35,3 +36,7 @@ class SvmSettings:
         for name in ("cost", "tolerance", "max_sweeps", "shard_entries"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
+
+
+# For jobs that hold single scores or weights against a threshold, where small errors add up.
+PRECISE = SvmSettings(tolerance=0.002)
