@@ -177,14 +177,14 @@ def subtract_dictionary(spark: SparkSession, other: str, dictionary: str) -> Dat
 def fit_users(spark: SparkSession, source: str, target: str) -> None:
     """Write ``user<TAB>count`` for every buyer that occurs more than once in buyer files."""
     protect_inputs(spark, target, source)
-    pairs = parse_user_pairs(read_lines(spark, source)).rows
+    pairs = parse_user_pairs(read_lines(spark, source)).settle()
     write_delimited(fit_user_dictionary(pairs), delimited.USER_DICTIONARY, target)
 
 
 def vectorize_users(spark: SparkSession, source: str, dictionary: str, target: str) -> None:
     """Turn buyer files into one ``keyword<TAB>idx:value ...`` line per keyword."""
     protect_inputs(spark, target, source, dictionary)
-    pairs = parse_user_pairs(read_lines(spark, source)).rows
+    pairs = parse_user_pairs(read_lines(spark, source)).settle()
     users = read_delimited(spark, delimited.USER_DICTIONARY, dictionary)
     write_vectors(pack_presence(match_buyers(pairs, users), "keyword"), target, key="keyword")
 

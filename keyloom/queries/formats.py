@@ -41,8 +41,8 @@ USER_PAIRS_SQL = """
 
 def scan_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the buyer lines that hold exactly a keyword and a buyer."""
-    source = text_files(spark, data_dir, "user_lines")
-    return exchange.import_users(spark, source, scratch_path(spark, "pairs"))
+    source, out = text_files(spark, data_dir, "user_lines"), scratch_path(spark, "pairs")
+    return exchange.import_users(spark, source, f"{out}/table", rejects=f"{out}/rejected")
 
 
 KEYED_ENTRIES_SQL = f"SELECT id, label, idx, value FROM {sql.KEYED_ENTRIES}"

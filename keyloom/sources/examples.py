@@ -2,37 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.functions.sparse import VECTOR_TYPE
 from keyloom.operators.records import first_per_key
 from keyloom.sources.lines import read_lines
 from keyloom.sources.sparse_files import parse_keyed
-from keyloom.sources.tables import EXAMPLES_SCHEMA, read_table
 from keyloom.storage import checkpoint, has_files
 
+_TABLE_POSITION = """
+    named_struct('file_name', _metadata.file_path, 'row', _metadata.row_index,
+                 'place', monotonically_increasing_id()) AS position
+"""
+
 
 def read_example_rows(spark: SparkSession, path: str, rejects: str | None = None) -> DataFrame:
-    """``(position, id, label, features)`` for every valid row. In text files an id may repeat.
+    """``(position, id, label, features)`` for every valid row. An id may repeat.
 
-    ``position.place`` is a number that no two rows share.
+    ``position.place`` is a number that no two rows share. A table may call its id ``keyword_id``
+    and may lack labels.
     """
-    if _is_table(spark, path):
-        return read_table(spark, path, EXAMPLES_SCHEMA).selectExpr(
-            "named_struct('place', id) AS position", "*"
-        )
-    return parse_keyed(read_lines(spark, path)).settle(rejects)
+    if not (path.endswith(".parquet") or has_files(spark, f"{path}/*.parquet")):
+        return parse_keyed(read_lines(spark, path)).settle(rejects)
+    table = spark.read.parquet(path)
+    return table.selectExpr(
+        _TABLE_POSITION,
+        f"bigint({'id' if 'id' in table.columns else 'keyword_id'}) AS id",
+        f"int({'label' if 'label' in table.columns else 'NULL'}) AS label",
+        f"cast(features AS {VECTOR_TYPE}) AS features",
+    )
 
 
 def read_examples(spark: SparkSession, path: str, rejects: str | None = None) -> DataFrame:
-    """``(id, label, features)`` with one row per id. In text files an id's first line counts."""
+    """``(id, label, features)`` with one row per id: the first."""
     rows = read_example_rows(spark, path, rejects)
-    if not _is_table(spark, path):
-        rows = checkpoint(first_per_key(rows, "id", ["position"]))
-    return rows.drop("position")
+    return checkpoint(first_per_key(rows, "id", ["position"]).drop("position"))
 
 
 def keyed_by_place(rows: DataFrame) -> DataFrame:
     """Make every row an example of its own. The id that it came with moves to ``key``."""
     return rows.selectExpr("position.place AS id", "id AS key", "label", "features")
-
-
-def _is_table(spark: SparkSession, path: str) -> bool:
-    return path.endswith(".parquet") or has_files(spark, f"{path}/*.parquet")

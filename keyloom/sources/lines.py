@@ -3,6 +3,7 @@
 ``position`` sorts lines by file name and then by their place in the file.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from keyloom.functions.text import is_nonblank, trimmed
 from keyloom.operators.numbering import number_rows, number_runs
 
+log = logging.getLogger(__name__)
+
 # Part files carry five-digit numbers. With more of them, name order would not be line order.
 MAX_ORDERED_FILES = 100_000
 
@@ -36,12 +39,18 @@ class Parsed(NamedTuple):
     rejected: DataFrame
 
     def settle(self, rejects_path: str | None = None, strict: bool = False) -> DataFrame:
-        """The records, after writing invalid lines aside or, if ``strict``, failing on one."""
+        """The records, after dealing with the invalid lines.
+
+        They are written to ``rejects_path``, or else counted in the log. If ``strict``, there
+        must be none.
+        """
+        if rejects_path is not None:
+            write_lines(self.rejected, "line", rejects_path)
         if strict:
             for position, line in self.rejected.take(1):
                 raise ValueError(f"invalid line {line!r} at {position}")
-        if rejects_path is not None:
-            write_lines(self.rejected, "line", rejects_path)
+        elif rejects_path is None and (n_invalid := self.rejected.count()):
+            log.warning("skipping %d invalid lines", n_invalid)
         return self.rows
 
 

@@ -6,6 +6,7 @@ more slot holds its weight.
 """
 
 from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from keyloom.operators.partitioning import spread
 from keyloom.session import run_together
 from keyloom.sources.lines import read_lines, write_lines
 from keyloom.sources.tables import read_table, store_table
-from keyloom.storage import data_files, is_complete
+from keyloom.storage import data_files, is_complete, protect_inputs
 
 # A line with this many slots is at least 100 MB long, and stays under Spark's 2 GB when full.
 MAX_TEXT_DIMENSION = 50_000_000
@@ -35,6 +36,7 @@ def save_model(model: LinearModel, path: str, companions: Iterable[Callable] = (
     off therefore never looks complete.
     """
     spark = model.weights.sparkSession
+    _protect_weights(model, path)
     weights = store_table(model.weights.select("label", "idx", "weight"), path)
     run_together(spark, companions)
     header = (model.labels, model.n_dim, model.bias, model.loss, model.blocks)
@@ -65,6 +67,7 @@ def write_text_model(model: LinearModel, path: str) -> None:
     if model.n_dim > MAX_TEXT_DIMENSION:
         raise ValueError(f"{model.n_dim} weights do not fit on a line; store the model as tables")
     spark = model.weights.sparkSession
+    _protect_weights(model, path)
     n_slots = model.n_dim + (model.bias > 0)
     size = _SLOTS_PER_CHUNK
     slots = (
@@ -152,6 +155,12 @@ def _check_outline(lines: list) -> tuple[tuple[int, ...], int, float]:
     return labels, n_dim, bias
 
 
+def _protect_weights(model: LinearModel, path: str) -> None:
+    """Weights are read lazily, so writing over the files that hold them would lose them."""
+    folders = {unquote(file).rpartition("/")[0] for file in model.weights.inputFiles()}
+    protect_inputs(model.weights.sparkSession, path, *folders)
+
+
 def _spell_bias(bias: float) -> str:
     """Six decimals, as is usual in these headers, unless that would change the value."""
     usual = f"{bias:f}"

@@ -183,6 +183,21 @@ def test_examples_pass_through_a_table(spark, work):
     assert work.sorted("keyed") == ["1\t1 2:0.5", "3\t-999"]
 
 
+def test_lines_that_share_an_id_are_scored_apart_after_an_import(work, caplog):
+    work.put("keyed", "1\t1 1:1", "1\t1 1:2", "2\t1 1:")
+    work.put("model", "1 1 0", "1\t1.5")
+    work.run("import-examples @keyed @table")
+    assert "skipping 1 invalid lines" in caplog.text
+    work.run("predict-files @table @model @predicted")
+    assert work.lines("predicted") == ["1\t1 3.0"]
+
+
+def test_the_standard_example_table_is_accepted_as_it_is(work, odd_dir):
+    work.run(f"self-train-files {odd_dir}/examples.parquet @grown --max-rounds 1 --threshold 99")
+    assert len(work.lines("grown")) == 35
+    assert "-8\t1 1:0.5" in work.lines("grown")
+
+
 def test_compacting_replaces_or_appends_and_skips_folders(work):
     work.put("in/a[2]", "three")
     work.put("in/a-folder/inner", "skipped")

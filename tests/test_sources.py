@@ -116,6 +116,13 @@ def test_a_text_model_must_agree_with_its_header(spark, tmp_path, lines):
         load_model(spark, text_file(tmp_path / "model", lines))
 
 
+def test_a_model_cannot_be_saved_over_the_files_that_it_reads(spark, tmp_path):
+    model = save_model(model_of(spark, [(1, 1, 2.0)]), str(tmp_path))
+    with pytest.raises(ValueError, match="would replace the input"):
+        save_model(model.pruned(), str(tmp_path))
+    assert rows(load_model(spark, str(tmp_path)).weights) == [(1, 1, 2.0)]
+
+
 def test_a_stored_model_keeps_classes_without_weights(spark, tmp_path):
     weights = small_table(spark, [(1, 5, 2.0), (2, 1, 1e-9)], WEIGHTS_SCHEMA)
     assert not has_model(spark, str(tmp_path))
