@@ -68,7 +68,9 @@ def tfidf_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a dictionary on the token files and write their TF-IDF vectors."""
     source = text_files(spark, data_dir, "example_lines", "tokens")
     out = scratch_path(spark, "tfidf")
-    features = vectorize_tokens(spark, source, f"{out}/dictionary", f"{out}/vectors")
+    features = vectorize_tokens(
+        spark, source, f"{out}/dictionary", f"{out}/vectors", rejects=f"{out}/rejected"
+    )
     return vectors.named_entries(*features).select("id", "term", "idx", "value")
 
 

@@ -82,8 +82,8 @@ def read_delimited(
     else:
         place, lines = "position", read_lines(spark, path)
 
-    # One match puts a line break, which no line holds, before each field. Passing the pieces through
-    # a generator keeps Spark from repeating the match for every column and filter.
+    # One match puts a line break, which no line holds, before each field. The generator keeps
+    # Spark from repeating that match for every column and filter.
     groups = "".join(f"\n${group}" for group in range(1, len(types) + 1))
     pieces = F.split(F.regexp_replace("line", _pattern(layout, types), groups), "\n")
     matched = lines.where("line != ''").withColumn("pieces", F.explode(F.array(pieces)))

@@ -28,6 +28,7 @@ def spark() -> SparkSession:
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.log.level": "OFF",
         }
     )
