@@ -58,17 +58,17 @@ def fit_weights(
     problem = _lay_out(examples, labels, extent, settings)
     tasks = _deal(examples, problem)
     if problem.n_shards == 1:
-        # A lone shard has nobody to agree with, so its first proposal is final.
-        final = _by_feature(_sweep(tasks, None, problem), problem)
-        return _weight_rows(final.withColumnRenamed("proposal", "agreed"), problem)
-    tasks = tasks.sortWithinPartitions("task").persist()
-    try:
-        last = _sweep_until_agreed(tasks, problem, settings)
-    finally:
-        tasks.unpersist()
-    weights = _weight_rows(_agree(_by_feature(last.rows, problem), problem), problem)
-    last.drop()
-    return weights
+        agreed, gap = _fit_lone_shard(tasks, problem)
+    else:
+        tasks = tasks.sortWithinPartitions("task").persist()
+        try:
+            agreed, gap = _sweep_until_agreed(tasks, problem, settings)
+        finally:
+            tasks.unpersist()
+    if gap > settings.tolerance:
+        message = f"training stopped at a relative gap of {gap:.3g}, above its tolerance"
+        warnings.warn(message, RuntimeWarning, stacklevel=2)
+    return _weight_rows(agreed, problem)
 
 
 def _lay_out(
@@ -108,8 +108,18 @@ def _deal(examples: DataFrame, problem: Problem) -> DataFrame:
     )
 
 
-def _sweep_until_agreed(tasks: DataFrame, problem: Problem, settings: SvmSettings) -> ScratchTable:
-    """The proposals whose average is within the tolerance.
+def _fit_lone_shard(tasks: DataFrame, problem: Problem) -> tuple[DataFrame, float]:
+    """The weights by feature and their gap, for examples that fit one shard. One sweep suffices."""
+    proposals = checkpoint(_sweep(tasks, None, problem).drop("stiffness", "pull"))
+    totals = _totals(proposals).values()
+    gap = max(_relative_gap(row.objective, row.gain - row.strain) for row in totals)
+    return _by_feature(proposals, problem).withColumnRenamed("proposal", "agreed"), gap
+
+
+def _sweep_until_agreed(
+    tasks: DataFrame, problem: Problem, settings: SvmSettings
+) -> tuple[DataFrame, float]:
+    """The agreed weights by feature, and the last measured gap.
 
     Each sweep's proposals are written to shared storage, so a lost executor costs part of one
     sweep. A sweep also measures the average of the proposals before it.
@@ -127,15 +137,12 @@ def _sweep_until_agreed(tasks: DataFrame, problem: Problem, settings: SvmSetting
         log.info("sweep %d over %d shards: relative gap %.4g", number, problem.n_shards, gap)
         if gap <= settings.tolerance:
             following.drop()
-            return current
+            break
         current.drop()
         current, totals = following, measured
-    warnings.warn(
-        f"training stopped after {number} sweeps with a relative gap of {gap:.3g}",
-        RuntimeWarning,
-        stacklevel=2,
-    )
-    return current
+    agreed = checkpoint(_agree(_by_feature(current.rows, problem), problem).drop("share", "pull"))
+    current.drop()
+    return agreed, gap
 
 
 def _relative_gap(objective: float, floor: float) -> float:
@@ -189,11 +196,9 @@ def _totals(proposals: DataFrame) -> dict:
 
 
 def _weight_rows(by_feature: DataFrame, problem: Problem) -> DataFrame:
-    """Checkpoint the agreed weights in their compact form, and list them one per row."""
     groups = ", ".join(map(int_array_sql, problem.label_groups))
     return (
-        checkpoint(by_feature.select("label_group", "idx", "agreed"))
-        .selectExpr("label_group", "idx", "posexplode(agreed) AS (slot, weight)")
+        by_feature.selectExpr("label_group", "idx", "posexplode(agreed) AS (slot, weight)")
         .where("weight != 0")
         .selectExpr(f"array({groups})[label_group][slot] AS label", "idx", "double(weight) weight")
     )

@@ -4,8 +4,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A guard for the loops, which usually end after a few dozen steps.
+# Guards for the loops. On vectors of about unit length they end after a few dozen steps.
 MAX_STEPS = 200
+MAX_CONJUGATE_STEPS = 2000
 
 
 class Loss(NamedTuple):
@@ -140,7 +141,7 @@ class OneClass:
         preconditioner = penalty + 0.01 * rows.weighted_squares(scale)
         direction = residual / preconditioner
         size = initial = residual @ direction
-        for _ in range(MAX_STEPS):
+        for _ in range(MAX_CONJUGATE_STEPS):
             image = penalty * direction + rows.weighted_sum(scale * rows.times(direction))
             length = size / (direction @ image)
             solution, residual = solution + length * direction, residual - length * image

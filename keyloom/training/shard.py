@@ -52,7 +52,8 @@ def propose(problem: Problem, examples: pa.Table, state: pa.Table | None) -> pa.
 
     One more row holds the shard's part of each class's ``totals``: the ``objective`` of the agreed
     weights, and the two terms of the dual objective ``gain - strain``. The strain, half the
-    squared length of the summed pull, belongs to the sweep before.
+    squared length of the summed pull, belongs to the sweep before. A lone shard has nobody to
+    agree with, so its totals describe the new proposal itself.
     """
     task = examples["task"][0].as_py()
     rows, indices = _matrix(examples, problem.bias)
@@ -93,8 +94,11 @@ def propose(problem: Problem, examples: pa.Table, state: pa.Table | None) -> pa.
         weights, forces = local.refit(start, slack, penalty, coupling * (start - debt) / penalty)
         proposal[slot] = start + overshoot * (weights - start) + debt
         pull[slot] = local.pull(forces)
-        strain = (share * total_pull[slot]) @ total_pull[slot] / 2
-        totals.append((label, local.objective(start, slack), local.gain(forces), strain))
+        if problem.n_shards == 1:
+            reached, summed = local.objective(weights, local.slack(weights)), pull[slot]
+        else:
+            reached, summed = local.objective(start, slack), total_pull[slot]
+        totals.append((label, reached, local.gain(forces), (share * summed) @ summed / 2))
 
     per_class = {"proposal": _lists(proposal), "pull": _lists(pull)}
     per_feature = _table(rows.width, task, idx=indices, stiffness=stiffness, **per_class)
