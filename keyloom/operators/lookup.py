@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from keyloom.storage import checkpoint
 
@@ -69,13 +69,18 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
         return side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left")
 
     # A salt taken from the row's content sends a retried task's rows to the same places.
-    dealt = F.pmod(F.xxhash64(*rows.columns), n_salts)
+    dealt = F.pmod(F.xxhash64(*map(_hashable, rows.schema)), n_salts)
     copied = F.explode(F.sequence(F.lit(0), n_salts - 1))
     left = marked(rows).select(*rows.columns, dealt.alias("_salt"))
     right = marked(table).select(*table.columns, copied.alias("_salt"))
     return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def _hashable(field: StructField) -> Column:
+    """The column, or its JSON if it holds a map, which Spark refuses to hash."""
+    return F.to_json(field.name) if "map<" in field.dataType.simpleString() else F.col(field.name)
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Hashes of the keys that need more than one salt.
 
