@@ -24,6 +24,7 @@ from keyloom.plans import (
     validation,
 )
 from keyloom.session import get_session
+from keyloom.storage import checkpoint
 
 JOBS = (
     classification.classify_keyword_files,
@@ -32,6 +33,8 @@ JOBS = (
     features.extract_features,
     modeling.train_files,
     modeling.train_binary_files,
+    modeling.classify_target,
+    modeling.update_model,
     modeling.predict_files,
     modeling.merge_result_files,
     feature_steps.tokenize_keywords,
@@ -74,8 +77,6 @@ REPORTS = (
     file_tools.buyer_coverage,
 )
 
-MAX_REPORT_ROWS = 1000
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
@@ -84,7 +85,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = arguments.pop("job")
     result = job(get_session(), **_with_settings(job, arguments))
     if job in REPORTS:
-        result.show(MAX_REPORT_ROWS, truncate=False)
+        report = checkpoint(result)
+        report.show(report.count(), truncate=False)
     elif isinstance(result, tuple):
         for name, value in result._asdict().items():
             if not isinstance(value, DataFrame):

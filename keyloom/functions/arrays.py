@@ -14,6 +14,25 @@ def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def value_counts(values: Column) -> Column:
+    """The distinct ``value``s of an array without nulls, in order, each with its count ``n``."""
+
+    def count_runs(ordered: Column) -> Column:
+        def if_last(value: Column, place: Column) -> Column:
+            return F.when(~value.eqNullSafe(F.get(ordered, place + 1)), place)
+
+        def counted(ends: Column) -> Column:
+            def run(end: Column, number: Column) -> Column:
+                before = F.coalesce(F.get(ends, number - 1), F.lit(-1))
+                return F.struct(ordered[end].alias("value"), (end - before).alias("n"))
+
+            return F.transform(ends, run)
+
+        return let(F.array_compact(F.transform(ordered, if_last)), counted)
+
+    return let(F.sort_array(values), count_runs)
+
+
 def int_array_sql(values: Iterable[int]) -> str:
     """The SQL literal for an array of integers, which may be empty."""
     return f"cast(array({', '.join(str(int(value)) for value in values)}) AS array<int>)"

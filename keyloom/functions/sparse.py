@@ -9,8 +9,8 @@ VECTOR_TYPE = "array<struct<idx: bigint, value: double>>"
 
 
 def entry(idx: Column, value: Column) -> Column:
-    """One element of a vector."""
-    return F.struct(idx.cast("bigint").alias("idx"), value.cast("double").alias("value"))
+    """One element of a vector. An index beyond 64 bits is null."""
+    return F.struct(idx.try_cast("bigint").alias("idx"), value.cast("double").alias("value"))
 
 
 def with_bias(features: Column, bias: float) -> Column:

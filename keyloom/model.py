@@ -15,6 +15,8 @@ BIAS_IDX = 0
 NEGLIGIBLE_WEIGHT = 0.0001
 # The class list is the only part of a model that is held outside Spark.
 MAX_CLASSES = 10_000
+# The labels of a binary model.
+REST, TARGET = -1, 1
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,9 @@ class LinearModel:
     lists every class in ascending order, also those without any weight. ``n_dim`` is the largest
     feature index. If ``bias`` is positive, every example has that value at index 0. Where they
     are known, ``loss`` and ``blocks`` tell how and on which feature blocks it was trained.
+
+    A binary model tells one ``target`` class from the rest. Its labels are -1 and +1, and only +1
+    has weights, so +1 wins exactly if its score is positive.
     """
 
     weights: DataFrame
@@ -33,6 +38,7 @@ class LinearModel:
     bias: float = 1.0
     loss: str | None = None
     blocks: tuple[str, ...] = ()
+    target: int | None = None
 
     @classmethod
     def from_weights(cls, weights: DataFrame, bias: float = 1.0) -> "LinearModel":
@@ -46,6 +52,13 @@ class LinearModel:
         """This model without the weights smaller than ``threshold`` in size. All classes stay."""
         return replace(self, weights=self.weights.where(F.abs("weight") >= threshold))
 
+    def check_classes(self) -> None:
+        """Fail unless the weights make up exactly one vector for each class."""
+        counts = self.weights.groupBy("label", "idx").count()
+        stray = counts.where((F.col("count") > 1) | ~F.col("label").isin(*self.labels))
+        for row in stray.take(1):
+            raise ValueError(f"class {row.label} does not have exactly one weight vector")
+
     def active_features(self) -> DataFrame:
         """One row: the number of weight positions, and of those that some class uses."""
         n_positions = self.n_dim + (self.bias > 0)

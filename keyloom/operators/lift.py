@@ -8,7 +8,7 @@ from keyloom.model import MAX_CLASSES
 from keyloom.operators.examples import labeled
 from keyloom.operators.lookup import lookup
 from keyloom.operators.partitioning import by_id
-from keyloom.operators.vectors import pack, unit_value, unpack
+from keyloom.operators.vectors import pack, unpack, with_unit_value
 from keyloom.storage import checkpoint
 
 
@@ -50,4 +50,4 @@ def reweight_by_lift(examples: DataFrame, lift: DataFrame) -> DataFrame:
     """
     entries = unpack(by_id(examples.select("id", "label", "features"))).drop("value")
     rated = lookup(entries, lift.select("idx", "lift"), ["idx"], "left")
-    return pack(rated.select("id", "label", "idx", unit_value("nvl(ln(lift), 1)")), ["id", "label"])
+    return pack(with_unit_value(rated, "nvl(ln(lift), 1)"), ["id", "label"])

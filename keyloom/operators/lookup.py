@@ -62,7 +62,7 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Deal each hot key's rows out to several salts, and copy its table rows to all of them."""
-    hot = F.broadcast(_hot_keys(rows, on))
+    hot = F.broadcast(hot_keys(rows, on))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def marked(side: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ def _hashable(field: StructField) -> Column:
     return F.to_json(field.name) if "map<" in field.dataType.simpleString() else F.col(field.name)
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that need more than one salt.
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``(_key, _n_salts)`` for the keys that need more than one salt; ``_key`` is their xxhash64.
 
     Each holds more than one piece's share of the rows, so there are fewer of them than pieces,
     however large the data is.

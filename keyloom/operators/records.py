@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import field_count, is_nonblank, trimmed
+from keyloom.operators.gathering import join_per_key
 from keyloom.operators.lookup import lookup
 from keyloom.storage import checkpoint
 
@@ -50,24 +51,16 @@ def rekey_by_id(texts: DataFrame, keyed: DataFrame, key: str, payload: str) -> D
     """``(id, payloads, n_payloads)``: the payloads under each id's key, sorted and tab-joined.
 
     Repeats travel as counts and are spelled out last. Payloads whose key has no id are dropped
-    before anything is gathered, so no task holds more than a row of the result.
+    first, and those of a hot key are sorted and spelled by many tasks.
     """
     ids = texts.select("id", key)
     counted = keyed.select(key, F.col(payload).alias("payload")).dropna().groupBy(key, "payload")
-    wanted = lookup(counted.count(), ids.select(key).distinct(), [key], "left_semi")
-    gathered = wanted.groupBy(key).agg(
-        F.expr("sort_array(collect_list(struct(payload, count))) AS runs"),
-        F.sum("count").alias("n_payloads"),
-    )
-    spelled = gathered.selectExpr(
-        key,
-        r"""array_join(
-                transform(runs, run -> run.payload || repeat('\t' || run.payload, run.count - 1)),
-                '\t') AS payloads""",
-        "n_payloads",
-    )
+    wanted = checkpoint(lookup(counted.count(), ids.select(key).distinct(), [key], "left_semi"))
+    repeated = F.expr(r"payload || repeat('\t' || payload, count - 1)")
+    totals = wanted.groupBy(key).agg(F.sum("count").alias("n_payloads"))
+    spelled = join_per_key(wanted, key, "payload", repeated, "\t").join(totals, key)
     return lookup(ids, checkpoint(spelled), [key], "left").selectExpr(
-        "id", "nvl(payloads, '') AS payloads", "nvl(n_payloads, 0) AS n_payloads"
+        "id", "nvl(text, '') AS payloads", "nvl(n_payloads, 0) AS n_payloads"
     )
 
 

@@ -1,34 +1,46 @@
 """Scoring examples with a linear model."""
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from keyloom.functions.arrays import int_array_sql
 from keyloom.functions.sparse import with_bias
 from keyloom.model import LinearModel
-from keyloom.operators.lookup import fits_broadcast, lookup
+from keyloom.operators.lookup import fits_broadcast
 from keyloom.operators.partitioning import spread
 from keyloom.storage import checkpoint
 
+# A task that scores with a large model gets at most this many weights: 256 MB of them.
+WEIGHTS_PER_TASK = 1 << 25
+
 
 class Scorer:
-    """A model laid out for scoring, reusable for any number of example sets.
+    """A model laid out for scoring.
+
+    Each feature is one row with the weights of all classes. A model that is small enough is
+    broadcast. Of a larger one, each chunk of examples is sent the rows for its distinct indices.
+    Either way an example is summed in one place, and no shuffle carries its entries by class.
 
-    Each feature is one row with the weights of all classes. An entry then costs one join probe
-    and an example one row of sums, where the long weight table would cost one per class.
+    A scorer that is ``reused`` for many sets of examples stores its layout.
     """
 
-    def __init__(self, model: LinearModel):
+    def __init__(self, model: LinearModel, reused: bool = False):
         self._model = model
         self._labels = int_array_sql(model.labels)
         self._by_feature = _weights_by_feature(model)
-        row_bytes = 48 + 8 * len(model.labels)
-        self._size = (model.n_dim + 1) * row_bytes
-        if not fits_broadcast(model.weights.sparkSession, self._size):
+        spark, row_bytes = model.weights.sparkSession, 48 + 8 * len(model.labels)
+        self._is_small = fits_broadcast(spark, (model.n_dim + 1) * row_bytes)
+        if reused or not self._is_small:
             self._by_feature = checkpoint(self._by_feature)
-            self._size = self._by_feature.count() * row_bytes
+        if not self._is_small:
+            self._is_small = fits_broadcast(spark, self._by_feature.count() * row_bytes)
 
     def score_arrays(self, examples: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
         """``keys`` and ``scores``, the raw margins in the order of the model's labels.
@@ -36,8 +48,11 @@ class Scorer:
         ``keys`` must identify an example; it may name further columns to carry along.
         """
         features = with_bias(F.col("features"), self._model.bias)
+        if self._model.labels and not self._is_small:
+            vectors = examples.select(*keys, features.alias("features"))
+            return _score_by_chunk(vectors, keys, self._by_feature, len(self._model.labels))
         entries = spread(examples, *keys).select(*keys, F.inline_outer(features))
-        matched = lookup(entries, self._by_feature, ["idx"], "left", self._size)
+        matched = entries.join(F.broadcast(self._by_feature), "idx", "left")
         sums = (f"nvl(sum(value * weights[{slot}]), 0)" for slot in range(len(self._model.labels)))
         scores = f"cast(array({', '.join(sums)}) AS array<double>) AS scores"
         return matched.groupBy(*keys).agg(F.expr(scores))
@@ -53,11 +68,13 @@ class Scorer:
     def predict(self, examples: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
         """``keys``, ``prediction`` and ``score``: the best class, the smallest label on ties.
 
-        Both are null if the model has no classes.
+        Both are null if the model has no classes. A binary model gives the score of +1, whichever
+        label wins.
         """
+        score = "array_max(scores)" if self._model.target is None else "element_at(scores, -1)"
         best = f"get({self._labels}, int(array_position(scores, array_max(scores))) - 1)"
         return self.score_arrays(examples, keys).selectExpr(
-            *keys, f"{best} AS prediction", "array_max(scores) AS score"
+            *keys, f"{best} AS prediction", f"{score} AS score"
         )
 
 
@@ -76,3 +93,32 @@ def _weights_by_feature(model: LinearModel) -> DataFrame:
     by_class = features.pivot("label", list(model.labels)).sum("weight")
     weights = ", ".join(f"nvl(`{label}`, 0)" for label in model.labels)
     return by_class.selectExpr("idx", f"array({weights}) AS weights")
+
+
+def _score_by_chunk(
+    vectors: DataFrame, keys: Sequence[str], by_feature: DataFrame, n_classes: int
+) -> DataFrame:
+    """A chunk asks for a feature once however often it occurs, so no feature is a hot key."""
+
+    def score_chunk(rows: pa.Table, known: pa.Table) -> pa.Table:
+        features = rows["features"].combine_chunks()
+        indices, values = pc.list_flatten(features).flatten()
+        places = pc.index_in(indices, known["idx"]).fill_null(-1).to_numpy()
+        found = places >= 0
+        owners = pc.list_parent_indices(features).to_numpy()[found]
+        places, values = places[found], values.to_numpy()[found]
+        weights = pc.list_flatten(known["weights"]).to_numpy().reshape(-1, n_classes)
+        sums = [np.bincount(owners, values * of_class[places], len(rows)) for of_class in weights.T]
+        bounds = np.arange(len(rows) + 1, dtype=np.int32) * n_classes
+        scores = pa.ListArray.from_arrays(bounds, np.stack(sums, axis=1, dtype=float).ravel())
+        return rows.select(list(keys)).append_column("scores", scores)
+
+    [(n_entries,)] = vectors.selectExpr("sum(greatest(size(features), 1))").collect()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_chunks = max(cores, math.ceil((n_entries or 0) * n_classes / WEIGHTS_PER_TASK))
+    chunk = f"int(pmod(xxhash64({', '.join(keys)}), {n_chunks})) AS _chunk"
+    wanted = vectors.selectExpr(chunk, "explode(features.idx) AS idx").distinct()
+    sides = vectors.selectExpr(chunk, "*"), wanted.join(by_feature, "idx")
+    chunks, weights = (side.repartitionById(n_chunks, "_chunk").groupBy("_chunk") for side in sides)
+    schema = vectors.select(*keys).schema.add("scores", ArrayType(DoubleType()))
+    return chunks.cogroup(weights).applyInArrow(score_chunk, schema)

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.arrays import value_counts
 from keyloom.functions.text import trimmed
-from keyloom.operators.dictionaries import distinct_terms, trimmed_users
+from keyloom.operators.dictionaries import distinct_terms, fit_dictionary, trimmed_users
 from keyloom.operators.lookup import lookup
-from keyloom.operators.partitioning import by_id
-from keyloom.storage import checkpoint
+from keyloom.operators.partitioning import by_id, spread
+from keyloom.storage import ScratchTable, checkpoint
 
 
 def term_frequency(texts: DataFrame, tokens: Column) -> DataFrame:
@@ -30,49 +31,65 @@ def term_frequency(texts: DataFrame, tokens: Column) -> DataFrame:
     )
 
 
-def known_terms(terms: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The rows whose ``term`` is in the dictionary, with its ``idx`` and ``idf``."""
-    return lookup(terms, dictionary.select("term", "idx", "idf"), ["term"])
+def known_terms(terms: DataFrame, dictionary: DataFrame, size: int | None = None) -> DataFrame:
+    """The rows whose ``term`` is in the dictionary, with its ``idx`` and ``idf``.
+
+    ``size`` is the dictionary's size in bytes, if that is known.
+    """
+    return lookup(terms, dictionary.select("term", "idx", "idf"), ["term"], size=size)
 
 
 def tfidf_entries(texts: DataFrame, tokens: Column, dictionary: DataFrame) -> DataFrame:
     """``(id, term, idx, tf, idf, value)``: unit-length vectors of ``tf * idf``."""
     known = known_terms(term_frequency(texts, tokens), dictionary)
-    return known.select("id", "term", "idx", "tf", "idf", unit_value("tf * idf"))
+    return with_unit_value(known, "idf", "tf").select("id", "term", "idx", "tf", "idf", "value")
+
+
+def corpus_tfidf(documents: DataFrame, tokens: Column) -> DataFrame:
+    """``(id, term, idx, value)``: TF-IDF vectors of long texts, by a dictionary fitted on them.
+
+    Each text is tokenized once, where it is read. Only its term counts are stored and moved.
+    """
+    counted = spread(documents).select("id", value_counts(tokens).alias("counts"))
+    counts = ScratchTable(counted, "term-counts").rows
+    dictionary = fit_dictionary(counts, F.col("counts.value"))
+    terms = by_id(counts).selectExpr("id", "inline(counts) AS (term, n)")
+    weighted = with_unit_value(known_terms(terms, dictionary), "idf", "n")
+    return weighted.select("id", "term", "idx", "value")
 
 
 def idf_entries(texts: DataFrame, tokens: Column, dictionary: DataFrame) -> DataFrame:
     """``(id, term, idx, value)``: unit-length vectors of ``idf``; repeats change nothing."""
     known = known_terms(by_id(texts).select("id", distinct_terms(tokens)), dictionary)
-    return known.select("id", "term", "idx", unit_value("idf"))
+    return with_unit_value(known, "idf").select("id", "term", "idx", "value")
 
 
-def binary_vectors(texts: DataFrame, tokens: Column, dictionary: DataFrame) -> DataFrame:
+def binary_vectors(
+    texts: DataFrame, tokens: Column, dictionary: DataFrame, size: int | None = None
+) -> DataFrame:
     """``(id, features)``: ``1 / sqrt(k)`` for each of a text's k distinct known terms."""
-    known = known_terms(by_id(texts).select("id", distinct_terms(tokens)), dictionary)
-    return pack_presence(known, "id")
+    known = known_terms(by_id(texts).select("id", distinct_terms(tokens)), dictionary, size)
+    return presence_vectors(known.groupBy("id").agg(F.expr("sort_array(collect_list(idx)) AS idx")))
 
 
-def pack_presence(indices: DataFrame, key: str) -> DataFrame:
-    """One unit-length vector per ``key`` with equal values at its distinct, non-null ``idx``.
+def presence_vectors(indices: DataFrame, key: str = "id") -> DataFrame:
+    """``key`` and ``features``: unit-length vectors with equal values at an array of ``idx``.
 
     Gathering bare indices takes less than half the time of scaling entries and packing them.
     """
-    return (
-        indices.groupBy(key)
-        .agg(F.expr("sort_array(collect_list(idx)) AS idx"))
-        .selectExpr(key, "idx", "array_repeat(try_divide(1, sqrt(size(idx))), size(idx)) AS value")
-        .selectExpr(key, "arrays_zip(idx, value) AS features")
-    )
+    value = "array_repeat(try_divide(1, sqrt(size(idx))), size(idx)) AS value"
+    return indices.selectExpr(key, "idx", value).selectExpr(key, "arrays_zip(idx, value) features")
 
 
-def unit_value(weight: str) -> Column:
-    """``value``: the SQL expression ``weight``, scaled so that each id's squares sum to 1.
+def with_unit_value(rows: DataFrame, weight: str, factor: str = "1") -> DataFrame:
+    """Add ``value``: the product of two SQL expressions, scaled so that each id's squares sum to 1.
 
+    ``weight`` may be of any size, because it is divided by the id's largest before it is squared.
     The weights of an id that are all 0 stay 0.
     """
-    length = f"sqrt(sum(({weight}) * ({weight})) OVER (PARTITION BY id))"
-    return F.expr(f"coalesce(try_divide({weight}, {length}), {weight}) AS value")
+    relative = f"try_divide({weight}, max(abs({weight})) OVER (PARTITION BY id)) * {factor}"
+    unit = "nvl(try_divide(value, sqrt(sum(value * value) OVER (PARTITION BY id))), 0)"
+    return rows.withColumn("value", F.expr(relative)).withColumn("value", F.expr(unit))
 
 
 def match_buyers(pairs: DataFrame, users: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.sparse import largest_index
 from keyloom.functions.text import after_tab, before_tab
 from keyloom.functions.tokenizers import TOKENIZERS, field_tokens, with_pairs
-from keyloom.operators.blocks import concat_vectors
+from keyloom.operators.blocks import concat_vectors, offsets_after
 from keyloom.operators.dictionaries import dictionary_except, fit_dictionary, fit_user_dictionary
 from keyloom.operators.partitioning import spread
 from keyloom.operators.records import first_per_key, rekey_by_id
@@ -20,10 +20,10 @@ from keyloom.operators.segmentation import segment
 from keyloom.operators.vectors import (
     attach_vectors,
     binary_vectors,
+    buyer_entries,
     idf_entries,
     match_buyers,
     pack,
-    pack_presence,
     tfidf_entries,
 )
 from keyloom.plans.features import FeatureSet
@@ -39,6 +39,7 @@ from keyloom.sources.raw_files import (
 from keyloom.sources.sparse_files import (
     parse_keyed_labels,
     parse_vectors,
+    write_entries,
     write_keyed,
     write_vectors,
 )
@@ -59,7 +60,7 @@ def tokenize_keywords(
 
     ``lexicon`` names files with one word per line, by which unspaced Han text is cut into words.
     """
-    protect_inputs(spark, target, source)
+    protect_inputs(spark, target, source, lexicon)
     keywords = read_delimited(spark, delimited.NUMBERED_KEYWORDS, source, unique="id")
     if lexicon is None:
         tokens = spread(keywords).withColumn("tokens", TOKENIZERS[tokenizer]("keyword"))
@@ -186,7 +187,7 @@ def vectorize_users(spark: SparkSession, source: str, dictionary: str, target: s
     protect_inputs(spark, target, source, dictionary)
     pairs = parse_user_pairs(read_lines(spark, source)).settle()
     users = read_delimited(spark, delimited.USER_DICTIONARY, dictionary)
-    write_vectors(pack_presence(match_buyers(pairs, users), "keyword"), target, key="keyword")
+    write_entries(buyer_entries(match_buyers(pairs, users)), target, key="keyword")
 
 
 def merge_blocks(
@@ -195,19 +196,20 @@ def merge_blocks(
     target: str,
     blocks: list[str],
     *,
-    widths: list[int] | None = None,
+    offsets: list[int] | None = None,
 ) -> None:
     """Join a label file and several vector files into one keyed example per id.
 
-    Each block's indices are moved past the ``widths`` of the blocks before it. By default a block
-    is as wide as the largest index found in it.
+    Each block's indices are moved by its number in ``offsets``. By default they are moved just past
+    the largest index found in the blocks before it.
     """
     protect_inputs(spark, target, labels, *blocks)
     vectors = [_first_per_id(parse_vectors(read_lines(spark, path))) for path in blocks]
-    if widths is None:
+    if offsets is None:
         widths = [block.agg(F.max(largest_index("features"))).first()[0] or 0 for block in vectors]
+        offsets = offsets_after(widths)
     given = _first_per_id(parse_keyed_labels(read_lines(spark, labels)))
-    write_keyed(concat_vectors(given, vectors, widths, "full"), target)
+    write_keyed(concat_vectors(given, vectors, offsets, "full"), target)
 
 
 def _first_per_id(parsed: Parsed) -> DataFrame:

@@ -1,6 +1,7 @@
 """Housekeeping for text files: numbering, counting, auditing, merging and converting them."""
 
 import logging
+import math
 import re
 from typing import NamedTuple
 
@@ -13,10 +14,19 @@ from keyloom.sources import delimited
 from keyloom.sources.delimited import write_delimited
 from keyloom.sources.lines import nonblank_lines, read_lines, read_numbered_lines, write_lines
 from keyloom.sources.raw_files import TITLE_WIDTH
-from keyloom.storage import checkpoint, data_files, escape_glob, matching_files, protect_inputs
+from keyloom.storage import (
+    checkpoint,
+    data_files,
+    escape_glob,
+    matching_bytes,
+    matching_files,
+    protect_inputs,
+)
 
 log = logging.getLogger(__name__)
 
+MERGED_FILE_BYTES = 128 << 20
+
 
 class Audit(NamedTuple):
     bad_lines: DataFrame
@@ -78,19 +88,21 @@ def compact_files(
 ) -> None:
     """Merge the files that match a pattern, keeping every line and their order.
 
-    Matching folders are skipped. Without ``n_files``, Spark sizes the merged files by itself.
-    Each run's files carry a higher number than the last, so appended lines are read last.
+    Matching folders are skipped. Without ``n_files``, the merged files hold about 128 MB each and
+    are no more than the sources. Each run's files carry a higher number than the last, so appended
+    lines are read last.
     """
     sources = matching_files(spark, pattern)
     if not sources:
         raise FileNotFoundError(f"no file matches {pattern}")
-    protect_inputs(spark, target, *sources)
+    protect_inputs(spark, target, pattern)
+    by_size = max(1, math.ceil(matching_bytes(spark, pattern) / MERGED_FILE_BYTES))
     write_lines(
         read_lines(spark, [escape_glob(source) for source in sources]),
         "line",
         target,
         order=["position"],
-        n_files=n_files,
+        n_files=n_files or min(by_size, len(sources)),
         file_prefix=_next_prefix(data_files(spark, target) if append else []),
         append=append,
     )

@@ -9,7 +9,7 @@ from keyloom.functions.text import before_tab
 from keyloom.operators import records
 from keyloom.plans import file_tools
 from keyloom.queries import sql
-from keyloom.queries.inputs import by_keyword_id, restore_files, text_files
+from keyloom.queries.inputs import by_keyword_id, named_files, text_files
 from keyloom.sources import delimited
 from keyloom.sources.delimited import write_delimited
 from keyloom.sources.lines import nonblank_lines, number_lines, read_numbered_lines
@@ -89,10 +89,8 @@ MERGED_LINES_SQL = f"""
 
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the files named ``keyed-*`` and return the lines of the merged files."""
-    archive = load_lines(spark, data_dir, "example_lines")
-    folder = restore_files(archive.where("startswith(file_name, 'keyed-')"), "keyed")
     target = scratch_path(spark, "merged")
-    file_tools.compact_files(spark, f"{folder}/keyed-*", target)
+    file_tools.compact_files(spark, named_files(spark, data_dir, "example_lines", "keyed-"), target)
     return read_numbered_lines(spark, target).withColumnRenamed("id", "line_no")
 
 

@@ -11,7 +11,7 @@ from keyloom.sources import delimited
 from keyloom.sources.delimited import read_delimited, write_delimited
 from keyloom.sources.lines import read_lines
 from keyloom.sources.model_files import load_model, write_text_model
-from keyloom.sources.sparse_files import FULL_RANGE, parse_keyed, write_keyed, written_label
+from keyloom.sources.sparse_files import parse_keyed, write_keyed, written_label
 from keyloom.sources.tables import load_table
 from keyloom.storage import scratch_path
 
@@ -67,7 +67,7 @@ def scan_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 def _imported_entries(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     source, out = text_files(spark, data_dir, "example_lines", layout), scratch_path(spark, layout)
     examples = exchange.import_examples(
-        spark, source, f"{out}/table", layout=layout, rejects=f"{out}/rejected"
+        spark, source, f"{out}/table", layout=layout, rejects=f"{out}/rejected", short_numbers=True
     )
     return unpack(examples)
 
@@ -81,7 +81,7 @@ def write_keyed_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the examples as keyed text and list the entries that the files hold."""
     target = scratch_path(spark, "keyed")
     write_keyed(load_table(spark, data_dir, "examples"), target)
-    written = parse_keyed(read_lines(spark, target), FULL_RANGE).rows
+    written = parse_keyed(read_lines(spark, target)).settle(strict=True)
     entries = unpack(written.withColumn("written_label", written_label("label")))
     return by_keyword_id(entries, "written_label", "idx", "value")
 

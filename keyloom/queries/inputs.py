@@ -11,16 +11,22 @@ from keyloom.storage import scratch_path
 
 
 def text_files(spark: SparkSession, data_dir: str, table: str, kind: str | None = None) -> str:
-    """Restore an archive of text files, or those of one ``kind``, to a folder and return it."""
-    lines = load_lines(spark, data_dir, table)
-    return restore_files(lines if kind is None else lines.where(F.col("kind") == kind), table)
+    """Write archived lines, or those of one ``kind``, in order to even files in a new folder."""
+    lines, folder = load_lines(spark, data_dir, table), scratch_path(spark, table)
+    chosen = lines if kind is None else lines.where(F.col("kind") == kind)
+    write_lines(chosen, "line", folder, order=["file_name", "byte_offset"], file_prefix=table)
+    return folder
 
 
-def restore_files(lines: DataFrame, prefix: str) -> str:
-    """Write archived lines, unchanged and in order, to evenly sized files in a new folder."""
-    folder = scratch_path(lines.sparkSession, prefix)
-    write_lines(lines, "line", folder, order=["file_name", "byte_offset"], file_prefix=prefix)
-    return folder
+def named_files(spark: SparkSession, data_dir: str, table: str, name_start: str) -> str:
+    """Restore every archived file apart, and return a pattern for those whose name starts so.
+
+    A file is kept under its name in hexadecimal, which sorts alike and suits any file system.
+    """
+    lines, folder = load_lines(spark, data_dir, table), scratch_path(spark, table)
+    named = lines.withColumn("name", F.hex("file_name"))
+    write_lines(named, "line", folder, order=["name", "byte_offset"], folders=["name"])
+    return f"{folder}/name={name_start.encode().hex().upper()}*/part-*"
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> LinearModel:

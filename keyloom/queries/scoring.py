@@ -58,7 +58,9 @@ def predict_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the keyed example files with the text model."""
     data = text_files(spark, data_dir, "example_lines", "keyed")
     model, out = text_files(spark, data_dir, "model_lines"), scratch_path(spark, "predictions")
-    return modeling.predict_files(spark, data, model, f"{out}/result", rejects=f"{out}/rejected")
+    return modeling.predict_files(
+        spark, data, model, f"{out}/result", rejects=f"{out}/rejected", short_numbers=True
+    )
 
 
 MERGED_LABELS_SQL = f"FROM {sql.MERGED_LABELS}"
@@ -102,10 +104,9 @@ QUALITY_BY_THRESHOLD_SQL = f"""{_judged_sql(THRESHOLDS)}
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored model's predictions and measure them at several confidence thresholds."""
     examples = labeled(load_table(spark, data_dir, "examples"))
-    truth, predicted = scratch_path(spark, "truth"), scratch_path(spark, "predictions")
+    truth, predicted = f"{data_dir}/examples.parquet", scratch_path(spark, "predictions")
     predictions = Scorer(stored_model(spark, data_dir)).predict(examples)
     write_delimited(predictions, delimited.PREDICTIONS, predicted)
-    write_delimited(examples, delimited.NUMBERED_LABELS, truth)
     return modeling.evaluate_files(spark, truth, predicted, THRESHOLDS)
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from keyloom.functions.sparse import with_bias
 from keyloom.functions.tokenizers import char_ngrams, words
 from keyloom.operators import vectors
-from keyloom.operators.dictionaries import fit_dictionary, fit_user_dictionary
+from keyloom.operators.dictionaries import fit_user_dictionary
 from keyloom.operators.vectors import attach_vectors, pack, unpack
 from keyloom.plans.feature_steps import vectorize_tokens
 from keyloom.queries import sql
 from keyloom.queries.inputs import by_keyword_id, text_files
-from keyloom.sources.sparse_files import write_keyed, write_vectors
+from keyloom.sources.sparse_files import write_entries, write_keyed, write_vectors
 from keyloom.sources.tables import load_table
 from keyloom.storage import checkpoint, scratch_path
 
@@ -83,8 +83,7 @@ DOCUMENT_TFIDF_SQL = f"""
 def tfidf_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make unit-length TF-IDF vectors of whole documents."""
     documents = load_table(spark, data_dir, "documents").withColumnRenamed("doc_id", "id")
-    tokens = words("text")
-    entries = vectors.tfidf_entries(documents, tokens, fit_dictionary(documents, tokens))
+    entries = vectors.corpus_tfidf(documents, words("text"))
     return entries.selectExpr("id AS doc_id", "term", "idx", "value")
 
 
@@ -113,10 +112,9 @@ BUYER_VECTORS_SQL = f"""
 def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each keyword text by the accounts that bought it."""
     pairs = load_table(spark, data_dir, "keyword_users")
-    buyers = vectors.match_buyers(pairs, fit_user_dictionary(pairs))
-    packed = vectors.pack_presence(buyers, "keyword")
-    write_vectors(packed, scratch_path(spark, "vectors"), key="keyword")
-    return vectors.buyer_entries(buyers)
+    entries = vectors.buyer_entries(vectors.match_buyers(pairs, fit_user_dictionary(pairs)))
+    write_entries(entries, scratch_path(spark, "vectors"), key="keyword")
+    return entries
 
 
 UNIT_ENTRIES_SQL = """

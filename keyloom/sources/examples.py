@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from keyloom.functions.sparse import VECTOR_TYPE
 from keyloom.operators.records import first_per_key
 from keyloom.sources.lines import read_lines
-from keyloom.sources.sparse_files import parse_keyed
-from keyloom.storage import checkpoint, has_files
+from keyloom.sources.sparse_files import number_limits, parse_keyed, parse_keyed_labels
+from keyloom.sources.tables import is_table
+from keyloom.storage import checkpoint
 
 _TABLE_POSITION = """
     named_struct('file_name', _metadata.file_path, 'row', _metadata.row_index,
@@ -14,14 +15,16 @@ _TABLE_POSITION = """
 """
 
 
-def read_example_rows(spark: SparkSession, path: str, rejects: str | None = None) -> DataFrame:
+def read_example_rows(
+    spark: SparkSession, path: str, rejects: str | None = None, short_numbers: bool = False
+) -> DataFrame:
     """``(position, id, label, features)`` for every valid row. An id may repeat.
 
     ``position.place`` is a number that no two rows share. A table may call its id ``keyword_id``
-    and may lack labels.
+    and may lack labels. ``short_numbers`` rejects text lines beyond ``SHORT_NUMBERS``.
     """
-    if not (path.endswith(".parquet") or has_files(spark, f"{path}/*.parquet")):
-        return parse_keyed(read_lines(spark, path)).settle(rejects)
+    if not is_table(spark, path):
+        return parse_keyed(read_lines(spark, path), number_limits(short_numbers)).settle(rejects)
     table = spark.read.parquet(path)
     return table.selectExpr(
         _TABLE_POSITION,
@@ -37,6 +40,13 @@ def read_examples(spark: SparkSession, path: str, rejects: str | None = None) ->
     return checkpoint(first_per_key(rows, "id", ["position"]).drop("position"))
 
 
+def read_labels(spark: SparkSession, path: str) -> DataFrame:
+    """``(id, label)`` for every row, without reading or checking its entries."""
+    if is_table(spark, path):
+        return read_example_rows(spark, path).select("id", "label")
+    return parse_keyed_labels(read_lines(spark, path)).settle().drop("position")
+
+
 def keyed_by_place(rows: DataFrame) -> DataFrame:
     """Make every row an example of its own. The id that it came with moves to ``key``."""
     return rows.selectExpr("position.place AS id", "id AS key", "label", "features")

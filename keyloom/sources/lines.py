@@ -89,23 +89,27 @@ def write_lines(
     n_files: int | None = None,
     file_prefix: str = "part",
     append: bool = False,
+    folders: Sequence[str] = (),
+    ending: str = "\n",
 ) -> None:
     """Write one ``line`` per row to a folder, replacing what it held unless ``append`` is set.
 
     With ``order``, reading the files in name order gives the lines in that order, and
-    ``n_files`` may limit their number.
+    ``n_files`` may limit their number. Each value of the columns in ``folders`` gets a subfolder.
     """
     if order:
         rows = _sorted_into_files(rows, order, n_files)
     # Readers drop a byte order mark at the start of a file, so one that is data is written twice.
     starts_file = f"monotonically_increasing_id() % {_IDS_PER_PARTITION} = 0"
     mark = f"'{_BYTE_ORDER_MARK}'"
+    guarded = f"if({starts_file} AND startswith(line, {mark}), {mark} || line, line) AS line"
     (
         rows.withColumn("line", F.coalesce(line, F.lit("")))
-        .selectExpr(f"if({starts_file} AND startswith(line, {mark}), {mark} || line, line) AS line")
+        .selectExpr(*folders, guarded)
         .write.mode("append" if append else "overwrite")
+        .partitionBy(*folders)
         .option("mapreduce.output.basename", file_prefix)
-        .text(path)
+        .text(path, lineSep=ending)
     )
 
 

@@ -2,7 +2,7 @@
 
 The text form starts with the header ``n_dim n_classes bias``. Each class follows as
 ``label<TAB>w1 w2 ...``, where slot i holds the weight of index i. If the bias is positive, one
-more slot holds its weight.
+more slot holds its weight. A space follows every weight.
 """
 
 from collections.abc import Callable, Iterable
@@ -20,10 +20,9 @@ from keyloom.sources.lines import read_lines, write_lines
 from keyloom.sources.tables import read_table, store_table
 from keyloom.storage import data_files, is_complete, protect_inputs
 
-# A line with this many slots is at least 100 MB long, and stays under Spark's 2 GB when full.
-MAX_TEXT_DIMENSION = 50_000_000
-
-_HEADER_SCHEMA = "labels array<int>, n_dim bigint, bias double, loss string, blocks array<string>"
+_HEADER_SCHEMA = (
+    "labels array<int>, n_dim bigint, bias double, loss string, blocks array<string>, target int"
+)
 _SLOTS_PER_CHUNK = 4096
 _CHUNK = f"(?:[^ ]++ *+){{1,{_SLOTS_PER_CHUNK}}}+"
 
@@ -39,7 +38,7 @@ def save_model(model: LinearModel, path: str, companions: Iterable[Callable] = (
     _protect_weights(model, path)
     weights = store_table(model.weights.select("label", "idx", "weight"), path)
     run_together(spark, companions)
-    header = (model.labels, model.n_dim, model.bias, model.loss, model.blocks)
+    header = (model.labels, model.n_dim, model.bias, model.loss, model.blocks, model.target)
     small_table(spark, [header], _HEADER_SCHEMA).write.parquet(_header_path(path))
     return LinearModel(weights, *header)
 
@@ -50,22 +49,27 @@ def has_model(spark: SparkSession, path: str) -> bool:
 
 
 def load_model(spark: SparkSession, path: str, legacy_bias: bool = False) -> LinearModel:
-    """The model at ``path``, in either form. ``legacy_bias`` is that of ``parse_text_model``."""
+    """The model at ``path``, in either form. ``legacy_bias`` is that of ``parse_text_model``.
+
+    A path that ends in ``.parquet`` may also be a bare weight table, which has a bias of 1.
+    """
     if not has_model(spark, path):
+        if path.endswith(".parquet"):
+            return LinearModel.from_weights(read_table(spark, path, WEIGHTS_SCHEMA))
         return parse_text_model(read_lines(spark, path), legacy_bias)
     [header_file] = data_files(spark, _header_path(path))
-    labels, n_dim, bias, loss, blocks = read_table(spark, header_file, _HEADER_SCHEMA).first()
+    header = read_table(spark, header_file, _HEADER_SCHEMA).first()
+    labels, n_dim, bias, loss, blocks, target = header
     weights = read_table(spark, path, WEIGHTS_SCHEMA)
-    return LinearModel(weights, tuple(labels), n_dim, bias, loss, tuple(blocks))
+    return LinearModel(weights, tuple(labels), n_dim, bias, loss, tuple(blocks), target)
 
 
 def write_text_model(model: LinearModel, path: str) -> None:
     """Write the text form, with negligible weights as 0 and a line for every class.
 
-    Lines are spelled in chunks across the cluster and only joined at the end.
+    A line is never held whole, so it may have any length. Its sorted chunks stream into a file,
+    each followed by a space, and the line break comes with whatever is written next.
     """
-    if model.n_dim > MAX_TEXT_DIMENSION:
-        raise ValueError(f"{model.n_dim} weights do not fit on a line; store the model as tables")
     spark = model.weights.sparkSession
     _protect_weights(model, path)
     n_slots = model.n_dim + (model.bias > 0)
@@ -86,21 +90,21 @@ def write_text_model(model: LinearModel, path: str) -> None:
         slots.union(ends)
         .groupBy("label", "chunk")
         .agg(F.expr("sort_array(collect_list(struct(at, weight))) AS found"))
-        .selectExpr(
-            "label",
-            "chunk",
-            """array_join(transform(found, (item, i) ->
-                   repeat('0 ', item.at - nvl(get(found, i - 1).at, -1) - 1)
-                   || nvl(item.weight || ' ', '')), '') AS text""",
-        )
-    )
-    in_order = "sort_array(collect_list(struct(chunk, text))).text"
-    classes = chunks.groupBy("label").agg(
-        F.expr(rf"label || '\t' || rtrim(array_join({in_order}, '')) AS line")
+        .where(f"chunk = 0 OR chunk * {size} < {n_slots}")
     )
-    header = (None, f"{model.n_dim} {len(model.labels)} {_spell_bias(model.bias)}")
-    lines = small_table(spark, [header], "label int, line string").union(classes)
-    write_lines(lines, "line", path, order=[F.asc_nulls_first("label")])
+    numbers = """array_join(transform(found, (item, i) ->
+        repeat('0 ', item.at - nvl(get(found, i - 1).at, -1) - 1)
+        || nvl(item.weight || ' ', '')), '')"""
+    opening = rf"if(label = {min(model.labels, default=0)}, '', '\n') || label || '\t'"
+    ordered = chunks.repartitionByRange("label").sortWithinPartitions("label", "chunk")
+    spelled = ordered.selectExpr(f"if(chunk = 0, {opening}, '') || rtrim({numbers}) AS text")
+
+    header = f"{model.n_dim} {len(model.labels)} {_spell_bias(model.bias)}"
+    one_row = spark.range(1, numPartitions=1)
+    write_lines(one_row, F.lit(header), path, file_prefix="1-header")
+    if model.labels:
+        write_lines(spelled, "text", path, file_prefix="2-classes", append=True, ending=" ")
+        write_lines(one_row, F.lit(""), path, file_prefix="3-end", append=True)
 
 
 def parse_text_model(lines: DataFrame, legacy_bias: bool = False) -> LinearModel:

@@ -15,62 +15,65 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sparse import is_well_formed, parsed_entries, spelled_entries
 from keyloom.functions.text import before_tab, is_nonblank, trimmed
+from keyloom.operators.gathering import join_per_key
 from keyloom.sources.lines import Parsed, write_lines
 from keyloom.storage import checkpoint
 
 # The label that the text formats give an unlabeled example.
 NO_LABEL = -999
 
-# The parts of a line. Possessive repeats keep the matcher's stack flat on very long lines.
-_LABEL = r"[+-]?[0-9]{1,9}"
+# Possessive repeats keep the matcher's stack flat on very long lines.
 _VALUE = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
 
 
 class Limits(NamedTuple):
-    """The patterns of the ids and the indices that a reader accepts."""
+    """The patterns of the ids, labels and indices that a reader accepts."""
 
     id: str
+    label: str
     idx: str
 
     def entries(self) -> str:
         return rf"(?:[ \t]{self.idx}:{_VALUE})*+"
 
 
-# In files from other tools a longer number is taken for damage. A table that was written out as
-# text may hold any 64-bit number.
-USUAL = Limits(id=r"[0-9]{1,18}", idx=r"[0-9]{1,9}")
-FULL_RANGE = Limits(id=r"-?[0-9]{1,19}", idx=r"[0-9]{1,19}")
+# Whatever the column types hold, and so whatever this library writes.
+FULL_RANGE = Limits(id=r"-?[0-9]{1,19}", label=r"[+-]?[0-9]{1,10}", idx=r"[0-9]{1,19}")
+# In files from other tools, a longer number may rather be taken for damage.
+SHORT_NUMBERS = Limits(id=r"[0-9]{1,18}", label=r"[+-]?[0-9]{1,9}", idx=r"[0-9]{1,9}")
 
 
-def parse_keyed(lines: DataFrame, limits: Limits = USUAL) -> Parsed:
+def number_limits(short_numbers: bool) -> Limits:
+    return SHORT_NUMBERS if short_numbers else FULL_RANGE
+
+
+def parse_keyed(lines: DataFrame, limits: Limits = FULL_RANGE) -> Parsed:
     """``(position, id, label, features)``. Ids may repeat, while positions do not."""
-    head = {"id": F.expr("bigint(fields[0])"), "label": _label(F.expr("fields[1]"))}
-    return _parse(lines, rf"{limits.id}\t{_LABEL}{limits.entries()}", head)
+    head = {"id": "bigint", "label": "int"}
+    return _with_null_labels(_parse(lines, rf"{limits.id}\t{limits.label}{limits.entries()}", head))
 
 
-def parse_vectors(lines: DataFrame, limits: Limits = USUAL) -> Parsed:
+def parse_vectors(lines: DataFrame, limits: Limits = FULL_RANGE) -> Parsed:
     """``(position, id, features)`` from the layout without labels."""
-    head = {"id": F.expr("bigint(fields[0])")}
-    return _parse(lines, rf"{limits.id}(?! ){limits.entries()}", head)
+    return _parse(lines, rf"{limits.id}(?! ){limits.entries()}", {"id": "bigint"})
 
 
-def parse_plain(numbered_lines: DataFrame, limits: Limits = USUAL) -> Parsed:
+def parse_plain(numbered_lines: DataFrame, limits: Limits = FULL_RANGE) -> Parsed:
     """``(id, label, features)`` from LIBSVM lines, with the line number as id and as position."""
     lines = numbered_lines.withColumnRenamed("id", "position")
-    parsed = _parse(lines, _LABEL + limits.entries(), {"label": _label(F.expr("fields[0]"))})
+    parsed = _with_null_labels(_parse(lines, limits.label + limits.entries(), {"label": "int"}))
     return parsed._replace(rows=parsed.rows.selectExpr("position AS id", "label", "features"))
 
 
-def parse_keyed_labels(lines: DataFrame, limits: Limits = USUAL) -> Parsed:
+def parse_keyed_labels(lines: DataFrame, limits: Limits = FULL_RANGE) -> Parsed:
     """``(position, id, label)`` from keyed lines, without looking at their entries."""
-    label = F.regexp_extract(trimmed("line"), rf"\A{limits.id}\t({_LABEL})(?:[ \t]|\z)", 1)
-    found = lines.where(is_nonblank("line")).withColumn("label", label)
-    rows = found.where("label != ''").select(
-        "position",
-        before_tab(trimmed("line")).cast("bigint").alias("id"),
-        _label(F.col("label")).alias("label"),
+    label = F.regexp_extract(trimmed("line"), rf"\A{limits.id}\t({limits.label})(?:[ \t]|\z)", 1)
+    found = lines.where(is_nonblank("line")).withColumns(
+        {"id": before_tab(trimmed("line")).try_cast("bigint"), "label": label.try_cast("int")}
     )
-    return Parsed(rows, found.where("label = ''").select("position", "line"))
+    is_valid = F.expr("id IS NOT NULL AND label IS NOT NULL")
+    rows = found.where(is_valid).select("position", "id", "label")
+    return _with_null_labels(Parsed(rows, found.where(~is_valid).select("position", "line")))
 
 
 def write_keyed(examples: DataFrame, path: str) -> None:
@@ -79,10 +82,21 @@ def write_keyed(examples: DataFrame, path: str) -> None:
     write_lines(examples, F.concat_ws("\t", "id", body), path)
 
 
-def write_vectors(vectors: DataFrame, path: str, key: str = "id") -> None:
-    """Write ``key<TAB>idx:value ...`` lines."""
+def write_vectors(vectors: DataFrame, path: str) -> None:
+    """Write ``id<TAB>idx:value ...`` lines."""
     body = F.concat_ws(" ", spelled_entries("features"))
-    write_lines(vectors, F.concat_ws("\t", key, body), path)
+    write_lines(vectors, F.concat_ws("\t", "id", body), path)
+
+
+def write_entries(entries: DataFrame, path: str, key: str = "id", labeled: bool = False) -> None:
+    """Write one line per ``key`` from rows of ``idx`` and ``value``, however many a key has.
+
+    A row with a null ``idx`` adds no entry. With ``labeled``, the key's ``label`` comes first.
+    """
+    spelled = join_per_key(entries, key, "idx", F.concat_ws(":", "idx", "value"), " ")
+    label = written_label("label") if labeled else F.lit(None).cast("int")
+    lines = entries.select(key, label.alias("label")).distinct().join(spelled, key, "left")
+    write_lines(lines, F.concat_ws("\t", key, F.concat_ws(" ", "label", "text")), path)
 
 
 def write_plain(examples: DataFrame, path: str) -> None:
@@ -96,23 +110,25 @@ def written_label(label: Column | str) -> Column:
     return F.coalesce(label, F.lit(NO_LABEL))
 
 
-def _label(text: Column) -> Column:
-    return F.nullif(text.try_cast("int"), F.lit(NO_LABEL))
+def _with_null_labels(parsed: Parsed) -> Parsed:
+    return parsed._replace(rows=parsed.rows.withColumn("label", F.nullif("label", F.lit(NO_LABEL))))
 
 
-def _parse(lines: DataFrame, pattern: str, head: dict[str, Column]) -> Parsed:
+def _parse(lines: DataFrame, pattern: str, head: dict[str, str]) -> Parsed:
     """Parse each line once into a checkpoint, which both outcomes then read.
 
-    ``head`` takes the columns before the entries from ``fields``, the line cut at blanks.
+    ``head`` names and types the fields before the entries. A number beyond its type is invalid.
     """
     is_match = F.col("text").rlike(rf"\A{pattern}\z")
     entries = F.expr(f"slice(fields, {len(head) + 1}, size(fields))")
+    leading = {name: F.col("fields")[at].try_cast(head[name]) for at, name in enumerate(head)}
+    is_valid = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in head))
     parsed = checkpoint(
         lines.where(is_nonblank("line"))
         .withColumn("text", trimmed("line"))
         .withColumn("fields", F.when(is_match, F.expr(r"split(replace(text, '\t', ' '), ' ')")))
-        .withColumns({**head, "features": parsed_entries(entries)})
-        .withColumn("is_valid", F.coalesce(is_well_formed("features"), F.lit(False)))
+        .withColumns({**leading, "features": parsed_entries(entries)})
+        .withColumn("is_valid", F.coalesce(is_valid & is_well_formed("features"), F.lit(False)))
         .selectExpr("position", *head, "features", "if(is_valid, NULL, line) AS line")
     )
     rows = parsed.where("line IS NULL").drop("line")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sparse import VECTOR_TYPE
 from keyloom.model import WEIGHTS_SCHEMA
+from keyloom.storage import has_files
 
 EXAMPLES_SCHEMA = f"id bigint, label int, features {VECTOR_TYPE}"
 
@@ -39,6 +40,11 @@ def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load_table(spark, data_dir, name).withColumn("position", position)
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a path names Parquet files rather than text."""
+    return path.endswith(".parquet") or has_files(spark, f"{path}/*.parquet")
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

@@ -47,20 +47,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class ScratchTable:
-    """Rows written to a new scratch folder. Unlike a checkpoint, it can be dropped when stale."""
+class Generation:
+    """One step of an iteration: a checkpoint that can be dropped once the next one stands."""
 
-    def __init__(self, rows: DataFrame, purpose: str):
-        self._spark = rows.sparkSession
-        self._path = scratch_path(self._spark, purpose)
-        rows.write.parquet(self._path)
-        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
+    def __init__(self, rows: DataFrame):
+        self.rows = checkpoint(rows)
+        self._path = self.rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
 
     def drop(self) -> None:
-        file_system, location = _resolve(self._spark, self._path)
+        file_system, location = _resolve(self.rows.sparkSession, self._path)
         file_system.delete(location, True)
 
 
+class ScratchTable:
+    """Rows written to a new scratch folder. Unlike a checkpoint, it is compressed and columnar."""
+
+    def __init__(self, rows: DataFrame, purpose: str):
+        path = scratch_path(rows.sparkSession, purpose)
+        rows.write.parquet(path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has run to its end."""
     file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
@@ -69,15 +76,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def has_files(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return bool(_matches(spark, pattern))
 
 
 def matching_files(spark: SparkSession, pattern: str) -> list[str]:
     """The paths of the files, not the folders, that match a glob pattern, in name order."""
-    file_system, location = _resolve(spark, pattern)
-    matches = file_system.globStatus(location) or []
-    return sorted(match.getPath().toString() for match in matches if match.isFile())
+    files = (match for match in _matches(spark, pattern) if match.isFile())
+    return sorted(file.getPath().toString() for file in files)
+
+
+def matching_bytes(spark: SparkSession, pattern: str) -> int:
+    """The total size of the ``matching_files``."""
+    return sum(match.getLen() for match in _matches(spark, pattern) if match.isFile())
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
@@ -90,14 +100,27 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def protect_inputs(spark: SparkSession, targets: str | Sequence[str | None], *inputs: str) -> None:
-    """Refuse any target whose replacement would take one of the ``inputs`` with it."""
+def protect_inputs(
+    spark: SparkSession, targets: str | Sequence[str | None], *inputs: str | None
+) -> None:
+    """Refuse any target whose replacement would take one of the ``inputs`` with it.
+
+    An input may be a glob pattern, which stands for everything that it matches.
+    """
+    sources = list(filter(None, inputs))
+    sources += [match.getPath().toString() for each in sources for match in _matches(spark, each)]
     for target in [targets] if isinstance(targets, str) else filter(None, targets):
-        for source in inputs:
+        for source in sources:
             if _lies_in(spark, source, target):
                 raise ValueError(f"writing to {target} would replace the input {source}")
 
 
+def _matches(spark: SparkSession, pattern: str) -> Sequence:
+    """The status of each file and folder that matches a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its absolute form."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

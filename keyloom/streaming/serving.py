@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.model import LinearModel
 from keyloom.operators.examples import unlabeled
+from keyloom.operators.lookup import table_bytes
 from keyloom.operators.scoring import Scorer
 from keyloom.operators.vectors import binary_vectors, unpack
 from keyloom.streaming.batches import start
@@ -35,10 +36,10 @@ def vectorize(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the presence vectors of arriving texts to ``vectors_table``."""
-    table = vectors_table(texts.sparkSession, folder)
+    table, size = vectors_table(texts.sparkSession, folder), table_bytes(dictionary)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.write(unpack(binary_vectors(batch, tokens, dictionary)), batch_id)
+        table.write(unpack(binary_vectors(batch, tokens, dictionary, size)), batch_id)
 
     return start(texts, process, folder, interval)
 
@@ -47,7 +48,7 @@ def predict_unlabeled(
     examples: DataFrame, model: LinearModel, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the predictions for arriving unlabeled examples to ``predictions_table``."""
-    table, scorer = predictions_table(examples.sparkSession, folder), Scorer(model)
+    table, scorer = predictions_table(examples.sparkSession, folder), Scorer(model, reused=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         table.write(scorer.predict(batch), batch_id)
@@ -66,7 +67,7 @@ def relabel_keywords(
 
     A change names no keyword, so the stored one stays and a batch never reads the whole table.
     """
-    table, scorer = labels_table(examples.sparkSession, folder), Scorer(model)
+    table, scorer = labels_table(examples.sparkSession, folder), Scorer(model, reused=True)
     table.initialize(keywords.selectExpr("id", "keyword", "label", "false AS predicted"))
 
     def process(batch: DataFrame, batch_id: int) -> None:

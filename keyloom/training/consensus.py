@@ -1,204 +1,192 @@
 """Fitting linear SVMs by consensus ADMM (Boyd et al., 2011, section 7.2).
 
-The examples are hashed into shards of bounded size and stay where they are cached. A sweep has
-two halves:
+Equal examples are merged, and the rest are hashed into shards that are packed once and then stay
+where they are cached. There are always several shards. A sweep has two halves:
 
 1. Each task refits a few classes to its shard, held close to the weights agreed so far, and
    proposes weights for just the features that the shard contains.
-2. An aggregation by feature averages the proposals into the next agreed weights, and a join
-   returns them to the shards that need them.
+2. Each task averages the proposals for one block of features and replies to their shards.
 
-No process ever holds the whole model, so rows and features are both limited only by the cluster.
-A sweep does much arithmetic per shuffle, so it takes far fewer passes than a gradient method.
+No process ever holds all rows or the whole model, so both are limited only by the cluster. A shard
+sends one value per feature however common that is, so no key is hot.
 
-Three numbers per class come back from each sweep. They give the objective of the agreed weights
-and, by duality, a lower bound on its minimum; training stops when the two are close.
+A few sums per class come back from each sweep. They give the objective of the agreed weights and,
+by duality, a lower bound on its minimum. Weights are returned only once the two are close.
 """
 
+import json
 import logging
 import math
-import warnings
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from keyloom.functions.arrays import int_array_sql
+from keyloom.model import WEIGHTS_SCHEMA
 from keyloom.operators.examples import Profile
-from keyloom.storage import ScratchTable, checkpoint
-from keyloom.training import newton, shard
+from keyloom.storage import Generation, checkpoint
+from keyloom.training import messages, newton, shard
 from keyloom.training.newton import Loss
+from keyloom.training.progress import Progress
 from keyloom.training.settings import SQUARED_HINGE, SvmSettings
-from keyloom.training.shard import Problem, propose
+from keyloom.training.shard import Problem
 
-cloudpickle.register_pickle_by_value(newton)
-cloudpickle.register_pickle_by_value(shard)
+for _module in (messages, newton, shard):
+    cloudpickle.register_pickle_by_value(_module)
 
 log = logging.getLogger(__name__)
 
 # This bounds a task's weights by a small multiple of its shard.
 MAX_CLASSES_PER_TASK = 17
-# The first proposals know nothing of the other shards, so precision would be wasted on them.
-OPENING_TOLERANCE = 0.1
+MIN_SHARDS = 2
 
-_PROPOSALS = from_arrow_schema(shard.PROPOSAL_SCHEMA)
+_MESSAGES = from_arrow_schema(messages.SCHEMA)
+
+
+class NotConverged(RuntimeError):
+    """Training ran out of sweeps before it could prove its tolerance."""
 
 
 def fit_weights(
-    examples: DataFrame, labels: Sequence[int], extent: Profile, settings: SvmSettings
+    examples: DataFrame,
+    labels: Sequence[int],
+    extent: Profile,
+    settings: SvmSettings,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """``(label, idx, weight)``: the non-zero weights of each of ``labels`` against the rest.
 
-    ``extent`` is the profile of the examples, which must all be labeled. An optional array
-    ``offsets``, in the order of ``labels``, is added to an example's scores; a null in it leaves
-    the example out of that class's fit.
+    The labels ascend, and ``extent`` is the profile of the examples, which must all be labeled. An
+    optional array ``offsets``, in the order of ``labels``, is added to an example's scores; a null
+    in it leaves the example out of that class's fit. ``start`` holds weights to begin from.
     """
     problem = _lay_out(examples, labels, extent, settings)
-    tasks = _deal(examples, problem)
-    if problem.n_shards == 1:
-        agreed, gap = _fit_lone_shard(tasks, problem)
-    else:
-        tasks = tasks.sortWithinPartitions("task").persist()
-        try:
-            agreed, gap = _sweep_until_agreed(tasks, problem, settings)
-        finally:
-            tasks.unpersist()
-    if gap > settings.tolerance:
-        message = f"training stopped at a relative gap of {gap:.3g}, above its tolerance"
-        warnings.warn(message, RuntimeWarning, stacklevel=2)
-    return _weight_rows(agreed, problem)
+    shards = _pack(examples, problem).sortWithinPartitions("task").persist()
+    try:
+        return _sweep_until_proven(shards, _introduce(shards, start, problem), problem, settings)
+    finally:
+        shards.unpersist()
 
 
 def _lay_out(
     examples: DataFrame, labels: Sequence[int], extent: Profile, settings: SvmSettings
 ) -> Problem:
-    """Use as few shards as their size allows, and split the classes to keep all cores busy."""
-    n_shards = math.ceil((extent.n_entries + extent.n_rows) / settings.shard_entries)
+    """Enough shards for each to fit in memory and for every core to have a task."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(n_shards * math.ceil(len(labels) / MAX_CLASSES_PER_TASK) / cores)
-    n_groups = min(waves * cores // n_shards, len(labels))
-    # Half of the tolerance is left to the shards' disagreement. A lone shard with a smooth loss
-    # goes much further, because its last Newton steps cost little.
-    squared = settings.loss == SQUARED_HINGE
-    tolerance = settings.tolerance / (20 if n_shards == 1 and squared else 2)
+    n_groups = math.ceil(len(labels) / MAX_CLASSES_PER_TASK)
+    by_memory = math.ceil((extent.n_entries + extent.n_rows) / settings.shard_entries)
     return Problem(
-        label_groups=tuple(tuple(labels[group::n_groups]) for group in range(n_groups)),
-        n_shards=n_shards,
+        all_labels=tuple(labels),
+        n_groups=n_groups,
+        n_shards=max(by_memory, cores // n_groups, MIN_SHARDS),
         bias=settings.bias,
-        loss=Loss(settings.cost, squared, tolerance),
+        loss=Loss(settings.cost, settings.loss == SQUARED_HINGE),
+        # Where the loss is steep, a margin that just falls short costs more than slightly longer
+        # weights do.
+        multiples=(1, 1 + settings.tolerance / 16, 1 + settings.tolerance / 4),
     )
 
 
-def _deal(examples: DataFrame, problem: Problem) -> DataFrame:
-    """One partition per ``task``, which is a shard and a group of classes."""
-    n_groups = len(problem.label_groups)
-    vectors = examples.withColumns(
-        {"indices": F.col("features.idx"), "amounts": F.col("features.value")}
+def _deal(examples: DataFrame, n_shards: int) -> DataFrame:
+    """The distinct examples with their number of ``copies``, in one partition per ``shard``."""
+    offsets = "offsets" if "offsets" in examples.columns else "cast(array() AS array<double>)"
+    content = examples.selectExpr(
+        "label", "features.idx AS indices", "features.value AS amounts", f"{offsets} AS offsets"
     )
-    task = f"int(pmod(xxhash64(id), {problem.n_shards}) * {n_groups} + label_group) AS task"
-    columns = [task, "label", "indices", "amounts"]
-    if "offsets" in examples.columns:
-        columns.append(f"filter(offsets, (_, slot) -> slot % {n_groups} = label_group) AS offsets")
+    distinct = content.groupBy(*content.columns).agg(F.count("*").alias("copies"))
     return (
-        vectors.withColumn("label_group", F.expr(f"explode(sequence(0, {n_groups - 1}))"))
-        .selectExpr(*columns)
-        .repartitionById(problem.n_shards * n_groups, "task")
+        distinct.withColumn("digest", F.xxhash64(*content.columns))
+        .withColumn("shard", F.pmod("digest", n_shards).cast("int"))
+        .repartitionById(n_shards, "shard")
     )
 
 
-def _fit_lone_shard(tasks: DataFrame, problem: Problem) -> tuple[DataFrame, float]:
-    """The weights by feature and their gap, for examples that fit one shard. One sweep suffices."""
-    proposals = checkpoint(_sweep(tasks, None, problem).drop("stiffness", "pull"))
-    totals = _totals(proposals).values()
-    gap = max(_relative_gap(row.objective, row.gain - row.strain) for row in totals)
-    return _by_feature(proposals, problem).withColumnRenamed("proposal", "agreed"), gap
+def _pack(examples: DataFrame, problem: Problem) -> DataFrame:
+    """One row per task. The packed shards are stored, so a lost one comes back as it was."""
+    dealt = _deal(examples, problem.n_shards).groupBy("shard")
+    packed = dealt.applyInArrow(lambda rows: shard.pack(problem, rows), _MESSAGES)
+    return checkpoint(packed).repartitionById(problem.n_tasks, "task")
+
+
+def _delivered(outbox: DataFrame, problem: Problem) -> GroupedData:
+    return outbox.repartitionById(problem.n_tasks, "task").groupBy("task")
+
+
+def _introduce(shards: DataFrame, start: DataFrame | None, problem: Problem) -> DataFrame:
+    """The replies that the first sweep begins from."""
+    outbox = shards.groupBy("task").applyInArrow(lambda it: shard.announce(problem, it), _MESSAGES)
+    if start is not None:
+        labels, n_groups = list(problem.all_labels), problem.n_groups
+        group = f"(array_position({int_array_sql(labels)}, label) - 1) % {n_groups}"
+        block = f"idx % {shard.BLOCK_MODULUS} % {problem.n_shards}"
+        given = start.where(F.col("label").isin(labels)).selectExpr(
+            f"{messages.START} AS kind",
+            f"int({block} * {n_groups} + {group}) AS task",
+            "label",
+            "idx",
+            "array(weight) AS figures",
+        )
+        outbox = outbox.unionByName(given, allowMissingColumns=True)
+    inboxes = _delivered(outbox, problem)
+    return inboxes.applyInArrow(lambda inbox: shard.introduce(problem, inbox), _MESSAGES)
+
+
+def _sweep(shards: DataFrame, previous: DataFrame, problem: Problem, number: int) -> DataFrame:
+    """The next replies, forces and totals, given the ``previous`` ones."""
+    state = previous.where(f"kind != {messages.TOTALS}")
+    inboxes = shards.groupBy("task").cogroup(_delivered(state, problem))
+    proposals = inboxes.applyInArrow(
+        lambda rows, inbox: shard.propose(problem, number, rows, inbox), _MESSAGES
+    )
+    blocks = _delivered(proposals, problem)
+    return blocks.applyInArrow(lambda inbox: shard.average(problem, inbox), _MESSAGES)
 
 
-def _sweep_until_agreed(
-    tasks: DataFrame, problem: Problem, settings: SvmSettings
-) -> tuple[DataFrame, float]:
-    """The agreed weights by feature, and the last measured gap.
+def _sweep_until_proven(
+    shards: DataFrame, opening: DataFrame, problem: Problem, settings: SvmSettings
+) -> DataFrame:
+    """Each sweep's outcome is written to shared storage, so a lost executor costs part of one.
 
-    Each sweep's proposals are written to shared storage, so a lost executor costs part of one
-    sweep. A sweep also measures the average of the proposals before it.
+    A sweep measures the weights that it starts from, so those are the ones to return.
     """
-    opening = problem._replace(loss=problem.loss._replace(tolerance=OPENING_TOLERANCE))
-    current = ScratchTable(_sweep(tasks, None, opening), "proposals")
-    totals = _totals(current.rows)
-    floors = dict.fromkeys(totals, 0.0)
+    current, sums, progress = Generation(opening), _class_sums(problem), Progress(problem)
     for number in range(1, settings.max_sweeps + 1):
-        following = ScratchTable(_sweep(tasks, current.rows, problem), "proposals")
-        measured = _totals(following.rows)
-        for label, row in measured.items():
-            floors[label] = max(floors[label], totals[label].gain - row.strain)
-        gap = max(_relative_gap(row.objective, floors[label]) for label, row in measured.items())
+        totals = Observation()
+        outcome = _sweep(shards, current.rows, problem, number).observe(totals, sums)
+        following = Generation(outcome)
+        gap = progress.update(json.loads(totals.get["sums"]))
         log.info("sweep %d over %d shards: relative gap %.4g", number, problem.n_shards, gap)
         if gap <= settings.tolerance:
+            weights = checkpoint(_weight_rows(current.rows, progress.multiples, problem))
+            current.drop()
             following.drop()
-            break
+            return weights
         current.drop()
-        current, totals = following, measured
-    agreed = checkpoint(_agree(_by_feature(current.rows, problem), problem).drop("share", "pull"))
+        current = following
     current.drop()
-    return agreed, gap
-
-
-def _relative_gap(objective: float, floor: float) -> float:
-    if objective <= floor:
-        return 0.0
-    return objective / floor - 1 if floor > 0 else math.inf
-
-
-def _sweep(tasks: DataFrame, previous: DataFrame | None, problem: Problem) -> DataFrame:
-    """Every task's proposals, given the ``previous`` ones of all tasks."""
-    shards = tasks.groupBy("task")
-    if previous is None:
-        return shards.applyInArrow(lambda rows: propose(problem, rows, None), _PROPOSALS)
-    earlier = _by_feature(previous, problem)
-    state = (
-        earlier.drop("pull")
-        .join(_agree(earlier, problem), ["label_group", "idx"])
-        .select("task", "idx", "share", "proposal", "agreed", "pull")
-        .repartitionById(problem.n_shards * len(problem.label_groups), "task")
-    )
-    return shards.cogroup(state.groupBy("task")).applyInArrow(
-        lambda rows, weights: propose(problem, rows, weights), _PROPOSALS
-    )
+    raise NotConverged(f"the relative gap is still {gap:.3g} after {settings.max_sweeps} sweeps")
 
 
-def _by_feature(proposals: DataFrame, problem: Problem) -> DataFrame:
-    label_group = F.col("task") % len(problem.label_groups)
-    return proposals.where("idx IS NOT NULL").withColumn("label_group", label_group)
+def _class_sums(problem: Problem) -> Column:
+    """The figures of all totals, summed by class, as one JSON text."""
 
+    def of_class(label: int) -> str:
+        places = range(2 + len(problem.multiples))
+        return ", ".join(f"sum(if(label = {label}, get(figures, {n}), 0))" for n in places)
 
-def _agree(proposals: DataFrame, problem: Problem) -> DataFrame:
-    """Per feature: the weighted mean of the proposals and the summed pull of the examples.
-
-    A task sends one row per feature however common it is, so no key is hot.
-    """
-    slots = range(len(problem.label_groups[0]))
-    agreed = ", ".join(f"sum(stiffness * proposal[{slot}]) / sum(stiffness)" for slot in slots)
-    pull = ", ".join(f"sum(pull[{slot}])" for slot in slots)
-    return proposals.groupBy("label_group", "idx").agg(
-        F.expr("1 / count(*) AS share"),
-        F.expr(f"cast(array({agreed}) AS array<float>) AS agreed"),
-        F.expr(f"cast(array({pull}) AS array<float>) AS pull"),
-    )
+    per_class = ", ".join(f"array({of_class(label)})" for label in problem.all_labels)
+    return F.expr(f"to_json(array({per_class})) AS sums")
 
 
-def _totals(proposals: DataFrame) -> dict:
-    """Each class's totals, summed over the shards."""
-    sums = (F.sum(name).alias(name) for name in ("objective", "gain", "strain"))
-    per_class = proposals.select(F.inline("totals")).groupBy("label").agg(*sums)
-    return {row.label: row for row in per_class.collect()}
+def _weight_rows(outcome: DataFrame, multiples: dict[int, float], problem: Problem) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from shard.agreed_weights(problem, pa.table(batch))
 
-
-def _weight_rows(by_feature: DataFrame, problem: Problem) -> DataFrame:
-    groups = ", ".join(map(int_array_sql, problem.label_groups))
-    return (
-        by_feature.selectExpr("label_group", "idx", "posexplode(agreed) AS (slot, weight)")
-        .where("weight != 0")
-        .selectExpr(f"array({groups})[label_group][slot] AS label", "idx", "double(weight) weight")
-    )
+    by_label = ", ".join(f"{label}, {multiple}D" for label, multiple in multiples.items())
+    weights = outcome.mapInArrow(unpack, WEIGHTS_SCHEMA)
+    return weights.selectExpr("label", "idx", f"weight * map({by_label})[label] AS weight")

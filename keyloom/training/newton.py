@@ -1,20 +1,43 @@
-"""Refitting one class to the rows of one shard, by Newton steps with conjugate gradients."""
+"""Refitting one class to the rows of one shard, by Newton steps with conjugate gradients.
+
+A row's *slack* is ``target - sign * w.x``. Its *force* is the slope of its loss, which is also its
+dual variable, and the sum of the rows by their forces is their *pull* on the weights.
+
+A refit is one step of the method of multipliers (Rockafellar, 1976): the forces may move only so
+far from their last values. That rounds the kink of the hinge and keeps the Newton systems easy
+whatever the cost and the size of the values, yet the forces still converge to the exact ones.
+"""
 
 from typing import NamedTuple
 
 import numpy as np
 
-# Guards for the loops. On vectors of about unit length they end after a few dozen steps.
-MAX_STEPS = 200
-MAX_CONJUGATE_STEPS = 2000
+# A refit that runs out of steps is merely less useful; the next sweep goes on from it.
+_MAX_STEPS = 50
+_MAX_CONJUGATE_STEPS = 500
+# By how much a linear solve shrinks its squared residual.
+_SOLVE_REDUCTION = 25
+# Per unit of slack, a force changes by this many inverse squared row lengths and by this multiple
+# of its recent size, so that it can reach any scale in a few sweeps.
+_STEP_BY_LENGTH = 8
+_STEP_BY_FORCE = 12
 
 
 class Loss(NamedTuple):
-    """A hinge loss, and the share of its objective by which a refit may miss the minimum."""
-
     cost: float
     squared: bool
-    tolerance: float
+
+    @property
+    def largest_force(self) -> float:
+        return np.inf if self.squared else self.cost
+
+    @property
+    def give(self) -> float:
+        """The slack per unit of force at the optimum."""
+        return 1 / (2 * self.cost) if self.squared else 0.0
+
+    def of(self, slack: np.ndarray) -> np.ndarray:
+        return self.cost * np.maximum(slack, 0) ** (2 if self.squared else 1)
 
 
 class SparseRows:
@@ -34,9 +57,8 @@ class SparseRows:
         products *= self.values
         return np.bincount(self.columns, products, self.width)
 
-    def weighted_squares(self, factors: np.ndarray) -> np.ndarray:
-        squared = SparseRows(self.lengths, self.columns, self.values**2, self.width)
-        return squared.weighted_sum(factors)
+    def squared(self) -> "SparseRows":
+        return SparseRows(self.lengths, self.columns, self.values**2, self.width)
 
     def where(self, wanted: np.ndarray) -> "SparseRows":
         if wanted.all():
@@ -45,86 +67,54 @@ class SparseRows:
         return SparseRows(self.lengths[wanted], self.columns[kept], self.values[kept], self.width)
 
 
-class OneClass:
-    """One class against the rest on one shard. A row's slack is ``target - sign * w.x``.
+class OneClass(NamedTuple):
+    """One class against the rest on one shard. A row stands for ``copies`` equal examples.
 
-    A row stands for ``copies`` equal examples, and ``share`` is this shard's part of each weight's
-    penalty. A row's *force* is the slope of its loss, which is also its dual variable.
+    ``unit_forces`` are about the forces at which each row alone would reach its target, and
+    ``recent_forces`` the largest that it has exerted of late. A refit shrinks the squared gradient
+    by the factor ``reduction``.
     """
 
-    def __init__(self, loss: Loss, rows: SparseRows, copies, signs, targets, share):
-        self.loss, self.rows, self.share = loss, rows, share
-        self.copies, self.signs, self.targets = copies, signs, targets
-        self.cap = np.inf if loss.squared else loss.cost
-
-    def slack(self, weights):
-        return self.targets - self.signs * self.rows.times(weights)
-
-    def objective(self, weights, slack) -> float:
-        """This shard's part of the training objective."""
-        missed = self.copies @ np.maximum(slack, 0) ** (2 if self.loss.squared else 1)
-        return self.loss.cost * missed + (self.share * weights) @ weights / 2
-
-    def gain(self, forces) -> float:
-        """This shard's part of the dual objective, before the length of the total pull."""
-        discount = forces / (4 * self.loss.cost) if self.loss.squared else 0
-        return (self.copies * forces) @ (self.targets - discount)
-
-    def pull(self, forces):
-        """The sum of the rows by their forces. At the optimum, the total pull is the weights."""
-        return self.rows.weighted_sum(self.copies * self.signs * forces)
-
-    def refit(self, weights, slack, penalty, center):
-        """Minimize the loss plus ``penalty * (w - center)^2 / 2``; return weights and forces.
-
-        The plain hinge has a kink, so it is approached by ever sharper rounded hinges.
-        """
-        sharpness = 2 * self.loss.cost
-        while True:
-            weights, slack = self._newton(weights, slack, penalty, center, sharpness)
-            forces = np.clip(sharpness * slack, 0, self.cap)
-            if self.loss.squared:
-                return weights, forces
-            rounding = self.copies @ (np.maximum(slack, 0) * (self.cap - forces))
-            if not rounding > self.loss.tolerance / 2 * self.objective(weights, slack):
-                return weights, forces
-            sharpness *= 4
-
-    def _newton(self, weights, slack, penalty, center, sharpness):
-        """Step until the error is proven small and a step no longer gains much.
-
-        The second condition sharpens easy problems, on which the proof comes early, at little cost.
-        """
-        gained = np.inf
-        for _ in range(MAX_STEPS):
-            active = slack > 0
-            rows, copies = self.rows.where(active), self.copies[active]
-            forces = np.minimum(sharpness * slack[active], self.cap)
-            pull = rows.weighted_sum(copies * self.signs[active] * forces)
+    loss: Loss
+    rows: SparseRows
+    unit_forces: np.ndarray
+    recent_forces: np.ndarray
+    copies: np.ndarray
+    signs: np.ndarray
+    reduction: float
+
+    def pull(self, forces: np.ndarray) -> np.ndarray:
+        active = forces > 0
+        return self.rows.where(active).weighted_sum((self.copies * self.signs * forces)[active])
+
+    def refit(self, weights, slack, forces, penalty, center):
+        """Minimize the loss plus ``penalty * (w - center)^2 / 2``; return weights, forces, pull."""
+        steps = _STEP_BY_LENGTH * self.unit_forces + _STEP_BY_FORCE * self.recent_forces
+        slack, sharpness = slack + forces / steps, 1 / (1 / steps + self.loss.give)
+        cap, goal = self.loss.largest_force, None
+        for remaining in reversed(range(_MAX_STEPS)):
+            forces = np.clip(sharpness * slack, 0, cap)
+            pull = self.pull(forces)
             gradient = penalty * (weights - center) - pull
-            error = self._error_bound(gradient)
-            allowed = self.loss.tolerance / 2 * self.objective(weights, slack)
-            if error <= allowed / 200 or (error <= allowed and gained <= allowed / 10):
-                break
-            curved, goal = forces < self.cap, min(allowed / 2, error / 25)
-            step = self._conjugate_gradient(
-                rows.where(curved), sharpness * copies[curved], penalty, -gradient, goal
-            )
-            gained = -gradient @ step / 2
+            error = gradient @ (gradient / penalty)
+            goal = error / self.reduction if goal is None else goal
+            if error <= goal or not remaining:
+                return weights, forces, pull
+            curved = (forces > 0) & (forces < cap)
+            curvature = (self.copies * sharpness)[curved]
+            step = _conjugate_gradient(self.rows.where(curved), curvature, penalty, -gradient)
             change = self.signs * self.rows.times(step)
             slope, bend = (penalty * step) @ (weights - center), (penalty * step) @ step
-            length = self._line_search(slack, change, sharpness, slope, bend)
+            length = self._line_search(slack, change, sharpness, slope, bend) if bend else 0
             weights, slack = weights + length * step, slack - length * change
-        return weights, slack
 
     def _line_search(self, slack, change, sharpness, slope, bend) -> float:
         """The step length at which the derivative vanishes, by bracketed Newton steps."""
         low, high, length = 0.0, np.inf, 1.0
-        total_change = self.copies * change
-        for _ in range(MAX_STEPS):
-            forces = np.clip(sharpness * (slack - length * change), 0, self.cap)
-            curved = (forces > 0) & (forces < self.cap)
-            curvature = bend + sharpness * (total_change[curved] @ change[curved])
+        total_change, cap = self.copies * change, self.loss.largest_force
+        for _ in range(_MAX_STEPS):
+            forces = np.clip(sharpness * (slack - length * change), 0, cap)
+            curvature = bend + (total_change * change * sharpness) @ ((forces > 0) & (forces < cap))
             move = (forces @ total_change - slope - length * bend) / curvature
             if abs(move) <= 1e-3 * length:
                 return length + move
@@ -132,26 +122,23 @@ class OneClass:
             length = length + move if low < length + move < high else (low + high) / 2
         return length
 
-    def _conjugate_gradient(self, rows: SparseRows, scale, penalty, wanted, goal):
-        """Roughly solve ``(penalty + rows' scale rows) x = wanted`` for diagonal weights.
-
-        The preconditioner is the damped diagonal of Hsia, Chiang and Lin (2018).
-        """
-        solution, residual = np.zeros_like(wanted), wanted
-        preconditioner = penalty + 0.01 * rows.weighted_squares(scale)
-        direction = residual / preconditioner
-        size = initial = residual @ direction
-        for _ in range(MAX_CONJUGATE_STEPS):
-            image = penalty * direction + rows.weighted_sum(scale * rows.times(direction))
-            length = size / (direction @ image)
-            solution, residual = solution + length * direction, residual - length * image
-            guess = residual / preconditioner
-            previous, size = size, residual @ guess
-            if size <= initial / 25 or self._error_bound(residual) <= goal:
-                break
-            direction = guess + size / previous * direction
-        return solution
-
-    def _error_bound(self, gradient) -> float:
-        """The penalty makes the objective strongly convex, so its gradient bounds its error."""
-        return gradient @ (gradient / self.share) / 2
+
+def _conjugate_gradient(rows: SparseRows, scale, penalty, wanted):
+    """Roughly solve ``(penalty + rows' scale rows) x = wanted`` for diagonal weights.
+
+    The preconditioner is the damped diagonal of Hsia, Chiang and Lin (2018).
+    """
+    solution, residual = np.zeros_like(wanted), wanted
+    preconditioner = penalty + 0.01 * rows.squared().weighted_sum(scale)
+    direction = residual / preconditioner
+    size = initial = residual @ direction
+    for _ in range(_MAX_CONJUGATE_STEPS):
+        if size <= initial / _SOLVE_REDUCTION:
+            break
+        image = penalty * direction + rows.weighted_sum(scale * rows.times(direction))
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        guess = residual / preconditioner
+        previous, size = size, residual @ guess
+        direction = guess + size / previous * direction
+    return solution

@@ -18,17 +18,17 @@ class SvmSettings:
         loss: ``squared_hinge``, or ``hinge``, which gives wrong labels less influence.
         tolerance: Training stops once every class's objective is proven to be within this share
             of its minimum.
-        max_sweeps: Training also stops, with a warning, after this many passes over the shards.
-        shard_entries: The number of vector entries that one task holds. A task needs about 60
-            bytes of Python memory for each; larger shards agree in fewer sweeps.
+        max_sweeps: Training fails if it has no such proof after this many passes over the shards.
+        shard_entries: The most vector entries that one task holds. A task needs about 100 bytes of
+            Python memory for each. It changes neither the method nor the tolerance.
     """
 
     cost: float = 1.0
     bias: float = 1.0
     loss: Literal["squared_hinge", "hinge"] = SQUARED_HINGE
     tolerance: float = 0.008
-    max_sweeps: int = 300
-    shard_entries: int = 12_000_000
+    max_sweeps: int = 1000
+    shard_entries: int = 8_000_000
 
     def __post_init__(self) -> None:
         if self.loss not in (SQUARED_HINGE, HINGE):

@@ -1,149 +1,229 @@
-"""What one task does in a sweep: propose weights for a few classes from one shard of examples.
+"""What the tasks of ``consensus`` do: pack a shard, propose weights from it, average proposals.
 
-``consensus`` describes the whole method. This module and ``newton`` depend on NumPy and Arrow
-alone and are shipped with the task, so executors need not have the package installed.
+This module, ``messages`` and ``newton`` depend on NumPy and Arrow alone and are shipped with the
+task, so executors need not have the package installed. Arrays have one row per class.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from keyloom.training import messages
+from keyloom.training.messages import message, received
 from keyloom.training.newton import Loss, OneClass, SparseRows
 
 # Proposals overshoot the local optimum by this factor, which saves sweeps.
 OVER_RELAXATION = 1.8
-
-_WEIGHTS = pa.list_(pa.float32())
-_TOTALS = pa.struct(
-    {"label": pa.int32(), "objective": pa.float64(), "gain": pa.float64(), "strain": pa.float64()}
-)
-PROPOSAL_SCHEMA = pa.schema(
-    {
-        "task": pa.int32(),
-        "idx": pa.int64(),
-        "stiffness": pa.float64(),
-        "proposal": _WEIGHTS,
-        "pull": _WEIGHTS,
-        "totals": pa.list_(_TOTALS),
-    }
-)
+# Before the first refit, rows are expected to exert this share of their unit force.
+_EXPECTED_FORCE = 0.3
+# A row's recent force fades by this factor per sweep. A sudden loss of stiffness would overshoot.
+_FORCE_MEMORY = 0.8
+# After this many sweeps, the stiffness starts to fall and rise with the same period.
+_CYCLE_SWEEPS = 40
+# A prime, so that evenly spaced indices do not all fall into one block.
+BLOCK_MODULUS = 1_000_003
 
 
 class Problem(NamedTuple):
-    """What all tasks share. Task t fits ``label_groups[t % len(label_groups)]``."""
+    """What all tasks share.
+
+    Task ``n * n_groups + g`` works on the classes of group g. When proposing it holds shard n of
+    the examples, and when averaging block n of the features. The objective is measured at several
+    ``multiples`` of the weights.
+    """
 
-    label_groups: tuple[tuple[int, ...], ...]
+    all_labels: tuple[int, ...]
+    n_groups: int
     n_shards: int
     bias: float
     loss: Loss
+    multiples: tuple[float, ...]
 
+    @property
+    def n_tasks(self) -> int:
+        return self.n_shards * self.n_groups
 
-def propose(problem: Problem, examples: pa.Table, state: pa.Table | None) -> pa.Table:
-    """Refit the task's classes close to the agreed weights.
+    def labels(self, task: int) -> tuple[int, ...]:
+        return self.all_labels[task % self.n_groups :: self.n_groups]
 
-    ``state`` holds the shard's last proposals beside what all shards agreed on; the first sweep
-    has none. The result has one row per feature of the shard:
+    def blocks(self, indices: np.ndarray) -> np.ndarray:
+        return indices % BLOCK_MODULUS % self.n_shards
 
-    * ``proposal``: per class, the refitted weight plus the shard's running disagreement.
-    * ``stiffness``: how much this shard's proposal counts in the average.
-    * ``pull``: per class, this shard's part of the weight that the dual variables stand for.
 
-    One more row holds the shard's part of each class's ``totals``: the ``objective`` of the agreed
-    weights, and the two terms of the dual objective ``gain - strain``. The strain, half the
-    squared length of the summed pull, belongs to the sweep before. A lone shard has nobody to
-    agree with, so its totals describe the new proposal itself.
-    """
-    task = examples["task"][0].as_py()
-    rows, indices = _matrix(examples, problem.bias)
-    copies = _count_copies(examples)
-    distinct = copies > 0
-    rows, copies = rows.where(distinct), copies[distinct]
-    truth = examples["label"].to_numpy()[distinct]
-
-    shape = (len(problem.label_groups[0]), rows.width)
-    if state is None:
-        share = np.full(rows.width, 1 / problem.n_shards)
-        agreed = earlier = total_pull = np.zeros(shape, np.float32)
-    else:
-        state = state.take(pc.index_in(indices, state["idx"]))
-        share = state["share"].to_numpy()
-        agreed, earlier, total_pull = (_dense(state[key]) for key in ("agreed", "proposal", "pull"))
-
-    # ADMM converges fastest when the coupling grows with the root of the curvature (Giselsson and
-    # Boyd, 2017), here taken per feature. A feature that no other shard has needs no coupling.
-    stiffness = np.sqrt(0.25 + 2 * problem.loss.cost * rows.weighted_squares(copies)) / 2
-    if not np.isfinite(stiffness).all():
-        raise ValueError("feature values are too large to train on")
-    coupling = np.where(share < 1, stiffness, 0)
-    overshoot = np.where(share < 1, 1 if state is None else OVER_RELAXATION, 1)
-    penalty = share + coupling
+def pack(problem: Problem, examples: pa.Table) -> pa.Table:
+    """A shard as a sparse matrix, once for each group of classes.
 
-    offsets = _dense(examples["offsets"]) if "offsets" in examples.column_names else None
-    proposal, pull, totals = np.zeros(shape, np.float32), np.zeros(shape, np.float32), []
-    for slot, label in enumerate(problem.label_groups[task % len(problem.label_groups)]):
-        signs = np.where(truth == label, 1.0, -1.0)
-        targets = np.ones(len(signs)) if offsets is None else 1 - signs * offsets[slot, distinct]
-        used = ~np.isnan(targets)
-        local = OneClass(
-            problem.loss, rows.where(used), copies[used], signs[used], targets[used], share
-        )
-        start = agreed[slot].astype(float)
-        slack, debt = local.slack(start), np.where(share < 1, earlier[slot] - start, 0)
-        weights, forces = local.refit(start, slack, penalty, coupling * (start - debt) / penalty)
-        proposal[slot] = start + overshoot * (weights - start) + debt
-        pull[slot] = local.pull(forces)
-        if problem.n_shards == 1:
-            reached, summed = local.objective(weights, local.slack(weights)), pull[slot]
-        else:
-            reached, summed = local.objective(start, slack), total_pull[slot]
-        totals.append((label, reached, local.gain(forces), (share * summed) @ summed / 2))
-
-    per_class = {"proposal": _lists(proposal), "pull": _lists(pull)}
-    per_feature = _table(rows.width, task, idx=indices, stiffness=stiffness, **per_class)
-    return pa.concat_tables([per_feature, _table(1, task, totals=[totals])])
-
-
-def _count_copies(examples: pa.Table) -> np.ndarray:
-    """For the first of each set of equal examples their number, and 0 for the others."""
-    keys = {"label": examples["label"]}
-    for name in {"indices", "amounts", "offsets"}.intersection(examples.column_names):
-        # Arrow cannot group by a list, but it can by the list's bytes.
-        items = pc.list_flatten(examples[name]).to_numpy()
-        bounds = np.append(0, pc.list_value_length(examples[name])).cumsum() * items.itemsize
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(items)]
-        spelled = pa.Array.from_buffers(pa.large_binary(), len(examples), buffers)
-        keys[name] = spelled.dictionary_encode().indices
-    numbered = pa.table(keys | {"row": np.arange(len(examples))})
-    groups = numbered.group_by(list(keys), use_threads=False)
-    found = groups.aggregate([("row", "min"), ("row", "count")])
-    return np.bincount(found["row_min"], found["row_count"], len(examples))
-
-
-def _matrix(examples: pa.Table, bias: float) -> tuple[SparseRows, pa.Array]:
-    """The vectors with the bias in front and renumbered columns, and each column's ``idx``."""
+    Rows are sorted by their content and columns by block, so the result does not depend on the
+    order of arrival. The bias is the first entry of every row.
+    """
+    examples = examples.sort_by("digest")
     lengths = pc.list_value_length(examples["indices"]).to_numpy().astype(np.int64)
-    starts = np.cumsum(lengths) - lengths
 
     def flat(name: str, first: float) -> np.ndarray:
-        return np.insert(pc.list_flatten(examples[name]).to_numpy(), starts, first)
+        entries = pc.list_flatten(examples[name]).to_numpy()
+        return np.insert(entries, np.cumsum(lengths) - lengths, first)
+
+    indices, columns = np.unique(flat("indices", 0), return_inverse=True)
+    by_block = np.argsort(problem.blocks(indices), kind="stable")
+    columns = np.argsort(by_block).astype(np.int32)[columns]
+    matrix = indices[by_block], lengths + 1, columns, flat("amounts", max(problem.bias, 0))
+    rows = examples["label"].to_numpy(), examples["copies"].to_numpy()
+    offsets = pc.list_flatten(examples["offsets"]).to_numpy().reshape(len(examples), -1).T
+    n_groups = problem.n_groups
+    first = examples["shard"][0].as_py() * n_groups
+    return messages.table(
+        message(messages.EXAMPLES, first, first + group, *matrix, *rows, offsets[group::n_groups])
+        for group in range(n_groups)
+    )
+
+
+def announce(problem: Problem, shard: pa.Table) -> pa.Table:
+    """Tell the averaging tasks which features a shard has."""
+    [(_, (indices, *_))] = received(shard, messages.EXAMPLES)
+    return messages.table(_to_blocks(problem, shard["task"][0].as_py(), indices))
+
+
+def propose(problem: Problem, sweep: int, shard: pa.Table, inbox: pa.Table) -> pa.Table:
+    """Refit the task's classes to its shard, close to the agreed weights.
+
+    For each feature and class it sends the ``proposal``, which is the refitted weight plus the
+    shard's running disagreement; the ``stiffness`` by which that counts in the average; and the
+    shard's ``pull``. Its totals are the two terms of the dual objective that the new forces give,
+    linear and quadratic, and then the objective at each multiple of the agreed weights.
+    """
+    task = shard["task"][0].as_py()
+    [(_, packed)] = received(shard, messages.EXAMPLES)
+    indices, lengths, columns, values, truth, copies, offsets = packed
+    rows = SparseRows(lengths, columns.astype(np.int64), values, len(indices))
+    squares = rows.squared()
+    if not np.isfinite(squares.values.sum()):
+        raise ValueError("feature values are too large to train on")
+    unit_forces = 1 / (copies * squares.times(np.ones(rows.width)) + 0.1 / problem.loss.cost)
+
+    replies = (arrays[1:] for _, arrays in received(inbox, messages.REPLY))
+    _, holders, agreed, tension = (np.concatenate(parts, axis=-1) for parts in zip(*replies))
+    share, is_shared = 1 / holders, holders > 1
+    earlier = [arrays[0] for _, arrays in received(inbox, messages.FORCES)]
+    memory = earlier[0].astype(float) if earlier else np.zeros((2, len(agreed), len(truth)))
+    forces, recent = memory
+    # Inexact refits must become ever more exact for the sweeps to converge.
+    reduction = 10 ** np.clip(sweep / 3, 3, 9)
+    overshoot = np.where(is_shared, OVER_RELAXATION if earlier else 1, 1)
+
+    outputs, outbox = np.empty((3, *agreed.shape), np.float32), []
+    for slot, label in enumerate(problem.labels(task)):
+        signs = np.where(truth == label, 1.0, -1.0)
+        targets = 1 - signs * (offsets[slot] if len(offsets) else 0)
+        counted, targets = np.where(np.isnan(targets), 0.0, copies), np.nan_to_num(targets)
+        start = agreed[slot].astype(float)
+        margins = signs * rows.times(start)
+
+        recent[slot] = np.maximum(forces[slot], _FORCE_MEMORY * recent[slot])
+        exerted = recent[slot] if earlier else _EXPECTED_FORCE * unit_forces
+        stiffness = _stiffness(share, squares.weighted_sum(counted * exerted), sweep)
+        penalty = share + is_shared * stiffness
+        center = is_shared * (stiffness * start - tension[slot]) / penalty
+        local = OneClass(problem.loss, rows, unit_forces, recent[slot], counted, signs, reduction)
+        weights, new, pull = local.refit(start, targets - margins, forces[slot], penalty, center)
+        proposal = start + overshoot * (weights - start) + tension[slot] / stiffness
+        outputs[:, slot], forces[slot] = (proposal, stiffness, pull), new
+
+        dual = (counted * new) @ targets, (counted * new) @ new * problem.loss.give / 2
+        size = (share * start) @ start / 2
+        objectives = (
+            counted @ problem.loss.of(targets - multiple * margins) + multiple**2 * size
+            for multiple in problem.multiples
+        )
+        outbox.append(messages.totals(task, label, [*dual, *objectives]))
+    outbox.append(message(messages.FORCES, task, task, memory.astype(np.float32)))
+    return messages.table([*outbox, *_to_blocks(problem, task, indices, outputs)])
 
-    coded = pa.array(flat("indices", 0), pa.int64()).dictionary_encode()
-    columns, width = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
-    return SparseRows(lengths + 1, columns, flat("amounts", max(bias, 0)), width), coded.dictionary
 
+def introduce(problem: Problem, inbox: pa.Table) -> pa.Table:
+    """Answer the announcements with the weights to start from, which are 0 unless given."""
+    block = _Block(inbox)
+    labels = problem.labels(block.task)
+    given = messages.of_kind(inbox, messages.START)
+    given = given.filter(np.isin(given["idx"], block.indices))
+    agreed = np.zeros((len(labels), len(block.indices)), np.float32)
+    places = np.searchsorted(labels, given["label"]), np.searchsorted(block.indices, given["idx"])
+    agreed[places] = pc.list_flatten(given["figures"])
+    return messages.table(block.replies(agreed, np.zeros((len(labels), len(block.columns)))))
 
-def _dense(lists: pa.ChunkedArray) -> np.ndarray:
-    """Equally long lists as a matrix with one row per list position. Nulls become NaN."""
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1).T
 
+def average(problem: Problem, inbox: pa.Table) -> pa.Table:
+    """Agree on the weighted mean of the proposals for one block of features.
 
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    bounds = np.arange(0, matrix.size + 1, len(matrix), dtype=np.int32)
-    return pa.ListArray.from_arrays(bounds, matrix.T.ravel())
+    Each shard gets back its ``tension``, by which it wanted each weight to be larger. Half the
+    squared length of the summed pull adds to the quadratic term of the dual objective.
+    """
+    block = _Block(inbox)
+    passed_on = messages.of_kind(inbox, messages.FORCES, messages.TOTALS).cast(messages.SCHEMA)
+    if not block.senders:
+        return passed_on
+    proposal, stiffness, pull = np.concatenate([arrays[1] for arrays in block.contents], axis=-1)
+    agreed = block.summed(stiffness.astype(float) * proposal) / block.summed(stiffness)
+    tension = stiffness * (proposal - agreed[:, block.columns])
+    strains = np.square(block.summed(pull)).sum(axis=1) / 2
+    totals = (
+        messages.totals(block.task, label, [0, strain])
+        for label, strain in zip(problem.labels(block.task), strains)
+    )
+    return pa.concat_tables([passed_on, messages.table([*totals, *block.replies(agreed, tension)])])
+
+
+def agreed_weights(problem: Problem, inbox: pa.Table) -> Iterator[pa.RecordBatch]:
+    """``(label, idx, weight)``: the non-zero weights in any replies, each from just one of them."""
+    for sender, (indices, is_first, _, agreed, _) in received(inbox, messages.REPLY):
+        slots, columns = np.nonzero(agreed * is_first)
+        labels = np.array(problem.labels(sender), np.int32)[slots]
+        weights = agreed[slots, columns].astype(float)
+        yield pa.record_batch({"label": labels, "idx": indices[columns], "weight": weights})
+
+
+class _Block:
+    """The proposals that an averaging task received, side by side and matched by feature."""
+
+    def __init__(self, inbox: pa.Table):
+        self.task = inbox["task"][0].as_py()
+        proposals = dict(received(inbox, messages.PROPOSAL))
+        self.senders, self.contents = list(proposals), list(proposals.values())
+        named = np.concatenate([np.empty(0, np.int64), *(arrays[0] for arrays in self.contents)])
+        self.indices, self._firsts, self.columns, self._holders = np.unique_all(named)
+
+    def summed(self, per_class: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(self.columns, row) for row in per_class])
+
+    def replies(self, agreed: np.ndarray, tension: np.ndarray) -> Iterator[dict]:
+        stop = 0
+        for sender, (indices, *_) in zip(self.senders, self.contents):
+            start, stop = stop, stop + len(indices)
+            columns = self.columns[start:stop]
+            is_first = (self._firsts[columns] >= start).astype(np.int8)
+            numbers = map(np.float32, (agreed[:, columns], tension[:, start:stop]))
+            holders = self._holders[columns]
+            yield message(messages.REPLY, self.task, sender, indices, is_first, holders, *numbers)
+
+
+def _stiffness(share: np.ndarray, curvature: np.ndarray, sweep: int) -> np.ndarray:
+    """How firmly each of a shard's weights is held to the agreed one.
+
+    ADMM converges fastest when this grows with the root of the curvature (Giselsson and Boyd,
+    2017), and with the curvature itself where many rows pin a weight down. The forces show which
+    rows lend any. With features of very different scales no one value suits all directions, so a
+    long fit cycles through softer ones.
+    """
+    firm = 2 * np.sqrt(share**2 + 16 * np.sqrt(share) * curvature) + curvature / 5
+    return firm ** (0.7 + 0.3 * np.cos(2 * np.pi * max(sweep / _CYCLE_SWEEPS, 1)))
 
 
-def _table(n_rows: int, task: int, **columns) -> pa.Table:
-    empty = {field.name: pa.nulls(n_rows, field.type) for field in PROPOSAL_SCHEMA}
-    return pa.table(empty | columns | {"task": np.full(n_rows, task)}, schema=PROPOSAL_SCHEMA)
+def _to_blocks(problem: Problem, task: int, *arrays: np.ndarray) -> Iterator[dict]:
+    """Proposals that cut arrays by feature, the first being the indices, into their blocks."""
+    n_groups = problem.n_groups
+    blocks, starts = np.unique(problem.blocks(arrays[0]), return_index=True)
+    parts = zip(*(np.split(array, starts[1:], axis=-1) for array in arrays))
+    for block, part in zip(blocks.tolist(), parts):
+        yield message(messages.PROPOSAL, task, block * n_groups + task % n_groups, *part)

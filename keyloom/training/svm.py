@@ -1,33 +1,78 @@
 """Training multi-class and binary linear SVMs on a table of examples."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyloom.bounded import small_table
-from keyloom.model import WEIGHTS_SCHEMA, LinearModel
+from keyloom.model import REST, TARGET, WEIGHTS_SCHEMA, LinearModel
 from keyloom.operators.examples import Profile, labeled, profile
+from keyloom.operators.scoring import Scorer
 from keyloom.training.consensus import fit_weights
 from keyloom.training.settings import SvmSettings
 
 
-def train_one_vs_rest(examples: DataFrame, settings: SvmSettings = SvmSettings()) -> LinearModel:
+def train_one_vs_rest(
+    examples: DataFrame, settings: SvmSettings = SvmSettings(), extent: Profile | None = None
+) -> LinearModel:
     """One weight vector for each distinct label, even if there are only two.
 
-    Unlabeled examples are ignored, and negligible weights are left out.
+    Unlabeled examples are ignored, and negligible weights are left out. ``extent`` is the profile
+    of the examples, if the caller has it already.
     """
-    return _train(examples, profile(examples), settings).pruned()
+    extent = extent or profile(examples)
+    weights = _fit(examples.select("label", "features"), extent, settings)
+    model = LinearModel(weights, extent.labels, extent.max_idx, settings.bias, settings.loss)
+    return model.pruned()
+
+
+def with_signs(examples: DataFrame, target: int) -> DataFrame:
+    """The examples relabeled +1 for the ``target`` label and -1 for any other. Nulls stay."""
+    is_target = F.col("label") == target
+    return examples.withColumn("label", F.when(is_target, TARGET).when(~is_target, REST))
 
 
 def train_binary(
     examples: DataFrame, target: int, settings: SvmSettings = SvmSettings()
 ) -> LinearModel:
     """One weight vector, whose score is positive for the ``target`` label."""
-    return _train(examples, profile(examples)._replace(labels=(target,)), settings)
+    signed = with_signs(examples.select("label", "features"), target)
+    extent = profile(signed)._replace(labels=(TARGET,))
+    weights, signs = _fit(signed, extent, settings), (REST, TARGET)
+    return LinearModel(weights, signs, extent.max_idx, settings.bias, settings.loss, target=target)
+
+
+def continue_training(
+    model: LinearModel, examples: DataFrame, settings: SvmSettings = SvmSettings()
+) -> LinearModel:
+    """Fit a model to new examples while penalizing the distance from its present weights.
+
+    Labels that it has not met become new classes, which start from 0. The model keeps its own
+    bias, and negligible weights are left out. A binary model takes examples labeled by sign.
+    """
+    extent = profile(examples)
+    labels = tuple(sorted({*model.labels, *extent.labels}))
+    fitted = labels if model.target is None else (TARGET,)
+    known = labeled(examples).select("id", "label", "features")
+    scores = Scorer(replace(model, labels=fitted)).score_arrays(known)
+    offset = known.join(scores.withColumnRenamed("scores", "offsets"), "id")
+    change = _fit(offset, extent._replace(labels=fitted), replace(settings, bias=model.bias))
+    return replace(
+        model,
+        weights=add_weights(model.weights, change),
+        labels=labels,
+        n_dim=max(model.n_dim, extent.max_idx),
+        loss=settings.loss,
+    ).pruned()
+
+
+def add_weights(weights: DataFrame, more: DataFrame) -> DataFrame:
+    """The sum of two weight tables."""
+    return weights.unionByName(more).groupBy("label", "idx").agg(F.sum("weight").alias("weight"))
 
 
-def _train(examples: DataFrame, extent: Profile, settings: SvmSettings) -> LinearModel:
-    if extent.n_rows:
-        rows = labeled(examples).select("id", "label", "features")
-        weights = fit_weights(rows, extent.labels, extent, settings)
-    else:
-        weights = small_table(examples.sparkSession, [], WEIGHTS_SCHEMA)
-    return LinearModel(weights, extent.labels, extent.max_idx, settings.bias, settings.loss)
+def _fit(examples: DataFrame, extent: Profile, settings: SvmSettings) -> DataFrame:
+    if not extent.n_rows:
+        return small_table(examples.sparkSession, [], WEIGHTS_SCHEMA)
+    return fit_weights(labeled(examples), extent.labels, extent, settings)
