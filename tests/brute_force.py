@@ -124,6 +124,13 @@ class ExactSvm:
         outcomes = zip(rows, self.predict(rows))
         return np.mean([row[1] == label and score > threshold for row, (label, score) in outcomes])
 
+    def macro_precision(self, rows: Sequence[tuple], threshold: float) -> float | None:
+        hits = {row[1]: [] for row in rows}
+        for row, (label, score) in zip(rows, self.predict(rows)):
+            if score > threshold and label in hits:
+                hits[label].append(row[1] == label)
+        return np.mean([np.mean(each) for each in hits.values()]) if all(hits.values()) else None
+
     def weights(self, label: int) -> dict:
         weights, factors = Counter(), self._coefficients[:, self.labels.index(label)]
         for (_, _, vector), factor in zip(self.rows, factors):
@@ -137,13 +144,22 @@ class ExactSvm:
         return np.mean([s[self.labels.index(label)] >= s.max() - 0.1 for s, label in outcomes])
 
 
-def _solve_dual(kernel: np.ndarray, signs: np.ndarray) -> np.ndarray:
+def minimum_around(stored: dict, rows: Sequence[tuple], label: int) -> float:
+    """The minimum at a cost of 1 if the distance from the ``stored`` weights is penalized."""
+    signs = np.array([1.0 if truth == label else -1.0 for _, truth, _ in rows])
+    scores = [sum(stored.get(key, 0) * x for key, x in {BIAS: 1, **row[2]}.items()) for row in rows]
+    targets = 1 - signs * scores
+    kernel = gram(rows, rows) + np.eye(len(rows)) / 2
+    return np.abs(_solve_dual(kernel, signs, targets)) @ targets / 2
+
+
+def _solve_dual(kernel: np.ndarray, signs: np.ndarray, targets=1.0) -> np.ndarray:
     """Guess the support vectors and solve for them, until the guess reproduces itself."""
-    support = np.ones(len(signs), bool)
+    support, goals = np.ones(len(signs), bool), signs * targets
     for _ in range(100):
         coefficients = np.zeros(len(signs))
-        coefficients[support] = np.linalg.solve(kernel[np.ix_(support, support)], signs[support])
-        violated = signs * (kernel @ coefficients) < 1 - 1e-9
+        coefficients[support] = np.linalg.solve(kernel[np.ix_(support, support)], goals[support])
+        violated = signs * (kernel @ coefficients) < targets - 1e-9
         wanted = np.where(support, signs * coefficients > 0, violated)
         if (wanted == support).all():
             return coefficients

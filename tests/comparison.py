@@ -7,13 +7,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keyloom.sources.tables import SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 

@@ -1,10 +1,13 @@
 """The jobs from files to files, run as commands. The damaged lines are made up for the tests."""
 
+import re
+
 import pytest
 
 from keyloom import cli
 from keyloom.bounded import small_table
 from keyloom.plans import classification
+from keyloom.sources.model_files import load_model
 from tests.comparison import rows
 from tests.helpers import text_file, written_lines
 
@@ -43,6 +46,10 @@ def work(spark, tmp_path):
     return Workspace(tmp_path)
 
 
+def rounded(lines):
+    return [re.sub(r"\d\.\d+", lambda it: str(round(float(it[0]), 2)), line) for line in lines]
+
+
 def titled(keyword, title):
     return "\t".join([keyword, title, *["-"] * 9])
 
@@ -93,11 +100,12 @@ def test_a_stored_classifier_is_not_fitted_again(spark, work):
 
 def test_train_predict_evaluate_and_merge(work, capsys):
     work.put("data", "1\t1 1:1", "2\t2 1:-1", "10\t-999 1:-2", "3\t1 1:")
-    work.run("train-files @data @model --bias 0 --cost 0.25 --rejects @rejected")
-    assert work.lines("model") == ["1 2 0.000000", "1\t0.5", "2\t-0.5"]
+    work.run("train-files @data @model --bias 0 --cost 0.25 --tolerance 1e-6 --rejects @rejected")
+    assert work.lines("model")[0] == "1 2 0.000000"
+    assert rounded(work.lines("model")[1:]) == ["1\t0.5 ", "2\t-0.5 "]
     assert work.lines("rejected") == ["3\t1 1:"]
     work.run("predict-files @data @model @predicted")
-    assert work.sorted("predicted") == ["1\t1 0.5", "10\t2 1.0", "2\t2 0.5"]
+    assert rounded(work.sorted("predicted")) == ["1\t1 0.5", "10\t2 1.0", "2\t2 0.5"]
     work.run("evaluate-files @data @predicted 0")
     assert "|0.0|3|2|0.666" in capsys.readouterr().out.replace(" ", "")
 
@@ -107,6 +115,59 @@ def test_train_predict_evaluate_and_merge(work, capsys):
     assert work.lines("result") == ["one\t1", "\t2", "eight\t5", "nine\t", "ten\t2"]
 
 
+def test_a_model_is_text_however_wide_it_is(spark, work):
+    work.put("data", "1\t2147483647 60000000:1")
+    work.run("train-files @data @model --bias 0")
+    header, line = work.lines("model")
+    assert header == "60000000 1 0.000000" and line.count(" ") == 60_000_000
+    weights = rows(load_model(spark, f"{work.folder}/model").weights)
+    assert weights == [(2147483647, 60_000_000, pytest.approx(2 / 3, abs=0.05))]
+
+
+def test_numbers_of_full_width_pass_between_commands(work, capsys):
+    wide = f"{-(2**63)}\t2147483647 {2**63 - 1}:1.0"
+    too_wide = ["1\t2147483648", f"1\t1 {2**63}:1", f"{2**63}\t1"]
+    work.put("data", wide, "2\t1", *too_wide)
+    work.run("import-examples @data @table --rejects @rejected")
+    work.run("export-examples @table @keyed")
+    work.run("split-unlabeled-files @keyed @train @rest")
+    assert (work.sorted("train"), work.lines("rejected")) == ([wide, "2\t1"], too_wide)
+    work.put("predicted", f"{-(2**63)}\t2147483647 1.0")
+    work.run("evaluate-files @train @predicted 0")
+    assert "|0.0|2|1|0.5|" in capsys.readouterr().out.replace(" ", "")
+    work.run("import-examples @keyed @table --short-numbers --rejects @rejected")
+    assert work.lines("rejected") == [wide]
+
+
+def test_validation_prints_every_run(work, capsys):
+    work.put("data", *(f"{n}\t{n % 2} {n % 2 + 1}:1" for n in range(40)))
+    work.run("validate-files @data --n-runs 2 --fold 2")
+    table = capsys.readouterr().out.replace(" ", "")
+    printed = re.findall(r"\|(\d)\|(\d+)\|(\d+)\|1.0\|1.0\|", table)
+    assert [(run, int(train) + int(test)) for run, train, test in printed] == [("1", 40), ("2", 40)]
+
+
+def test_an_update_keeps_the_hard_examples_and_leaves_the_old_model(spark, work, capsys):
+    work.put("model", "2 1 0", "1\t2 0")
+    work.put("data", "1\t1 1:1", "2\t2 2:1", "3\t-999 2:1")
+    work.run("update-model @data @model @new")
+    assert capsys.readouterr().out == "n_dropped: {1: 1, 2: 0}\n"
+    retained = spark.read.parquet(f"{work.folder}/new/retained").select("id", "classes")
+    assert rows(retained) == [(1, [2]), (2, [1, 2])]
+    assert load_model(spark, f"{work.folder}/new/model").labels == (1, 2)
+    assert (work.folder / "model").read_text() == "2 1 0\n1\t2 0\n"
+
+
+def test_blocks_are_merged_at_given_offsets(work):
+    work.put("labels", "1\t4")
+    work.put("a", "1\t2:1")
+    work.put("b", "1\t3:4")
+    work.run("merge-blocks @labels @examples @a @b --offsets 2147483000 10")
+    assert work.lines("examples") == ["1\t4 13:2.0 2147483002:0.5"]
+    with pytest.raises(Exception, match="blocks overlap"):
+        work.run("merge-blocks @labels @examples @a @b --offsets 0 1")
+
+
 def test_training_set_commands(work, capsys):
     work.put("data", "1\t1 1:1.0 2:1.0", "2\t2 2:1.0", "3\t-999 1:2.0")
     work.put("model", "2 2 0", "1\t1.5 1", "2\t0 -2")

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from keyloom.bounded import collect_bounded
 from keyloom.functions.tokenizers import words
+from keyloom.operators.gathering import join_per_key, sorted_pieces
 from keyloom.operators.lookup import BROADCAST_LIMIT_SETTING, lookup, table_bytes
 from keyloom.operators.numbering import number_rows, rank_within
+from keyloom.operators.scoring import Scorer
 from keyloom.operators.vectors import pack, tfidf_entries
-from keyloom.queries import training_sets
+from keyloom.plans.features import store_user_entries
+from keyloom.queries import training_sets, vectors
+from keyloom.queries.inputs import stored_model
 from keyloom.session import run_together
 from keyloom.sources.tables import load_table
 from keyloom.storage import CHECKPOINT_SETTING, checkpoint, protect_inputs, shared_folder
 from tests.comparison import rows
-from tests.helpers import final_plan
+from tests.helpers import final_plan, written_lines
 
 
 @pytest.fixture
@@ -76,6 +80,42 @@ def test_vectorizing_shuffles_the_text_once_and_tokenizes_it_once(spark, data_di
     assert "ReadSchema: struct<keyword_id:bigint,keyword:string>" in plan
 
 
+def test_a_corpus_is_tokenized_before_its_counts_are_shuffled(spark, data_dir):
+    plan = final_plan(vectors.tfidf_documents(spark, data_dir))
+    assert "regexp_extract_all" not in plan and "text#" not in plan
+
+
+def test_a_large_model_is_scored_with_one_row_of_sums_per_example(spark, shuffling_spark, data_dir):
+    def scores(session):
+        examples = load_table(session, data_dir, "examples")
+        return Scorer(stored_model(session, data_dir)).score_arrays(examples)
+
+    assert rows(scores(shuffling_spark)) == rows(scores(spark))
+    plan = final_plan(scores(shuffling_spark))
+    assert "sum(" not in plan and "Broadcast" not in plan
+    assert "Exchange" not in plan.split("FlatMapCoGroupsInArrow")[0]
+
+
+def test_a_hot_key_is_sorted_and_spelled_by_many_tasks(session):
+    pairs = session.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 5000 + 1) AS key", "id")
+    pieces = sorted_pieces(pairs, "key", "id", F.col("id"))
+    sizes = pieces.groupBy(F.spark_partition_id()).agg(F.sum(F.size("items"))).collect()
+    assert max(size for _, size in sizes) < 30_000 / 8
+    joined = dict(rows(join_per_key(pairs, "key", "id", F.col("id").cast("string"), ",")))
+    assert (len(joined), joined[0]) == (5001, ",".join(map(str, range(0, 30_000, 3))))
+
+
+def test_buyers_of_a_hot_keyword_are_returned_and_written_whole(session, tmp_path):
+    keyword = "if(id % 3 = 0, 'hot', string(id % 1000)) AS keyword"
+    pairs = session.range(30_000).selectExpr(keyword, "string(id div 3) AS user_name")
+    keywords = session.range(1001).selectExpr("id", "if(id = 1000, 'hot', string(id)) AS keyword")
+    entries = store_user_entries(keywords, pairs, str(tmp_path))
+    sizes = [size for _, size in entries.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 6
+    hot_line = "1000\t" + " ".join(f"{idx}:0.01" for idx in range(1, 10_001))
+    assert hot_line in written_lines(tmp_path / "vectors")
+
+
 def test_filters_and_nested_columns_reach_the_scan(spark, data_dir):
     plan = final_plan(training_sets.feature_class_counts(spark, data_dir))
     assert "PushedFilters: [IsNotNull(label)]" in plan
@@ -112,6 +152,13 @@ def test_an_output_may_not_hold_its_input(spark, tmp_path):
             protect_inputs(spark, target, f"{tmp_path}/in")
 
 
+def test_a_pattern_protects_all_that_it_matches(spark, tmp_path):
+    (tmp_path / "in1").mkdir()
+    protect_inputs(spark, f"{tmp_path}/out", f"{tmp_path}/in*", None)
+    with pytest.raises(ValueError, match="would replace the input"):
+        protect_inputs(spark, f"{tmp_path}/in1", f"{tmp_path}/in*")
+
+
 def test_concurrent_jobs_keep_their_order_and_their_failures(spark):
     assert run_together(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

@@ -1,13 +1,19 @@
-"""A single training task, without Spark, on many small generated problems."""
+"""The training tasks, passing their messages by hand, on many small generated problems."""
 
+from collections import Counter
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from keyloom.training import shard
 from keyloom.training.newton import Loss
-from keyloom.training.shard import Problem, propose
-from tests.brute_force import BIAS, objective
+from keyloom.training.progress import Progress
+from keyloom.training.settings import SvmSettings
+from tests import brute_force
+from tests.brute_force import BIAS, ExactSvm, labeled, objective
 
 VALUES = st.sampled_from([0.0, 1e-6, 0.3, 1.0, -1.0, 40.0, -3000.0])
 VECTORS = st.dictionaries(st.sampled_from([1, 2, 3, 4, 2**40]), VALUES)
@@ -15,25 +21,49 @@ EXAMPLES = st.lists(st.tuples(st.none(), st.integers(0, 2), VECTORS), min_size=1
 TOLERANCE = 0.001
 
 
-def fit(examples, cost=1.0, bias=1.0, offsets=None) -> dict[int, float]:
-    vectors = [vector for *_, vector in examples]
-    columns = {
-        "task": [0] * len(examples),
-        "label": [label for _, label, _ in examples],
-        "indices": pa.array([list(vector) for vector in vectors], pa.list_(pa.int64())),
-        "amounts": pa.array([list(vector.values()) for vector in vectors], pa.list_(pa.float64())),
-    }
-    if offsets is not None:
-        columns["offsets"] = pa.array([[offset] for offset in offsets], pa.list_(pa.float64()))
-    problem = Problem(((1,),), 1, bias, Loss(cost, True, TOLERANCE))
-    proposed = propose(problem, pa.table(columns), None).to_pylist()
-    return {row["idx"]: row["proposal"][0] for row in proposed if row["idx"] is not None}
+def grouped(tables, column="task") -> dict[int, pa.Table]:
+    rows = pa.concat_tables(tables)
+    keys = rows[column].to_numpy()
+    return {key: rows.filter(keys == key) for key in set(keys.tolist())}
+
+
+def packed_shards(problem, examples, offsets):
+    spelled = ((label, tuple(vector.items())) for _, label, vector in examples)
+    distinct = Counter(zip(spelled, [(offset,) for offset in offsets] or [()] * len(examples)))
+    rows = [
+        (at % problem.n_shards, at, label, list(dict(vector)), dict(vector).values(), n, offset)
+        for at, (((label, vector), offset), n) in enumerate(distinct.items())
+    ]
+    whole, real = pa.int64(), pa.list_(pa.float64())
+    names = "shard", "digest", "label", "indices", "amounts", "copies", "offsets"
+    schema = pa.schema(zip(names, [whole, whole, whole, pa.list_(whole), real, whole, real]))
+    table = pa.table(list(map(list, zip(*rows))), schema=schema)
+    return grouped(shard.pack(problem, rows) for rows in grouped([table], "shard").values())
+
+
+def fit(examples, cost=1.0, bias=1.0, offsets=(), n_shards=2, squared=True, tolerance=TOLERANCE):
+    """The weights of class 1, and the number of sweeps that they took."""
+    problem = shard.Problem((1,), 1, n_shards, bias, Loss(cost, squared), (1, 1 + tolerance / 4))
+    shards, progress = packed_shards(problem, examples, offsets), Progress(problem)
+    announced = grouped(shard.announce(problem, rows) for rows in shards.values())
+    state = [shard.introduce(problem, inbox) for inbox in announced.values()]
+    for n_sweeps in range(1, SvmSettings.max_sweeps + 1):
+        inboxes = grouped(state)
+        proposed = (shard.propose(problem, n_sweeps, shards[at], inboxes[at]) for at in shards)
+        following = [shard.average(problem, inbox) for inbox in grouped(proposed).values()]
+        figures = pa.concat_tables(following)["figures"].drop_null().to_pylist()
+        if progress.update([sum(np.pad(it, (0, 4 - len(it))) for it in figures)]) <= tolerance:
+            found = shard.agreed_weights(problem, pa.concat_tables(state))
+            rows = (row for batch in found for row in batch.to_pylist())
+            return {row["idx"]: row["weight"] * progress.multiples[1] for row in rows}, n_sweeps
+        state = following
+    raise AssertionError("the shards did not agree")
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(EXAMPLES, st.sampled_from([0.125, 8.0]), st.sampled_from([0.0, 1.0]))
 def test_no_single_weight_can_be_improved(examples, cost, bias):
-    weights = fit(examples, cost, bias)
+    weights, _ = fit(examples, cost, bias)
     reached = objective(weights, examples, 1, cost, bias=bias)
     for idx, weight in weights.items():
         for nudge in (-1, -1e-2, -1e-4, 1e-4, 1e-2, 1):
@@ -41,10 +71,25 @@ def test_no_single_weight_can_be_improved(examples, cost, bias):
             assert reached <= (1 + TOLERANCE) * nudged
 
 
+@pytest.mark.parametrize("n_shards", [4, 32])
+@pytest.mark.parametrize("scale", [0.01, 1, 100, 1e6])
+def test_few_sweeps_suffice_at_any_scale_and_shard_count(data_dir, n_shards, scale):
+    examples = [
+        (row_id, label, {idx: scale * value for idx, value in vector.items()})
+        for row_id, label, vector in labeled(brute_force.examples(data_dir))
+    ]
+    weights, n_sweeps = fit(examples, cost=8, n_shards=n_shards, tolerance=0.008)
+    _, n_hinge_sweeps = fit(examples, n_shards=n_shards, squared=False, tolerance=0.02)
+    assert max(n_sweeps, n_hinge_sweeps) <= 30
+    if scale <= 100:
+        assert objective(weights, examples, 1, 8) <= 1.008 * ExactSvm(examples, 8).minimum[1]
+
+
 def test_an_offset_counts_towards_the_score_and_null_leaves_the_example_out():
     examples = [(None, 1, {}), (None, 1, {}), (None, 2, {7: 1.0})]
-    assert fit(examples, offsets=[0.25, None, None]) == {BIAS: pytest.approx(0.5), 7: 0}
-    assert fit(examples, offsets=[None] * 3) == {BIAS: 0, 7: 0}
+    weights, _ = fit(examples, offsets=[0.25, None, None], tolerance=1e-7)
+    assert weights == {BIAS: pytest.approx(0.5, abs=1e-3)}
+    assert fit(examples, offsets=[None] * 3) == ({}, 1)
 
 
 @pytest.mark.filterwarnings("ignore:overflow")

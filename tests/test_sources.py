@@ -86,9 +86,9 @@ def test_a_text_model_has_a_line_for_every_class(spark, tmp_path):
     write_text_model(model, str(tmp_path))
     assert written_lines(tmp_path) == [
         "3 3 1.000000",
-        "-1\t1.0E-4 0 0 0",
-        "2\t0 0 0 0",
-        "10\t0 0.25 0 -1.5",
+        "-1\t1.0E-4 0 0 0 ",
+        "2\t0 0 0 0 ",
+        "10\t0 0.25 0 -1.5 ",
     ]
     assert load_model(spark, str(tmp_path)).labels == (-1, 2, 10)
 

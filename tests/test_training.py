@@ -1,25 +1,38 @@
-"""The trainer on small problems whose optimum is known, with one shard and with several."""
+"""The trainer on small problems whose optimum is known."""
 
 from pathlib import Path
 
 import pytest
-
-from keyloom.storage import shared_folder
+from pyspark.sql import functions as F
+
+from keyloom.operators.examples import profile
+from keyloom.operators.scoring import Scorer
+from keyloom.plans.modeling import train_files
+from keyloom.sources.model_files import load_model, save_model
+from keyloom.sources.tables import load_table
+from keyloom.storage import Generation
 from keyloom.training import consensus
 from keyloom.training.settings import HINGE, SQUARED_HINGE, SvmSettings
-from keyloom.training.svm import train_binary, train_one_vs_rest
+from keyloom.training.svm import continue_training, train_binary, train_one_vs_rest
 from tests.brute_force import ExactSvm, hinge_lower_bound, labeled, objective
 from tests.comparison import rows
-from tests.helpers import examples_table, noisy_examples, weights_by_class
+from tests.helpers import examples_table, model_of, noisy_examples, text_file, weights_by_class
 
 OPPOSITES = [(1, 1, {1: 1.0}), (2, 2, {1: -1.0})]
+# The objective is strongly convex, so this bounds the error of a weight below 0.001.
+EXACT = 1e-6
+
+
+def about(weight: float):
+    return pytest.approx(weight, abs=1e-3)
 
 
 @pytest.mark.parametrize("cost", [1, 8])
 def test_squared_hinge_has_the_closed_form_optimum(spark, cost):
-    model = train_one_vs_rest(examples_table(spark, OPPOSITES), SvmSettings(cost, bias=0))
-    weight = round(4 * cost / (1 + 4 * cost), 6)
-    assert rows(model.weights) == [(1, 1, weight), (2, 1, -weight)]
+    settings = SvmSettings(cost, bias=0, tolerance=EXACT)
+    model = train_one_vs_rest(examples_table(spark, OPPOSITES), settings)
+    weight = 4 * cost / (1 + 4 * cost)
+    assert rows(model.weights) == [(1, 1, about(weight)), (2, 1, about(-weight))]
     assert (model.labels, model.n_dim, model.bias) == ((1, 2), 1, 0)
 
 
@@ -31,8 +44,8 @@ def test_hinge_has_the_closed_form_optimum(spark, cost):
 
 
 def test_a_target_that_never_occurs_is_still_trained(spark):
-    model = train_binary(examples_table(spark, [(1, 2, {})]), 1)
-    assert rows(model.weights) == [(1, 0, -0.666667)]
+    model = train_binary(examples_table(spark, [(1, 2, {})]), 1, SvmSettings(tolerance=EXACT))
+    assert rows(model.weights) == [(1, 0, about(-2 / 3))]
 
 
 @pytest.mark.parametrize(("loss", "weight"), [(SQUARED_HINGE, 400 / 801), (HINGE, 1)])
@@ -51,23 +64,21 @@ def test_no_labels_give_a_model_without_classes(spark):
 def test_shards_agree_on_the_optimum_after_losing_their_cache(shuffling_spark, monkeypatch):
     sweeps, sweep = [], consensus._sweep
 
-    def forgetful_sweep(tasks, previous, problem):
+    def forgetful_sweep(shards, previous, problem, number):
         sweeps.append(problem.n_shards)
-        if len(sweeps) == 3:
-            tasks.unpersist(blocking=True)
-        return sweep(tasks, previous, problem)
+        if number == 3:
+            shards.unpersist(blocking=True)
+        return sweep(shards, previous, problem, number)
 
     monkeypatch.setattr(consensus, "_sweep", forgetful_sweep)
-    scratch = Path(shared_folder(shuffling_spark).removeprefix("file:"))
     examples = noisy_examples(300)
-    settings = SvmSettings(cost=0.5, bias=2, shard_entries=900)
+    settings = SvmSettings(cost=8, bias=2, shard_entries=600)
     model = train_one_vs_rest(examples_table(shuffling_spark, examples), settings)
 
-    assert len(sweeps) > 3 and set(sweeps) == {2}
-    assert not list(scratch.glob("proposals-*"))
-    exact, weights = ExactSvm(examples, 0.5, bias=2), weights_by_class(model)
+    assert len(sweeps) > 3 and set(sweeps) == {3}
+    exact, weights = ExactSvm(examples, 8, bias=2), weights_by_class(model)
     for label in exact.labels:
-        reached = objective(weights[label], labeled(examples), label, 0.5, bias=2)
+        reached = objective(weights[label], labeled(examples), label, 8, bias=2)
         assert reached <= (1 + settings.tolerance) * exact.minimum[label]
 
 
@@ -78,10 +89,48 @@ def test_shards_agree_under_the_hinge_loss(spark):
     assert objective(weights, examples, 1, 1, power=1) <= 1.03 * hinge_lower_bound(examples, 1, 1)
 
 
-def test_stopping_before_agreement_warns(spark):
-    settings = SvmSettings(shard_entries=400, max_sweeps=1)
-    with pytest.warns(RuntimeWarning, match="relative gap"):
-        train_one_vs_rest(examples_table(spark, noisy_examples(300)), settings)
+def test_no_task_holds_all_rows_and_copies_do_not_unbalance_the_shards(spark, data_dir):
+    examples = load_table(spark, data_dir, "examples").where("label IS NOT NULL")
+    extent = profile(examples)
+    copies = examples.limit(1).select("*", F.explode(F.array_repeat(F.lit(0), extent.n_rows)))
+    problem = consensus._lay_out(examples, (1,), extent, SvmSettings())
+    dealt = consensus._deal(examples.union(copies.drop("col")), problem.n_shards)
+    held = dealt.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("copies")).collect()
+    assert sum(n_examples for *_, n_examples in held) == 2 * extent.n_rows
+    assert max(n_rows for _, n_rows, _ in held) < 0.65 * extent.n_rows
+
+
+def test_an_unproven_fit_fails_and_leaves_no_model(spark, tmp_path):
+    data = text_file(tmp_path / "data", ["1\t1 1:1", "2\t2 1:-1"])
+    with pytest.raises(consensus.NotConverged, match="relative gap"):
+        train_files(spark, data, str(tmp_path / "model"), settings=SvmSettings(max_sweeps=1))
+    assert not (tmp_path / "model").exists()
+
+
+def test_a_stale_sweep_can_be_dropped(spark):
+    stale, current = Generation(spark.range(3)), Generation(spark.range(4))
+    stale.drop()
+    assert not Path(stale._path.removeprefix("file:")).exists()
+    assert current.rows.count() == 4
+
+
+def test_a_stored_binary_model_answers_by_sign(spark, tmp_path):
+    trained = train_binary(examples_table(spark, OPPOSITES), 2, SvmSettings(bias=0))
+    save_model(trained, str(tmp_path))
+    model = load_model(spark, str(tmp_path))
+    answers = rows(Scorer(model).predict(examples_table(spark, [*OPPOSITES, (3, None, {})])))
+    assert (model.labels, model.target) == ((-1, 1), 2)
+    assert [sign for _, sign, _ in answers] == [-1, 1, -1]
+    assert [score for *_, score in answers] == pytest.approx([-0.8, 0.8, 0], abs=0.04)
+
+
+def test_continued_training_stays_near_the_stored_weights(spark):
+    stored = model_of(spark, [(1, 1, 0.25), (1, 9, 3.0), (3, 1, -2.0)], bias=0)
+    examples = examples_table(spark, [(1, 2, {1: 1.0}), (2, None, {9: 1.0})])
+    model = continue_training(stored, examples, SvmSettings(tolerance=EXACT))
+    expected = [(1, 1, about(-7 / 12)), (1, 9, 3.0), (2, 1, about(2 / 3)), (3, 1, -2.0)]
+    assert (rows(model.weights), model.labels, model.n_dim) == (expected, (1, 2, 3), 9)
+    assert rows(continue_training(stored, examples.limit(0)).weights) == rows(stored.weights)
 
 
 @pytest.mark.parametrize("setting", [{"cost": 0}, {"tolerance": -1}, {"loss": "logistic"}])
