@@ -51,7 +51,7 @@ class Ngrams(NamedTuple):
     def _hashed(
         self, points: np.ndarray, rows: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Grow an n-gram from each of the first positions until it runs into the end of its word."""
+        """Grow an n-gram from each of the first positions until it reaches the end of its word."""
         letters = np.zeros(len(points) + 1, np.uint64)
         letters[:-1] = np.where(_IN_WORD.take(points, mode="clip"), points, 0)
         starts = np.flatnonzero((letters[:-1] | letters[1:])[:_CHARACTERS_AT_ONCE])

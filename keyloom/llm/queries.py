@@ -105,7 +105,7 @@ WITH texts AS (
     WHERE side = 'item' AND len(words) > 0
 ), runs AS (
     SELECT id, unnest(generate_series(1, len(words) - width + 1)) AS n,
-           unnest([words[i:i + width - 1] FOR i IN generate_series(1, len(words) - width + 1)]) AS run
+           unnest([words[i + 1:i + width] FOR i IN range(len(words) - width + 1)]) AS run
     FROM texts, (SELECT DISTINCT width FROM windows) WHERE side = 'document'
 ), hits AS (
     SELECT id, count(DISTINCT place) AS n_hit,

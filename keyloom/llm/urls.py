@@ -46,8 +46,8 @@ def judge_urls(
     URL's path starts with its own. The longest rule wins, host and path together; then the longer
     host, then ``block``. ``rule`` is its host and path, or null if none fits and ``default`` holds.
 
-    A null or malformed URL has an empty host, which no rule fits. Repeated pages each get their row.
-    A rule's null path fits every path; a rule without a host is ignored, and one with an unknown
+    A null or malformed URL has an empty host, which no rule fits. Repeated pages each get a row. A
+    rule's null path fits every path; a rule without a host is ignored, and one with an unknown
     verdict is an error.
     """
     if default not in VERDICTS:
