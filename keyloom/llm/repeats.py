@@ -17,16 +17,17 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.batches import code_points, each_text, runs
 from keyloom.llm.corpus import identity, spread
-from keyloom.operators.lookup import lookup
+from keyloom.operators.lookup import hot_keys, lookup
 from keyloom.storage import ScratchTable, checkpoint
 
 _BREAKS = {"line": re.compile(r"[\n\r]"), "paragraph": re.compile(r"\n[^\S\n]*\n")}
 _DIGEST = ["high", "low"]
+_NO_BREAK = 2**32 - 1
 _UNITS = "array<struct<high: bigint, low: bigint, start: int, end: int>>"
 _SPANS = "array<struct<start: int, end: int>>"
 # No white space lies beyond U+3000, so the last entry stands for all later characters.
@@ -76,15 +77,28 @@ def remove_repeats(
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """``(identity, spans)``: the units of each document that occurred earlier somewhere."""
+    """``(identity, spans)``: the runs of units in each document that occurred earlier somewhere.
+
+    The units are shuffled once. Those of a hot digest stay apart by document; its first occurrence
+    comes from an aggregation instead, of which there is a bounded number of rows to broadcast.
+    """
     place = F.struct(F.isnull("rank").alias("unranked"), "rank", "id", "content", "start")
-    grouped = units.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    repeated = ScratchTable(grouped.where("n > 1").drop("n"), "repeated-units").rows
-    later = lookup(units, repeated, _DIGEST).where(
-        "id != first.id OR content != first.content OR start != first.start"
+    hot = F.broadcast(hot_keys(units, _DIGEST))
+    crowded = units.join(hot, F.xxhash64(*_DIGEST) == F.col("_key"), "left_semi")
+    firsts = crowded.groupBy(*_DIGEST).agg(F.min(place).alias("first"))
+    group = Window.partitionBy(*_DIGEST, F.expr("nvl2(first, xxhash64(id, content), NULL)"))
+    later = (
+        units.join(F.broadcast(firsts), _DIGEST, "left")
+        .withColumn("first", F.coalesce("first", F.min(place).over(group)))
+        .where(place > F.col("first"))
     )
     by_document = later.groupBy(F.struct("id", "content").alias("identity"))
-    return by_document.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    edges = by_document.agg(F.expr("collect_set(start) starts"), F.expr("collect_set(end) ends"))
+    return edges.selectExpr(
+        "identity",
+        "sort_array(array_except(starts, ends)) AS start",
+        "sort_array(array_except(ends, starts)) AS end",
+    ).selectExpr("identity", "arrays_zip(start, end) AS spans")
 
 
 def _units(text: str, breaks: re.Pattern, min_words: int, wrap_words: int | None) -> Column:
@@ -130,13 +144,19 @@ def _hash_units(
 
 
 def _wraps(words: list[bytes], lines: np.ndarray, wrap_words: int) -> np.ndarray:
-    """The word with the smallest hash in each stretch of ``wrap_words`` words within one line."""
+    """The word with the smallest hash in each stretch of ``wrap_words`` words within one line.
+
+    A run of one word is never broken, or each of its words would become a unit.
+    """
     line_stops = np.repeat(lines[1:], np.diff(lines))
     stretches = np.flatnonzero(np.arange(len(words)) + wrap_words <= line_stops)
     if not len(stretches):
         return stretches
     hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
-    return stretches + sliding_window_view(hashes, wrap_words).argmin(axis=1)[stretches]
+    echoes = np.append(False, hashes[1:] == hashes[:-1])
+    hashes[echoes & (np.diff(line_stops, prepend=0) == 0)] = _NO_BREAK
+    wraps = stretches + sliding_window_view(hashes, wrap_words).argmin(axis=1)[stretches]
+    return wraps[hashes[wraps] != _NO_BREAK]
 
 
 def _cut_out(text: Column, spans: str, breaks: re.Pattern) -> Column:
@@ -151,14 +171,10 @@ def _cut_out(text: Column, spans: str, breaks: re.Pattern) -> Column:
     return cut_out_units(text, spans)
 
 
-def _without(text: str, units: list[dict], breaks: re.Pattern) -> tuple[str, list[tuple]]:
-    """The text without the given units, and the merged spans that were taken from it."""
-    merged = []
-    for unit in units:
-        start = merged.pop()[0] if merged and merged[-1][1] == unit["start"] else unit["start"]
-        merged.append((start, unit["end"]))
+def _without(text: str, spans: list[dict], breaks: re.Pattern) -> tuple[str, list[tuple]]:
+    """The text without the given spans, and what was taken of each."""
     kept, removed, position = [], [], 0
-    for start, end in merged:
+    for start, end in map(dict.values, spans):
         kept.append(before := text[position:start])
         last_word_end = start + len(text[start:end].rstrip())
         mid_line = before.strip() and not breaks.search(before, len(before.rstrip()))
