@@ -131,7 +131,7 @@ def _conversion(annotation) -> dict:
         return {"choices": parts}
     if origin is list:
         return {"type": parts[0], "nargs": "+"}
-    return {"type": parts[0] if parts else annotation}
+    return _conversion(parts[0]) if parts else {"type": annotation}
 
 
 def _with_settings(job: Callable, arguments: dict) -> dict:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import trimmed
+from keyloom.operators.lookup import row_bytes
 from keyloom.operators.numbering import number_rows
 from keyloom.operators.partitioning import spread
 
@@ -56,6 +57,12 @@ def fit_dictionary(
     return number_rows(kept, ["term"], "idx").select("term", "idx", "df", "idf")
 
 
+def measure_dictionary(dictionary: DataFrame) -> tuple[int, int]:
+    """A dictionary's largest index and its size in bytes, from one pass over it."""
+    [(width, size)] = dictionary.agg(F.max("idx"), F.sum(row_bytes(dictionary))).collect()
+    return width or 0, size or 0
+
+
 def dictionary_except(dictionary: DataFrame, other: DataFrame) -> DataFrame:
     """The rows of ``dictionary`` whose term ``other`` lacks. They keep their indices."""
     return dictionary.join(other.select("term"), "term", "left_anti")

@@ -23,18 +23,20 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     size: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``; ``how`` is inner, left, left_semi or left_anti.
 
     The table is broadcast if it is within the session's limit. Otherwise both sides are shuffled
     and hot keys are salted. ``size`` is a known bound on the table's bytes; without one the table
-    is measured, which reads it an extra time.
+    is measured, which reads it an extra time. ``counts`` gives the keys with their usual ``count``
+    among the rows; without it, salting reads the rows an extra time.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(rows.sparkSession, table_bytes(table) if size is None else size):
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, on, how)
+    return _salted_join(rows, table, on, how, F.broadcast(hot_keys(rows, on, counts)))
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -44,11 +46,16 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
 
 def table_bytes(table: DataFrame) -> int:
     """The uncompressed size of a table, measured from its content."""
-    fields = (_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)
-    [(size,)] = table.selectExpr(f"sum(16L + {' + '.join(fields)})").collect()
+    [(size,)] = table.agg(F.sum(row_bytes(table))).collect()
     return size or 0
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """The uncompressed size of each row."""
+    fields = (_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)
+    return F.expr(f"16L + {' + '.join(fields)}")
+
+
 def _bytes_sql(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType):
         return f"16 + nvl(octet_length({value}), 0)"
@@ -60,9 +67,10 @@ def _bytes_sql(value: str, data_type: DataType) -> str:
     return "8"
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: DataFrame
+) -> DataFrame:
     """Deal each hot key's rows out to several salts, and copy its table rows to all of them."""
-    hot = F.broadcast(hot_keys(rows, on))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def marked(side: DataFrame) -> DataFrame:
@@ -81,15 +89,19 @@ def _hashable(field: StructField) -> Column:
     return F.to_json(field.name) if "map<" in field.dataType.simpleString() else F.col(field.name)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, on: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """``(_key, _n_salts)`` for the keys that need more than one salt; ``_key`` is their xxhash64.
 
     Each holds more than one piece's share of the rows, so there are fewer of them than pieces,
     however large the data is.
     """
     pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probe = rows.select(F.xxhash64(*on).alias("_key")).sample(_PROBE_FRACTION, seed=0)
-    counts = checkpoint(probe.groupBy("_key").count())
+    key = F.xxhash64(*on).alias("_key")
+    if counts is None:
+        probe = rows.select(key).sample(_PROBE_FRACTION, seed=0)
+        counts = checkpoint(probe.groupBy("_key").count())
+    else:
+        counts = counts.select(key, "count")
     [(total,)] = counts.agg(F.sum("count")).collect()
     n_salts = F.ceil(F.col("count") * (pieces / (total or 1)))
     return counts.select("_key", n_salts.alias("_n_salts")).where("_n_salts > 1")

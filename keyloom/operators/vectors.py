@@ -34,14 +34,18 @@ def term_frequency(texts: DataFrame, tokens: Column) -> DataFrame:
 def known_terms(terms: DataFrame, dictionary: DataFrame, size: int | None = None) -> DataFrame:
     """The rows whose ``term`` is in the dictionary, with its ``idx`` and ``idf``.
 
-    ``size`` is the dictionary's size in bytes, if that is known.
+    ``size`` is the dictionary's size in bytes, if that is known. Its ``df``, if it has one, tells
+    which terms are hot.
     """
-    return lookup(terms, dictionary.select("term", "idx", "idf"), ["term"], size=size)
+    counts = dictionary.selectExpr("term", "df AS count") if "df" in dictionary.columns else None
+    return lookup(terms, dictionary.select("term", "idx", "idf"), ["term"], "inner", size, counts)
 
 
-def tfidf_entries(texts: DataFrame, tokens: Column, dictionary: DataFrame) -> DataFrame:
+def tfidf_entries(
+    texts: DataFrame, tokens: Column, dictionary: DataFrame, size: int | None = None
+) -> DataFrame:
     """``(id, term, idx, tf, idf, value)``: unit-length vectors of ``tf * idf``."""
-    known = known_terms(term_frequency(texts, tokens), dictionary)
+    known = known_terms(term_frequency(texts, tokens), dictionary, size)
     return with_unit_value(known, "idf", "tf").select("id", "term", "idx", "tf", "idf", "value")
 
 

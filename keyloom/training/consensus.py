@@ -43,6 +43,8 @@ log = logging.getLogger(__name__)
 # This bounds a task's weights by a small multiple of its shard.
 MAX_CLASSES_PER_TASK = 17
 MIN_SHARDS = 2
+# Fewer rows than this do not repay a further core.
+ROWS_PER_CORE = 1000
 
 _MESSAGES = from_arrow_schema(messages.SCHEMA)
 
@@ -79,10 +81,11 @@ def _lay_out(
     cores = examples.sparkSession.sparkContext.defaultParallelism
     n_groups = math.ceil(len(labels) / MAX_CLASSES_PER_TASK)
     by_memory = math.ceil((extent.n_entries + extent.n_rows) / settings.shard_entries)
+    by_cores = min(cores // n_groups, extent.n_rows // ROWS_PER_CORE)
     return Problem(
         all_labels=tuple(labels),
         n_groups=n_groups,
-        n_shards=max(by_memory, cores // n_groups, MIN_SHARDS),
+        n_shards=max(by_memory, by_cores, MIN_SHARDS),
         bias=settings.bias,
         loss=Loss(settings.cost, settings.loss == SQUARED_HINGE),
         # Where the loss is steep, a margin that just falls short costs more than slightly longer

@@ -38,7 +38,7 @@ def test_squared_hinge_has_the_closed_form_optimum(spark, cost):
 
 @pytest.mark.parametrize("cost", [0.25, 1])
 def test_hinge_has_the_closed_form_optimum(spark, cost):
-    settings = SvmSettings(cost, bias=-1, loss=HINGE, tolerance=1e-4)
+    settings = SvmSettings(cost, bias=-1, loss=HINGE, tolerance=EXACT)
     [(_, _, weight)] = train_binary(examples_table(spark, OPPOSITES), 1, settings).weights.collect()
     assert weight == pytest.approx(min(1, 2 * cost), abs=1e-3)
 
@@ -51,7 +51,7 @@ def test_a_target_that_never_occurs_is_still_trained(spark):
 @pytest.mark.parametrize(("loss", "weight"), [(SQUARED_HINGE, 400 / 801), (HINGE, 1)])
 def test_every_copy_of_an_example_counts(spark, loss, weight):
     copies = [(row_id, 1 if row_id % 4 else 2, {5: 1.0}) for row_id in range(400)]
-    settings = SvmSettings(bias=0, loss=loss, tolerance=1e-4)
+    settings = SvmSettings(bias=0, loss=loss, tolerance=EXACT)
     [row] = train_binary(examples_table(spark, copies), 1, settings).weights.collect()
     assert row == (1, 5, pytest.approx(weight, abs=1e-3))
 
