@@ -4,6 +4,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,6 @@ from keyloom.llm.batches import raw_buffers, slabs
 TOKEN_ID = np.dtype("<u4")
 
 _SLAB_BYTES = 2 << 20
-_WORDS_AT_ONCE = 4096
 # The remembered words are forgotten at this total length, at which they take about 100 MB.
 _REMEMBERED_BYTES = 6 << 20
 
@@ -27,6 +27,16 @@ _ASCII_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x80)
 _STARTS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
+def _byte_spellings() -> list[str]:
+    """How byte-level vocabularies spell bytes: visible ones as they are, the rest from U+0100."""
+    stand_ins = map(chr, count(0x100))
+    visible = (byte != 0x20 and chr(byte).isprintable() for byte in range(256))
+    return [chr(byte) if shows else next(stand_ins) for byte, shows in enumerate(visible)]
+
+
+_SPELLINGS = _byte_spellings()
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
@@ -42,13 +52,15 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
+        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
         self._splits_by_pattern = (
             settings["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
+            and not any(token.strip().isalpha() for token in self._added_tokens)
         )
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -69,10 +81,11 @@ class Encoder:
         cut = np.zeros(len(data) + 1, bool)
         if self._splits_by_pattern:
             cut[bounds] = True
-            visible_next = _STARTS_VISIBLE[data[1:]] & ~cut[1:-1]
-            cut[1:-1] |= _LETTER[data[:-1]] & _ASCII_OTHER[data[1:]]
+            visible_next = _STARTS_VISIBLE.take(data[1:]) & ~cut[1:-1]
+            cut[1:-1] |= _LETTER.take(data[:-1]) & _ASCII_OTHER.take(data[1:])
             cut[:-2] |= (data[:-1] == ord(" ")) & visible_next
-            cut[2:-1] |= _ASCII_VISIBLE[data[:-2]] & (data[1:-1] == ord("\n")) & visible_next[1:]
+            breaks = 1 + np.flatnonzero(data[1:-1] == ord("\n"))
+            cut[breaks + 1] |= _ASCII_VISIBLE[data[breaks - 1]] & visible_next[breaks]
             for token in self._added_tokens:
                 for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                     cut[bounds[row] : bounds[row + 1]] = False
@@ -85,9 +98,14 @@ class Encoder:
         known = self._known
         unknown = [word for word in words if word not in known]
         self._known_bytes += sum(map(len, unknown))
-        for start in range(0, len(unknown), _WORDS_AT_ONCE):
-            some = unknown[start : start + _WORDS_AT_ONCE]
-            decoded = [word.decode(errors="replace") for word in some]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            known.update(zip(some, (array("I", each.ids).tobytes() for each in encodings)))
+        known.update((word, array("I", self._encode_word(word)).tobytes()) for word in unknown)
         return pa.array([known[word] for word in words], pa.large_binary())
+
+    def _encode_word(self, word: bytes) -> list[int]:
+        text = word.decode(errors="replace")
+        # The pattern leaves a run of letters whole, so that can go straight to the model. Below
+        # U+0800, all Unicode versions in use agree on what a letter is.
+        if self._splits_by_pattern and text.removeprefix(" ").isalpha() and max(word) < 0xE0:
+            spelled = word.decode("latin-1").translate(_SPELLINGS)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
