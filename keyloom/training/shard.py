@@ -21,8 +21,9 @@ OVER_RELAXATION = 1.8
 _EXPECTED_FORCE = 0.3
 # A row's recent force fades by this factor per sweep. A sudden loss of stiffness would overshoot.
 _FORCE_MEMORY = 0.8
-# After this many sweeps, the stiffness starts to fall and rise with the same period.
-_CYCLE_SWEEPS = 40
+# After so many sweeps, the stiffness starts to fall and rise with this period.
+_STEADY_SWEEPS = 40
+_CYCLE_SWEEPS = 120
 # A prime, so that evenly spaced indices do not all fall into one block.
 BLOCK_MODULUS = 1_000_003
 
@@ -217,7 +218,8 @@ def _stiffness(share: np.ndarray, curvature: np.ndarray, sweep: int) -> np.ndarr
     long fit cycles through softer ones.
     """
     firm = 2 * np.sqrt(share**2 + 16 * np.sqrt(share) * curvature) + curvature / 5
-    return firm ** (0.7 + 0.3 * np.cos(2 * np.pi * max(sweep / _CYCLE_SWEEPS, 1)))
+    phase = 2 * np.pi * max(sweep - _STEADY_SWEEPS, 0) / _CYCLE_SWEEPS
+    return firm ** (0.55 + 0.45 * np.cos(phase))
 
 
 def _to_blocks(problem: Problem, task: int, *arrays: np.ndarray) -> Iterator[dict]:
