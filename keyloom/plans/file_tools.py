@@ -85,6 +85,7 @@ def compact_files(
     *,
     n_files: int | None = None,
     append: bool = False,
+    allow_no_match: bool = False,
 ) -> None:
     """Merge the files that match a pattern, keeping every line and their order.
 
@@ -93,7 +94,7 @@ def compact_files(
     lines are read last.
     """
     sources = matching_files(spark, pattern)
-    if not sources:
+    if not sources and not allow_no_match:
         raise FileNotFoundError(f"no file matches {pattern}")
     protect_inputs(spark, target, pattern)
     by_size = max(1, math.ceil(matching_bytes(spark, pattern) / MERGED_FILE_BYTES))

@@ -89,8 +89,9 @@ MERGED_LINES_SQL = f"""
 
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the files named ``keyed-*`` and return the lines of the merged files."""
+    pattern = named_files(spark, data_dir, "example_lines", "keyed-")
     target = scratch_path(spark, "merged")
-    file_tools.compact_files(spark, named_files(spark, data_dir, "example_lines", "keyed-"), target)
+    file_tools.compact_files(spark, pattern, target, allow_no_match=True)
     return read_numbered_lines(spark, target).withColumnRenamed("id", "line_no")
 
 
