@@ -14,14 +14,15 @@ A few sums per class come back from each sweep. They give the objective of the a
 by duality, a lower bound on its minimum. Weights are returned only once the two are close.
 """
 
-import json
 import logging
 import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData, Observation
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -138,15 +139,27 @@ def _introduce(shards: DataFrame, start: DataFrame | None, problem: Problem) ->
     return inboxes.applyInArrow(lambda inbox: shard.introduce(problem, inbox), _MESSAGES)
 
 
-def _sweep(shards: DataFrame, previous: DataFrame, problem: Problem, number: int) -> DataFrame:
-    """The next replies, forces and totals, given the ``previous`` ones."""
-    state = previous.where(f"kind != {messages.TOTALS}")
-    inboxes = shards.groupBy("task").cogroup(_delivered(state, problem))
-    proposals = inboxes.applyInArrow(
-        lambda rows, inbox: shard.propose(problem, number, rows, inbox), _MESSAGES
-    )
-    blocks = _delivered(proposals, problem)
-    return blocks.applyInArrow(lambda inbox: shard.average(problem, inbox), _MESSAGES)
+def _sweep(
+    shards: DataFrame, previous: DataFrame, problem: Problem, number: int
+) -> tuple[Generation, np.ndarray]:
+    """The next replies and forces, given the ``previous`` ones, and each class's summed totals.
+
+    The totals are accumulated in the job's last stage, where Spark counts a retried task once.
+    """
+    zeros = shard.summed_totals(problem, messages.table([]))
+    sums = shards.sparkSession.sparkContext.accumulator(zeros.copy(), AddingAccumulatorParam(zeros))
+
+    def propose(rows: pa.Table, inbox: pa.Table) -> pa.Table:
+        return shard.propose(problem, number, rows, inbox)
+
+    def average(inbox: pa.Table) -> pa.Table:
+        outbox = shard.average(problem, inbox)
+        sums.add(shard.summed_totals(problem, outbox))
+        return messages.of_kind(outbox, messages.REPLY, messages.FORCES)
+
+    inboxes = shards.groupBy("task").cogroup(_delivered(previous, problem))
+    blocks = _delivered(inboxes.applyInArrow(propose, _MESSAGES), problem)
+    return Generation(blocks.applyInArrow(average, _MESSAGES)), sums.value
 
 
 def _sweep_until_proven(
@@ -156,12 +169,10 @@ def _sweep_until_proven(
 
     A sweep measures the weights that it starts from, so those are the ones to return.
     """
-    current, sums, progress = Generation(opening), _class_sums(problem), Progress(problem)
+    current, progress = Generation(opening), Progress(problem)
     for number in range(1, settings.max_sweeps + 1):
-        totals = Observation()
-        outcome = _sweep(shards, current.rows, problem, number).observe(totals, sums)
-        following = Generation(outcome)
-        gap = progress.update(json.loads(totals.get["sums"]))
+        following, sums = _sweep(shards, current.rows, problem, number)
+        gap = progress.update(sums)
         log.info("sweep %d over %d shards: relative gap %.4g", number, problem.n_shards, gap)
         if gap <= settings.tolerance:
             weights = checkpoint(_weight_rows(current.rows, progress.multiples, problem))
@@ -174,17 +185,6 @@ def _sweep_until_proven(
     raise NotConverged(f"the relative gap is still {gap:.3g} after {settings.max_sweeps} sweeps")
 
 
-def _class_sums(problem: Problem) -> Column:
-    """The figures of all totals, summed by class, as one JSON text."""
-
-    def of_class(label: int) -> str:
-        places = range(2 + len(problem.multiples))
-        return ", ".join(f"sum(if(label = {label}, get(figures, {n}), 0))" for n in places)
-
-    per_class = ", ".join(f"array({of_class(label)})" for label in problem.all_labels)
-    return F.expr(f"to_json(array({per_class})) AS sums")
-
-
 def _weight_rows(outcome: DataFrame, multiples: dict[int, float], problem: Problem) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

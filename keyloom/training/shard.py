@@ -176,6 +176,16 @@ def average(problem: Problem, inbox: pa.Table) -> pa.Table:
     return pa.concat_tables([passed_on, messages.table([*totals, *block.replies(agreed, tension)])])
 
 
+def summed_totals(problem: Problem, outbox: pa.Table) -> np.ndarray:
+    """The figures of the totals among some messages, summed for each of all the classes."""
+    sums = np.zeros((len(problem.all_labels), 2 + len(problem.multiples)))
+    totals = messages.of_kind(outbox, messages.TOTALS)
+    slots = np.searchsorted(problem.all_labels, totals["label"])
+    for slot, figures in zip(slots, totals["figures"].to_pylist()):
+        sums[slot, : len(figures)] += figures
+    return sums
+
+
 def agreed_weights(problem: Problem, inbox: pa.Table) -> Iterator[pa.RecordBatch]:
     """``(label, idx, weight)``: the non-zero weights in any replies, each from just one of them."""
     for sender, (indices, is_first, _, agreed, _) in received(inbox, messages.REPLY):

@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -51,8 +50,7 @@ def fit(examples, cost=1.0, bias=1.0, offsets=(), n_shards=2, squared=True, tole
         inboxes = grouped(state)
         proposed = (shard.propose(problem, n_sweeps, shards[at], inboxes[at]) for at in shards)
         following = [shard.average(problem, inbox) for inbox in grouped(proposed).values()]
-        figures = pa.concat_tables(following)["figures"].drop_null().to_pylist()
-        if progress.update([sum(np.pad(it, (0, 4 - len(it))) for it in figures)]) <= tolerance:
+        if progress.update(shard.summed_totals(problem, pa.concat_tables(following))) <= tolerance:
             found = shard.agreed_weights(problem, pa.concat_tables(state))
             rows = (row for batch in found for row in batch.to_pylist())
             return {row["idx"]: row["weight"] * progress.multiples[1] for row in rows}, n_sweeps
