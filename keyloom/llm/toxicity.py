@@ -33,6 +33,9 @@ _MIN_EVIDENCE = 10.83
 # 60 words are added to every text, so that a single word is not overwhelming evidence.
 _USUAL_LENGTH = 5000
 _ADDED_LENGTH = 1000
+# The bounded sample's gradient is quick to compute. So few tasks sum it without a further stage.
+_FIT_TASKS = 4
+_FIT_STEPS = 25
 
 _EXAMPLES = StructType().add("label", "integer").add("features", VectorUDT())
 _ARROW_EXAMPLES = to_arrow_schema(_EXAMPLES)
@@ -95,8 +98,8 @@ def train_toxicity(
         return ToxicityModel(features, np.empty(0), math.log(odds))
     vectors = checkpoint(examples.mapInArrow(partial(_vectorize, features), _EXAMPLES))
     fitted = LogisticRegression(
-        regParam=1 / (cost * n_examples), standardization=False, maxIter=60, tol=1e-4
-    ).fit(vectors)
+        regParam=1 / (cost * n_examples), standardization=False, maxIter=_FIT_STEPS
+    ).fit(vectors.coalesce(_FIT_TASKS))
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
