@@ -10,10 +10,19 @@ _SMALLEST_SPLIT = 4 << 20
 # Less than this is not worth a task.
 _SMALLEST_TASK = 512 << 10
 _LAST_ID = 2**63 - 1
+# A batch is copied several times on its way, all outside the executor's heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input out to the cores if it is too small to have been split for all of them."""
+    """Deal an input out to the cores if it is too small to have been split for all of them.
+
+    It also makes the session hand texts to Python in small batches, unless a size has been chosen.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if _SMALLEST_TASK < size < cores * _SMALLEST_SPLIT:

@@ -24,7 +24,7 @@ from keyloom.llm.tokens import TOKEN_ID, Encoder
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
 _SEQUENCES_PER_PARTITION = 1 << 32
-_TOKENS_PER_BATCH = 1 << 20
+_TOKENS_PER_BATCH = 1 << 18
 # Open windows are settled once they have room for this many tokens, which bounds a task's memory.
 _OPEN_TOKENS = 1 << 24
 
