@@ -1,8 +1,8 @@
 """Token ids for batches of texts, with each distinct word sent through the tokenizer only once."""
 
-import json
 import os
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from itertools import count
 
@@ -10,12 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from keyloom.llm.batches import raw_buffers, slabs
 
 TOKEN_ID = np.dtype("<u4")
 
-_SLAB_BYTES = 2 << 20
 # The remembered words are forgotten at this total length, at which they take about 100 MB.
 _REMEMBERED_BYTES = 6 << 20
 
@@ -25,13 +25,15 @@ _ASCII_OTHER = (_BYTES < 0x80) & ~_LETTER
 _ASCII_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x80)
 # UTF-8 sequences of white space start with an ASCII byte or with one of these four.
 _STARTS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+# Common Latin, Greek and Cyrillic letters, which are letters in every version of Unicode.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-ώЀ-џ]+$"
 
 
-def _byte_spellings() -> list[str]:
+def _byte_spellings() -> str:
     """How byte-level vocabularies spell bytes: visible ones as they are, the rest from U+0100."""
     stand_ins = map(chr, count(0x100))
     visible = (byte != 0x20 and chr(byte).isprintable() for byte in range(256))
-    return [chr(byte) if shows else next(stand_ins) for byte, shows in enumerate(visible)]
+    return "".join(chr(byte) if shows else next(stand_ins) for byte, shows in enumerate(visible))
 
 
 _SPELLINGS = _byte_spellings()
@@ -50,28 +52,26 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder()
+        self._added_tokens = [token.content for token in added.values()]
         self._splits_by_pattern = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
             and not any(token.strip().isalpha() for token in self._added_tokens)
         )
-        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; a null has none."""
-        for slab in slabs(texts, _SLAB_BYTES):
+        for slab in slabs(texts):
             data, bounds = raw_buffers(slab)
             cuts = self._cuts(slab, data, bounds)
             buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
             words = pa.Array.from_buffers(slab.type, len(cuts) - 1, buffers).dictionary_encode()
-            encoded = self._word_ids(words.dictionary.to_pylist()).take(words.indices)
+            encoded = self._word_ids(words.dictionary).take(words.indices)
             ids, offsets = raw_buffers(encoded)
             text_starts = offsets[np.searchsorted(cuts, bounds[1:-1])] // TOKEN_ID.itemsize
             yield from np.split(ids.view(np.uint32), text_starts)
@@ -92,20 +92,29 @@ class Encoder:
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _word_ids(self, words: list[bytes]) -> pa.LargeBinaryArray:
+    def _word_ids(self, distinct: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        unknown = [word for word in words if word not in known]
-        self._known_bytes += sum(map(len, unknown))
-        known.update((word, array("I", self._encode_word(word)).tobytes()) for word in unknown)
-        return pa.array([known[word] for word in words], pa.large_binary())
-
-    def _encode_word(self, word: bytes) -> list[int]:
-        text = word.decode(errors="replace")
-        # The pattern leaves a run of letters whole, so that can go straight to the model. Below
-        # U+0800, all Unicode versions in use agree on what a letter is.
-        if self._splits_by_pattern and text.removeprefix(" ").isalpha() and max(word) < 0xE0:
-            spelled = word.decode("latin-1").translate(_SPELLINGS)
-            return [token.id for token in self._model.tokenize(spelled)]
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        words = distinct.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, words), object, len(words))
+        unknown = np.flatnonzero(np.equal(found, None))
+        found[unknown] = learned = self._encode_words(distinct.take(unknown))
+        self._known.update(zip(words[unknown], learned))
+        self._known_bytes += sum(map(len, words[unknown]))
+        return pa.array(found, pa.large_binary())
+
+    def _encode_words(self, words: pa.LargeBinaryArray) -> np.ndarray:
+        """The pattern leaves a run of letters whole, so such a word goes straight to the model."""
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD)
+        shortcuts = is_plain.to_numpy(zero_copy_only=False) & self._splits_by_pattern
+        tokenize, encode = self._tokenizer.model.tokenize, self._tokenizer.encode_batch_fast
+
+        def ids(word: bytes, shortcut: bool) -> bytes:
+            if shortcut:
+                numbers = [it.id for it in tokenize(charmap_decode(word, "strict", _SPELLINGS)[0])]
+            else:
+                numbers = encode([word.decode(errors="replace")], add_special_tokens=False)[0].ids
+            return array("I", numbers).tobytes()
+
+        spelled = words.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(ids, spelled, shortcuts.tolist()), object, len(words))
