@@ -76,9 +76,16 @@ def parse_keyed_labels(lines: DataFrame, limits: Limits = FULL_RANGE) -> Parsed:
     return _with_null_labels(Parsed(rows, found.where(~is_valid).select("position", "line")))
 
 
-def write_keyed(examples: DataFrame, path: str) -> None:
-    """Write ``id<TAB>label idx:value ...`` lines."""
+def write_keyed(examples: DataFrame, path: str, further: DataFrame | None = None) -> None:
+    """Write ``id<TAB>label idx:value ...`` lines.
+
+    ``further`` holds any number of ``(id, idx, value)`` rows that follow an id's packed entries.
+    """
     body = F.concat_ws(" ", written_label("label"), spelled_entries("features"))
+    if further is not None:
+        packed = examples.select("id", "label", "features")
+        examples = packed.join(_spelled_per_key(further, "id"), "id", "left")
+        body = F.concat_ws(" ", body, "text")
     write_lines(examples, F.concat_ws("\t", "id", body), path)
 
 
@@ -93,7 +100,7 @@ def write_entries(entries: DataFrame, path: str, key: str = "id", labeled: bool
 
     A row with a null ``idx`` adds no entry. With ``labeled``, the key's ``label`` comes first.
     """
-    spelled = join_per_key(entries, key, "idx", F.concat_ws(":", "idx", "value"), " ")
+    spelled = _spelled_per_key(entries, key)
     label = written_label("label") if labeled else F.lit(None).cast("int")
     lines = entries.select(key, label.alias("label")).distinct().join(spelled, key, "left")
     write_lines(lines, F.concat_ws("\t", key, F.concat_ws(" ", "label", "text")), path)
@@ -110,6 +117,10 @@ def written_label(label: Column | str) -> Column:
     return F.coalesce(label, F.lit(NO_LABEL))
 
 
+def _spelled_per_key(entries: DataFrame, key: str) -> DataFrame:
+    return join_per_key(entries, key, "idx", F.concat_ws(":", "idx", "value"), " ")
+
+
 def _with_null_labels(parsed: Parsed) -> Parsed:
     return parsed._replace(rows=parsed.rows.withColumn("label", F.nullif("label", F.lit(NO_LABEL))))
 

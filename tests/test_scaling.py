@@ -12,9 +12,9 @@ from keyloom.operators.lookup import BROADCAST_LIMIT_SETTING, lookup, table_byte
 from keyloom.operators.numbering import number_rows, rank_within
 from keyloom.operators.scoring import Scorer
 from keyloom.operators.vectors import pack, tfidf_entries
-from keyloom.plans.features import store_user_entries
+from keyloom.plans.features import store_multi_source_entries, store_user_entries
 from keyloom.queries import training_sets, vectors
-from keyloom.queries.inputs import stored_model
+from keyloom.queries.inputs import stored_model, valid_titles
 from keyloom.session import run_together
 from keyloom.sources.tables import load_table
 from keyloom.storage import CHECKPOINT_SETTING, checkpoint, protect_inputs, shared_folder
@@ -116,6 +116,24 @@ def test_buyers_of_a_hot_keyword_are_returned_and_written_whole(session, tmp_pat
     assert hot_line in written_lines(tmp_path / "vectors")
 
 
+def test_a_hot_keyword_stays_spread_beside_its_other_blocks(session, data_dir, tmp_path):
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    keyword = "if(id % 3 = 0, '!', string(id % 100)) AS keyword"
+    pairs = session.range(30_000).selectExpr(keyword, "string(id div 3) AS user_name")
+    text = "CASE id WHEN 100 THEN '!' WHEN 101 THEN '?' ELSE string(id) END AS keyword"
+    keywords = session.range(102).selectExpr("id", text, "7 AS label")
+    titles = valid_titles(session, data_dir).limit(0)
+    entries = store_multi_source_entries(keywords, titles, pairs, str(tmp_path))
+
+    hot = entries.where("id = 100").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in hot.collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 10_000 / 4
+    assert rows(entries.where("id = 101")) == [(101, 7, None, None, None, None)]
+    [(width,)] = entries.where("block_no < 4").agg(F.max("idx")).collect()
+    hot_line = "100\t7 " + " ".join(f"{width + idx}:0.0025" for idx in range(1, 10_001))
+    assert {hot_line, "101\t7"} <= set(written_lines(tmp_path / "features"))
+
+
 def test_filters_and_nested_columns_reach_the_scan(spark, data_dir):
     plan = final_plan(training_sets.feature_class_counts(spark, data_dir))
     assert "PushedFilters: [IsNotNull(label)]" in plan
