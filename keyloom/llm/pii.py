@@ -23,7 +23,8 @@ def pseudonymise(
     """``(doc_id, text, n_replaced, kinds)`` for every row, with pseudonyms in its text.
 
     ``kinds`` names the format of each replaced value, in order. Look-alikes that fail validation,
-    such as a wrong check digit or 30 February, stay as they are. ``inverse`` restores the values.
+    such as a wrong check digit or 30 February, stay as they are. ``inverse`` restores the values,
+    and their spelling too, but for leading zeros and for the abbreviation of a month.
 
     A null text stays null and an empty one empty. Rows are treated one by one, so repeated rows
     and null ids pass through. A key derived from ``secret`` is part of the query plan; whoever can
@@ -47,7 +48,7 @@ def _rewritten(rows: DataFrame, secret: str, formats: Sequence[Format], inverse:
     if not secret or not formats:
         raise ValueError("pseudonyms need a secret and at least one format")
     key = hashlib.sha256(secret.encode()).hexdigest()
-    pattern = "|".join(each.pattern for each in formats)
+    pattern = f"(?<![0-9A-Za-z])(?:{'|'.join(each.pattern for each in formats)})"
     text = F.col("text")
     # Most texts hold no digit or at sign, which is far cheaper to see than that nothing matches.
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0))

@@ -1,6 +1,5 @@
 """The kinds of personal data: how each is found, validated, read as a number and written back."""
 
-import datetime
 import string
 from collections.abc import Callable
 from typing import NamedTuple
@@ -9,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keyloom.functions.arrays import let
+from keyloom.llm import pii_dates
 
 
 class Format(NamedTuple):
@@ -16,7 +16,8 @@ class Format(NamedTuple):
 
     ``read`` turns a match of ``pattern`` into a struct of ``digits`` and their ``radices``, or into
     null if the match is not valid. ``write`` puts other digits into the layout of a match, and the
-    result is always valid. Every match must contain an ASCII digit or an at sign.
+    result is always valid. Every match must contain an ASCII digit or an at sign, and none is
+    sought right after an ASCII letter or digit.
     """
 
     name: str
@@ -52,7 +53,7 @@ def _refilled(value: Column, digits: Column) -> Column:
 
 def _alone(pattern: str, joiners: str, suffix: str = "") -> str:
     """``pattern``, unless it is part of a word or of a longer number with one of ``joiners``."""
-    before, after = f"(?<![0-9A-Za-z])(?<![0-9][{joiners}])", f"(?![0-9A-Za-z]|[{joiners}][0-9])"
+    before, after = f"(?<![0-9][{joiners}])", f"(?![0-9A-Za-z]|[{joiners}][0-9])"
     return f"{before}(?:{pattern})" + (f"(?:(?={suffix})|{after})" if suffix else after)
 
 
@@ -106,49 +107,39 @@ def _write_ip(_: Column, digits: Column) -> Column:
     return F.array_join(digits.cast("array<string>"), ".")
 
 
-# A date is a two-digit count of days. That covers 1900 to 2099 and the first months of 2100.
-_FIRST_DAY = datetime.date(1900, 1, 1)
-_DAY_RADICES = [270, 271]
-
-
-def _by_date_order(value: Column, result: Callable[[str], Column]) -> Column:
-    """``result`` of the order of year, month and day. If in doubt, slashes put the month first."""
-    first, second = _groups(value)[0], _groups(value)[1]
-    month_first = (second > 12) | (value.contains("/") & (first <= 12))
-    year_first = F.when(value.rlike("^[0-9]{4}"), result("yMd"))
-    return year_first.when(month_first, result("Mdy")).otherwise(result("dMy"))
-
-
 def _read_date(value: Column) -> Column:
-    def in_iso_order(order: str) -> Column:
-        return F.concat_ws("-", *(F.split(value, "[-./]")[order.index(part)] for part in "yMd"))
+    def in_digits(number: Column, radices: Column) -> Column:
+        digits = F.array(F.floor(number / radices[1]), number % radices[1])
+        return _number(digits, radices, number.between(0, radices[0] * radices[1] - 1))
 
-    def counted(days: Column) -> Column:
-        high, low = _DAY_RADICES
-        digits = F.array(F.floor(days / low), days % low)
-        return _number(digits, F.lit(_DAY_RADICES), days.between(0, high * low - 1))
+    def numbered(date: Column) -> Column:
+        return let(pii_dates.day_number(date), lambda it: in_digits(it, pii_dates.radices_of(date)))
 
-    date = _by_date_order(value, in_iso_order).try_cast("date")
-    return let(F.datediff(date, F.lit(_FIRST_DAY)), counted)
+    return let(pii_dates.parse(value), numbered)
 
 
 def _write_date(value: Column, digits: Column) -> Column:
-    date = F.date_add(F.lit(_FIRST_DAY), (digits[0] * _DAY_RADICES[1] + digits[1]).cast("int"))
+    def stand_in(date: Column) -> Column:
+        number = (digits[0] * pii_dates.radices_of(date)[1] + digits[1]).cast("int")
+        return let(number, lambda it: pii_dates.numbered_day(it, like=date))
 
-    def spelled(order: str) -> Column:
-        return F.date_format(date, "-".join("yyyy" if part == "y" else part * 2 for part in order))
+    return let(let(pii_dates.parse(value), stand_in), lambda date: pii_dates.spell(value, date))
 
-    separator = F.regexp_extract(value, "[-./]", 0)
-    return F.replace(_by_date_order(value, spelled), F.lit("-"), separator)
 
-
-# A character of a mailbox name is replaced by one of its own alphabet; punctuation stays.
-_ALPHABETS = (string.digits, string.ascii_lowercase, "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ")
+# A character of a mailbox name is replaced by one of its own alphabet; punctuation stays. The two
+# cases run alike, so names that differ only in case get pseudonyms that differ only in case.
+_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ",
+    "ẞÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞŸ",
+)
 _MAILBOX_CHARACTER = r"[\p{IsLatin}0-9._%+-]"
 
 
 def _mailbox(value: Column) -> Column:
-    return F.regexp_extract_all(F.lower(F.substring_index(value, "@", 1)), F.lit("."), 0)
+    return F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("."), 0)
 
 
 def _alphabet(character: Column) -> Column:
@@ -169,7 +160,7 @@ def _write_email(value: Column, digits: Column) -> Column:
     return F.concat_ws("@", name, F.substring_index(value, "@", -1))
 
 
-# The mailbox name is permuted, in lower case, and the domain stays.
+# The mailbox name is permuted, and the domain stays.
 EMAIL = Format(
     "email",
     rf"(?<!{_MAILBOX_CHARACTER}){_MAILBOX_CHARACTER}++@(?:[0-9A-Za-z-]++\.){{1,16}}[A-Za-z]{{2,}}",
@@ -202,12 +193,8 @@ SOCIAL_SECURITY = Format(
     _write_social_security,
 )
 IP_ADDRESS = Format("ip_address", _alone(r"\d{1,3}(?:\.\d{1,3}){3}", "."), _read_ip, _write_ip)
-# Days of the calendar in figures, with the year first or last. A time may follow.
-DATE = Format(
-    "date",
-    _alone(r"\d{4}[-./]\d{1,2}[-./]\d{1,2}|\d{1,2}[-./]\d{1,2}[-./]\d{4}", ".", r"T\d"),
-    _read_date,
-    _write_date,
-)
+# Days of the calendar in figures, with the year first or last, or with the English name of their
+# month, as in "5th of March 1987" and "Mar 5, 1987". A time may follow.
+DATE = Format("date", _alone(pii_dates.PATTERN, ".", r"T\d"), _read_date, _write_date)
 
 FORMATS = (EMAIL, CARD, PHONE, SOCIAL_SECURITY, IP_ADDRESS, DATE)
