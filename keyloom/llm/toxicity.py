@@ -80,7 +80,7 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_features: int = 1 << 15,
-    cost: float = 0.1,
+    cost: float = 0.02,
     ngrams: Ngrams = NGRAMS,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks with ``doc_id`` and ``toxic``, 0 or 1.
@@ -89,6 +89,9 @@ def train_toxicity(
     of a text count once, and are toxic if any of them is. Null ids and labels are ignored. Of the
     n-grams that are significantly tied to a class, the ``max_features`` strongest are kept. Where
     none is, as with one class or no rows, every score is the smoothed share of toxic examples.
+
+    Both classes weigh the same in the fit, so the scores do not sink with the share of toxic texts
+    among the labeled ones, and a threshold keeps its meaning from one set of labels to the next.
     """
     examples = checkpoint(_sample(documents, labels, max_examples))
     [(n_examples, n_toxic)] = examples.selectExpr("count(*)", "count_if(label = 1)").collect()
@@ -97,14 +100,18 @@ def train_toxicity(
         odds = (n_toxic + 1) / (n_examples - n_toxic + 1)
         return ToxicityModel(features, np.empty(0), math.log(odds))
     vectors = checkpoint(examples.mapInArrow(partial(_vectorize, features), _EXAMPLES))
+    class_size = F.when(F.col("label") == 1, n_toxic).otherwise(n_examples - n_toxic)
     fitted = LogisticRegression(
-        regParam=1 / (cost * n_examples), standardization=False, maxIter=_FIT_STEPS
-    ).fit(vectors.coalesce(_FIT_TASKS))
+        weightCol="weight",
+        regParam=1 / (cost * n_examples),
+        standardization=False,
+        maxIter=_FIT_STEPS,
+    ).fit(vectors.withColumn("weight", n_examples / (2 * class_size)).coalesce(_FIT_TASKS))
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that a whole text is toxic. Null and empty texts get the intercept's."""
+    """How likely a whole text is toxic, from even odds. A null or empty one has no features."""
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
