@@ -1,5 +1,6 @@
 """The rows that training tasks exchange. Each is addressed to a task and carries a few arrays."""
 
+import struct
 from collections.abc import Iterable, Iterator
 from itertools import count
 
@@ -56,10 +57,12 @@ def received(messages: pa.Table, kind: int) -> Iterator[tuple[int, list[np.ndarr
 
 
 def _encode(array: np.ndarray) -> bytes:
-    sink = pa.BufferOutputStream()
-    pa.ipc.write_tensor(pa.Tensor.from_numpy(np.ascontiguousarray(array)), sink)
-    return sink.getvalue().to_pybytes()
+    """The type code, the number of axes and the shape as 64-bit numbers, then the values."""
+    header = struct.pack(f"{2 + array.ndim}q", ord(array.dtype.char), array.ndim, *array.shape)
+    return header + array.tobytes()
 
 
 def _decode(encoded: bytes) -> np.ndarray:
-    return pa.ipc.read_tensor(pa.BufferReader(encoded)).to_numpy()
+    code, n_axes = struct.unpack_from("2q", encoded)
+    shape = struct.unpack_from(f"16x{n_axes}q", encoded)
+    return np.frombuffer(encoded, chr(code), offset=8 * (2 + n_axes)).reshape(shape)
