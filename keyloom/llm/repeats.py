@@ -49,9 +49,10 @@ def remove_repeats(
     ``n_removed`` is its total length. A unit goes with the white space that follows it, except that
     a line which is only partly removed keeps its line break.
 
-    A unit of fewer than ``min_words`` words is a repeat only if enough words around it repeat too,
-    so chance phrases stay. Of a repeated passage, under ``wrap_words + min_words`` words are missed
-    at either end. With ``wrap_words=None`` only whole units are compared.
+    A repeated line or paragraph goes however short it is. A fragment of a wrapped one that has
+    fewer than ``min_words`` words goes only if enough words around it repeat too, so chance phrases
+    stay. Of a repeated passage, under ``wrap_words + min_words`` words are missed at either end.
+    With ``wrap_words=None`` only whole lines or paragraphs are compared.
 
     A null text stays null and an empty one empty. Rows with the same id and text are one document
     and get the same result.
@@ -122,7 +123,7 @@ def _hash_units(
 ) -> tuple[bytes, np.ndarray]:
     """The 16-byte digests of a text's units, and the character offsets around them."""
     words = " ".join(text.casefold().split()).encode().split()
-    if len(words) < min_words:
+    if not words:
         return b"", np.zeros(1, np.int64)
     offsets, _ = runs(_IS_WORD.take(code_points(text), mode="clip"))
     line_ends = [0, *(found.start() for found in breaks.finditer(text)), len(text)]
@@ -130,11 +131,10 @@ def _hash_units(
     cuts = lines if wrap_words is None else np.union1d(lines, _wraps(words, lines, wrap_words))
     firsts, stops = cuts[:-1], cuts[1:]
 
-    # A short unit is hashed with its neighbouring words: within its line, if that is long enough.
+    # A short fragment is hashed with its neighbours in the line, so a whole line stands alone.
     line = np.searchsorted(lines, firsts, "right")
-    limits = np.where(lines[line] - lines[line - 1] >= min_words, lines[line], len(words))
-    lows = np.minimum(firsts, limits - min_words)
-    highs = np.maximum(stops, lows + min_words)
+    lows = np.clip(lines[line] - min_words, lines[line - 1], firsts)
+    highs = np.clip(lows + min_words, stops, lines[line])
     seeds = (firsts - lows) * min_words + highs - stops
     digests = b"".join(
         xxhash.xxh3_128_digest(b" ".join(words[low:high]), seed)

@@ -1,6 +1,7 @@
 """Repeated units against a sequential version, planted passages and worked examples."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,10 +22,27 @@ def test_whole_lines_equal_a_sequential_scan(spark, data_dir):
                 kept += line.split()
             seen.add(words)
         expected.append((row["doc_id"], kept))
-    found = remove_repeats(queries.load(spark, data_dir, "documents"), min_words=1, wrap_words=None)
+    found = remove_repeats(queries.load(spark, data_dir, "documents"), wrap_words=None)
     assert [(doc_id, text.split()) for doc_id, text, *_ in rows(found)] == expected
 
 
+def test_the_query_cuts_every_line_that_a_sequential_scan_has_seen(spark, data_dir):
+    originals = {row["doc_id"]: row["text"] for row in brute_force.table(data_dir, "documents")}
+    seen = set()
+    for doc_id, *_, spans in rows(queries.texts_without_repeats(spark, data_dir)):
+        blanked = list(originals[doc_id])
+        for span in spans.split(",") if spans else ():
+            start, end = map(int, span.split("-"))
+            blanked[start:end] = " " * (end - start)
+        for line in re.finditer(".+", originals[doc_id]):
+            kept = "".join(blanked[line.start() : line.end()]).split()
+            if (words := tuple(line[0].casefold().split())) in seen:
+                assert kept == []
+            elif len(words) < 8:
+                assert kept == line[0].split()
+            seen.add(words)
+
+
 def test_the_query_cuts_exactly_its_spans_and_only_what_came_earlier(spark, data_dir):
     originals = {row["doc_id"]: row["text"] for row in brute_force.table(data_dir, "documents")}
     found = rows(queries.texts_without_repeats(spark, data_dir))
@@ -63,11 +81,24 @@ def test_units_are_compared_without_case_and_spacing(spark, unit, kept, removed)
     assert found == [(1, "é b\nc d", []), (2, kept, removed)]
 
 
-def test_short_lines_go_only_as_part_of_a_longer_repeat(spark):
+def test_short_lines_go_whatever_surrounds_them(spark):
     menu = "Home\nAbout us\nProducts\nContact\n"
     texts = [f"{menu}first text", f"{menu}second story", "Home\nis where the heart is"]
     found = rows(remove_repeats(corpus(spark, enumerate(texts)), min_words=4))
-    assert [row[1] for row in found] == [texts[0], "Products\nContact\nsecond story", texts[2]]
+    assert [row[1] for row in found] == [texts[0], "second story", "is where the heart is"]
+
+
+@pytest.mark.parametrize("unit", ["line", "paragraph"])
+def test_copies_of_a_short_text_go(spark, unit):
+    texts = ["thank you", "Thank  YOU", "thank you all", " \n", " \n"]
+    found = rows(remove_repeats(corpus(spark, enumerate(texts)), unit))
+    assert [row[1] for row in found] == [texts[0], "", *texts[2:]]
+
+
+def test_short_fragments_take_their_context_from_their_own_line(spark):
+    texts = ["a b c\nfirst", "second\na b c", "a b d"]
+    found = rows(remove_repeats(corpus(spark, enumerate(texts)), wrap_words=1))
+    assert [row[1] for row in found] == [texts[0], "second\n", texts[2]]
 
 
 def test_the_rank_decides_who_keeps_a_line(spark):
@@ -93,6 +124,6 @@ def test_odd_rows(spark):
 
 def test_a_line_in_a_third_of_the_documents_stays_only_in_the_first(spark):
     text = "concat('own ', id, if(id % 3 = 1, '\\nshared', '')) AS text"
-    found = remove_repeats(spark.range(6000).selectExpr("id AS doc_id", text), min_words=1)
+    found = remove_repeats(spark.range(6000).selectExpr("id AS doc_id", text))
     cut = [(doc_id, f"own {doc_id}\n") for doc_id in range(4, 6000, 3)]
     assert rows(found.where("n_removed > 0").select("doc_id", "text")) == cut
