@@ -27,7 +27,7 @@ from keyloom.storage import ScratchTable, checkpoint
 
 _BREAKS = {"line": re.compile(r"[\n\r]"), "paragraph": re.compile(r"\n[^\S\n]*\n")}
 _DIGEST = ["high", "low"]
-_NO_BREAK = 2**32 - 1
+_LARGEST_HASH = 2**32 - 1
 _UNITS = "array<struct<high: bigint, low: bigint, start: int, end: int>>"
 _SPANS = "array<struct<start: int, end: int>>"
 # No white space lies beyond U+3000, so the last entry stands for all later characters.
@@ -52,6 +52,7 @@ def remove_repeats(
     A repeated line or paragraph goes however short it is. A fragment of a wrapped one that has
     fewer than ``min_words`` words goes only if enough words around it repeat too, so chance phrases
     stay. Of a repeated passage, under ``wrap_words + min_words`` words are missed at either end.
+    A long run of one word repeats itself, so even the earliest is cut down to its beginning.
     With ``wrap_words=None`` only whole lines or paragraphs are compared.
 
     A null text stays null and an empty one empty. Rows with the same id and text are one document
@@ -128,8 +129,8 @@ def _hash_units(
     offsets, _ = runs(_IS_WORD.take(code_points(text), mode="clip"))
     line_ends = [0, *(found.start() for found in breaks.finditer(text)), len(text)]
     lines = np.unique(np.searchsorted(offsets, line_ends))
-    cuts = lines if wrap_words is None else np.union1d(lines, _wraps(words, lines, wrap_words))
-    firsts, stops = cuts[:-1], cuts[1:]
+    cuts, firsts = _wrap(words, lines, min_words, wrap_words)
+    stops = cuts[1:]
 
     # A short fragment is hashed with its neighbours in the line, so a whole line stands alone.
     line = np.searchsorted(lines, firsts, "right")
@@ -140,23 +141,32 @@ def _hash_units(
         xxhash.xxh3_128_digest(b" ".join(words[low:high]), seed)
         for low, high, seed in zip(lows.tolist(), highs.tolist(), seeds.tolist())
     )
-    return digests, np.append(offsets[firsts], len(text))
+    return digests, np.append(offsets[cuts[:-1]], len(text))
 
 
-def _wraps(words: list[bytes], lines: np.ndarray, wrap_words: int) -> np.ndarray:
-    """The word with the smallest hash in each stretch of ``wrap_words`` words within one line.
+def _wrap(
+    words: list[bytes], lines: np.ndarray, min_words: int, wrap_words: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The word offsets around the units of wrapped lines, and the word each is compared from.
 
-    A run of one word is never broken, or each of its words would become a unit.
+    A line breaks at the word with the smallest hash in each stretch of ``wrap_words`` words. In a
+    run of one word that would be every word, so a run breaks every ``wrap_words`` words from its
+    start instead. Its last piece is compared as a full one, so runs of unequal length match.
     """
-    line_stops = np.repeat(lines[1:], np.diff(lines))
-    stretches = np.flatnonzero(np.arange(len(words)) + wrap_words <= line_stops)
-    if not len(stretches):
-        return stretches
+    if wrap_words is None or np.diff(lines).max() < wrap_words:
+        return lines, lines[:-1]
+    places = np.arange(len(words))
+    stretches = np.flatnonzero(places + wrap_words <= np.repeat(lines[1:], np.diff(lines)))
     hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
     echoes = np.append(False, hashes[1:] == hashes[:-1])
-    hashes[echoes & (np.diff(line_stops, prepend=0) == 0)] = _NO_BREAK
+    echoes[lines[:-1]] = False
+    hashes[echoes] = _LARGEST_HASH
     wraps = stretches + sliding_window_view(hashes, wrap_words).argmin(axis=1)[stretches]
-    return wraps[hashes[wraps] != _NO_BREAK]
+    into_run = places - np.maximum.accumulate(np.where(echoes, 0, places))
+    pieces = np.flatnonzero(echoes & (into_run % wrap_words == 0))
+    cuts = np.unique(np.concatenate([lines, wraps[~echoes[wraps]], pieces]))
+    firsts, stops = cuts[:-1], cuts[1:]
+    return cuts, np.clip(stops - max(wrap_words, min_words), firsts - into_run[firsts], firsts)
 
 
 def _cut_out(text: Column, spans: str, breaks: re.Pattern) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.llm import queries
-from keyloom.llm.repeats import remove_repeats
+from keyloom.llm.repeats import _BREAKS, _hash_units, remove_repeats
 from tests import brute_force
 from tests.comparison import rows
 from tests.llm.helpers import corpus, prose, with_clashing_columns
@@ -101,6 +101,33 @@ def test_short_fragments_take_their_context_from_their_own_line(spark):
     assert [row[1] for row in found] == [texts[0], "second\n", texts[2]]
 
 
+def test_runs_of_one_word_match_whatever_their_length(spark):
+    lengths = [73, 20, 21, 51, 60, 79, 1146]
+    texts = [f"before{n} {'la ' * n}after{n}" for n in lengths] + ["LA " * 95]
+    found = rows(remove_repeats(corpus(spark, enumerate(texts))))
+    later = [f"before{n} after{n}" for n in lengths[1:]]
+    assert [row[1] for row in found] == [f"before73 {'la ' * 20}after73", *later, ""]
+
+
+def test_a_passage_of_unequal_runs_goes_whole_and_other_runs_stay(spark):
+    others = "fa " * 20 + "so " * 19
+    texts = ["do " * 55 + "re " * 64 + "mi " * 99, "do " * 78 + "re " * 53 + "mi " * 61 + others]
+    found = rows(remove_repeats(corpus(spark, enumerate(texts))))
+    assert [row[1] for row in found] == ["do " * 20 + "re " * 20 + "mi " * 20, others]
+
+
+def test_short_pieces_of_a_run_take_their_context_from_the_run(spark):
+    texts = [f"{'la ' * n}{prose(10, 1)}" for n in (30, 31, 32)]
+    found = rows(remove_repeats(corpus(spark, enumerate(texts)), wrap_words=3))
+    assert [row[1] for row in found] == [f"{'la ' * 9}{prose(10, 1)}", "", ""]
+
+
+def test_a_run_is_cut_into_fixed_pieces_from_its_start_in_each_line():
+    text = "a " * 6 + "a\n" + "a " * 1010
+    _, bounds = _hash_units(text, _BREAKS["line"], min_words=8, wrap_words=20)
+    assert bounds.tolist() == [0, *range(14, len(text), 40), len(text)]
+
+
 def test_the_rank_decides_who_keeps_a_line(spark):
     documents = corpus(spark, [(1, "same"), (2, "same"), (3, "same")])
     found = remove_repeats(documents, min_words=1, rank=F.expr("nullif(-doc_id, -3)"))
