@@ -70,6 +70,7 @@ JOBS = (
 
 # Jobs whose whole result is a few figures, which are printed.
 REPORTS = (
+    classification.top_terms,
     validation.validate_files,
     modeling.evaluate_files,
     modeling.count_active_features,
@@ -89,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         report.show(report.count(), truncate=False)
     elif isinstance(result, tuple):
         for name, value in result._asdict().items():
-            if not isinstance(value, DataFrame):
+            if not isinstance(value, DataFrame | None):
                 print(f"{name}: {value}")
 
 

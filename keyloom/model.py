@@ -59,6 +59,15 @@ class LinearModel:
         for row in stray.take(1):
             raise ValueError(f"class {row.label} does not have exactly one weight vector")
 
+    def strongest(self, n_weights: int) -> DataFrame:
+        """``(label, rank_no, idx, weight)``: each class's largest positive weights, ranked from 1.
+
+        The smaller index wins a tie. Every task passes on only its own best few of each class.
+        """
+        rank = "row_number() OVER (PARTITION BY label ORDER BY weight DESC, idx) AS rank_no"
+        positive = self.weights.where(F.col("weight") >= NEGLIGIBLE_WEIGHT)
+        return positive.selectExpr("label", rank, "idx", "weight").where(f"rank_no <= {n_weights}")
+
     def active_features(self) -> DataFrame:
         """One row: the number of weight positions, and of those that some class uses."""
         n_positions = self.n_dim + (self.bias > 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.text import trimmed
 from keyloom.operators.lookup import row_bytes
-from keyloom.operators.numbering import number_rows
+from keyloom.operators.numbering import Numbered, number_and_measure, number_rows
 from keyloom.operators.partitioning import spread
 
 # A term in this share of the texts, or in more, says nothing about any of them.
@@ -52,15 +52,27 @@ def fit_dictionary(
 
     ``n_docs`` is the corpus size behind the idf; by default all rows of ``texts`` count.
     """
+    return fit_measured_dictionary(texts, tokens, min_df, max_share, n_docs).rows
+
+
+def fit_measured_dictionary(
+    texts: DataFrame,
+    tokens: Column,
+    min_df: int = 2,
+    max_share: Fraction | None = UNIVERSAL_SHARE,
+    n_docs: int | None = None,
+) -> Numbered:
+    """``fit_dictionary``, with the largest index and the size that were seen on the way."""
     n_docs = texts.count() if n_docs is None else n_docs
     kept = with_idf(document_frequency(texts, tokens, min_df), n_docs, max_share)
-    return number_rows(kept, ["term"], "idx").select("term", "idx", "df", "idf")
+    numbered = number_and_measure(kept, ["term"], "idx")
+    return numbered._replace(rows=numbered.rows.select("term", "idx", "df", "idf"))
 
 
-def measure_dictionary(dictionary: DataFrame) -> tuple[int, int]:
-    """A dictionary's largest index and its size in bytes, from one pass over it."""
+def measure_dictionary(dictionary: DataFrame) -> Numbered:
+    """A given dictionary with its largest index and its size, from one pass over it."""
     [(width, size)] = dictionary.agg(F.max("idx"), F.sum(row_bytes(dictionary))).collect()
-    return width or 0, size or 0
+    return Numbered(dictionary, width or 0, size or 0)
 
 
 def dictionary_except(dictionary: DataFrame, other: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Splitting and profiling sets of examples."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from keyloom.bounded import collect_bounded
 from keyloom.functions.sparse import largest_index
 from keyloom.model import MAX_CLASSES
+from keyloom.storage import observed_checkpoint
 
 
 class Split(NamedTuple):
@@ -52,19 +54,41 @@ def holdout_split(rows: DataFrame, fold: int = 5, seed: int = 1, key: str = "id"
 
 def profile(examples: DataFrame) -> Profile:
     """What training has to know first, from one pass over the labeled examples."""
-    per_class = (
-        labeled(examples)
-        .groupBy("label")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum(F.size("features")).alias("n_entries"),
-            F.max(largest_index("features")).alias("max_idx"),
-        )
-    )
+    return profiles(examples, [F.lit(True)])[0]
+
+
+def profiles(examples: DataFrame, conditions: Sequence[Column]) -> list[Profile]:
+    """The profile of the examples that meet each condition, all from one pass."""
+    extents = (F.struct(*_extent(condition)) for condition in conditions)
+    per_class = labeled(examples).groupBy("label").agg(F.array(*extents))
     classes = collect_bounded(per_class, MAX_CLASSES, "classes")
-    return Profile(
-        labels=tuple(row.label for row in classes),
-        n_rows=sum(row.n_rows for row in classes),
-        n_entries=sum(row.n_entries for row in classes),
-        max_idx=max((row.max_idx or 0 for row in classes), default=0),
-    )
+
+    def combined(at: int) -> Profile:
+        found = {label: of_class[at] for label, of_class in classes if of_class[at].n_rows}
+        n_rows, n_entries, max_idx = zip((0, 0, 0), *found.values())
+        return Profile(tuple(found), sum(n_rows), sum(n_entries), max(max_idx))
+
+    return [combined(at) for at in range(len(conditions))]
+
+
+def profiled_checkpoint(examples: DataFrame) -> tuple[DataFrame, Profile]:
+    """A checkpoint of the examples, and their profile without a further pass."""
+    # This sketch has a bounded size, and is exact as long as it tracks every label.
+    classes = F.expr(f"approx_top_k(label, {MAX_CLASSES + 2}, {MAX_CLASSES + 2})")
+    extent = F.struct(*_extent(F.isnotnull("label")))
+    stored, seen = observed_checkpoint(examples, classes=classes, extent=extent)
+    sizes = {label: size for label, size in seen["classes"] if label is not None}
+    if len(sizes) > MAX_CLASSES or sum(sizes.values()) != seen["extent"].n_rows:
+        raise ValueError(f"found more than {MAX_CLASSES} classes")
+    return stored, Profile(tuple(sorted(sizes)), *seen["extent"])
+
+
+def _extent(condition: Column) -> list[Column]:
+    def where_met(value: Column) -> Column:
+        return F.when(condition, value)
+
+    return [
+        F.count_if(condition).alias("n_rows"),
+        F.zeroifnull(F.sum(where_met(F.size("features")))).alias("n_entries"),
+        F.zeroifnull(F.max(where_met(largest_index("features")))).alias("max_idx"),
+    ]

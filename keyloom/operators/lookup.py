@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType
 
 from keyloom.storage import checkpoint
 
@@ -57,7 +57,7 @@ def row_bytes(table: DataFrame) -> Column:
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"16 + nvl(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
         return " + ".join(_bytes_sql(f"{value}.`{part.name}`", part.dataType) for part in data_type)

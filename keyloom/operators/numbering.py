@@ -5,23 +5,55 @@ run leaves the cluster; a row's number is its place in its run plus the length o
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from keyloom.bounded import collect_bounded, small_table
-from keyloom.operators.lookup import lookup
-from keyloom.storage import checkpoint
+from keyloom.operators.lookup import lookup, row_bytes
+from keyloom.storage import checkpoint, observed_checkpoint
 
 # A run is a partition or a file split. Two million splits of 128 MB hold 256 TB.
 MAX_RUNS = 2_000_000
+# The most that Spark's sketch of frequent items can count exactly.
+MAX_PARTITIONS = 1_000_000
+# Spark counts a partition's rows in the low 33 bits of its increasing ids.
+IDS_PER_PARTITION = 1 << 33
+
+
+class Numbered(NamedTuple):
+    """Numbered rows, their ``last`` number and their ``size`` in bytes."""
+
+    rows: DataFrame
+    last: int
+    size: int
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which numbers the rows from 1 in ``order``."""
+    return number_and_measure(rows, order, name).rows
+
+
+def number_and_measure(rows: DataFrame, order: Sequence[Column | str], name: str) -> Numbered:
+    """``number_rows``, with the lengths and sizes taken while the sorted rows are stored."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_runs(ordered.withColumn("_run", F.spark_partition_id()), "_run", name)
+    partition = f"int(_place div {IDS_PER_PARTITION})"
+    placed, seen = observed_checkpoint(
+        ordered.withColumn("_place", F.monotonically_increasing_id()),
+        lengths=F.expr(f"approx_top_k({partition}, {MAX_PARTITIONS}, {MAX_PARTITIONS})"),
+        n_rows=F.count("*"),
+        size=F.sum(row_bytes(rows) + 8),
+    )
+    lengths = dict(seen["lengths"])
+    if sum(lengths.values()) != seen["n_rows"]:
+        raise ValueError(f"found more than {MAX_PARTITIONS} partitions")
+    firsts = accumulate((lengths.get(at, 0) for at in range(max(lengths, default=0))), initial=1)
+    first = f"cast(split('{','.join(map(str, firsts))}', ',') AS array<bigint>)[{partition}]"
+    number = F.expr(f"{first} + _place % {IDS_PER_PARTITION}").alias(name)
+    return Numbered(placed.select(number, *rows.columns), seen["n_rows"], seen["size"] or 0)
 
 
 def number_runs(rows: DataFrame, run: str, name: str) -> DataFrame:

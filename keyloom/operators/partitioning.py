@@ -9,7 +9,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Spreading by ``keys`` spares a later grouping by them its own shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() <= cores else rows
+    is_split = rows.rdd.getNumPartitions() >= cores + bool(keys)
+    return rows if is_split else rows.repartition(cores, *keys)
 
 
 def by_id(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -47,6 +47,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """A checkpoint, and the values of aggregates that are taken while it is written.
+
+    They cost no further job. They are taken in the last stage, where a retried task counts once.
+    """
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return checkpoint(rows.observe(observation, *named)), observation.get
+
+
+def reopen(stored: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Stored rows, in the same session or another, as a table whose origin the planner forgets.
+
+    A checkpoint inherits the estimated size of its plan. Where each step joins the last one to
+    itself, that estimate would double its digits with every step.
+    """
+    spark, rows = spark or stored.sparkSession, stored._jdf
+    contents = rows.queryExecution().toRdd(), rows.schema(), False
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(*contents), spark)
+
+
 class Generation:
     """One step of an iteration: a checkpoint that can be dropped once the next one stands."""
 
@@ -68,6 +89,11 @@ class ScratchTable:
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The URI of a path, with the file system that Spark would take it to be on."""
+    return _resolve(spark, path)[1].toUri().toASCIIString()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has run to its end."""
     file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from keyloom.bounded import collect_bounded
 from keyloom.functions.tokenizers import words
+from keyloom.operators.examples import profile, profiled_checkpoint
 from keyloom.operators.gathering import join_per_key, sorted_pieces
 from keyloom.operators.lookup import BROADCAST_LIMIT_SETTING, lookup, table_bytes
-from keyloom.operators.numbering import number_rows, rank_within
+from keyloom.operators.numbering import number_and_measure, number_rows, rank_within
 from keyloom.operators.scoring import Scorer
 from keyloom.operators.vectors import pack, tfidf_entries
 from keyloom.plans.features import store_multi_source_entries, store_user_entries
-from keyloom.queries import training_sets, vectors
+from keyloom.queries import classification, training_sets, vectors
 from keyloom.queries.inputs import stored_model, valid_titles
 from keyloom.session import run_together
 from keyloom.sources.tables import load_table
@@ -66,6 +67,32 @@ def test_numbering_is_gap_free_without_a_single_partition(session):
     assert numbered.rdd.getNumPartitions() == 16
 
 
+def test_binary_values_count_with_their_length(spark):
+    table = spark.sql("SELECT array(binary(repeat('x', 1000000))) AS payload")
+    assert 1_000_000 < table_bytes(table) < 1_001_000
+
+
+@pytest.mark.parametrize("condition", ["true", "label IS NULL", "id < 0 AND id > 0"])
+def test_what_is_observed_while_storing_equals_a_pass_of_its_own(spark, data_dir, condition):
+    examples = load_table(spark, data_dir, "examples").where(condition)
+    assert profiled_checkpoint(examples.repartition(3))[1] == profile(examples)
+    numbered = number_and_measure(examples, ["id"], "number")
+    assert numbered[1:] == (examples.count(), table_bytes(numbered.rows))
+
+
+def test_too_many_classes_are_noticed_while_storing(spark):
+    features = "array(named_struct('idx', 1L, 'value', 1D)) AS features"
+    with pytest.raises(ValueError, match="more than 10000 classes"):
+        profiled_checkpoint(spark.range(40_000).selectExpr("int(id) AS label", features))
+
+
+def test_the_main_job_runs_few_spark_jobs(spark, data_dir):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    classification.classify_keyword_files(spark, data_dir).collect()
+    assert scheduler.numTotalJobs() - before <= 70
+
+
 def test_a_large_group_is_ranked_across_partitions(session):
     ranked = rank_within(session.range(3000).selectExpr("id", "id < 10 AS few"), "few", ["id"])
     assert [rank for *_, rank in rows(ranked)] == [*range(1, 11), *range(1, 2991)]
