@@ -11,16 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.text import is_nonblank, trimmed
-from keyloom.operators.numbering import number_rows, number_runs
+from keyloom.operators.numbering import IDS_PER_PARTITION, number_rows, number_runs
 
 log = logging.getLogger(__name__)
 
 # Part files carry five-digit numbers. With more of them, name order would not be line order.
 MAX_ORDERED_FILES = 100_000
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# Spark counts a partition's rows in the low 33 bits of its increasing ids.
-_IDS_PER_PARTITION = 1 << 33
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _POSITION = """
     named_struct(
@@ -90,7 +88,6 @@ def write_lines(
     file_prefix: str = "part",
     append: bool = False,
     folders: Sequence[str] = (),
-    ending: str = "\n",
 ) -> None:
     """Write one ``line`` per row to a folder, replacing what it held unless ``append`` is set.
 
@@ -100,8 +97,8 @@ def write_lines(
     if order:
         rows = _sorted_into_files(rows, order, n_files)
     # Readers drop a byte order mark at the start of a file, so one that is data is written twice.
-    starts_file = f"monotonically_increasing_id() % {_IDS_PER_PARTITION} = 0"
-    mark = f"'{_BYTE_ORDER_MARK}'"
+    starts_file = f"monotonically_increasing_id() % {IDS_PER_PARTITION} = 0"
+    mark = f"'{BYTE_ORDER_MARK}'"
     guarded = f"if({starts_file} AND startswith(line, {mark}), {mark} || line, line) AS line"
     (
         rows.withColumn("line", F.coalesce(line, F.lit("")))
@@ -109,7 +106,7 @@ def write_lines(
         .write.mode("append" if append else "overwrite")
         .partitionBy(*folders)
         .option("mapreduce.output.basename", file_prefix)
-        .text(path, lineSep=ending)
+        .text(path)
     )
 
 

@@ -16,6 +16,7 @@ from keyloom.functions.text import after_tab, before_tab, is_nonblank
 from keyloom.model import BIAS_IDX, MAX_CLASSES, WEIGHTS_SCHEMA, LinearModel
 from keyloom.operators.partitioning import spread
 from keyloom.session import run_together
+from keyloom.sources.keyed_lines import write_keyed_lines
 from keyloom.sources.lines import read_lines, write_lines
 from keyloom.sources.tables import read_table, store_table
 from keyloom.storage import data_files, is_complete, protect_inputs
@@ -67,8 +68,7 @@ def load_model(spark: SparkSession, path: str, legacy_bias: bool = False) -> Lin
 def write_text_model(model: LinearModel, path: str) -> None:
     """Write the text form, with negligible weights as 0 and a line for every class.
 
-    A line is never held whole, so it may have any length. Its sorted chunks stream into a file,
-    each followed by a space, and the line break comes with whatever is written next.
+    Many tasks spell a line in chunks, which stream into its file, so it may have any length.
     """
     spark = model.weights.sparkSession
     _protect_weights(model, path)
@@ -95,16 +95,14 @@ def write_text_model(model: LinearModel, path: str) -> None:
     numbers = """array_join(transform(found, (item, i) ->
         repeat('0 ', item.at - nvl(get(found, i - 1).at, -1) - 1)
         || nvl(item.weight || ' ', '')), '')"""
-    opening = rf"if(label = {min(model.labels, default=0)}, '', '\n') || label || '\t'"
+    closing = f"if((chunk + 1) * {size} < {n_slots}, '', ' ')"
     ordered = chunks.repartitionByRange("label").sortWithinPartitions("label", "chunk")
-    spelled = ordered.selectExpr(f"if(chunk = 0, {opening}, '') || rtrim({numbers}) AS text")
+    spelled = ordered.selectExpr("label AS key", f"rtrim({numbers}) || {closing} AS text")
 
     header = f"{model.n_dim} {len(model.labels)} {_spell_bias(model.bias)}"
-    one_row = spark.range(1, numPartitions=1)
-    write_lines(one_row, F.lit(header), path, file_prefix="1-header")
+    write_lines(spark.range(1, numPartitions=1), F.lit(header), path, file_prefix="1-header")
     if model.labels:
-        write_lines(spelled, "text", path, file_prefix="2-classes", append=True, ending=" ")
-        write_lines(one_row, F.lit(""), path, file_prefix="3-end", append=True)
+        write_keyed_lines(spelled, path, file_prefix="2-classes", append=True)
 
 
 def parse_text_model(lines: DataFrame, legacy_bias: bool = False) -> LinearModel:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sparse import is_well_formed, parsed_entries, spelled_entries
 from keyloom.functions.text import before_tab, is_nonblank, trimmed
-from keyloom.operators.gathering import join_per_key
+from keyloom.operators.gathering import Arranged, arrange, line_pieces
+from keyloom.sources.keyed_lines import write_keyed_lines
 from keyloom.sources.lines import Parsed, write_lines
 from keyloom.storage import checkpoint
 
@@ -82,11 +83,12 @@ def write_keyed(examples: DataFrame, path: str, further: DataFrame | None = None
     ``further`` holds any number of ``(id, idx, value)`` rows that follow an id's packed entries.
     """
     body = F.concat_ws(" ", written_label("label"), spelled_entries("features"))
-    if further is not None:
-        packed = examples.select("id", "label", "features")
-        examples = packed.join(_spelled_per_key(further, "id"), "id", "left")
-        body = F.concat_ws(" ", body, "text")
-    write_lines(examples, F.concat_ws("\t", "id", body), path)
+    if further is None:
+        write_lines(examples, F.concat_ws("\t", "id", body), path)
+        return
+    heads = examples.select("id", F.lit(0).alias("idx"), body.alias("text"))
+    texts = heads.union(further.select("id", "idx", _spelled_entry()))
+    write_keyed_lines(line_pieces(arrange(texts, "id", "idx"), "id", "idx", F.col("text")), path)
 
 
 def write_vectors(vectors: DataFrame, path: str) -> None:
@@ -95,15 +97,20 @@ def write_vectors(vectors: DataFrame, path: str) -> None:
     write_lines(vectors, F.concat_ws("\t", "id", body), path)
 
 
-def write_entries(entries: DataFrame, path: str, key: str = "id", labeled: bool = False) -> None:
+def write_entries(entries: DataFrame, path: str, key: str = "id") -> None:
     """Write one line per ``key`` from rows of ``idx`` and ``value``, however many a key has.
 
-    A row with a null ``idx`` adds no entry. With ``labeled``, the key's ``label`` comes first.
+    A row with a null ``idx`` adds no entry, and one with a null key no line.
     """
-    spelled = _spelled_per_key(entries, key)
-    label = written_label("label") if labeled else F.lit(None).cast("int")
-    lines = entries.select(key, label.alias("label")).distinct().join(spelled, key, "left")
-    write_lines(lines, F.concat_ws("\t", key, F.concat_ws(" ", "label", "text")), path)
+    arranged = arrange(entries.select(key, "idx", "value").dropna(subset=key), key, "idx")
+    write_keyed_lines(line_pieces(arranged, key, "idx", _spelled_entry()), path)
+
+
+def write_labeled_entries(examples: Arranged, path: str) -> None:
+    """Write ``id<TAB>label idx:value ...`` lines from rows that are already arranged by id."""
+    head = F.concat_ws("\t", "id", written_label("label"))
+    headed = Arranged(*(rows.withColumn("head", head) for rows in examples))
+    write_keyed_lines(line_pieces(headed, "head", "idx", _spelled_entry()), path, tab="")
 
 
 def write_plain(examples: DataFrame, path: str) -> None:
@@ -117,8 +124,8 @@ def written_label(label: Column | str) -> Column:
     return F.coalesce(label, F.lit(NO_LABEL))
 
 
-def _spelled_per_key(entries: DataFrame, key: str) -> DataFrame:
-    return join_per_key(entries, key, "idx", F.concat_ws(":", "idx", "value"), " ")
+def _spelled_entry() -> Column:
+    return F.expr("idx || ':' || value")
 
 
 def _with_null_labels(parsed: Parsed) -> Parsed:
