@@ -1,10 +1,12 @@
 """Spark sessions, and running independent jobs side by side in one."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -12,6 +14,9 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 4
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LOCAL_JVM = "-XX:+UseParallelGC -XX:MetaspaceSize=512m"
+if sys.platform == "linux":
+    _LOCAL_JVM += " -XX:+UseTransparentHugePages"
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,7 +42,9 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+            "spark.driver.extraJavaOptions": f"{_LOCAL_JVM} -Xms{memory}",
+            # Every sort and aggregate clears a whole page first, by default one of 64 MB.
+            "spark.buffer.pageSize": "4m",
             # With isolation, planner and tasks each compile their own copy of generated code.
             "spark.sql.artifact.isolation.enabled": "false",
         }
@@ -46,6 +53,24 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     return spark
 
 
+def fixed_plan_session(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` for iterations that place their rows themselves.
+
+    Without adaptive execution, a step is a single job and its checkpoint remembers how it is
+    partitioned, so the next step can join to it in place.
+    """
+    return _fixed_plan_session(spark.sparkContext)
+
+
+@lru_cache(maxsize=1)
+def _fixed_plan_session(context: SparkContext) -> SparkSession:
+    """All jobs share one, because every session starts Python workers of its own."""
+    session = SparkSession(context).newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs concurrently and return their results in order.
 

@@ -1,195 +1,321 @@
 """Fitting linear SVMs by consensus ADMM (Boyd et al., 2011, section 7.2).
 
 Equal examples are merged, and the rest are hashed into shards that are packed once and then stay
-where they are cached. There are always several shards. A sweep has two halves:
+where they are cached. There are always several shards. A sweep is one Spark job with two halves:
 
-1. Each task refits a few classes to its shard, held close to the weights agreed so far, and
-   proposes weights for just the features that the shard contains.
-2. Each task averages the proposals for one block of features and replies to their shards.
+1. The shards' proposals are summed in a ``tree``, and each shard is told the sums for its features.
+2. Each task refits a few classes to its shard, held close to the weights thus agreed, and proposes
+   weights for just the features that the shard contains.
 
 No process ever holds all rows or the whole model, so both are limited only by the cluster. A shard
-sends one value per feature however common that is, so no key is hot.
+sends one value per feature however common that is, so no key is hot. What a task knows about its
+rows stays in its partition and is never shuffled.
 
 A few sums per class come back from each sweep. They give the objective of the agreed weights and,
-by duality, a lower bound on its minimum. Weights are returned only once the two are close.
+by duality, a lower bound on its minimum. Results are given out only once the two are close.
 """
 
 import logging
-import math
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.accumulators import AddingAccumulatorParam
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from keyloom.functions.arrays import int_array_sql
-from keyloom.model import WEIGHTS_SCHEMA
 from keyloom.operators.examples import Profile
-from keyloom.storage import Generation, checkpoint
-from keyloom.training import messages, newton, shard
+from keyloom.session import fixed_plan_session
+from keyloom.storage import Generation, checkpoint, reopen
+from keyloom.training import messages, shard, tree, visits
 from keyloom.training.newton import Loss
+from keyloom.training.problem import Fit, Problem, lay_out
 from keyloom.training.progress import Progress
 from keyloom.training.settings import SQUARED_HINGE, SvmSettings
-from keyloom.training.shard import Problem
+from keyloom.training.tree import Tree, add_up, hand_down, side_by_side
+from keyloom.training.visits import Visit
 
-for _module in (messages, newton, shard):
-    cloudpickle.register_pickle_by_value(_module)
+for _name in ("messages", "newton", "problem", "scaling", "shard", "tree", "visits"):
+    cloudpickle.register_pickle_by_value(sys.modules[f"{__package__}.{_name}"])
 
 log = logging.getLogger(__name__)
 
-# This bounds a task's weights by a small multiple of its shard.
-MAX_CLASSES_PER_TASK = 17
-MIN_SHARDS = 2
-# Fewer rows than this do not repay a further core.
-ROWS_PER_CORE = 1000
-
 _MESSAGES = from_arrow_schema(messages.SCHEMA)
+_STATE = from_arrow_type(visits.STATE)
 
 
 class NotConverged(RuntimeError):
     """Training ran out of sweeps before it could prove its tolerance."""
 
 
-def fit_weights(
+class Trial(NamedTuple):
+    """Each of the ascending ``labels`` against the rest, on the rows that meet ``condition``."""
+
+    labels: Sequence[int]
+    cost: float
+    condition: Column | None = None
+
+
+class Solution(NamedTuple):
+    """The proven outcome of some trials. Every table that it gives out is a checkpoint."""
+
+    spark: SparkSession
+    problem: Problem
+    shards: DataFrame
+    states: DataFrame
+    multiples: np.ndarray
+    n_sweeps: int
+
+    def weights(self) -> DataFrame:
+        """``(trial, label, idx, weight)`` for the weights that are not zero."""
+        problem, multiples = self.problem, self.multiples
+
+        def spell(inbox: pa.Table) -> pa.Table:
+            received = messages.read(inbox)
+            return shard.weight_rows(problem, multiples, received[0].node, *add_up(received))
+
+        roots = _climb(self.states, problem.tree)[-1]
+        schema = "trial int, label int, idx bigint, weight double"
+        return self._stored(roots.applyInArrow(spell, schema))
+
+    def held_out(self) -> DataFrame:
+        """``(trial, label, copies, prediction, score)`` for the examples that each trial left out.
+
+        The shards hold these examples and the weights for them, so no model has to be joined.
+        """
+        multiples = self.multiples
+        best_by_task = self._from_tasks(
+            lambda visit: visit.task.held_out(visit.weights(multiples)),
+            "trial int, id bigint, label int, copies bigint, prediction int, score double",
+        )
+        best = F.expr("min_by(prediction, struct(-score, prediction)) AS prediction")
+        by_example = best_by_task.groupBy("trial", "id", "label", "copies")
+        return by_example.agg(best, F.max("score").alias("score")).drop("id")
+
+    def supports(self, safe_margin: float) -> DataFrame:
+        """``(label, id, sign, coefficient, margin)`` for examples that were given with forces.
+
+        The coefficient is the example's force. Those without one are left out if their margin,
+        ``sign * score - 1``, exceeds ``safe_margin``.
+        """
+        multiples = self.multiples
+        return self._from_tasks(
+            lambda visit: visit.task.supports(visit.weights(multiples), visit.memory, safe_margin),
+            "label int, id bigint, sign int, coefficient double, margin double",
+        )
+
+    def _from_tasks(self, report: Callable[[Visit], pa.Table], schema: str) -> DataFrame:
+        problem = self.problem
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for visit in visits.read(problem, *batch.columns):
+                    yield from report(visit).to_batches()
+
+        return self._stored(_agreed(self.shards, self.states, problem).mapInArrow(run, schema))
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return reopen(checkpoint(rows), self.spark)
+
+
+@contextmanager
+def solve(
     examples: DataFrame,
-    labels: Sequence[int],
+    trials: Sequence[Trial],
     extent: Profile,
     settings: SvmSettings,
     start: DataFrame | None = None,
-) -> DataFrame:
-    """``(label, idx, weight)``: the non-zero weights of each of ``labels`` against the rest.
+    by_forces: bool = False,
+) -> Iterator[Solution]:
+    """Fit all trials in the same sweeps, over shards that are packed once.
+
+    ``extent`` is the profile of the examples, which must all be labeled. They may have arrays with
+    one value for each label of each trial:
 
-    The labels ascend, and ``extent`` is the profile of the examples, which must all be labeled. An
-    optional array ``offsets``, in the order of ``labels``, is added to an example's scores; a null
-    in it leaves the example out of that class's fit. ``start`` holds weights to begin from.
+    * ``offsets`` are added to the example's scores. A null leaves it out of that fit.
+    * ``forces`` are the dual variables of an earlier fit, or null for a new example. They go with a
+      unique ``id``, and with that fit's ``(trial, label, idx, weight)`` as ``start``.
+
+    With ``by_forces``, the weights are exactly the sum of the examples by their forces. It takes
+    more sweeps to bring that sum within the tolerance.
     """
-    problem = _lay_out(examples, labels, extent, settings)
-    shards = _pack(examples, problem).sortWithinPartitions("task").persist()
+    spark = examples.sparkSession
+    problem = _problem(spark, trials, extent, settings)._replace(by_forces=by_forces)
+    stored = Generation(_pack(_deal(examples, trials, problem.tree.n_shards), problem))
+    packed = reopen(stored.rows, fixed_plan_session(spark))
+    shards = packed.repartitionById(problem.n_tasks, "task").sortWithinPartitions("task").persist()
+    generations = [stored]
     try:
-        return _sweep_until_proven(shards, _introduce(shards, start, problem), problem, settings)
+        progress = Progress(problem)
+        generations.append(_sweep(_introduced(shards, start, problem), problem, 1, progress)[0])
+        for number in range(1, settings.max_sweeps + 1):
+            # The next sweep measures what it starts from, so that is the state to give out.
+            states = generations[-1].rows
+            tasks = _agreed(shards, states, problem)
+            following, sums = _sweep(tasks, problem, number + 1, progress)
+            generations.append(following)
+            progress.update(sums)
+            gap = progress.gaps.max()
+            log.info("sweep %d of %d tasks: relative gap %.4g", number, problem.n_tasks, gap)
+            if progress.proven.all():
+                yield Solution(spark, problem, shards, states, progress.multiples, number)
+                return
+            generations.pop(-2).drop()
+        raise NotConverged(f"the relative gap is still {gap:.3g} after {number} sweeps")
     finally:
         shards.unpersist()
+        for generation in generations:
+            generation.drop()
 
 
-def _lay_out(
-    examples: DataFrame, labels: Sequence[int], extent: Profile, settings: SvmSettings
+def _problem(
+    spark: SparkSession, trials: Sequence[Trial], extent: Profile, settings: SvmSettings
 ) -> Problem:
-    """Enough shards for each to fit in memory and for every core to have a task."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_groups = math.ceil(len(labels) / MAX_CLASSES_PER_TASK)
-    by_memory = math.ceil((extent.n_entries + extent.n_rows) / settings.shard_entries)
-    by_cores = min(cores // n_groups, extent.n_rows // ROWS_PER_CORE)
-    return Problem(
-        all_labels=tuple(labels),
-        n_groups=n_groups,
-        n_shards=max(by_memory, by_cores, MIN_SHARDS),
-        bias=settings.bias,
-        loss=Loss(settings.cost, settings.loss == SQUARED_HINGE),
-        # Where the loss is steep, a margin that just falls short costs more than slightly longer
-        # weights do.
-        multiples=(1, 1 + settings.tolerance / 16, 1 + settings.tolerance / 4),
+    fits = [
+        Fit(number, label, Loss(trial.cost, settings.loss == SQUARED_HINGE))
+        for number, trial in enumerate(trials)
+        for label in trial.labels
+    ]
+    sizes = extent.n_rows, extent.n_entries, extent.max_idx, settings.shard_entries
+    layout = lay_out(len(fits), *sizes, cores=spark.sparkContext.defaultParallelism)
+    return Problem(tuple(fits), layout, settings.bias, settings.tolerance)
+
+
+def _deal(examples: DataFrame, trials: Sequence[Trial], n_shards: int) -> DataFrame:
+    """The distinct examples with their numbers of ``copies``, in one partition per ``shard``."""
+    optional = (
+        name if name in examples.columns else f"cast(array() AS array<double>) AS {name}"
+        for name in ("offsets", "forces")
     )
+    content = ["label", "features.idx AS indices", "features.value AS amounts", *optional]
+    masks = [F.lit(True if trial.condition is None else trial.condition) for trial in trials]
+    if "forces" in examples.columns:
+        copies = F.array(F.lit(True), *masks).cast("array<bigint>")
+        distinct = examples.select(*map(F.expr, content), copies.alias("copies"), "id")
+    else:
+        copies = F.array(F.count("*"), *map(F.count_if, masks))
+        merged = examples.groupBy(*map(F.expr, content)).agg(copies.alias("copies"))
+        distinct = merged.withColumn("id", F.xxhash64("label", "indices", "amounts", "offsets"))
+    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("id"), n_shards).cast("int"))
+    return dealt.repartitionById(n_shards, "shard")
 
 
-def _deal(examples: DataFrame, n_shards: int) -> DataFrame:
-    """The distinct examples with their number of ``copies``, in one partition per ``shard``."""
-    offsets = "offsets" if "offsets" in examples.columns else "cast(array() AS array<double>)"
-    content = examples.selectExpr(
-        "label", "features.idx AS indices", "features.value AS amounts", f"{offsets} AS offsets"
-    )
-    distinct = content.groupBy(*content.columns).agg(F.count("*").alias("copies"))
-    return (
-        distinct.withColumn("digest", F.xxhash64(*content.columns))
-        .withColumn("shard", F.pmod("digest", n_shards).cast("int"))
-        .repartitionById(n_shards, "shard")
-    )
-
+def _pack(dealt: DataFrame, problem: Problem) -> DataFrame:
+    """One row per task: its packed ``examples``, and a first ``state`` that announces them."""
+    schema = from_arrow_schema(visits.TASKS)
+    return dealt.groupBy("shard").applyInArrow(lambda rows: visits.first(problem, rows), schema)
 
-def _pack(examples: DataFrame, problem: Problem) -> DataFrame:
-    """One row per task. The packed shards are stored, so a lost one comes back as it was."""
-    dealt = _deal(examples, problem.n_shards).groupBy("shard")
-    packed = dealt.applyInArrow(lambda rows: shard.pack(problem, rows), _MESSAGES)
-    return checkpoint(packed).repartitionById(problem.n_tasks, "task")
 
+def _starting_weights(start: DataFrame, problem: Problem) -> DataFrame:
+    """Messages that add the given weights to the shards' announcements, one for each block."""
 
-def _delivered(outbox: DataFrame, problem: Problem) -> GroupedData:
-    return outbox.repartitionById(problem.n_tasks, "task").groupBy("task")
+    @F.arrow_udf("bigint")
+    def block_of(indices: pa.Array) -> pa.Array:
+        return pa.array(problem.tree.blocks(problem.tree.height, tree.keys_of(indices.to_numpy())))
 
+    def announce(weights: pa.Table) -> pa.Table:
+        return messages.table(shard.announce_weights(problem, weights))
 
-def _introduce(shards: DataFrame, start: DataFrame | None, problem: Problem) -> DataFrame:
-    """The replies that the first sweep begins from."""
-    outbox = shards.groupBy("task").applyInArrow(lambda it: shard.announce(problem, it), _MESSAGES)
-    if start is not None:
-        labels, n_groups = list(problem.all_labels), problem.n_groups
-        group = f"(array_position({int_array_sql(labels)}, label) - 1) % {n_groups}"
-        block = f"idx % {shard.BLOCK_MODULUS} % {problem.n_shards}"
-        given = start.where(F.col("label").isin(labels)).selectExpr(
-            f"{messages.START} AS kind",
-            f"int({block} * {n_groups} + {group}) AS task",
-            "label",
-            "idx",
-            "array(weight) AS figures",
-        )
-        outbox = outbox.unionByName(given, allowMissingColumns=True)
-    inboxes = _delivered(outbox, problem)
-    return inboxes.applyInArrow(lambda inbox: shard.introduce(problem, inbox), _MESSAGES)
+    by_block = start.withColumn("block", block_of("idx")).groupBy("block")
+    return checkpoint(by_block.applyInArrow(announce, _MESSAGES))
 
 
 def _sweep(
-    shards: DataFrame, previous: DataFrame, problem: Problem, number: int
+    tasks: DataFrame, problem: Problem, number: int, progress: Progress
 ) -> tuple[Generation, np.ndarray]:
-    """The next replies and forces, given the ``previous`` ones, and each class's summed totals.
+    """The tasks' next states, and the summed figures by which the present ones are judged.
 
-    The totals are accumulated in the job's last stage, where Spark counts a retried task once.
+    The states are written to shared storage, so a lost executor costs part of one sweep. The
+    figures are accumulated in the job's last stage, where Spark counts a retried task once.
     """
-    zeros = shard.summed_totals(problem, messages.table([]))
-    sums = shards.sparkSession.sparkContext.accumulator(zeros.copy(), AddingAccumulatorParam(zeros))
+    zeros, resting = np.zeros((len(problem.fits), 2 + len(problem.multiples))), progress.proven
+    sums = tasks.sparkSession.sparkContext.accumulator(zeros.copy(), AddingAccumulatorParam(zeros))
+
+    def propose(visit: Visit) -> tuple:
+        task, memory, sent, reply = visit
+        if memory is None:
+            return task.begin(sent, reply.sums)
+        figures = zeros.copy()
+        figures[task.slots] = task.measure(memory, reply)
+        sums.add(figures)
+        return task.advance(number, resting, memory, sent, reply.sums)
+
+    @F.arrow_udf(_STATE)
+    def next_state(task: pa.Array, rows: pa.Array, state: pa.Array, inbox: pa.Array) -> pa.Scalar:
+        return visits.states(map(propose, visits.read(problem, task, rows, state, inbox)))[0]
 
-    def propose(rows: pa.Table, inbox: pa.Table) -> pa.Table:
-        return shard.propose(problem, number, rows, inbox)
+    # Of all ways to run Python, only an aggregate tells Spark that a row stays in its partition.
+    state = next_state("task", "examples", "state", "inbox").alias("state")
+    return Generation(tasks.groupBy("task").agg(state)), sums.value
 
-    def average(inbox: pa.Table) -> pa.Table:
-        outbox = shard.average(problem, inbox)
-        sums.add(shard.summed_totals(problem, outbox))
-        return messages.of_kind(outbox, messages.REPLY, messages.FORCES)
 
-    inboxes = shards.groupBy("task").cogroup(_delivered(previous, problem))
-    blocks = _delivered(inboxes.applyInArrow(propose, _MESSAGES), problem)
-    return Generation(blocks.applyInArrow(average, _MESSAGES)), sums.value
+def _introduced(shards: DataFrame, start: DataFrame | None, problem: Problem) -> DataFrame:
+    """``(task, examples, state, inbox)``, with the sums of the shards' announcements."""
+    if start is not None:
+        start = reopen(_starting_weights(start, problem), shards.sparkSession)
+    levels = _climb(shards, problem.tree, start)
+    return shards.join(_descend(levels, problem.tree, lambda sums: (sums,)), "task")
+
+
+def _agreed(shards: DataFrame, states: DataFrame, problem: Problem) -> DataFrame:
+    """``(task, examples, state, inbox)``, with the weights that the states' proposals agree on.
+
+    Shards and states lie in the same partitions, so only the messages move.
+    """
+    inboxes = _descend(_climb(states, problem.tree), problem.tree, partial(shard.agree, problem))
+    return shards.drop("state").join(states, "task").join(inboxes, "task")
 
 
-def _sweep_until_proven(
-    shards: DataFrame, opening: DataFrame, problem: Problem, settings: SvmSettings
-) -> DataFrame:
-    """Each sweep's outcome is written to shared storage, so a lost executor costs part of one.
+def _descend(levels: list[GroupedData], layout: Tree, conclude: Callable) -> DataFrame:
+    """``(task, inbox)``: each shard's part of what the last nodes ``conclude`` from their sums.
 
-    A sweep measures the weights that it starts from, so those are the ones to return.
+    On the way down, a node reads its messages once more to see who needs which features.
     """
-    current, progress = Generation(opening), Progress(problem)
-    for number in range(1, settings.max_sweeps + 1):
-        following, sums = _sweep(shards, current.rows, problem, number)
-        gap = progress.update(sums)
-        log.info("sweep %d over %d shards: relative gap %.4g", number, problem.n_shards, gap)
-        if gap <= settings.tolerance:
-            weights = checkpoint(_weight_rows(current.rows, progress.multiples, problem))
-            current.drop()
-            following.drop()
-            return weights
-        current.drop()
-        current = following
-    current.drop()
-    raise NotConverged(f"the relative gap is still {gap:.3g} after {settings.max_sweeps} sweeps")
-
-
-def _weight_rows(outcome: DataFrame, multiples: dict[int, float], problem: Problem) -> DataFrame:
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from shard.agreed_weights(problem, pa.table(batch))
-
-    by_label = ", ".join(f"{label}, {multiple}D" for label, multiple in multiples.items())
-    weights = outcome.mapInArrow(unpack, WEIGHTS_SCHEMA)
-    return weights.selectExpr("label", "idx", f"weight * map({by_label})[label] AS weight")
+
+    def answer(inbox: pa.Table) -> pa.Table:
+        received = messages.read(inbox)
+        keys, sums = add_up(received)
+        return messages.table(hand_down(received, keys, *conclude(sums)))
+
+    def pass_on(inbox: pa.Table, answers: pa.Table) -> pa.Table:
+        final = side_by_side(messages.read(answers))
+        return messages.table(hand_down(messages.read(inbox), *final[2:]))
+
+    *inner, roots = levels
+    replies = roots.applyInArrow(answer, _MESSAGES)
+    for level, inboxes in reversed(list(enumerate(inner, start=1))):
+        answered = inboxes.cogroup(_delivered(replies, layout, level))
+        replies = answered.applyInArrow(pass_on, _MESSAGES)
+    addressed = replies.selectExpr("node AS task", "struct(*) AS reply")
+    by_task = addressed.repartitionById(layout.n_nodes(0), "task").groupBy("task")
+    return by_task.agg(F.expr("collect_list(reply) AS inbox"))
+
+
+def _climb(states: DataFrame, layout: Tree, given: DataFrame | None = None) -> list[GroupedData]:
+    """What the nodes of each level above the shards receive. ``given`` messages join the last."""
+
+    def sum_up(inboxes: GroupedData, level: int) -> DataFrame:
+        def merge(inbox: pa.Table) -> pa.Table:
+            received = messages.read(inbox)
+            return messages.table(layout.send_up(level, received[0].node, *add_up(received)))
+
+        return inboxes.applyInArrow(merge, _MESSAGES)
+
+    levels, rising = [], reopen(states).selectExpr("inline(state.outbox)")
+    for level in range(1, layout.height):
+        levels.append(_delivered(rising, layout, level))
+        rising = sum_up(levels[-1], level)
+    if given is not None:
+        rising = rising.union(given)
+    return [*levels, _delivered(rising, layout, layout.height)]
+
+
+def _delivered(sent: DataFrame, layout: Tree, level: int) -> GroupedData:
+    n_partitions = min(layout.n_nodes(level), layout.n_nodes(0))
+    return sent.repartitionById(n_partitions, "node").groupBy("node")

@@ -1,68 +1,60 @@
-"""The rows that training tasks exchange. Each is addressed to a task and carries a few arrays."""
+"""The rows that training tasks exchange. Each is addressed to a node and carries a few arrays."""
 
+import math
 import struct
-from collections.abc import Iterable, Iterator
-from itertools import count
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# From packing to a shard task: its examples.
-EXAMPLES = 0
-# From a shard task to an averaging task: what it proposes for some features.
-PROPOSAL = 1
-# From an averaging task to a shard task: what was agreed for those features.
-REPLY = 2
-# From a shard task to itself in the next sweep: the forces of its rows.
-FORCES = 3
-# From any task: its part of the sums by which progress is measured.
-TOTALS = 4
-# To an averaging task: one weight to start from.
-START = 5
+SCHEMA = pa.schema({"node": pa.int32(), "sender": pa.int32(), "arrays": pa.binary()})
 
-SCHEMA = pa.schema(
-    {
-        "kind": pa.int32(),
-        "sender": pa.int32(),
-        "task": pa.int32(),
-        "arrays": pa.list_(pa.binary()),
-        "label": pa.int32(),
-        "idx": pa.int64(),
-        "figures": pa.list_(pa.float64()),
-    }
-)
 
+class Message(NamedTuple):
+    """``sums`` has one column for each of the ascending feature ``keys``.
 
-def message(kind: int, sender: int, task: int, *arrays: np.ndarray) -> dict:
-    return {"kind": kind, "sender": sender, "task": task, "arrays": list(map(_encode, arrays))}
+    ``totals`` belong to no feature. They are handed down to a single shard, so they count once.
+    """
 
+    node: int
+    sender: int
+    keys: np.ndarray
+    sums: np.ndarray
+    totals: np.ndarray = np.zeros(1)
 
-def totals(task: int, label: int, figures: Iterable[float]) -> dict:
-    return {"kind": TOTALS, "sender": task, "task": task, "label": label, "figures": list(figures)}
 
+def spell(messages: Iterable[Message]) -> list[tuple]:
+    return [(it.node, it.sender, encode(*it[2:])) for it in messages]
 
-def table(messages: Iterable[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(messages), SCHEMA)
 
+def table(messages: Iterable[Message]) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(spell(messages), pa.struct(SCHEMA)))
 
-def of_kind(messages: pa.Table, *kinds: int) -> pa.Table:
-    return messages.filter(np.isin(messages["kind"].to_numpy(), kinds))
 
+def read(rows: pa.Table) -> list[Message]:
+    """The messages in a table, in an order that does not depend on their arrival."""
+    columns = zip(rows["node"].to_pylist(), rows["sender"].to_pylist(), rows["arrays"])
+    found = (Message(node, sender, *decode(blob.as_buffer())) for node, sender, blob in columns)
+    return sorted(found, key=lambda message: message[:2])
 
-def received(messages: pa.Table, kind: int) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The sender and the arrays of each message of a kind, in the order of the senders."""
-    headers = zip(messages["kind"].to_pylist(), messages["sender"].to_pylist(), count())
-    for _, sender, row in sorted(header for header in headers if header[0] == kind):
-        yield sender, [_decode(part) for part in messages["arrays"][row].as_py()]
 
+def encode(*arrays: np.ndarray) -> bytes:
+    """Each array's type code, number of axes and shape in 64 bits each, then its padded values."""
+    parts = []
+    for array in arrays:
+        header = struct.pack(f"{2 + array.ndim}q", ord(array.dtype.char), array.ndim, *array.shape)
+        parts += [header, np.ravel(array), bytes(-array.nbytes % 8)]
+    return b"".join(parts)
 
-def _encode(array: np.ndarray) -> bytes:
-    """The type code, the number of axes and the shape as 64-bit numbers, then the values."""
-    header = struct.pack(f"{2 + array.ndim}q", ord(array.dtype.char), array.ndim, *array.shape)
-    return header + array.tobytes()
 
-
-def _decode(encoded: bytes) -> np.ndarray:
-    code, n_axes = struct.unpack_from("2q", encoded)
-    shape = struct.unpack_from(f"16x{n_axes}q", encoded)
-    return np.frombuffer(encoded, chr(code), offset=8 * (2 + n_axes)).reshape(shape)
+def decode(encoded: bytes | pa.Buffer) -> list[np.ndarray]:
+    """Views of the arrays that ``encode`` joined."""
+    arrays, at = [], 0
+    while at < len(encoded):
+        code, n_axes = struct.unpack_from("2q", encoded, at)
+        shape = struct.unpack_from(f"{n_axes}q", encoded, at + 16)
+        at += 8 * (2 + n_axes)
+        arrays.append(np.frombuffer(encoded, chr(code), math.prod(shape), at).reshape(shape))
+        at += arrays[-1].nbytes + -arrays[-1].nbytes % 8
+    return arrays

@@ -6,6 +6,9 @@ dual variable, and the sum of the rows by their forces is their *pull* on the we
 A refit is one step of the method of multipliers (Rockafellar, 1976): the forces may move only so
 far from their last values. That rounds the kink of the hinge and keeps the Newton systems easy
 whatever the cost and the size of the values, yet the forces still converge to the exact ones.
+
+Most forces lie firmly at a bound. A refit shrinks the problem to the other rows and their features
+(Joachims, 1999), and ends only when a check of all rows finds each left-out one still at its bound.
 """
 
 from typing import NamedTuple
@@ -17,10 +20,8 @@ _MAX_STEPS = 50
 _MAX_CONJUGATE_STEPS = 500
 # By how much a linear solve shrinks its squared residual.
 _SOLVE_REDUCTION = 25
-# Per unit of slack, a force changes by this many inverse squared row lengths and by this multiple
-# of its recent size, so that it can reach any scale in a few sweeps.
-_STEP_BY_LENGTH = 8
-_STEP_BY_FORCE = 12
+# A row is left out while its slack is this far from where its force would start to change.
+SHRINKING_MARGIN = 0.05
 
 
 class Loss(NamedTuple):
@@ -45,76 +46,132 @@ class SparseRows:
 
     def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int):
         self.lengths, self.columns, self.values, self.width = lengths, columns, values, width
-        self.starts = np.cumsum(lengths) - lengths
+        self.starts = lengths.cumsum() - lengths
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        products = weights[self.columns]
+        # No column is out of range, and this mode takes a third of the time of the checked one.
+        products = weights.take(self.columns, mode="wrap")
         products *= self.values
         return np.add.reduceat(products, self.starts)
 
     def weighted_sum(self, factors: np.ndarray) -> np.ndarray:
-        products = np.repeat(factors, self.lengths)
+        products = factors.repeat(self.lengths)
         products *= self.values
-        return np.bincount(self.columns, products, self.width)
+        return np.bincount(self.columns, products, self.width).astype(float, copy=False)
+
+    def with_values(self, values: np.ndarray) -> "SparseRows":
+        return SparseRows(self.lengths, self.columns, values, self.width)
 
     def squared(self) -> "SparseRows":
-        return SparseRows(self.lengths, self.columns, self.values**2, self.width)
+        return self.with_values(self.values**2)
 
     def where(self, wanted: np.ndarray) -> "SparseRows":
         if wanted.all():
             return self
-        kept = np.repeat(wanted, self.lengths)
+        kept = wanted.repeat(self.lengths)
         return SparseRows(self.lengths[wanted], self.columns[kept], self.values[kept], self.width)
 
+    def narrowed(self) -> tuple["SparseRows", np.ndarray]:
+        """These rows without the columns that none of them has, and the columns that remain."""
+        places = np.zeros(self.width, np.int64)
+        places[self.columns] = 1
+        used = np.flatnonzero(places)
+        places[used] = np.arange(len(used))
+        return SparseRows(self.lengths, places[self.columns], self.values, len(used)), used
+
 
-class OneClass(NamedTuple):
-    """One class against the rest on one shard. A row stands for ``copies`` equal examples.
+class Springs(NamedTuple):
+    """Rows whose force is ``sharpness * slack``, kept between 0 and their ``caps``.
 
-    ``unit_forces`` are about the forces at which each row alone would reach its target, and
-    ``recent_forces`` the largest that it has exerted of late. A refit shrinks the squared gradient
-    by the factor ``reduction``.
+    A row stands for ``copies`` equal examples, which may be none.
     """
 
-    loss: Loss
     rows: SparseRows
-    unit_forces: np.ndarray
-    recent_forces: np.ndarray
-    copies: np.ndarray
     signs: np.ndarray
-    reduction: float
+    copies: np.ndarray
+    sharpness: np.ndarray
+    caps: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> "Springs":
+        return Springs(self.rows.where(wanted), *(part[wanted] for part in self[1:]))
+
+    def forces(self, slack: np.ndarray) -> np.ndarray:
+        return np.minimum(np.maximum(self.sharpness * slack, 0), self.caps)
 
     def pull(self, forces: np.ndarray) -> np.ndarray:
-        active = forces > 0
-        return self.rows.where(active).weighted_sum((self.copies * self.signs * forces)[active])
-
-    def refit(self, weights, slack, forces, penalty, center):
-        """Minimize the loss plus ``penalty * (w - center)^2 / 2``; return weights, forces, pull."""
-        steps = _STEP_BY_LENGTH * self.unit_forces + _STEP_BY_FORCE * self.recent_forces
-        slack, sharpness = slack + forces / steps, 1 / (1 / steps + self.loss.give)
-        cap, goal = self.loss.largest_force, None
+        return self.rows.weighted_sum(self.copies * self.signs * forces)
+
+
+def refit(springs: Springs, start, slack, penalty, center, reduction: float):
+    """Balance the springs against ``penalty * (w - center)^2 / 2``; return weights, forces, pull.
+
+    ``slack`` belongs to the weights ``start``, whose squared gradient shrinks by ``reduction``.
+    """
+    present = springs.copies > 0
+    is_idle = slack < -SHRINKING_MARGIN
+    is_capped = springs.sharpness * (slack - SHRINKING_MARGIN) > springs.caps
+    weights, goal = start, None
+    while True:
+        is_loose = present & ~is_idle & ~is_capped
+        pull = np.zeros_like(start)
+        if is_capped.any():
+            capped = springs.where(is_capped)
+            pull = capped.pull(capped.caps)
+        # The features of left-out rows feel only a constant pull, so their weights are known.
+        moved = center + pull / penalty
+        loose = springs.where(is_loose)
+        rows, used = loose.rows.narrowed()
+        local = _Newton(loose._replace(rows=rows), penalty[used], moved[used])
+        moved[used], loose_forces, loose_pull, goal = local.solve(
+            weights[used], slack[is_loose], goal, reduction
+        )
+
+        weights, slack = moved, slack - springs.signs * springs.rows.times(moved - weights)
+        forces = springs.forces(slack)
+        has_strayed = present & (is_idle & (forces > 0) | is_capped & (forces < springs.caps))
+        if not has_strayed.any():
+            forces[is_loose] = loose_forces
+            pull[used] += loose_pull
+            return weights, forces * present, pull
+        is_idle &= slack < -SHRINKING_MARGIN
+        is_capped &= springs.sharpness * (slack - SHRINKING_MARGIN) > springs.caps
+
+
+class _Newton(NamedTuple):
+    springs: Springs
+    penalty: np.ndarray
+    center: np.ndarray
+
+    def solve(self, weights, slack, goal: float | None, reduction: float):
+        """The weights, forces and pull once the squared gradient is at the goal, and that goal."""
+        springs, penalty, center = self
+        squares = springs.rows.squared()
         for remaining in reversed(range(_MAX_STEPS)):
-            forces = np.clip(sharpness * slack, 0, cap)
-            pull = self.pull(forces)
+            forces = springs.forces(slack)
+            pull = springs.pull(forces)
             gradient = penalty * (weights - center) - pull
             error = gradient @ (gradient / penalty)
-            goal = error / self.reduction if goal is None else goal
+            goal = goal or error / reduction
             if error <= goal or not remaining:
-                return weights, forces, pull
-            curved = (forces > 0) & (forces < cap)
-            curvature = (self.copies * sharpness)[curved]
-            step = _conjugate_gradient(self.rows.where(curved), curvature, penalty, -gradient)
-            change = self.signs * self.rows.times(step)
+                return weights, forces, pull, goal
+            curvature = springs.copies * springs.sharpness * self._is_curved(forces)
+            step = _conjugate_gradient(springs.rows, squares, curvature, penalty, -gradient)
+            change = springs.signs * springs.rows.times(step)
             slope, bend = (penalty * step) @ (weights - center), (penalty * step) @ step
-            length = self._line_search(slack, change, sharpness, slope, bend) if bend else 0
+            length = self._line_search(slack, change, slope, bend) if bend else 0
             weights, slack = weights + length * step, slack - length * change
 
-    def _line_search(self, slack, change, sharpness, slope, bend) -> float:
+    def _is_curved(self, forces: np.ndarray) -> np.ndarray:
+        return (forces > 0) & (forces < self.springs.caps)
+
+    def _line_search(self, slack, change, slope, bend) -> float:
         """The step length at which the derivative vanishes, by bracketed Newton steps."""
         low, high, length = 0.0, np.inf, 1.0
-        total_change, cap = self.copies * change, self.loss.largest_force
+        total_change = self.springs.copies * change
+        bends = total_change * change * self.springs.sharpness
         for _ in range(_MAX_STEPS):
-            forces = np.clip(sharpness * (slack - length * change), 0, cap)
-            curvature = bend + (total_change * change * sharpness) @ ((forces > 0) & (forces < cap))
+            forces = self.springs.forces(slack - length * change)
+            curvature = bend + bends @ self._is_curved(forces)
             move = (forces @ total_change - slope - length * bend) / curvature
             if abs(move) <= 1e-3 * length:
                 return length + move
@@ -123,13 +180,13 @@ class OneClass(NamedTuple):
         return length
 
 
-def _conjugate_gradient(rows: SparseRows, scale, penalty, wanted):
+def _conjugate_gradient(rows: SparseRows, squares: SparseRows, scale, penalty, wanted):
     """Roughly solve ``(penalty + rows' scale rows) x = wanted`` for diagonal weights.
 
     The preconditioner is the damped diagonal of Hsia, Chiang and Lin (2018).
     """
     solution, residual = np.zeros_like(wanted), wanted
-    preconditioner = penalty + 0.01 * rows.squared().weighted_sum(scale)
+    preconditioner = penalty + 0.01 * squares.weighted_sum(scale)
     direction = residual / preconditioner
     size = initial = residual @ direction
     for _ in range(_MAX_CONJUGATE_STEPS):

@@ -1,43 +1,45 @@
-"""Proving how close each class is to its optimum, from the sums that a sweep reports."""
+"""Proving how close each fit is to its optimum, from the sums that a sweep reports."""
 
-import math
-from collections.abc import Sequence
+import numpy as np
 
-from keyloom.training.shard import Problem
+from keyloom.training.problem import Problem
 
 
 class Progress:
-    """Keeps the best lower bound on each class's minimum, and the best multiple of its weights."""
+    """Keeps the best lower bound on each fit's minimum, and the best multiple of its weights.
+
+    ``gaps`` are the shares by which the fits may still exceed their minima.
+    """
 
     def __init__(self, problem: Problem):
         self._problem = problem
-        self._floors = dict.fromkeys(problem.all_labels, 0.0)
-        self.multiples = dict.fromkeys(problem.all_labels, 1.0)
+        self._floors = np.zeros(len(problem.fits))
+        self.multiples = np.ones(len(problem.fits))
+        self.gaps = np.full(len(problem.fits), np.inf)
+
+    @property
+    def proven(self) -> np.ndarray:
+        return self.gaps <= self._problem.tolerance
 
-    def update(self, sums: Sequence[Sequence[float]]) -> float:
-        """The largest share by which a class may still exceed its minimum.
+    def update(self, sums: np.ndarray) -> None:
+        """Take each fit's ``gain`` and ``strain``, then its objective at each of the multiples.
 
-        Each class's sums are the ``gain`` and ``strain`` of its forces, and then its objective at
-        each multiple of its weights.
+        The dual objective of the forces is ``gain - strain``.
         """
-        gaps = []
-        for label, figures in zip(self._problem.all_labels, sums, strict=True):
-            gain, strain, *objectives = map(float, figures)
-            self._floors[label] = max(self._floors[label], self._dual_objective(gain, strain))
-            objective, self.multiples[label] = min(zip(objectives, self._problem.multiples))
-            gaps.append(_relative_gap(objective, self._floors[label]))
-        return max(gaps)
-
-    def _dual_objective(self, gain: float, strain: float) -> float:
+        gains, strains = sums[:, 0], sums[:, 1]
+        objectives = np.where(np.isnan(sums[:, 2:]), np.inf, sums[:, 2:])
+        if self._problem.by_forces:
+            self._floors = gains - strains
+        else:
+            self._floors = np.fmax(self._floors, self._best_duals(gains, strains))
+        self.multiples = np.take(self._problem.multiples, objectives.argmin(axis=1))
+        excess = objectives.min(axis=1) - self._floors
+        self.gaps = np.where(excess <= 0, 0.0, np.inf)
+        np.divide(excess, self._floors, out=self.gaps, where=(excess > 0) & (self._floors > 0))
+
+    def _best_duals(self, gains: np.ndarray, strains: np.ndarray) -> np.ndarray:
         """``t * gain - t^2 * strain`` at the best multiple t of the forces that the loss allows."""
-        if gain <= 0:
-            return 0.0
-        best = gain / (2 * strain) if strain else 1
-        multiple = best if self._problem.loss.squared else min(best, 1)
-        return multiple * gain - multiple**2 * strain
-
-
-def _relative_gap(objective: float, floor: float) -> float:
-    if objective <= floor:
-        return 0.0
-    return objective / floor - 1 if objective > floor > 0 else math.inf
+        best = np.divide(gains, 2 * strains, out=np.ones_like(gains), where=strains > 0)
+        limits = [np.inf if fit.loss.squared else 1 for fit in self._problem.fits]
+        allowed = np.clip(best, 0, limits)
+        return allowed * gains - allowed**2 * strains

@@ -1,222 +1,304 @@
-"""What the tasks of ``consensus`` do: pack a shard, propose weights from it, average proposals.
+"""What a shard's task does in ``consensus``: pack its rows, announce them and propose weights.
 
-This module, ``messages`` and ``newton`` depend on NumPy and Arrow alone and are shipped with the
-task, so executors need not have the package installed. Arrays have one row per class.
+This module and those that it imports depend on NumPy and Arrow alone and are shipped with the task,
+so executors need not have the package installed. Arrays have one row per fit.
+
+For each fit and feature, a shard sends three numbers up the tree: its proposal times its stiffness,
+that stiffness, and its pull. It gets back the agreed weight, the quotient of the first two sums.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from keyloom.training import messages
-from keyloom.training.messages import message, received
-from keyloom.training.newton import Loss, OneClass, SparseRows
+from keyloom.training import scaling
+from keyloom.training.messages import Message
+from keyloom.training.newton import SparseRows, Springs, refit
+from keyloom.training.problem import Problem
+from keyloom.training.tree import OUTSIDE, indices_of, keys_of
 
 # Proposals overshoot the local optimum by this factor, which saves sweeps.
 OVER_RELAXATION = 1.8
-# Before the first refit, rows are expected to exert this share of their unit force.
+# A row whose force is not known yet is expected to exert this share of its unit force.
 _EXPECTED_FORCE = 0.3
 # A row's recent force fades by this factor per sweep. A sudden loss of stiffness would overshoot.
 _FORCE_MEMORY = 0.8
+# Per unit of slack, a force changes by this many unit forces and by this multiple of its recent
+# size, so that it can reach any scale in a few sweeps.
+_STEP_BY_LENGTH = 8
+_STEP_BY_FORCE = 12
 # After so many sweeps, the stiffness starts to fall and rise with this period.
 _STEADY_SWEEPS = 40
 _CYCLE_SWEEPS = 120
-# A prime, so that evenly spaced indices do not all fall into one block.
-BLOCK_MODULUS = 1_000_003
+# An announcement starts with this many rows about the features themselves.
+_N_FACTS = 3
 
 
-class Problem(NamedTuple):
-    """What all tasks share.
+class Packed(NamedTuple):
+    """A shard as a sparse matrix, with what one group of fits has to know about its rows.
 
-    Task ``n * n_groups + g`` works on the classes of group g. When proposing it holds shard n of
-    the examples, and when averaging block n of the features. The objective is measured at several
-    ``multiples`` of the weights.
+    ``copies`` counts the examples behind each row, in all and then for each trial. ``offsets`` and
+    ``forces`` are empty unless they were given, and hold NaN for null.
     """
 
-    all_labels: tuple[int, ...]
-    n_groups: int
-    n_shards: int
-    bias: float
-    loss: Loss
-    multiples: tuple[float, ...]
+    keys: np.ndarray
+    lengths: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    ids: np.ndarray
+    truth: np.ndarray
+    copies: np.ndarray
+    offsets: np.ndarray
+    forces: np.ndarray
 
-    @property
-    def n_tasks(self) -> int:
-        return self.n_shards * self.n_groups
 
-    def labels(self, task: int) -> tuple[int, ...]:
-        return self.all_labels[task % self.n_groups :: self.n_groups]
+class Memory(NamedTuple):
+    """What a task keeps between sweeps: facts about its features, and its rows' forces."""
 
-    def blocks(self, indices: np.ndarray) -> np.ndarray:
-        return indices % BLOCK_MODULUS % self.n_shards
+    holders: np.ndarray
+    scales: np.ndarray
+    forces: np.ndarray
+    recent_forces: np.ndarray
 
 
-def pack(problem: Problem, examples: pa.Table) -> pa.Table:
-    """A shard as a sparse matrix, once for each group of classes.
+def pack(problem: Problem, examples: pa.Table) -> list[Packed]:
+    """A shard's examples, once for each group of fits.
 
-    Rows are sorted by their content and columns by block, so the result does not depend on the
-    order of arrival. The bias is the first entry of every row.
+    Rows are sorted by id and columns by key, so the result does not depend on the order of
+    arrival. The bias is the first column and the first entry of every row.
     """
-    examples = examples.sort_by("digest")
+    examples = examples.sort_by("id")
     lengths = pc.list_value_length(examples["indices"]).to_numpy().astype(np.int64)
 
     def flat(name: str, first: float) -> np.ndarray:
         entries = pc.list_flatten(examples[name]).to_numpy()
         return np.insert(entries, np.cumsum(lengths) - lengths, first)
 
-    indices, columns = np.unique(flat("indices", 0), return_inverse=True)
-    by_block = np.argsort(problem.blocks(indices), kind="stable")
-    columns = np.argsort(by_block).astype(np.int32)[columns]
-    matrix = indices[by_block], lengths + 1, columns, flat("amounts", max(problem.bias, 0))
-    rows = examples["label"].to_numpy(), examples["copies"].to_numpy()
-    offsets = pc.list_flatten(examples["offsets"]).to_numpy().reshape(len(examples), -1).T
-    n_groups = problem.n_groups
-    first = examples["shard"][0].as_py() * n_groups
-    return messages.table(
-        message(messages.EXAMPLES, first, first + group, *matrix, *rows, offsets[group::n_groups])
-        for group in range(n_groups)
-    )
-
+    def by_row(name: str) -> np.ndarray:
+        return pc.list_flatten(examples[name]).to_numpy().reshape(len(examples), -1).T
 
-def announce(problem: Problem, shard: pa.Table) -> pa.Table:
-    """Tell the averaging tasks which features a shard has."""
-    [(_, (indices, *_))] = received(shard, messages.EXAMPLES)
-    return messages.table(_to_blocks(problem, shard["task"][0].as_py(), indices))
+    keys, columns = np.unique(keys_of(flat("indices", 0)), return_inverse=True)
+    matrix = keys, lengths + 1, columns.astype(np.int32), flat("amounts", max(problem.bias, 0))
+    rows = examples["id"].to_numpy(), examples["label"].to_numpy(), by_row("copies")
+    offsets, forces, n_groups = by_row("offsets"), by_row("forces"), problem.tree.n_groups
+    return [
+        Packed(*matrix, *rows, offsets[group::n_groups], forces[group::n_groups])
+        for group in range(n_groups)
+    ]
 
 
-def propose(problem: Problem, sweep: int, shard: pa.Table, inbox: pa.Table) -> pa.Table:
-    """Refit the task's classes to its shard, close to the agreed weights.
+def agree(problem: Problem, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a block's summed proposals come to, and half the squared length of each fit's pull.
 
-    For each feature and class it sends the ``proposal``, which is the refitted weight plus the
-    shard's running disagreement; the ``stiffness`` by which that counts in the average; and the
-    shard's ``pull``. Its totals are the two terms of the dual objective that the new forces give,
-    linear and quadratic, and then the objective at each multiple of the agreed weights.
+    That is the agreed weights, followed by the summed pull where that is the model.
     """
-    task = shard["task"][0].as_py()
-    [(_, packed)] = received(shard, messages.EXAMPLES)
-    indices, lengths, columns, values, truth, copies, offsets = packed
-    rows = SparseRows(lengths, columns.astype(np.int64), values, len(indices))
-    squares = rows.squared()
-    if not np.isfinite(squares.values.sum()):
-        raise ValueError("feature values are too large to train on")
-    unit_forces = 1 / (copies * squares.times(np.ones(rows.width)) + 0.1 / problem.loss.cost)
-
-    replies = (arrays[1:] for _, arrays in received(inbox, messages.REPLY))
-    _, holders, agreed, tension = (np.concatenate(parts, axis=-1) for parts in zip(*replies))
-    share, is_shared = 1 / holders, holders > 1
-    earlier = [arrays[0] for _, arrays in received(inbox, messages.FORCES)]
-    memory = earlier[0].astype(float) if earlier else np.zeros((2, len(agreed), len(truth)))
-    forces, recent = memory
-    # Inexact refits must become ever more exact for the sweeps to converge.
-    reduction = 10 ** np.clip(sweep / 3, 3, 9)
-    overshoot = np.where(is_shared, OVER_RELAXATION if earlier else 1, 1)
-
-    outputs, outbox = np.empty((3, *agreed.shape), np.float32), []
-    for slot, label in enumerate(problem.labels(task)):
-        signs = np.where(truth == label, 1.0, -1.0)
-        targets = 1 - signs * (offsets[slot] if len(offsets) else 0)
-        counted, targets = np.where(np.isnan(targets), 0.0, copies), np.nan_to_num(targets)
-        start = agreed[slot].astype(float)
-        margins = signs * rows.times(start)
-
-        recent[slot] = np.maximum(forces[slot], _FORCE_MEMORY * recent[slot])
-        exerted = recent[slot] if earlier else _EXPECTED_FORCE * unit_forces
-        stiffness = _stiffness(share, squares.weighted_sum(counted * exerted), sweep)
+    proposed, stiffness, pull = np.split(sums, 3)
+    agreed = np.vstack([proposed / stiffness, pull]) if problem.by_forces else proposed / stiffness
+    return agreed, np.square(pull, dtype=float).sum(axis=1) / 2
+
+
+def weight_rows(problem: Problem, multiples: np.ndarray, node: int, keys, sums) -> pa.Table:
+    """``(trial, label, idx, weight)``: the non-zero weights of one of the tree's last nodes."""
+    slots = problem.slots(node)
+    weights = agree(problem, sums)[0][-len(slots) :] * multiples[slots, None]
+    fits, columns = np.nonzero(weights)
+    trials, labels = np.array([problem.fits[slot][:2] for slot in slots], np.int32).T
+    found = trials[fits], labels[fits], indices_of(keys)[columns], weights[fits, columns]
+    return pa.table(list(found), names=["trial", "label", "idx", "weight"])
+
+
+def announce_weights(problem: Problem, weights: pa.Table) -> list[Message]:
+    """Messages that tell the tree's last nodes one block's ``(trial, label, idx, weight)``."""
+    tree, names = problem.tree, ("trial", "label", "idx", "weight")
+    trials, labels, indices, values = (weights[name].to_numpy() for name in names)
+    keys, columns = np.unique(keys_of(indices), return_inverse=True)
+    first, outbox = int(tree.blocks(tree.height, keys)[0]) * tree.n_groups, []
+    for node in range(first, first + tree.n_groups):
+        fits = [problem.fits[slot] for slot in problem.slots(node)]
+        sums = np.zeros((_N_FACTS + 2 * len(fits), len(keys)))
+        for row, fit in zip(sums[-len(fits) :], fits):
+            is_own = (trials == fit.trial) & (labels == fit.label)
+            row[columns[is_own]] = values[is_own]
+        outbox.append(Message(node, OUTSIDE, keys, sums))
+    return outbox
+
+
+class Task:
+    """One shard with one group of fits."""
+
+    def __init__(self, problem: Problem, number: int, packed: Packed):
+        self.problem, self._number, self._packed = problem, number, packed
+        self.slots = problem.slots(number)
+        self._fits = [problem.fits[slot] for slot in self.slots]
+        columns = packed.columns.astype(np.int64)
+        self._rows = SparseRows(packed.lengths, columns, packed.values, len(packed.keys))
+
+    def announce(self) -> list[Message]:
+        """Report the shard's features and the sizes of their values.
+
+        If forces were given, their pull follows, and then room for the weights to start from.
+        """
+        pulls = np.zeros((2 * len(self._packed.forces), self._rows.width))
+        for at, given in enumerate(self._packed.forces):
+            signs, _, copies = self._roles(at)
+            pulls[at] = self._rows.weighted_sum(copies * signs * np.nan_to_num(given))
+        sums = np.vstack([np.ones(self._rows.width), scaling.column_sums(self._rows), pulls])
+        return self.problem.tree.send_up(0, self._number, self._packed.keys, sums)
+
+    def begin(self, sent: np.ndarray, sums: np.ndarray) -> tuple[Memory, list[Message]]:
+        """The first proposals, from the task's announcement and the sums of all of them.
+
+        Given forces restore the state in which they were found, however the rows are dealt now: a
+        shard's tension is how far its own pull exceeds its share of the whole.
+        """
+        holders, scales = sums[0], scaling.column_scales(*sums[1:_N_FACTS], self.problem.bias)
+        if len(self._packed.forces):
+            (own_pull, _), (pull, agreed) = (np.split(it[_N_FACTS:], 2) for it in (sent, sums))
+            given, tension = self._packed.forces, own_pull - pull / holders
+        else:
+            given = np.full((len(self._fits), len(self._packed.ids)), np.nan)
+            agreed = tension = np.zeros((len(self._fits), self._rows.width))
+        memory = Memory(holders, scales, np.nan_to_num(given), given.copy())
+        outputs = np.empty((3, *agreed.shape), self.problem.precision)
+        equilibrated = scaling.equilibrate(self._rows, scales, 1)
+        for at in range(len(self._fits)):
+            outputs[:, at] = self._propose(at, 1, equilibrated, memory, agreed[at], tension[at])
+        return memory, self._send(outputs)
+
+    def advance(
+        self, sweep: int, resting: np.ndarray, memory: Memory, sent: np.ndarray, agreed: np.ndarray
+    ) -> tuple[Memory, list[Message]]:
+        """The next proposals, from the last ones and their outcome. ``resting`` fits stay put."""
+        memory, outputs = Memory(*(part.copy() for part in memory)), np.stack(np.split(sent, 3))
+        equilibrated = scaling.equilibrate(self._rows, memory.scales, sweep)
+        for at in np.flatnonzero(~resting[self.slots]):
+            start = agreed[at].astype(float)
+            tension = outputs[0, at] - outputs[1, at] * start
+            outputs[:, at] = self._propose(at, sweep, equilibrated, memory, start, tension)
+        return memory, self._send(outputs)
+
+    def model(self, agreed: np.ndarray) -> np.ndarray:
+        """The weights that are judged and given out."""
+        return agreed[-len(self._fits) :].astype(float)
+
+    def measure(self, memory: Memory, reply: Message) -> np.ndarray:
+        """The shard's part of the figures that ``Progress`` takes, for each of its fits.
+
+        They cover every row as it was given, whatever the refits left out or shrank.
+        """
+        figures = np.empty((len(self._fits), 2 + len(self.problem.multiples)))
+        for at, weights in enumerate(self.model(reply.sums)):
+            signs, targets, copies = self._roles(at)
+            loss, forces = self._fits[at].loss, memory.forces[at]
+            figures[at, :2] = np.stack([targets, forces * loss.give / 2]) @ (copies * forces)
+            size = (weights / memory.holders) @ weights / 2
+            with np.errstate(over="ignore", invalid="ignore"):
+                margins = np.where(copies > 0, signs * self._rows.times(weights), 0)
+                figures[at, 2:] = [
+                    copies @ loss.of(targets - multiple * margins) + multiple**2 * size
+                    for multiple in self.problem.multiples
+                ]
+        figures[:, 1] += reply.totals
+        return figures
+
+    def held_out(self, weights: np.ndarray) -> pa.Table:
+        """``(trial, id, label, copies, prediction, score)`` for the examples that trials left out.
+
+        The prediction is the best among this task's fits, and the smallest label on ties.
+        """
+        packed, found = self._packed, []
+        trials, labels = np.array([fit[:2] for fit in self._fits], np.int32).T
+        for trial in np.unique(trials):
+            left_out = packed.copies[0] - packed.copies[1 + trial]
+            wanted = left_out > 0
+            rows = self._rows.where(wanted)
+            scores = np.array([rows.times(of_class) for of_class in weights[trials == trial]])
+            columns = {
+                "trial": np.full(wanted.sum(), trial),
+                "id": packed.ids[wanted],
+                "label": packed.truth[wanted],
+                "copies": left_out[wanted],
+                "prediction": labels[trials == trial][scores.argmax(axis=0)],
+                "score": scores.max(axis=0),
+            }
+            found.append(pa.table(columns))
+        return pa.concat_tables(found)
+
+    def supports(self, weights: np.ndarray, memory: Memory, safe_margin: float) -> pa.Table:
+        """``(label, id, sign, coefficient, margin)``: the rows that each fit rests or may rest on.
+
+        They are those with a force, and those that pass their target by ``safe_margin`` at most.
+        """
+        found = []
+        for at, fit in enumerate(self._fits):
+            signs, targets, copies = self._roles(at)
+            margins = signs * self._rows.times(weights[at]) - targets
+            wanted = (copies > 0) & ((memory.forces[at] > 0) | (margins <= safe_margin))
+            columns = {
+                "label": np.full(wanted.sum(), fit.label, np.int32),
+                "id": self._packed.ids[wanted],
+                "sign": signs[wanted].astype(np.int32),
+                "coefficient": memory.forces[at][wanted],
+                "margin": margins[wanted],
+            }
+            found.append(pa.table(columns))
+        return pa.concat_tables(found)
+
+    def _roles(self, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's sign, target and number of copies in one fit."""
+        packed, fit = self._packed, self._fits[at]
+        signs, copies = np.where(packed.truth == fit.label, 1.0, -1.0), packed.copies[1 + fit.trial]
+        if not len(packed.offsets):
+            return signs, np.ones(len(signs)), copies.astype(float)
+        targets = 1 - signs * packed.offsets[at]
+        return signs, np.nan_to_num(targets), np.where(np.isnan(targets), 0.0, copies)
+
+    def _propose(
+        self,
+        at: int,
+        sweep: int,
+        equilibrated: scaling.Equilibrated,
+        memory: Memory,
+        start: np.ndarray,
+        tension: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Refit one class close to the agreed weights, and note its forces in ``memory``.
+
+        The ``tension`` is by how much the shard has so far wanted each weight to be larger.
+        """
+        (rows, squares, factors, sizes, cushions), loss = equilibrated, self._fits[at].loss
+        signs, targets, copies = self._roles(at)
+        # About the force at which each row alone would reach its target.
+        unit_forces = 1 / (copies * sizes + 0.1 / loss.cost)
+        forces = memory.forces[at] * factors
+        recent = np.maximum(forces, _FORCE_MEMORY * memory.recent_forces[at] * factors)
+        is_new = np.isnan(recent)
+        exerted = copies * np.where(is_new, _EXPECTED_FORCE * unit_forces, recent)
+        recent[is_new] = 0
+
+        share, is_shared = 1 / memory.holders, memory.holders > 1
+        stiffness = _stiffness(share, squares.weighted_sum(exerted), sweep)
         penalty = share + is_shared * stiffness
-        center = is_shared * (stiffness * start - tension[slot]) / penalty
-        local = OneClass(problem.loss, rows, unit_forces, recent[slot], counted, signs, reduction)
-        weights, new, pull = local.refit(start, targets - margins, forces[slot], penalty, center)
-        proposal = start + overshoot * (weights - start) + tension[slot] / stiffness
-        outputs[:, slot], forces[slot] = (proposal, stiffness, pull), new
-
-        dual = (counted * new) @ targets, (counted * new) @ new * problem.loss.give / 2
-        size = (share * start) @ start / 2
-        objectives = (
-            counted @ problem.loss.of(targets - multiple * margins) + multiple**2 * size
-            for multiple in problem.multiples
-        )
-        outbox.append(messages.totals(task, label, [*dual, *objectives]))
-    outbox.append(message(messages.FORCES, task, task, memory.astype(np.float32)))
-    return messages.table([*outbox, *_to_blocks(problem, task, indices, outputs)])
-
-
-def introduce(problem: Problem, inbox: pa.Table) -> pa.Table:
-    """Answer the announcements with the weights to start from, which are 0 unless given."""
-    block = _Block(inbox)
-    labels = problem.labels(block.task)
-    given = messages.of_kind(inbox, messages.START)
-    given = given.filter(np.isin(given["idx"], block.indices))
-    agreed = np.zeros((len(labels), len(block.indices)), np.float32)
-    places = np.searchsorted(labels, given["label"]), np.searchsorted(block.indices, given["idx"])
-    agreed[places] = pc.list_flatten(given["figures"])
-    return messages.table(block.replies(agreed, np.zeros((len(labels), len(block.columns)))))
-
-
-def average(problem: Problem, inbox: pa.Table) -> pa.Table:
-    """Agree on the weighted mean of the proposals for one block of features.
-
-    Each shard gets back its ``tension``, by which it wanted each weight to be larger. Half the
-    squared length of the summed pull adds to the quadratic term of the dual objective.
-    """
-    block = _Block(inbox)
-    passed_on = messages.of_kind(inbox, messages.FORCES, messages.TOTALS).cast(messages.SCHEMA)
-    if not block.senders:
-        return passed_on
-    proposal, stiffness, pull = np.concatenate([arrays[1] for arrays in block.contents], axis=-1)
-    agreed = block.summed(stiffness.astype(float) * proposal) / block.summed(stiffness)
-    tension = stiffness * (proposal - agreed[:, block.columns])
-    strains = np.square(block.summed(pull)).sum(axis=1) / 2
-    totals = (
-        messages.totals(block.task, label, [0, strain])
-        for label, strain in zip(problem.labels(block.task), strains)
-    )
-    return pa.concat_tables([passed_on, messages.table([*totals, *block.replies(agreed, tension)])])
-
-
-def summed_totals(problem: Problem, outbox: pa.Table) -> np.ndarray:
-    """The figures of the totals among some messages, summed for each of all the classes."""
-    sums = np.zeros((len(problem.all_labels), 2 + len(problem.multiples)))
-    totals = messages.of_kind(outbox, messages.TOTALS)
-    slots = np.searchsorted(problem.all_labels, totals["label"])
-    for slot, figures in zip(slots, totals["figures"].to_pylist()):
-        sums[slot, : len(figures)] += figures
-    return sums
-
-
-def agreed_weights(problem: Problem, inbox: pa.Table) -> Iterator[pa.RecordBatch]:
-    """``(label, idx, weight)``: the non-zero weights in any replies, each from just one of them."""
-    for sender, (indices, is_first, _, agreed, _) in received(inbox, messages.REPLY):
-        slots, columns = np.nonzero(agreed * is_first)
-        labels = np.array(problem.labels(sender), np.int32)[slots]
-        weights = agreed[slots, columns].astype(float)
-        yield pa.record_batch({"label": labels, "idx": indices[columns], "weight": weights})
-
-
-class _Block:
-    """The proposals that an averaging task received, side by side and matched by feature."""
-
-    def __init__(self, inbox: pa.Table):
-        self.task = inbox["task"][0].as_py()
-        proposals = dict(received(inbox, messages.PROPOSAL))
-        self.senders, self.contents = list(proposals), list(proposals.values())
-        named = np.concatenate([np.empty(0, np.int64), *(arrays[0] for arrays in self.contents)])
-        self.indices, self._firsts, self.columns, self._holders = np.unique_all(named)
-
-    def summed(self, per_class: np.ndarray) -> np.ndarray:
-        return np.array([np.bincount(self.columns, row) for row in per_class])
-
-    def replies(self, agreed: np.ndarray, tension: np.ndarray) -> Iterator[dict]:
-        stop = 0
-        for sender, (indices, *_) in zip(self.senders, self.contents):
-            start, stop = stop, stop + len(indices)
-            columns = self.columns[start:stop]
-            is_first = (self._firsts[columns] >= start).astype(np.int8)
-            numbers = map(np.float32, (agreed[:, columns], tension[:, start:stop]))
-            holders = self._holders[columns]
-            yield message(messages.REPLY, self.task, sender, indices, is_first, holders, *numbers)
+        center = is_shared * (stiffness * start - tension) / penalty
+
+        aims = targets / factors + cushions * self.problem.tolerance
+        steps = _STEP_BY_LENGTH * unit_forces + _STEP_BY_FORCE * recent
+        slack = aims - signs * rows.times(start) + forces / steps
+        sharpness = 1 / (1 / steps + loss.give / factors / factors)
+        springs = Springs(rows, signs, copies, sharpness, loss.largest_force * factors)
+        # Inexact refits must become ever more exact for the sweeps to converge.
+        reduction = 10 ** np.clip(sweep / 3, 3, 9)
+        weights, forces, pull = refit(springs, start, slack, penalty, center, reduction)
+
+        memory.forces[at], memory.recent_forces[at] = forces / factors, recent / factors
+        overshoot = np.where(is_shared, OVER_RELAXATION if sweep > 1 else 1, 1)
+        return stiffness * (start + overshoot * (weights - start)) + tension, stiffness, pull
+
+    def _send(self, outputs: np.ndarray) -> list[Message]:
+        sums = outputs.reshape(-1, self._rows.width)
+        return self.problem.tree.send_up(0, self._number, self._packed.keys, sums)
 
 
 def _stiffness(share: np.ndarray, curvature: np.ndarray, sweep: int) -> np.ndarray:
@@ -229,13 +311,4 @@ def _stiffness(share: np.ndarray, curvature: np.ndarray, sweep: int) -> np.ndarr
     """
     firm = 2 * np.sqrt(share**2 + 16 * np.sqrt(share) * curvature) + curvature / 5
     phase = 2 * np.pi * max(sweep - _STEADY_SWEEPS, 0) / _CYCLE_SWEEPS
-    return firm ** (0.55 + 0.45 * np.cos(phase))
-
-
-def _to_blocks(problem: Problem, task: int, *arrays: np.ndarray) -> Iterator[dict]:
-    """Proposals that cut arrays by feature, the first being the indices, into their blocks."""
-    n_groups = problem.n_groups
-    blocks, starts = np.unique(problem.blocks(arrays[0]), return_index=True)
-    parts = zip(*(np.split(array, starts[1:], axis=-1) for array in arrays))
-    for block, part in zip(blocks.tolist(), parts):
-        yield message(messages.PROPOSAL, task, block * n_groups + task % n_groups, *part)
+    return firm ** float(0.55 + 0.45 * np.cos(phase))

@@ -9,7 +9,7 @@ from keyloom.bounded import small_table
 from keyloom.model import REST, TARGET, WEIGHTS_SCHEMA, LinearModel
 from keyloom.operators.examples import Profile, labeled, profile
 from keyloom.operators.scoring import Scorer
-from keyloom.training.consensus import fit_weights
+from keyloom.training.consensus import Trial, solve
 from keyloom.training.settings import SvmSettings
 
 
@@ -75,4 +75,6 @@ def add_weights(weights: DataFrame, more: DataFrame) -> DataFrame:
 def _fit(examples: DataFrame, extent: Profile, settings: SvmSettings) -> DataFrame:
     if not extent.n_rows:
         return small_table(examples.sparkSession, [], WEIGHTS_SCHEMA)
-    return fit_weights(labeled(examples), extent.labels, extent, settings)
+    trial = Trial(extent.labels, settings.cost)
+    with solve(labeled(examples), [trial], extent, settings) as solution:
+        return solution.weights().drop("trial")

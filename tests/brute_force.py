@@ -102,6 +102,20 @@ def objective(weights: dict, rows, label: int, cost: float, power=2, bias=1.0) -
     return sum(weight**2 for weight in weights.values()) / 2 + cost * loss
 
 
+def weights_from(coefficients: dict, rows: Sequence[tuple], label: int) -> dict:
+    """The sum of the rows, the bias included, by their signs and their coefficients by id."""
+    weights = Counter()
+    for row_id, truth, vector in rows:
+        factor = coefficients.get(row_id, 0) * (1 if truth == label else -1)
+        weights.update({key: factor * value for key, value in {BIAS: 1, **vector}.items()})
+    return weights
+
+
+def dual_objective(coefficients: dict, weights: dict) -> float:
+    """The lower bound that coefficients and their weights give at a cost of 1."""
+    return sum(a - a**2 / 4 for a in coefficients.values()) - math.hypot(*weights.values()) ** 2 / 2
+
+
 class ExactSvm:
     """The minimizers of the squared hinge objective, one class against the rest."""
 

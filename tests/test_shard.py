@@ -1,18 +1,15 @@
 """The training tasks, passing their messages by hand, on many small generated problems."""
 
-from collections import Counter
-
-import pyarrow as pa
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keyloom.training import shard
-from keyloom.training.newton import Loss
-from keyloom.training.progress import Progress
-from keyloom.training.settings import SvmSettings
+from keyloom.training import newton
 from tests import brute_force
-from tests.brute_force import BIAS, ExactSvm, labeled, objective
+from tests.brute_force import BIAS, ExactSvm, hinge_lower_bound, labeled, objective
+from tests.by_hand import fit
+from tests.helpers import noisy_examples
 
 VALUES = st.sampled_from([0.0, 1e-6, 0.3, 1.0, -1.0, 40.0, -3000.0])
 VECTORS = st.dictionaries(st.sampled_from([1, 2, 3, 4, 2**40]), VALUES)
@@ -20,48 +17,10 @@ EXAMPLES = st.lists(st.tuples(st.none(), st.integers(0, 2), VECTORS), min_size=1
 TOLERANCE = 0.001
 
 
-def grouped(tables, column="task") -> dict[int, pa.Table]:
-    rows = pa.concat_tables(tables)
-    keys = rows[column].to_numpy()
-    return {key: rows.filter(keys == key) for key in set(keys.tolist())}
-
-
-def packed_shards(problem, examples, offsets):
-    spelled = ((label, tuple(vector.items())) for _, label, vector in examples)
-    distinct = Counter(zip(spelled, [(offset,) for offset in offsets] or [()] * len(examples)))
-    rows = [
-        (at % problem.n_shards, at, label, list(dict(vector)), dict(vector).values(), n, offset)
-        for at, (((label, vector), offset), n) in enumerate(distinct.items())
-    ]
-    whole, real = pa.int64(), pa.list_(pa.float64())
-    names = "shard", "digest", "label", "indices", "amounts", "copies", "offsets"
-    schema = pa.schema(zip(names, [whole, whole, whole, pa.list_(whole), real, whole, real]))
-    table = pa.table(list(map(list, zip(*rows))), schema=schema)
-    return grouped(shard.pack(problem, rows) for rows in grouped([table], "shard").values())
-
-
-def fit(examples, cost=1.0, bias=1.0, offsets=(), n_shards=2, squared=True, tolerance=TOLERANCE):
-    """The weights of class 1, and the number of sweeps that they took."""
-    problem = shard.Problem((1,), 1, n_shards, bias, Loss(cost, squared), (1, 1 + tolerance / 4))
-    shards, progress = packed_shards(problem, examples, offsets), Progress(problem)
-    announced = grouped(shard.announce(problem, rows) for rows in shards.values())
-    state = [shard.introduce(problem, inbox) for inbox in announced.values()]
-    for n_sweeps in range(1, SvmSettings.max_sweeps + 1):
-        inboxes = grouped(state)
-        proposed = (shard.propose(problem, n_sweeps, shards[at], inboxes[at]) for at in shards)
-        following = [shard.average(problem, inbox) for inbox in grouped(proposed).values()]
-        if progress.update(shard.summed_totals(problem, pa.concat_tables(following))) <= tolerance:
-            found = shard.agreed_weights(problem, pa.concat_tables(state))
-            rows = (row for batch in found for row in batch.to_pylist())
-            return {row["idx"]: row["weight"] * progress.multiples[1] for row in rows}, n_sweeps
-        state = following
-    raise AssertionError("the shards did not agree")
-
-
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(EXAMPLES, st.sampled_from([0.125, 8.0]), st.sampled_from([0.0, 1.0]))
 def test_no_single_weight_can_be_improved(examples, cost, bias):
-    weights, _ = fit(examples, cost, bias)
+    weights, _ = fit(examples, cost, bias, tolerance=TOLERANCE)
     reached = objective(weights, examples, 1, cost, bias=bias)
     for idx, weight in weights.items():
         for nudge in (-1, -1e-2, -1e-4, 1e-4, 1e-2, 1):
@@ -98,7 +57,55 @@ def test_an_offset_counts_towards_the_score_and_null_leaves_the_example_out():
     assert fit(examples, offsets=[None] * 3) == ({}, 1)
 
 
-@pytest.mark.filterwarnings("ignore:overflow")
-def test_values_whose_squares_overflow_are_refused():
-    with pytest.raises(ValueError, match="too large"):
-        fit([(None, 1, {1: 1e200})])
+FOUR_ROWS = [(0, 1, {1: 1.0, 2: 0.5}), (1, 2, {1: -1.0}), (2, 1, {2: 1.0}), (3, 2, {1: 0.4})]
+
+
+@pytest.mark.parametrize("squared", [True, False])
+@pytest.mark.parametrize("sign", [1, -1])
+@pytest.mark.parametrize(
+    ("examples", "idx"), [(FOUR_ROWS, 1), (FOUR_ROWS, 9), (labeled(noisy_examples(300))[3:], 15)]
+)
+def test_the_sweeps_do_not_depend_on_the_size_of_one_value(examples, idx, sign, squared):
+    (row_id, label, vector), *others = examples
+    power, counts, reached = 1 + squared, [], []
+    for size in (1e3, 1e6, 1e20, 1e200):
+        changed = [(row_id, label, vector | {idx: sign * size}), *others]
+        weights, n_sweeps = fit(changed, squared=squared, tolerance=0.008)
+        counts.append(n_sweeps)
+        reached.append(objective(weights, changed, 1, 1, power))
+    assert max(counts) <= min(min(counts) + 2, 20)
+    assert max(reached) <= 1.012 * min(reached)
+
+
+def test_an_outsized_value_leaves_the_objective_as_it_is():
+    examples = [(9, 2, {1: 500.0, 2: 1.0}), *FOUR_ROWS]
+    weights, _ = fit(examples, tolerance=1e-5)
+    assert objective(weights, examples, 1, 1) <= (1 + 1e-5) * ExactSvm(examples, 1).minimum[1]
+
+
+def test_shrinking_proves_the_same_gap_with_less_work(monkeypatch):
+    examples = labeled(noisy_examples(2000))
+    floor, times, visited = hinge_lower_bound(examples, 1, 1), newton.SparseRows.times, []
+
+    def counted_times(rows, weights):
+        visited.append(len(rows.values))
+        return times(rows, weights)
+
+    def entries_per_sweep(margin: float) -> float:
+        visited.clear()
+        monkeypatch.setattr(newton, "SHRINKING_MARGIN", margin)
+        weights, n_sweeps = fit(examples, squared=False, tolerance=0.02)
+        assert objective(weights, examples, 1, 1, power=1) <= 1.02 * floor
+        return sum(visited) / n_sweeps
+
+    monkeypatch.setattr(newton.SparseRows, "times", counted_times)
+    assert entries_per_sweep(newton.SHRINKING_MARGIN) < 0.6 * entries_per_sweep(np.inf)
+
+
+def test_a_row_that_was_left_out_wrongly_is_taken_back():
+    rows = newton.SparseRows(np.array([1, 1]), np.array([0, 0]), np.array([1.0, 1.0]), 1)
+    ones, signs = np.ones(2), np.array([1.0, -1.0])
+    springs = newton.Springs(rows, signs, ones, 10 * ones, np.inf * ones)
+    start, slack = np.zeros(1), np.array([3.0, -1.0])
+    weights, forces, _ = newton.refit(springs, start, slack, np.ones(1), start, 1e12)
+    assert weights == pytest.approx([40 / 21]) and forces.all()

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.examples import profile
 from keyloom.operators.scoring import Scorer
+from keyloom.plans import validation
 from keyloom.plans.modeling import train_files
 from keyloom.sources.model_files import load_model, save_model
 from keyloom.sources.tables import load_table
 from keyloom.storage import Generation
-from keyloom.training import consensus
+from keyloom.training import consensus, problem
+from keyloom.training.consensus import Trial
 from keyloom.training.settings import HINGE, SQUARED_HINGE, SvmSettings
 from keyloom.training.svm import continue_training, train_binary, train_one_vs_rest
-from tests.brute_force import ExactSvm, hinge_lower_bound, labeled, objective
+from tests.brute_force import ExactSvm, hinge_lower_bound, labeled, objective, split
 from tests.comparison import rows
 from tests.helpers import examples_table, model_of, noisy_examples, text_file, weights_by_class
 
@@ -62,15 +64,15 @@ def test_no_labels_give_a_model_without_classes(spark):
 
 
 def test_shards_agree_on_the_optimum_after_losing_their_cache(shuffling_spark, monkeypatch):
-    sweeps, sweep = [], consensus._sweep
+    sweeps, agreed = [], consensus._agreed
 
-    def forgetful_sweep(shards, previous, problem, number):
-        sweeps.append(problem.n_shards)
-        if number == 3:
+    def agreed_after_a_loss(shards, states, problem):
+        sweeps.append(problem.tree.n_shards)
+        if len(sweeps) == 3:
             shards.unpersist(blocking=True)
-        return sweep(shards, previous, problem, number)
+        return agreed(shards, states, problem)
 
-    monkeypatch.setattr(consensus, "_sweep", forgetful_sweep)
+    monkeypatch.setattr(consensus, "_agreed", agreed_after_a_loss)
     examples = noisy_examples(300)
     settings = SvmSettings(cost=8, bias=2, shard_entries=600)
     model = train_one_vs_rest(examples_table(shuffling_spark, examples), settings)
@@ -93,13 +95,66 @@ def test_no_task_holds_all_rows_and_copies_do_not_unbalance_the_shards(spark, da
     examples = load_table(spark, data_dir, "examples").where("label IS NOT NULL")
     extent = profile(examples)
     copies = examples.limit(1).select("*", F.explode(F.array_repeat(F.lit(0), extent.n_rows)))
-    problem = consensus._lay_out(examples, (1,), extent, SvmSettings())
-    dealt = consensus._deal(examples.union(copies.drop("col")), problem.n_shards)
-    held = dealt.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("copies")).collect()
+    trials = [Trial((1,), 1.0)]
+    n_shards = consensus._problem(spark, trials, extent, SvmSettings()).tree.n_shards
+    dealt = consensus._deal(examples.union(copies.drop("col")), trials, n_shards)
+    by_task = dealt.groupBy(F.spark_partition_id())
+    held = by_task.agg(F.count("*"), F.expr("sum(copies[0])")).collect()
     assert sum(n_examples for *_, n_examples in held) == 2 * extent.n_rows
     assert max(n_rows for _, n_rows, _ in held) < 0.65 * extent.n_rows
 
 
+def test_a_tall_tree_with_many_blocks_reaches_the_optimum_and_can_start_from_it(spark, monkeypatch):
+    monkeypatch.setattr(problem, "FAN_IN", 2)
+    monkeypatch.setattr(problem, "WEIGHTS_PER_BLOCK", 100)
+    examples, trials = labeled(noisy_examples(60)), [Trial((1,), 1.0)]
+    table = examples_table(spark, examples).withColumn("forces", F.expr("array(double(NULL))"))
+    extent, settings = profile(table), SvmSettings(tolerance=0.02, shard_entries=70)
+    with consensus.solve(table, trials, extent, settings) as solution:
+        weights, supports = solution.weights(), solution.supports(safe_margin=1e9)
+    assert solution.problem.tree == (5, 1, 2, (0, 1, 2, 2))
+    found = {idx: weight for *_, idx, weight in weights.collect()}
+    assert objective(found, examples, 1, 1) <= 1.02 * ExactSvm(examples, 1).minimum[1]
+
+    known = table.drop("forces").join(supports.selectExpr("id", "array(coefficient) forces"), "id")
+    with consensus.solve(known, trials, extent, settings, weights) as again:
+        assert again.n_sweeps == 1 < solution.n_sweeps
+
+
+def test_a_sweep_shuffles_only_its_messages(spark, monkeypatch):
+    plans = []
+
+    def planned(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return Generation(rows)
+
+    monkeypatch.setattr(consensus, "Generation", planned)
+    train_binary(examples_table(spark, noisy_examples(30)), 1)
+    assert len(plans) > 3 and not any("ENSURE_REQUIREMENTS" in plan for plan in plans[1:])
+
+
+def test_validation_runs_share_one_packing_and_never_train_on_their_test_rows(spark, monkeypatch):
+    packings, pack = [], consensus._pack
+    monkeypatch.setattr(consensus, "_pack", lambda *given: packings.append(1) or pack(*given))
+    # Each of these classes has one row, which only a leak could get right.
+    examples = labeled(noisy_examples(120)) + [(200 + n, 10 + n, {500 + n: 3.0}) for n in range(12)]
+    runs = rows(validation.repeated_holdout(examples_table(spark, examples), 5, 3, threshold=-9))
+    assert len(packings) == 1
+    for run_no, n_train, n_test, accuracy, _ in runs:
+        train, test = split(examples, run_no)
+        assert (n_train, n_test) == (len(train), len(test))
+        assert accuracy == pytest.approx(ExactSvm(train, 1).accuracy(test), abs=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("examples", "fold", "expected"),
+    [([], 5, (0, 0, None)), (OPPOSITES, 1, (0, 2, 0)), (OPPOSITES, 10**6, (2, 0, None))],
+)
+def test_validation_with_an_empty_side(spark, examples, fold, expected):
+    runs = validation.repeated_holdout(examples_table(spark, examples), fold, 1, threshold=0)
+    assert rows(runs) == [(1, *expected, None)]
+
+
 def test_an_unproven_fit_fails_and_leaves_no_model(spark, tmp_path):
     data = text_file(tmp_path / "data", ["1\t1 1:1", "2\t2 1:-1"])
     with pytest.raises(consensus.NotConverged, match="relative gap"):
