@@ -1,6 +1,7 @@
 """Walking through Arrow batches inside a task, a bounded amount at a time."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,3 +50,37 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     padded[1:-1] = flags
     edges = np.flatnonzero(padded[1:] != padded[:-1])
     return edges[::2], edges[1::2]
+
+
+class Words(NamedTuple):
+    """The words of some texts in order: the row of each, and its place in the ``vocabulary``."""
+
+    rows: np.ndarray
+    codes: np.ndarray
+    vocabulary: pa.LargeBinaryArray
+
+    def tallies(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of row and code, and how often each occurs."""
+        pairs, counts = np.unique_counts(self.rows << 32 | self.codes)
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def split_words(texts: pa.Array, fold: bytes) -> Words:
+    """Translate each byte by ``fold``, and cut the texts wherever that gives 0."""
+    folded, starts, stops, counts = _word_runs(texts, fold)
+    offsets, letters = np.append(0, np.cumsum(stops - starts)), folded[folded != 0]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
+    coded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    return Words(np.arange(len(texts)).repeat(counts), coded.indices.to_numpy(), coded.dictionary)
+
+
+def count_words(texts: pa.Array, fold: bytes) -> np.ndarray:
+    """How many words ``split_words`` finds in each text."""
+    return _word_runs(texts, fold)[-1]
+
+
+def _word_runs(texts: pa.Array, fold: bytes) -> tuple[np.ndarray, ...]:
+    data, bounds = raw_buffers(as_bytes(texts))
+    folded = np.insert(np.frombuffer(data.tobytes().translate(fold), np.uint8), bounds[1:], 0)
+    starts, stops = runs(folded != 0)
+    return folded, starts, stops, np.diff(np.searchsorted(starts, bounds + np.arange(len(bounds))))
