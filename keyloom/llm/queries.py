@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.bounded import small_table
-from keyloom.llm import toxicity
+from keyloom.llm import quality, toxicity
 from keyloom.llm.decontamination import find_contamination
 from keyloom.llm.language import identify_languages, train_language_model
 from keyloom.llm.license_notices import common_notices
@@ -20,8 +20,11 @@ from keyloom.llm.neighbours import nearest_neighbours
 from keyloom.llm.packing import pack_documents
 from keyloom.llm.pii import pseudonymise
 from keyloom.llm.repeats import remove_repeats
+from keyloom.llm.search import build_index, search
 from keyloom.llm.simhash import near_duplicates
+from keyloom.llm.text_statistics import describe_texts
 from keyloom.llm.urls import judge_urls
+from keyloom.storage import ScratchTable
 
 log = logging.getLogger(__name__)
 
@@ -188,3 +191,47 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with pseudonyms in place of its personal data."""
     rewritten = pseudonymise(load(spark, data_dir, "documents"), pseudonym_secret(spark))
     return rewritten.withColumn("kinds", F.array_join("kinds", ","))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the labels of one fold in five."""
+    described = ScratchTable(describe_texts(load(spark, data_dir, "documents")), "statistics").rows
+    held_out = fold(5) == 0
+    model = quality.train_quality(described, load(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int")
+    return quality.score_quality(described, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    index = build_index(load(spark, data_dir, "documents"))
+    return search(index, load(spark, data_dir, "benchmark"), k=50)
+
+
+BEST_DOCUMENTS_SQL = r"""
+WITH terms AS (
+    SELECT side, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT 'document' AS side, doc_id AS id, text FROM documents
+          UNION ALL SELECT 'item', item_id, text FROM benchmark)
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE side = 'document' GROUP BY id, term
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_documents // n_terms)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE side = 'item')
+    JOIN postings USING (term), totals GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
