@@ -3,8 +3,11 @@
 * ``simhash``, ``repeats``: near-duplicate documents and repeated lines or passages.
 * ``decontamination``, ``licenses``, ``urls``: benchmark text, license notices and blocked sites.
 * ``toxicity``, ``language``: classifiers over character n-grams.
+* ``quality``, ``text_statistics``: a kernel classifier over the make-up of texts.
 * ``pii``: format-preserving pseudonyms for personal data.
 * ``neighbours``: nearest neighbours among embeddings.
+* ``search``: ranked lexical search.
+* ``manifest``: a Merkle tree over all rows, with a proof for each.
 * ``packing``: token sequences of a fixed length.
 * ``queries``: each of these applied to a folder of standard tables.
 
