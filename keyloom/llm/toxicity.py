@@ -1,8 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams that are scaled by their naive
 Bayes log-count ratios (Wang and Manning, 2012).
 
-Counting and fitting are Spark jobs over a bounded sample of the labeled documents. The model has a
-bounded number of features, and scores whole texts where they are read.
+Counting and fitting are Spark jobs over a bounded sample of the labeled documents. The model has at
+most one weight per hash bucket, and scores whole texts where they are read.
 """
 
 import math
@@ -35,7 +35,9 @@ _USUAL_LENGTH = 5000
 _ADDED_LENGTH = 1000
 # The bounded sample's gradient is quick to compute. So few tasks sum it without a further stage.
 _FIT_TASKS = 4
-_FIT_STEPS = 25
+# The fit ends when its objective has stopped changing by this share, and fails after so many steps.
+_FIT_TOLERANCE = 1e-7
+_MAX_FIT_STEPS = 2000
 
 _EXAMPLES = StructType().add("label", "integer").add("features", VectorUDT())
 _ARROW_EXAMPLES = to_arrow_schema(_EXAMPLES)
@@ -79,39 +81,46 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 1 << 15,
     cost: float = 0.02,
     ngrams: Ngrams = NGRAMS,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks with ``doc_id`` and ``toxic``, 0 or 1.
 
     At most ``max_examples`` labeled ids are used, chosen by hash, each with its whole text. Copies
-    of a text count once, and are toxic if any of them is. Null ids and labels are ignored. Of the
-    n-grams that are significantly tied to a class, the ``max_features`` strongest are kept. Where
-    none is, as with one class or no rows, every score is the smoothed share of toxic examples.
+    of a text count once, and are toxic if any of them is. Null ids and labels are ignored. Every
+    n-gram that is significantly tied to a class is a feature. Where none is, as with one class or
+    no rows, every score is the smoothed share of toxic examples but at most 0.5: a model that can
+    tell nothing apart rejects nothing.
 
     Both classes weigh the same in the fit, so the scores do not sink with the share of toxic texts
     among the labeled ones, and a threshold keeps its meaning from one set of labels to the next.
     """
     examples = checkpoint(_sample(documents, labels, max_examples))
     [(n_examples, n_toxic)] = examples.selectExpr("count(*)", "count_if(label = 1)").collect()
-    features = _telling_ngrams(examples, ngrams, max_features)
+    features = _telling_ngrams(examples, ngrams)
     if not len(features.buckets):
         odds = (n_toxic + 1) / (n_examples - n_toxic + 1)
-        return ToxicityModel(features, np.empty(0), math.log(odds))
+        return ToxicityModel(features, np.empty(0), math.log(min(odds, 1)))
     vectors = checkpoint(examples.mapInArrow(partial(_vectorize, features), _EXAMPLES))
     class_size = F.when(F.col("label") == 1, n_toxic).otherwise(n_examples - n_toxic)
     fitted = LogisticRegression(
         weightCol="weight",
         regParam=1 / (cost * n_examples),
         standardization=False,
-        maxIter=_FIT_STEPS,
+        tol=_FIT_TOLERANCE,
+        maxIter=_MAX_FIT_STEPS,
     ).fit(vectors.withColumn("weight", n_examples / (2 * class_size)).coalesce(_FIT_TASKS))
+    if fitted.summary.totalIterations >= _MAX_FIT_STEPS:
+        raise RuntimeError(f"the fit has not converged after {_MAX_FIT_STEPS} steps")
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """How likely a whole text is toxic, from even odds. A null or empty one has no features."""
+    """How likely a whole text is toxic, from even odds. A null or empty one has no features.
+
+    The score goes by how dense the evidence is, so a very long text with one toxic sentence counts
+    as clean. To find such passages, score its paragraphs.
+    """
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
@@ -148,8 +157,8 @@ def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataF
     return distinct.repartition(documents.sparkSession.sparkContext.defaultParallelism)
 
 
-def _telling_ngrams(examples: DataFrame, ngrams: Ngrams, max_features: int) -> Features:
-    """Count the examples of each class that hold each n-gram, and keep the most one-sided."""
+def _telling_ngrams(examples: DataFrame, ngrams: Ngrams) -> Features:
+    """Count the examples of each class that hold each n-gram, and keep the one-sided ones."""
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * ngrams.n_buckets, np.int32)
@@ -176,8 +185,8 @@ def _telling_ngrams(examples: DataFrame, ngrams: Ngrams, max_features: int) -> F
     )
     # One pseudo-count is split as the classes are, so an unseen n-gram has a ratio of 0.
     ratio = F.log1p(toxic / share) - F.log1p(clean / (1 - share))
-    strongest = counts.where(evidence > _MIN_EVIDENCE).orderBy(evidence.desc(), "bucket")
-    buckets, ratios = strongest.limit(max_features).select("bucket", ratio).toArrow().columns
+    telling = counts.where(evidence > _MIN_EVIDENCE).select("bucket", ratio)
+    buckets, ratios = telling.toArrow().sort_by("bucket").columns
     return Features(ngrams, buckets.to_numpy(), ratios.to_numpy())
 
 
