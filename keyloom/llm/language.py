@@ -28,7 +28,7 @@ _LETTER = r"\p{L}"
 # This many characters and the rest of the last word, within reason.
 _PASSAGE_CHARACTERS = 48
 _PASSAGE = rf"(?s).{{1,{_PASSAGE_CHARACTERS}}}\S{{0,24}}"
-_CALIBRATION_SHARE = 0.1
+_HELD_BACK_EVERY = 10
 _BATCH = 64
 # Steps per example. An embedding gets only its n-gram's share of a gradient, so it needs more.
 _EMBEDDING_RATE = 20.0
@@ -66,15 +66,17 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of documents.
 
-    All texts are cut into short passages, of which at most ``max_passages`` distinct ones are drawn
-    by hash, about equally for each language. Rows without a language or a letter are ignored; if
-    none remains, the model knows no language. The threshold rejects the share ``false_rejections``
-    of the correctly identified held-back passages, and anything not more likely than all the rest.
+    All texts are cut into short passages, and each language gives an equal share of
+    ``max_passages``: its distinct ones with the smallest hashes. Copies change nothing. Rows
+    without a language or a letter are ignored; if none remains, the model knows no language.
+
+    The threshold rejects the share ``false_rejections`` of the correctly identified held-back
+    passages, and anything not more likely than all the rest.
     """
     sample = _sample(documents, max_passages)
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
     passages = sample["passage"].combine_chunks()
-    held = int(_CALIBRATION_SHARE * len(labels))
+    held = sum(sample["is_held"].to_pylist())
     shape = ngrams.n_buckets, dimensions, len(languages)
     weights = _descend(passages[held:], labels[held:], ngrams, shape, epochs)
     model = LanguageModel(tuple(languages.tolist()), ngrams, *weights, threshold=0.5)
@@ -108,17 +110,27 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(documents: DataFrame, max_passages: int) -> pa.Table:
-    """``(lang, passage)`` in a random order that depends on nothing but these two."""
-    labeled = spread(documents).select("lang", "text").dropna()
-    sizes = labeled.groupBy("lang").agg(F.sum(F.ceil(F.length("text") / _PASSAGE_CHARACTERS)))
-    counts = collect_bounded(sizes, MAX_LANGUAGES, "languages")
-    shares = [(lang, max_passages / len(counts) / max(count, 1)) for lang, count in counts]
-    quotas = small_table(documents.sparkSession, shares, "lang string, share double")
+    """``(lang, passage, is_held)`` in a random order that depends on nothing but the first two.
+
+    The passages that are held back come first. A language's first few are never among them.
+    """
     passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
-    passages = labeled.join(F.broadcast(quotas), "lang").select("lang", "share", passage)
-    drawn = passages.where(F.pmod(F.xxhash64("passage"), 2**53) < F.col("share") * 2**53)
-    distinct = drawn.where(F.col("passage").rlike(_LETTER)).select("lang", "passage").distinct()
-    return distinct.orderBy(F.xxhash64("lang", "passage")).limit(max_passages).toArrow()
+    cut = spread(documents).select("lang", "text").dropna().select("lang", passage)
+    passages = cut.where(F.col("passage").rlike(_LETTER))
+    passages = passages.withColumn("lot", F.pmod(F.xxhash64("passage"), 2**53) / 2**53)
+    sizes = passages.groupBy("lang").agg(F.approx_count_distinct("lot"))
+    counts = collect_bounded(sizes, MAX_LANGUAGES, "languages")
+    quota = max(max_passages // max(len(counts), 1), 1)
+
+    # Only passages whose lot may be among the smallest are shuffled, with a wide margin for error.
+    limits = [(lang, (1.5 * quota + 50) / max(count, 1)) for lang, count in counts]
+    limits = small_table(documents.sparkSession, limits, "lang string, limit double")
+    drawn = passages.join(F.broadcast(limits), "lang").where("lot < limit").distinct()
+    ranked = drawn.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY lot, passage) n")
+    chosen = ranked.where(f"n <= {quota}").selectExpr(
+        "lang", "passage", f"n % {_HELD_BACK_EVERY} = 0 AS is_held", "xxhash64(lang, passage) turn"
+    )
+    return chosen.toArrow().sort_by([("is_held", "descending"), ("turn", "ascending")])
 
 
 def _descend(

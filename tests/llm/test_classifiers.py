@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import functions as F
 
 from keyloom.bounded import small_table
-from keyloom.llm import queries
+from keyloom.llm import queries, toxicity
 from keyloom.llm.language import identify_languages, train_language_model
 from keyloom.llm.ngrams import Ngrams
 from keyloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
@@ -72,13 +72,58 @@ def test_toxicity_of_odd_rows(spark, toxicity_model):
     assert rows(score_toxicity(documents.limit(0), toxicity_model)) == []
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25)])
-def test_without_two_classes_every_score_is_the_smoothed_share(spark, labels, score):
+@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([0, 0], 0.25), ([1, 1], 0.5)])
+def test_without_two_classes_every_score_is_the_smoothed_share_up_to_a_half(spark, labels, score):
     documents = corpus(spark, [(1, "some text"), (2, "other text")])
-    model = train_toxicity(documents, labels_table(spark, labels))
+    model = train_toxicity(documents, labels_table(spark, list(enumerate(labels, 1))))
     assert rows(score_toxicity(documents, model)) == [(1, score), (2, score)]
 
 
+def plain_buckets(text: str, ngrams: Ngrams) -> Counter:
+    found = Counter()
+    for word in text.lower().split():
+        points = [0, *map(ord, word), 0]
+        for start in range(len(points)):
+            state = 1
+            for length, point in enumerate(points[start : start + ngrams.longest], start=1):
+                state = ((state ^ state >> 32) + point) * 0x9E3779B97F4A7C15 % 2**64
+                if length >= ngrams.shortest:
+                    found[state >> 64 - ngrams.bits] += 1
+    return found
+
+
+def test_toxicity_equals_a_plain_converged_fit(spark):
+    truth = np.array([n % 3 == 0 for n in range(150)])
+    insults = [prose(1, n % 4, "xyz") * int(truth[n] != (n % 20 == 0)) for n in range(150)]
+    texts = [f"{prose(10 + n % 30, n, 'abcd')} {insult}" for n, insult in enumerate(insults)]
+    documents = corpus(spark, enumerate(texts))
+    model = train_toxicity(documents, labels_table(spark, list(enumerate(map(int, truth)))))
+
+    counted = [plain_buckets(text, toxicity.NGRAMS) for text in texts]
+    counts = np.array([[it[bucket] for bucket in model.features.buckets] for it in counted])
+    share = np.average(truth, weights=list(map(len, counted)))
+    toxic, clean = (np.count_nonzero(counts[side], axis=0) for side in (truth, ~truth))
+    ratios = np.log((1 + toxic / share) / (1 + clean / (1 - share)))
+    rates = counts * [[5000 / (1000 + it.total())] for it in counted]
+    inputs = np.column_stack([np.sqrt(rates) * ratios, np.ones(150)])
+    costs, penalty = 0.02 * np.where(truth, 1.5, 0.75), np.append(np.ones(len(ratios)), 0)
+    weights = np.zeros(len(penalty))
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-inputs @ weights))
+        curvature = inputs.T * (costs * chances * (1 - chances)) @ inputs + np.diag(penalty)
+        slope = inputs.T @ (costs * (chances - truth)) + penalty * weights
+        weights -= np.linalg.solve(curvature, slope)
+    found = [score for _, score in rows(score_toxicity(documents, model))]
+    assert len(ratios) > 20 and found == pytest.approx(chances, abs=1e-3)
+
+
+def test_an_unfinished_toxicity_fit_fails(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_MAX_FIT_STEPS", 2)
+    documents = corpus(spark, [(n, f"{prose(5, n)} {INSULT * (n % 2)}") for n in range(60)])
+    with pytest.raises(RuntimeError, match="not converged"):
+        train_toxicity(documents, labels_table(spark, [(n, n % 2) for n in range(60)]))
+
+
 def test_the_toxicity_query_on_held_out_labels(spark, larger_dir):
     truth = {row["doc_id"]: row["toxic"] for row in brute_force.table(larger_dir, "labels")}
     found = queries.toxicity_scores(spark, larger_dir).collect()
@@ -104,6 +149,28 @@ def test_unseen_texts_get_their_language(spark, language_model):
     assert all(score > 0.9 and not rejected for *_, score, rejected in found[1::2])
 
 
+def test_language_scores_equal_a_plain_mean_of_embeddings(spark, language_model):
+    texts = [prose(3, n, "cdefghij") for n in range(20)]
+    found = rows(identify_languages(corpus(spark, enumerate(texts)), language_model))
+    for text, (_, lang, score, _) in zip(texts, found, strict=True):
+        buckets = list(plain_buckets(text, language_model.ngrams).elements())
+        odds = np.exp(language_model.embeddings[buckets].mean(axis=0) @ language_model.output)
+        assert lang == language_model.languages[odds.argmax()]
+        assert score == pytest.approx(odds.max() / odds.sum(), abs=1e-4)
+    undecided = language_model._replace(output=0 * language_model.output)
+    assert rows(identify_languages(corpus(spark, [(1, "αβγ")]), undecided))[0][1] == "aa"
+
+
+def test_a_language_that_consists_of_copies_is_learned(spark):
+    texts = {"aa": prose(60, 1, ALPHABETS["aa"]), "cc": prose(600, 1, ALPHABETS["cc"])}
+    copies = spark.range(200_000).select(F.lit("aa"), F.lit(texts["aa"]))
+    once = small_table(spark, list(texts.items()), "lang string, text string")
+    model = train_language_model(once.union(copies))
+    probes = corpus(spark, enumerate(texts.values()))
+    assert [lang for _, lang, *_ in rows(identify_languages(probes, model))] == list(texts)
+    assert np.array_equal(model.embeddings, train_language_model(once).embeddings)
+
+
 def test_unknown_scripts_are_rejected_and_no_letters_are_undetermined(spark, language_model):
     documents = [(None, None), (1, ""), (1, "4 + 4 = 8 😀"), (2, prose(50, 1, "абвгдежз"))]
     table = with_clashing_columns(corpus(spark, documents))
