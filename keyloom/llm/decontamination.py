@@ -1,30 +1,29 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton.
 
-Both sides are normalised to lower-case words between single spaces. Every run of ``window_words``
-words of a benchmark item is a pattern, and one automaton finds all patterns in a single scan of
-each text. Matches are mapped back to offsets in the original text. The corpus is not shuffled.
+Both sides are normalised to lower-case words, which are the automaton's symbols. Every run of
+``window_words`` words of a benchmark item is a pattern, and one automaton finds all patterns in a
+single scan of each text. Matches are mapped back to offsets in the original text. The corpus is
+not shuffled.
 """
 
-import math
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from keyloom.llm.batches import each_text, runs
 from keyloom.llm.corpus import boxed, spread, texts_of, unboxed
-from keyloom.operators.lookup import lookup, table_bytes
-from keyloom.storage import checkpoint
+from keyloom.operators.lookup import row_bytes
+from keyloom.storage import observed_checkpoint
 
-# An automaton takes up to twenty times the size of its patterns in each Python worker.
-AUTOMATON_BYTES = 16 << 20
+# The automaton takes about sixty times the size of the benchmark in each Python worker.
+BENCHMARK_BYTES = 32 << 20
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "n_words", "start", "end")])
 _FINDING = pa.struct(
@@ -36,18 +35,22 @@ _FOLD = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256)).
 
 
 class _Patterns(NamedTuple):
-    """An automaton that reports pattern numbers, and each pattern's word count and items."""
+    """An automaton that reports pattern numbers, and each pattern's word count and items.
 
+    ``symbols`` numbers the benchmark's words from 1; any other word is 0.
+    """
+
+    symbols: dict[bytes, int]
     automaton: ahocorasick.Automaton
     n_words: np.ndarray
-    item_ids: list[list[str]]
+    item_ids: list[list[str | None]]
 
 
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     window_words: int = 10,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    benchmark_bytes: int = BENCHMARK_BYTES,
 ) -> DataFrame:
     """``(doc_id, n_words, n_hit, item_ids, spans)`` for every row of the corpus.
 
@@ -60,11 +63,12 @@ def find_contamination(
     ``first_word``, ``n_words`` and the character offsets ``start`` and ``end``, all from 0.
 
     A null or empty text has no words, on either side. An item without an id hits words but is not
-    listed. Repeated documents each get their row; repeated items count once. Patterns beyond
-    ``automaton_bytes`` take further scans, with the same result.
+    listed. Repeated documents each get their row; repeated items count once. A text of any length
+    is scanned whole. No documents give no rows, and no items no hits. A benchmark beyond
+    ``benchmark_bytes`` is refused; raise the limit if the workers have the memory for it.
     """
-    rows = texts_of(documents)
-    scanned = _with_findings(rows, benchmark, window_words, automaton_bytes)
+    found = _scan(benchmark, window_words, benchmark_bytes)
+    scanned = texts_of(documents).withColumn("found", found)
     n_hit = "aggregate(found.spans, 0L, (total, span) -> total + span.n_words) AS n_hit"
     return scanned.selectExpr("doc_id", "found.n_words", n_hit, "found.item_ids", "found.spans")
 
@@ -73,97 +77,70 @@ def drop_contaminated(
     documents: DataFrame,
     benchmark: DataFrame,
     window_words: int = 10,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    benchmark_bytes: int = BENCHMARK_BYTES,
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
     rows = boxed(spread(documents), F.col("text"))
-    scanned = _with_findings(rows, benchmark, window_words, automaton_bytes)
-    return unboxed(scanned.where("size(found.spans) = 0"))
+    found = _scan(benchmark, window_words, benchmark_bytes)
+    return unboxed(rows.where(F.size(found["spans"]) == 0))
 
 
-def _with_findings(
-    rows: DataFrame, benchmark: DataFrame, window_words: int, automaton_bytes: int
-) -> DataFrame:
-    """Add ``found``. Between scans, only the findings of contaminated texts are stored."""
-    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    scanned = None
-    for patterns in _automata(benchmark, window_words, automaton_bytes):
-        if scanned is None:
-            pending = rows.withColumn("found", F.lit(None).cast(from_arrow_type(_FINDING)))
-        else:
-            hits = scanned.where("size(found.spans) > 0").select("digest", "found").distinct()
-            pending = lookup(rows, checkpoint(hits), ["digest"], "left")
-        shared = rows.sparkSession.sparkContext.broadcast(tuple(patterns))
-        scanned = pending.withColumn("found", _scan(shared))
-    return scanned
-
-
-def _automata(benchmark: DataFrame, window_words: int, limit: int) -> Iterator[_Patterns]:
-    """The benchmark's windows in as few automata as the limit allows; at least one."""
+def _scan(benchmark: DataFrame, window_words: int, limit: int) -> Column:
+    """What the benchmark's windows find in ``text``."""
+    patterns = tuple(_patterns(benchmark, window_words, limit))
+    shared = benchmark.sparkSession.sparkContext.broadcast(patterns)
+
+    @F.arrow_udf(from_arrow_type(_FINDING))
+    def scan_for_windows(texts: pa.Array) -> pa.Array:
+        known = _Patterns(*shared.value)
+        return pa.array([_finding(known, text) for text in each_text(texts)], _FINDING)
+
+    return scan_for_windows("text")
+
+
+def _patterns(benchmark: DataFrame, window_words: int, limit: int) -> _Patterns:
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-
-    @F.arrow_udf("array<binary>")
-    def windows_of(texts: pa.Array) -> pa.Array:
-        cut = [_windows(text, window_words) for text in each_text(texts)]
-        return pa.array(cut, pa.list_(pa.binary()))
-
-    windows = checkpoint(
-        benchmark.select("item_id", F.explode(windows_of("text")).alias("pattern"))
-        .groupBy("pattern")
-        .agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids"))
-    )
-    n_automata = max(1, math.ceil(table_bytes(windows) / limit))
-    for share in range(n_automata):
-        chosen = windows.where(F.pmod(F.xxhash64("pattern"), n_automata) == share).collect()
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, row in enumerate(chosen):
-            automaton.add_word(row.pattern.decode("latin-1"), number)
-        automaton.make_automaton()
-        n_words = np.array([row.pattern.count(b" ") - 1 for row in chosen], np.int64)
-        yield _Patterns(automaton, n_words, [row.item_ids for row in chosen])
-
-
-def _windows(text: bytes, window_words: int) -> list[bytes]:
-    words = _normalised(text).split()
+    items = benchmark.selectExpr("string(item_id)", "binary(text)").dropna(subset="text").distinct()
+    items, seen = observed_checkpoint(items, size=F.zeroifnull(F.sum(row_bytes(items))))
+    if seen["size"] > limit:
+        raise ValueError(f"the benchmark has {seen['size']} bytes, but the limit is {limit}")
+
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    symbols, n_words, item_ids = {}, [], []
+    for item_id, text in items.collect():
+        words = tuple(symbols.setdefault(word, len(symbols) + 1) for word in _words(bytes(text)))
+        for window in _windows(words, window_words):
+            number = automaton.get(window, len(n_words))
+            if number == len(n_words):
+                automaton.add_word(window, number)
+                n_words.append(len(window))
+                item_ids.append([])
+            item_ids[number].append(item_id)
+    automaton.make_automaton()
+    return _Patterns(symbols, automaton, np.array(n_words, np.int64), item_ids)
+
+
+def _words(text: bytes) -> list[bytes]:
+    return text.translate(_FOLD).split()
+
+
+def _windows(words: tuple, window_words: int) -> Iterator[tuple]:
     starts = range(max(len(words) - window_words, 0) + 1) if words else ()
-    return [b" %b " % b" ".join(words[start : start + window_words]) for start in starts]
+    return (words[start : start + window_words] for start in starts)
 
 
-def _normalised(text: bytes) -> bytes:
-    """The words with one space before, between and after them, so patterns match whole words."""
-    spaced = b" %b " % text.translate(_FOLD)
-    while b"  " in spaced:
-        spaced = spaced.replace(b"  ", b" ")
-    return spaced
+def _finding(patterns: _Patterns, text: bytes) -> dict:
+    words = tuple(map(patterns.symbols.get, _words(text), repeat(0)))
+    matches = patterns.automaton.iter(words) if patterns.symbols and words else ()
+    lasts, numbers = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+    if not len(lasts):
+        return {"n_words": len(words), "item_ids": [], "spans": []}
 
-
-def _scan(shared: Broadcast) -> Column:
-    @F.arrow_udf(from_arrow_type(_FINDING))
-    def scan_for_windows(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        patterns, pairs = _Patterns(*shared.value), zip(each_text(texts), earlier.to_pylist())
-        return pa.array([_finding(patterns, *pair) for pair in pairs], _FINDING)
-
-    return scan_for_windows("text", "found")
-
-
-def _finding(patterns: _Patterns, text: bytes, earlier: dict | None) -> dict:
-    """What the patterns find in one text, together with what ``earlier`` scans found there."""
-    normal = _normalised(text)
-    found = earlier or {"n_words": normal.count(b" ") - 1, "item_ids": [], "spans": []}
-    matches = patterns.automaton.iter(normal.decode("latin-1")) if patterns.item_ids else ()
-    ends, numbers = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-    if not len(ends):
-        return found
-
-    spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == _SPACE)
-    stops = np.searchsorted(spaces, ends)
-    opened = np.bincount(stops - patterns.n_words[numbers], minlength=len(spaces))
-    hit = np.cumsum(opened - np.bincount(stops, minlength=len(spaces))) > 0
-    for span in found["spans"]:
-        hit[span["first_word"] : span["first_word"] + span["n_words"]] = True
-    items = set(found["item_ids"]).union(*(patterns.item_ids[n] for n in np.unique(numbers)))
-    return {"n_words": found["n_words"], "item_ids": sorted(items), "spans": _spans(text, hit)}
+    opened = np.bincount(lasts + 1 - patterns.n_words[numbers], minlength=len(words) + 1)
+    hit = np.cumsum(opened - np.bincount(lasts + 1, minlength=len(words) + 1)) > 0
+    items = set().union(*(patterns.item_ids[number] for number in np.unique(numbers))) - {None}
+    return {"n_words": len(words), "item_ids": sorted(items), "spans": _spans(text, hit)}
 
 
 def _spans(text: bytes, hit: np.ndarray) -> list[tuple]:

@@ -1,4 +1,6 @@
-"""Benchmark windows against SQL and worked examples."""
+"""Benchmark windows against SQL, a plain search and worked examples."""
+
+import re
 
 import pytest
 
@@ -23,11 +25,36 @@ def test_the_query_equals_its_sql(spark, data_dir):
     assert_same_table(queries.benchmark_contamination(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 250])
-def test_hits_are_located_in_the_original_text(spark, automaton_bytes):
+def test_the_automaton_equals_a_plain_search(spark):
+    def words(text: str) -> list[bytes]:
+        return re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
+
+    items = [(n % 25, prose(1 + n % 7, n, "aÉ")) for n in range(30)] + [(99, prose(70_000, 1))]
+    documents = [(n, prose(300, n % 20, "aAÉ-" if n % 3 else "aÉ")) for n in range(40)]
+    documents.append((40, items[-1][1][-100:]))
+    owners = {}
+    for item_id, item in ((item_id, words(text)) for item_id, text in items):
+        for at in range(max(len(item) - 2, 1)):
+            owners.setdefault(tuple(item[at : at + 3]), set()).add(str(item_id))
+
+    found = find_contamination(corpus(spark, documents), benchmark(spark, items), window_words=3)
+    for (doc_id, text), row in zip(documents, rows(found.drop("spans")), strict=True):
+        held = words(text)
+        runs = [(at, tuple(held[at : at + n])) for at in range(len(held)) for n in (1, 2, 3)]
+        hit = {at + n for at, run in runs if run in owners for n in range(len(run))}
+        named = sorted({item_id for _, run in runs for item_id in owners.get(run, ())})
+        assert row == (doc_id, len(held), len(hit), named)
+
+
+def test_a_benchmark_beyond_the_limit_is_refused_however_few_its_words(spark):
+    with pytest.raises(ValueError, match="the limit is 1000"):
+        find_contamination(corpus(spark, []), benchmark(spark, [(1, "字" * 400)]), 10, 1000)
+
+
+def test_hits_are_located_in_the_original_text(spark):
     text = "😀 -- WHAT is  one plus\ntwo? Ève threes; [three] no_id"
     documents = with_clashing_columns(corpus(spark, [(1, text), (1, text), (2, "ève one plus")]))
-    found = find_contamination(documents, benchmark(spark), 3, automaton_bytes)
+    found = find_contamination(documents, benchmark(spark), 3)
     spans = [(1, 6, 5, 31), (8, 3, 41, 53)]
     assert rows(found) == [(1, 11, 9, ["10", "9"], spans)] * 2 + [(2, 3, 0, [], [])]
     assert (text[5:31], text[41:53]) == ("WHAT is  one plus\ntwo? Ève", "three] no_id")
