@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.arrays import let
 from keyloom.llm.corpus import boxed, spread, texts_of, unboxed
 from keyloom.llm.feistel import permute
-from keyloom.llm.pii_formats import FORMATS, Format
+from keyloom.llm.pii_formats import FORMATS, Format, separate_cards
 
 
 def pseudonymise(
@@ -24,14 +24,15 @@ def pseudonymise(
 
     ``kinds`` names the format of each replaced value, in order. Look-alikes that fail validation,
     such as a wrong check digit or 30 February, stay as they are. ``inverse`` restores the values,
-    and their spelling too, but for leading zeros and for the abbreviation of a month.
+    and their spelling too, but for leading zeros and for the abbreviation of a month. A card amid
+    further groups of four digits may then be taken to start at another group.
 
     A null text stays null and an empty one empty. Rows are treated one by one, so repeated rows
-    and null ids pass through. A key derived from ``secret`` is part of the query plan; whoever can
-    read the plan can undo the pseudonyms.
+    and null ids pass through, and a text of any length is searched whole. A key derived from
+    ``secret`` is part of the query plan; whoever can read the plan can undo the pseudonyms.
     """
     rewritten = _rewritten(texts_of(documents), secret, formats, inverse)
-    kinds = "array_compact(replaced.kind)"
+    kinds = "array_compact(flatten(replaced).kind)"
     return rewritten.selectExpr("doc_id", "text", f"size({kinds}) n_replaced", f"{kinds} kinds")
 
 
@@ -44,7 +45,7 @@ def with_pseudonyms(
 
 
 def _rewritten(rows: DataFrame, secret: str, formats: Sequence[Format], inverse: bool) -> DataFrame:
-    """Rewrite ``text`` and add ``replaced``: each candidate's new ``value`` and valid ``kind``."""
+    """Rewrite ``text`` and add ``replaced``: the ``value`` and ``kind`` of each match's parts."""
     if not secret or not formats:
         raise ValueError("pseudonyms need a secret and at least one format")
     key = hashlib.sha256(secret.encode()).hexdigest()
@@ -53,9 +54,14 @@ def _rewritten(rows: DataFrame, secret: str, formats: Sequence[Format], inverse:
     # Most texts hold no digit or at sign, which is far cheaper to see than that nothing matches.
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0))
     candidates = found.otherwise(F.array().cast("array<string>"))
-    replaced = F.transform(candidates, lambda value: _replacement(value, key, formats, inverse))
+
+    def replace_parts(match: Column) -> Column:
+        parts = separate_cards(match)
+        return F.transform(parts, lambda value: _replacement(value, key, formats, inverse))
+
+    replaced = F.transform(candidates, replace_parts)
     woven = F.zip_with(
-        F.split(text, pattern), "replaced.value", lambda gap, value: F.concat_ws("", gap, value)
+        F.split(text, pattern), "replaced", lambda gap, parts: F.concat_ws("", gap, parts["value"])
     )
     rewritten = F.when(F.size("replaced") > 0, F.array_join(woven, "")).otherwise(text)
     return rows.withColumn("replaced", replaced).withColumn("text", rewritten)

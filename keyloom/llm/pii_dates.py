@@ -15,21 +15,23 @@ from keyloom.functions.arrays import let
 
 _FIRST_DAY = datetime.date(1900, 1, 1)
 _EARLY_DAYS = 12
-# The early days of 1900 to 2099, and the late days of those years and of the first months of 2100.
+# A day is permuted within its era of about two centuries. Era 0 has the early days of 1900 to 2099,
+# and the late days of those years and of the first months of 2100. These cover 1100 to 9899.
+ERAS = (-4, 39)
 _EARLY_RADICES = [200, 144]
 _LATE_RADICES = [210, 211]
 # The late days before a month fall short of this many per month by less than the drift.
-_LATE_DAYS_PER_MONTH = 365.25 / 12 - _EARLY_DAYS
-_DRIFT = 4
+_LATE_DAYS_PER_MONTH = 365.2425 / 12 - _EARLY_DAYS
+_DRIFT = 6
 
 _MONTHS = "January February March April May June July August September October November December"
 _SHORT_MONTHS = [name[:3] for name in _MONTHS.split()]
-_MONTH = f"(?:{'|'.join([*_MONTHS.split(), *_SHORT_MONTHS])})"
-_NAME = "[A-Z][a-z]+"
-_ORDINAL = r"(?<=\d)(?:st|nd|rd|th)"
+_MONTH = rf"(?i:{'|'.join(_MONTHS.split())}|(?:{'|'.join(_SHORT_MONTHS)}|Sept)\.?)"
+_NAME = "[A-Za-z]{3,}"
+_ORDINAL = r"(?<=\d)(?i:st|nd|rd|th)"
 _DAY = rf"\d{{1,2}}(?:{_ORDINAL})?"
 _IN_FIGURES = r"\d{4}[-./]\d{1,2}[-./]\d{1,2}|\d{1,2}[-./]\d{1,2}[-./]\d{4}"
-_WITH_MONTH_NAME = rf"(?:{_DAY} (?:of )?{_MONTH}|{_MONTH} {_DAY}),? \d{{4}}"
+_WITH_MONTH_NAME = rf"(?:{_DAY} (?i:of )?{_MONTH}|{_MONTH} {_DAY}),? \d{{4}}"
 
 PATTERN = f"{_IN_FIGURES}|{_WITH_MONTH_NAME}"
 
@@ -62,8 +64,9 @@ def day_number(date: Column) -> Column:
 def numbered_day(number: Column, like: Column) -> Column:
     """The day with this ``day_number`` that is of the same kind as the date ``like``."""
     first = F.lit(_FIRST_DAY)
-    early = F.add_months(first, (number / _EARLY_DAYS).cast("int")) + number % _EARLY_DAYS
-    months = ((number + _DRIFT) / _LATE_DAYS_PER_MONTH).cast("int")
+    early = F.add_months(first, F.floor(number / _EARLY_DAYS).cast("int"))
+    early += F.pmod(number, _EARLY_DAYS)
+    months = F.floor((number + _DRIFT) / _LATE_DAYS_PER_MONTH).cast("int")
     # If that is one month too many, the guess lands among the early days of the next month.
     guess = first + (number + _EARLY_DAYS * (months + 1))
     late = let(guess, lambda day: F.when(_is_early(day), day - _EARLY_DAYS).otherwise(day))
@@ -93,15 +96,15 @@ def _spell_figures(value: Column, date: Column) -> Column:
 
 
 def _read_named(value: Column) -> Column:
-    month = F.array_position(F.lit(_SHORT_MONTHS), F.regexp_extract(value, _NAME, 0).substr(1, 3))
+    name = F.initcap(F.regexp_extract(value, _NAME, 0).substr(1, 3))
+    month = F.array_position(F.lit(_SHORT_MONTHS), name)
     year, day = F.substring(value, -4, 4), F.regexp_extract(value, r"\d+", 0)
     return F.concat_ws("-", year, month, day)
 
 
 def _spell_named(value: Column, date: Column) -> Column:
-    """``date`` in the words of ``value``: its order, its ordinal and the length of its month."""
-    name = F.regexp_extract(value, _NAME, 0)
-    is_short = (F.length(name) == 3) & (name != "May")
+    """``date`` in the words of ``value``: its order, ordinal, case and length of month."""
+    is_short = value.rlike(r"(?i)\.|\b(?:sept|(?!may)[a-z]{3})\b")
     month = F.when(is_short, F.date_format(date, "MMM")).otherwise(F.date_format(date, "MMMM"))
     day = F.day(date)
     ordinal = F.when(day.isin(1, 21, 31), "st").when(day.isin(2, 22), "nd")
@@ -111,9 +114,12 @@ def _spell_named(value: Column, date: Column) -> Column:
         r"\d+(?=\D)": day.cast("string"),
         r"\d{4}": F.year(date).cast("string"),
     }
+    spelled = value
     for pattern, part in parts.items():
-        value = F.regexp_replace(value, pattern, part)
-    return value
+        old = F.regexp_extract(value, pattern, 0)
+        cased = F.when(old == F.upper(old), F.upper(part)).when(old == F.lower(old), F.lower(part))
+        spelled = F.regexp_replace(spelled, pattern, cased.otherwise(part))
+    return spelled
 
 
 def _is_early(date: Column) -> Column:

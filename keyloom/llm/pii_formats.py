@@ -76,9 +76,53 @@ def _write_card(value: Column, digits: Column) -> Column:
     return _refilled(value, F.array_append(body, check))
 
 
+def separate_cards(match: Column) -> Column:
+    """A match in parts: itself, unless it has more than four groups of four digits.
+
+    Any four groups in a row of those may be a card. Where valid ones overlap, the first with the
+    leading digit of a major network is taken, or else the first.
+    """
+
+    def in_parts(groups: Column) -> Column:
+        def card_at(place: Column) -> Column:
+            return F.concat(*(F.get(groups, place + n) for n in range(4)))
+
+        def verdict(group: Column, place: Column) -> Column:
+            passes = _luhn_remainder(_digits(card_at(place))) == 0
+            network = F.when(group.rlike("^[3-6]"), "M").otherwise("v")
+            return F.when(passes, network).otherwise(".")
+
+        def parts(mark: Column, place: Column) -> Column:
+            card = F.array(card_at(place).substr(1, 19), card_at(place).substr(20, 1))
+            return F.when(mark == "C", card).otherwise(F.array(F.when(mark != "-", groups[place])))
+
+        verdicts = F.array_join(F.transform(groups, verdict), "")
+        marks = F.split(F.regexp_replace(verdicts, "M...|v[^M]{3}", "C---"), "")
+        return F.flatten(F.transform(marks, parts))
+
+    groups = F.regexp_extract_all(match, F.lit(r"\d{4}.?"), 0)
+    is_run = match.rlike(r"\A\d{4}(?:[ -]\d{4}){4,}+\z")
+    return F.when(is_run, let(groups, in_parts)).otherwise(F.array(match))
+
+
+# The length of a calling code follows from its first digits.
+_COUNTRY_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+# Countries whose national numbers have one usual length, by that length.
+_NATIONAL_DIGITS = {
+    8: "45|47|65|852",
+    9: "27|31|33|34|40|41|48|56|61|351|380|420|421",
+    10: "1|7|30|44|52|57|58|90|91|98",
+}
+_NEXT_DIGIT = r"(?:[ ().-]{0,2}\d)"
+_OF_KNOWN_LENGTH = "|".join(
+    rf"(?:{codes})(?: ?\(\d\))?+{_NEXT_DIGIT}{{{count}}}"
+    for count, codes in _NATIONAL_DIGITS.items()
+)
+
+
 def _read_phone(value: Column) -> Column:
-    digits = _digits(value)
-    count = F.least(F.lit(10), F.size(digits) - value.startswith("+").cast("int"))
+    digits, code = _digits(value), F.regexp_extract(value, rf"^\+({_COUNTRY_CODE}|\d)", 1)
+    count = F.least(F.lit(10), F.size(digits) - F.length(code))
     return _decimal(F.slice(digits, -count, count))
 
 
@@ -109,8 +153,10 @@ def _write_ip(_: Column, digits: Column) -> Column:
 
 def _read_date(value: Column) -> Column:
     def in_digits(number: Column, radices: Column) -> Column:
-        digits = F.array(F.floor(number / radices[1]), number % radices[1])
-        return _number(digits, radices, number.between(0, radices[0] * radices[1] - 1))
+        within = F.pmod(number, radices[0] * radices[1])
+        digits = F.array(F.floor(within / radices[1]), within % radices[1])
+        era = F.floor(number / (radices[0] * radices[1]))
+        return _number(digits, radices, era.between(*pii_dates.ERAS))
 
     def numbered(date: Column) -> Column:
         return let(pii_dates.day_number(date), lambda it: in_digits(it, pii_dates.radices_of(date)))
@@ -120,7 +166,9 @@ def _read_date(value: Column) -> Column:
 
 def _write_date(value: Column, digits: Column) -> Column:
     def stand_in(date: Column) -> Column:
-        number = (digits[0] * pii_dates.radices_of(date)[1] + digits[1]).cast("int")
+        radices = pii_dates.radices_of(date)
+        era = F.floor(pii_dates.day_number(date) / (radices[0] * radices[1]))
+        number = ((era * radices[0] + digits[0]) * radices[1] + digits[1]).cast("int")
         return let(number, lambda it: pii_dates.numbered_day(it, like=date))
 
     return let(let(pii_dates.parse(value), stand_in), lambda date: pii_dates.spell(value, date))
@@ -134,8 +182,21 @@ _ALPHABETS = (
     string.ascii_uppercase,
     "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ",
     "ẞÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞŸ",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+    "АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ",
 )
-_MAILBOX_CHARACTER = r"[\p{IsLatin}0-9._%+-]"
+# The alphabet of any other character is those of its category within its page of code points.
+_CATEGORIES = (r"\p{Ll}", r"\p{Lu}", r"\p{Lo}", r"\p{Nd}")
+_PAGE = 128
+# Thai, Lao, kana and Han are written without spaces, so a name ends where they begin or end.
+_UNSPACED = r"\u0E00-\u0EFF\u3000-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
+_UNSPACED_LETTER = rf"[{_UNSPACED}&&[\p{{L}}\p{{M}}]]"
+_LETTER = rf"[a-zA-Z0-9[\p{{L}}\p{{M}}\p{{Nd}}&&[^{_UNSPACED}]]]"
+_MAILBOX = (
+    f"(?<![{_LETTER}._%+-])[{_LETTER}._%+-]++"
+    f"|(?={_UNSPACED_LETTER})(?<!(?<![0-9A-Za-z]){_UNSPACED_LETTER}){_UNSPACED_LETTER}++"
+)
+_LABEL = f"(?>[{_LETTER}-]++|{_UNSPACED_LETTER}++)"
 
 
 def _mailbox(value: Column) -> Column:
@@ -144,12 +205,19 @@ def _mailbox(value: Column) -> Column:
 
 def _alphabet(character: Column) -> Column:
     fitting = (F.when(F.lit(letters).contains(character), letters) for letters in _ALPHABETS)
-    return F.coalesce(*fitting, character)
+    first = F.ascii(character) - F.ascii(character) % _PAGE
+    points = F.transform(F.sequence(first, first + _PAGE - 1), lambda it: F.lpad(F.hex(it), 8, "0"))
+    page = F.decode(F.unhex(F.array_join(points, "")), "UTF-32")
+    taken = "".join(_ALPHABETS)
+    others = F.coalesce(*(F.when(character.rlike(it), f"[^{it}]|[{taken}]") for it in _CATEGORIES))
+    return F.coalesce(*fitting, F.when(first > 0, F.regexp_replace(page, others, "")), character)
 
 
 def _read_email(value: Column) -> Column:
-    digits = F.transform(_mailbox(value), lambda each: F.instr(_alphabet(each), each) - 1)
-    return _number(digits, F.transform(_mailbox(value), lambda each: F.length(_alphabet(each))))
+    def placed(each: Column) -> Column:
+        return let(_alphabet(each), lambda it: F.struct(F.instr(it, each) - 1, F.length(it)))
+
+    return let(F.transform(_mailbox(value), placed), lambda it: _number(it["col1"], it["col2"]))
 
 
 def _write_email(value: Column, digits: Column) -> Column:
@@ -160,26 +228,29 @@ def _write_email(value: Column, digits: Column) -> Column:
     return F.concat_ws("@", name, F.substring_index(value, "@", -1))
 
 
-# The mailbox name is permuted, and the domain stays.
+# The mailbox name, in any script, is permuted. The domain stays, and is more than figures.
 EMAIL = Format(
     "email",
-    rf"(?<!{_MAILBOX_CHARACTER}){_MAILBOX_CHARACTER}++@(?:[0-9A-Za-z-]++\.){{1,16}}[A-Za-z]{{2,}}",
+    rf"(?:{_MAILBOX})@(?=[0-9.-]*+\p{{L}}){_LABEL}(?:\.{_LABEL})++",
     _read_email,
     _write_email,
 )
+# Four groups of four digits, and any further ones that do not begin a value of another layout.
+_IN_FOURS = r"\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{4}(?![\w@%+]|[./]\w|-(?!\d{4}\b)\w| \d{6}))*+"
 # 13 to 19 digits that pass the Luhn check. The first digit, which names the network, stays.
 CARD = Format(
     "card",
-    _alone(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", "."),
+    _alone(rf"\d{{13,19}}|{_IN_FOURS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}", "."),
     _read_card,
     _write_card,
 )
 # North American numbers with separators, and international ones of 8 to 15 digits after a plus.
-# The last ten digits are permuted, so a number stays linked with and without its country code.
+# Up to ten last digits are permuted, so a number stays linked with and without its country code.
 PHONE = Format(
     "phone",
     _alone(
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ().-]{0,2}\d){7,14}",
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+        rf"|\+(?:{_OF_KNOWN_LENGTH}|[1-9]{_NEXT_DIGIT}{{7,14}})",
         ".-",
     ),
     _read_phone,
