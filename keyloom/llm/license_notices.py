@@ -1,8 +1,14 @@
 """Notices of common licenses, as templates for ``licenses.scan_licenses``."""
 
+import json
+from collections.abc import Iterator
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.llm.licenses import NO_LICENSE
+
 _BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met: Redistributions of source code must "
@@ -43,21 +49,32 @@ _FULL_NOTICES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
-# One-line statements, and the parts of the GNU notices that tell their versions apart.
+# The name and the version of each GNU license, and the notice that they share.
+_GNU = {
+    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+}
+_GNU_NOTICE = (
+    "you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+    "Free Software Foundation, either version {} of the License"
+)
+
+# One-line statements.
 _SHORT_NOTICES = (
     ("AGPL-3.0", "GNU Affero General Public License"),
     ("Apache-2.0", "Apache License, Version 2.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("GPL-2.0", "GNU General Public License, version 2"),
-    ("GPL-2.0", "either version 2 of the License"),
     ("GPL-3.0", "GNU General Public License, version 3"),
-    ("GPL-3.0", "either version 3 of the License"),
-    ("LGPL-2.1", "either version 2.1 of the License"),
     ("LGPL-2.1", "Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "Lesser General Public License, version 3"),
-    ("LicenseRef-Proprietary", "All rights reserved"),
     ("MIT", "under the MIT License"),
     ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    (NO_LICENSE, "All rights reserved"),
 )
 
 _CREATIVE_COMMONS = {
@@ -69,16 +86,25 @@ _CREATIVE_COMMONS = {
     "BY-SA": "Attribution-ShareAlike",
 }
 
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    for (terms, name), version in product(_CREATIVE_COMMONS.items(), ("2.0", "2.5", "3.0", "4.0")):
+        spelled = name if version == "4.0" else name.replace("Derivatives", "Derivs")
+        yield f"CC-{terms}-{version}", f"CC {terms} {version}"
+        yield f"CC-{terms}-{version}", f"Commons {spelled} {version}"
+
+
 NOTICES = (
     *_FULL_NOTICES.items(),
+    *((tag, _GNU_NOTICE.format(*names)) for tag, names in _GNU.items()),
     *_SHORT_NOTICES,
-    *((f"CC-{terms}-4.0", f"CC {terms} 4.0") for terms in _CREATIVE_COMMONS),
-    *((f"CC-{terms}-4.0", f"Commons {name} 4.0") for terms, name in _CREATIVE_COMMONS.items()),
-    *((tag, f"SPDX-License-Identifier: {tag}") for tag in (*_FULL_NOTICES, "GPL-2.0", "GPL-3.0")),
+    *_creative_commons(),
+    *((tag, f"SPDX-License-Identifier: {tag}") for tag in (*_FULL_NOTICES, *_GNU, "CC0-1.0")),
 )
 
 
 def common_notices(spark: SparkSession) -> DataFrame:
     """``(license, text)``: the notices of this module."""
-    rows = (F.struct(F.lit(name), F.lit(text)) for name, text in NOTICES)
-    return spark.sql("SELECT 1").select(F.inline(F.array(*rows))).toDF("license", "text")
+    spelled = json.dumps([{"license": name, "text": text} for name, text in NOTICES])
+    rows = F.from_json(F.lit(spelled), "array<struct<license: string, text: string>>")
+    return spark.sql("SELECT 1").select(F.inline(rows))

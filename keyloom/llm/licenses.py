@@ -10,9 +10,13 @@ row per band is the setting that needs the fewest hashes. Let a text hold ``k``
 of the template and its window together. These ``k`` events exclude one another, so a band collides
 with a probability of at least ``k / (m + w - 1)``, however the shingles are scattered. The number
 of bands follows from that bound for the hardest template.
+
+Related licenses share most of their words, so one notice often matches several templates. Only
+the one that fits it best is reported.
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,8 @@ from keyloom.operators.lookup import table_bytes
 TEMPLATE_BYTES = 32 << 20
 # A notice may take up this many times its template's length, to allow for insertions.
 STRETCH = 2
+# This name is reported only for a document in which no license grants anything.
+NO_LICENSE = "LicenseRef-Proprietary"
 
 _BAND_BYTES = 32
 
@@ -40,17 +46,21 @@ def scan_licenses(
     miss_probability: float = 1e-6,
     template_bytes: int = TEMPLATE_BYTES,
 ) -> DataFrame:
-    """``(doc_id, license, containment)`` for each license that is found in a document.
+    """``(doc_id, license, containment, first_word, n_words)`` for each license in a document.
 
     ``templates`` has ``license`` and ``text``, with any number of wordings per license. A template
     matches where a stretch of a document, up to ``STRETCH`` times its length, holds the share
     ``min_containment`` of its distinct shingles; the chance of missing that is at most
-    ``miss_probability``. ``containment`` is the best exact share that was verified around a window.
-    Words are runs of letters and digits, in any case.
+    ``miss_probability``. Words are runs of letters and digits, in any case, counted from 0.
+
+    A match gives way to one that overlaps it and has a better *fit*: its shingles less the
+    missing and the foreign ones. Of a license's remaining matches, the fullest and then the first
+    is reported, with its exact ``containment``.
 
-    Documents without a match have no row, and that includes null and empty texts. Rows with the
-    same id, or with none, are reported together. Templates that are null or shorter than a shingle
-    never match. Templates beyond ``template_bytes`` take further scans, with the same result.
+    Documents without a match have no row, and that includes null and empty texts. A text of any
+    length is scanned whole. Rows with the same id, or with none, are reported together. Templates
+    that are null or shorter than a shingle never match, and an empty table gives no rows. Templates
+    beyond ``template_bytes`` are broadcast in turns, each with a scan of its own.
     """
     if not 0 < stride <= window or not 0 < min_containment <= 1 or shingle_words < 1:
         raise ValueError("windows must leave no gaps, and sizes and shares must be positive")
@@ -68,18 +78,17 @@ def scan_licenses(
     total_bytes = table_bytes(known) + n_templates * n_bands * _BAND_BYTES
     n_scans = max(1, math.ceil(total_bytes / template_bytes))
 
-    texts = texts_of(documents).select("doc_id", _shingles("text", shingle_words).alias("shingles"))
+    shingles = _shingles("text", shingle_words).alias("shingles")
+    texts = texts_of(documents).select("doc_id", F.xxhash64("text").alias("content"), shingles)
     signatures = _window_signatures(texts, window, stride, n_bands)
     matches = None
     for scan in range(n_scans):
         share = known.where(F.pmod("template", n_scans) == scan)
-        verified = _verified(signatures, share, window, n_bands)
+        verified = _verified(_surroundings(signatures, share, window, n_bands, min_containment))
         matches = verified if matches is None else matches.union(verified)
-    return (
-        matches.where(F.col("containment") >= min_containment)
-        .groupBy("doc_id", "license")
-        .agg(F.max("containment").alias("containment"))
-    )
+    best = _best_fitting(matches.where(F.col("containment") >= min_containment))
+    n_words = f"last - first + {shingle_words} AS n_words"
+    return best.selectExpr("doc_id", "license", "containment", "first AS first_word", n_words)
 
 
 def band_count(collision_chance: float, miss_probability: float) -> int:
@@ -125,12 +134,62 @@ def _window_signatures(texts: DataFrame, window: int, stride: int, n_bands: int)
     return windows.select("*", _bands(n_bands)).withColumn("minhash", F.coalesce(minhash, F.lit(0)))
 
 
-def _verified(signatures: DataFrame, templates: DataFrame, window: int, n_bands: int) -> DataFrame:
-    """The exact containment of a template around each window that it collides with."""
+def _surroundings(
+    signatures: DataFrame, templates: DataFrame, window: int, n_bands: int, min_containment: float
+) -> DataFrame:
+    """The shingles ``around`` the windows that collide with a template, from their ``offset`` on.
+
+    Windows with too little of the template in reach are dropped, and neighbouring ones merged.
+    """
     index = templates.select("template", "wanted", _bands(n_bands)).select(
         "template", F.array_min(F.transform("wanted", _permuted)).alias("minhash")
     )
     hits = signatures.join(F.broadcast(index), "minhash").join(F.broadcast(templates), "template")
-    around = f"slice(shingles, greatest(start - reach, 0) + 1, 2 * reach + {window})"
-    containment = f"size(array_intersect({around}, wanted)) / size(wanted) AS containment"
-    return hits.selectExpr("doc_id", "license", containment)
+    in_reach = f"slice(shingles, greatest(start - reach, 0) + 1, 2 * reach + {window})"
+    at_most = F.expr(f"size(array_intersect({in_reach}, wanted)) / size(wanted)")
+    offset = "int(greatest(start div reach - 1, 0) * reach)"
+    around = f"slice(shingles, {offset} + 1, 3 * reach + {window}) AS around"
+    kept = "doc_id", "content", "license", "wanted", "reach", f"{offset} AS offset", around
+    return hits.where(at_most >= min_containment).selectExpr(*kept).distinct()
+
+
+def _verified(surroundings: DataFrame) -> DataFrame:
+    """The shortest stretch with as much of the template as any ``reach`` shingles hold."""
+
+    def stretch(first: Column, at: Column) -> Column:
+        def measured(ahead: Column, held: Column) -> Column:
+            length = F.array_position(ahead, F.element_at(held, -1)).cast("int")
+            return F.struct(F.size("wanted") - F.size(held), length, at)
+
+        ahead = F.slice("around", at + 1, F.col("reach"))
+        found = let(ahead, lambda it: let(F.array_intersect(it, "wanted"), partial(measured, it)))
+        return F.when(F.array_contains("wanted", first), found)
+
+    best = F.inline(F.array(F.array_min(F.transform("around", stretch))))
+    return surroundings.select("*", best.alias("n_missing", "length", "at")).selectExpr(
+        "doc_id",
+        "content",
+        "license",
+        "(size(wanted) - n_missing) / size(wanted) AS containment",
+        f"size(wanted) - 2 * n_missing - greatest(length - reach div {STRETCH}, 0) AS fit",
+        "offset + at AS first",
+        "offset + at + length - 1 AS last",
+    )
+
+
+def _best_fitting(matches: DataFrame) -> DataFrame:
+    """One match for each document and license, among those that nothing fits better."""
+    is_best = "fit = max(fit) OVER (PARTITION BY doc_id, content, place)"
+    is_granted = f"bool_or(NOT license <=> '{NO_LICENSE}') OVER (PARTITION BY doc_id)"
+    return (
+        matches.repartition("doc_id", "content")
+        .withColumn("place", F.expr("explode(sequence(first, last))"))
+        .withColumn("is_best", F.expr(is_best))
+        .groupBy(*matches.columns)
+        .agg(F.bool_and("is_best").alias("is_best"))
+        .where("is_best")
+        .groupBy("doc_id", "license")
+        .agg(F.expr("min(struct(-containment AS lack, first, last, containment)) AS match"))
+        .selectExpr("doc_id", "license", "match.*", f"{is_granted} AS is_granted")
+        .where(f"NOT (is_granted AND license <=> '{NO_LICENSE}')")
+    )
