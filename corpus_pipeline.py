@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 
 Each stage takes all that the one before it kept. Its result is stored as Parquet in the shared
-folder, so a lost executor never repeats an earlier stage.
+folder, so a lost executor never repeats an earlier stage. Every stage reads texts whole, however
+long they are, and turns no rows into no rows.
 """
 
 import argparse
@@ -12,7 +13,13 @@ from pyspark.sql import functions as F
 from keyloom.llm.decontamination import drop_contaminated
 from keyloom.llm.packing import pack_documents
 from keyloom.llm.pii import with_pseudonyms
-from keyloom.llm.queries import load, pseudonym_secret, tokenizer_file, with_checksums
+from keyloom.llm.queries import (
+    SECRET_SETTING,
+    load,
+    pseudonym_secret,
+    tokenizer_file,
+    with_checksums,
+)
 from keyloom.llm.simhash import drop_near_duplicates
 from keyloom.llm.toxicity import drop_toxic, train_toxicity
 from keyloom.session import get_session
@@ -22,7 +29,7 @@ from keyloom.storage import ScratchTable
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted to ``labels`` rejects. A null text is scored as an empty one.
 
-    With no labels, nothing is dropped.
+    Without labels of both classes, nothing is dropped. A very long text is judged as a whole.
     """
     return drop_toxic(docs, train_toxicity(docs, load(spark, sf_dir, "labels")))
 
@@ -75,4 +82,7 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
-    run(get_session(), arguments.data_dir).write.parquet(arguments.output)
+    session = get_session()
+    if not session.conf.get(SECRET_SETTING, None):
+        parser.error(f"set {SECRET_SETTING}, or anyone can undo the pseudonyms")
+    run(session, arguments.data_dir).write.parquet(arguments.output)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from keyloom.llm import queries
+from keyloom.llm.manifest import build_manifest, verify
 from tests.comparison import rows
 
 
@@ -14,6 +15,11 @@ def lose_executor_state(spark: SparkSession) -> None:
     spark.catalog.clearCache()
 
 
+def verified_manifest(spark: SparkSession, data_dir: str):
+    documents = queries.load(spark, data_dir, "documents")
+    return verify(documents, build_manifest(documents))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -23,6 +29,13 @@ def lose_executor_state(spark: SparkSession) -> None:
         queries.embedding_neighbours,
         queries.packed_pieces,
         queries.url_verdicts,
+        queries.license_matches,
+        queries.toxicity_scores,
+        queries.document_languages,
+        queries.pseudonymised_texts,
+        queries.quality_scores,
+        queries.best_documents,
+        verified_manifest,
     ],
 )
 def test_a_loss_around_every_checkpoint_changes_no_row(spark, data_dir, monkeypatch, query):
@@ -31,12 +44,12 @@ def test_a_loss_around_every_checkpoint_changes_no_row(spark, data_dir, monkeypa
     checkpoint = frame.checkpoint
 
     def checkpoint_amid_losses(table):
-        # Planning a lazy checkpoint runs its shuffles, which must then be computed again.
-        pending = checkpoint(table, eager=False)
+        # Planning the table runs its shuffles, which must then be computed again.
+        table._jdf.queryExecution().toRdd()
         lose_executor_state(spark)
-        pending.count()
+        stored = checkpoint(table)
         lose_executor_state(spark)
-        return pending
+        return stored
 
     monkeypatch.setattr(frame, "checkpoint", checkpoint_amid_losses)
     result = query(spark, data_dir)
