@@ -202,7 +202,7 @@ def _deal(examples: DataFrame, trials: Sequence[Trial], n_shards: int) -> DataFr
         copies = F.array(F.count("*"), *map(F.count_if, masks))
         merged = examples.groupBy(*map(F.expr, content)).agg(copies.alias("copies"))
         distinct = merged.withColumn("id", F.xxhash64("label", "indices", "amounts", "offsets"))
-    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("id"), n_shards).cast("int"))
+    dealt = distinct.withColumn("shard", F.pmod("id", n_shards).cast("int"))
     return dealt.repartitionById(n_shards, "shard")
 
 

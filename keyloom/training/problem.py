@@ -12,8 +12,8 @@ MIN_SHARDS = 2
 # Refitting fewer rows than this in a sweep does not repay a further core.
 ROWS_PER_CORE = 4000
 FAN_IN = 16
-# With the fan-in, this keeps what a node of the tree receives under 400 MB.
-WEIGHTS_PER_BLOCK = 1 << 20
+# With the fan-in, this keeps what a node of the tree receives under 200 MB.
+WEIGHTS_PER_BLOCK = 1 << 19
 
 
 class Fit(NamedTuple):
