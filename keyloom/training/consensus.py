@@ -16,6 +16,7 @@ by duality, a lower bound on its minimum. Results are given out only once the tw
 """
 
 import logging
+import pickle
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -25,7 +26,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -54,6 +54,16 @@ class NotConverged(RuntimeError):
     """Training ran out of sweeps before it could prove its tolerance."""
 
 
+class _Pickled:
+    """A function that is pickled once, however many sweeps take it to their tasks."""
+
+    def __init__(self, function: Callable, *arguments):
+        self._pickled = cloudpickle.dumps(partial(function, *arguments))
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
 class Trial(NamedTuple):
     """Each of the ascending ``labels`` against the rest, on the rows that meet ``condition``."""
 
@@ -67,8 +77,8 @@ class Solution(NamedTuple):
 
     spark: SparkSession
     problem: Problem
-    shards: DataFrame
     states: DataFrame
+    tasks: DataFrame
     multiples: np.ndarray
     n_sweeps: int
 
@@ -118,7 +128,7 @@ class Solution(NamedTuple):
                 for visit in visits.read(problem, *batch.columns):
                     yield from report(visit).to_batches()
 
-        return self._stored(_agreed(self.shards, self.states, problem).mapInArrow(run, schema))
+        return self._stored(self.tasks.mapInArrow(run, schema))
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return reopen(checkpoint(rows), self.spark)
@@ -152,19 +162,20 @@ def solve(
     shards = packed.repartitionById(problem.n_tasks, "task").sortWithinPartitions("task").persist()
     generations = [stored]
     try:
-        progress = Progress(problem)
-        generations.append(_sweep(_introduced(shards, start, problem), problem, 1, progress)[0])
+        progress, propose = Progress(problem), _Pickled(visits.sweep, problem)
+        agree = _Pickled(visits.answer, partial(shard.agree, problem))
+        generations.append(_sweep(_introduced(shards, start, problem), propose, 1, progress)[0])
         for number in range(1, settings.max_sweeps + 1):
             # The next sweep measures what it starts from, so that is the state to give out.
             states = generations[-1].rows
-            tasks = _agreed(shards, states, problem)
-            following, sums = _sweep(tasks, problem, number + 1, progress)
+            tasks = _agreed(shards, states, problem.tree, agree)
+            following, sums = _sweep(tasks, propose, number + 1, progress)
             generations.append(following)
             progress.update(sums)
             gap = progress.gaps.max()
             log.info("sweep %d of %d tasks: relative gap %.4g", number, problem.n_tasks, gap)
             if progress.proven.all():
-                yield Solution(spark, problem, shards, states, progress.multiples, number)
+                yield Solution(spark, problem, states, tasks, progress.multiples, number)
                 return
             generations.pop(-2).drop()
         raise NotConverged(f"the relative gap is still {gap:.3g} after {number} sweeps")
@@ -227,28 +238,20 @@ def _starting_weights(start: DataFrame, problem: Problem) -> DataFrame:
 
 
 def _sweep(
-    tasks: DataFrame, problem: Problem, number: int, progress: Progress
+    tasks: DataFrame, propose: Callable, number: int, progress: Progress
 ) -> tuple[Generation, np.ndarray]:
     """The tasks' next states, and the summed figures by which the present ones are judged.
 
     The states are written to shared storage, so a lost executor costs part of one sweep. The
     figures are accumulated in the job's last stage, where Spark counts a retried task once.
     """
-    zeros, resting = np.zeros((len(problem.fits), 2 + len(problem.multiples))), progress.proven
-    sums = tasks.sparkSession.sparkContext.accumulator(zeros.copy(), AddingAccumulatorParam(zeros))
-
-    def propose(visit: Visit) -> tuple:
-        task, memory, sent, reply = visit
-        if memory is None:
-            return task.begin(sent, reply.sums)
-        figures = zeros.copy()
-        figures[task.slots] = task.measure(memory, reply)
-        sums.add(figures)
-        return task.advance(number, resting, memory, sent, reply.sums)
+    sums, resting = tasks.sparkSession.sparkContext.accumulator(0.0), progress.proven
 
     @F.arrow_udf(_STATE)
     def next_state(task: pa.Array, rows: pa.Array, state: pa.Array, inbox: pa.Array) -> pa.Scalar:
-        return visits.states(map(propose, visits.read(problem, task, rows, state, inbox)))[0]
+        following, figures = propose(number, resting, task, rows, state, inbox)
+        sums.add(figures)
+        return following
 
     # Of all ways to run Python, only an aggregate tells Spark that a row stays in its partition.
     state = next_state("task", "examples", "state", "inbox").alias("state")
@@ -260,35 +263,31 @@ def _introduced(shards: DataFrame, start: DataFrame | None, problem: Problem) ->
     if start is not None:
         start = reopen(_starting_weights(start, problem), shards.sparkSession)
     levels = _climb(shards, problem.tree, start)
-    return shards.join(_descend(levels, problem.tree, lambda sums: (sums,)), "task")
+    inboxes = _descend(levels, problem.tree, partial(visits.answer, lambda sums: (sums,)))
+    return shards.join(inboxes, "task")
 
 
-def _agreed(shards: DataFrame, states: DataFrame, problem: Problem) -> DataFrame:
+def _agreed(shards: DataFrame, states: DataFrame, layout: Tree, agree: Callable) -> DataFrame:
     """``(task, examples, state, inbox)``, with the weights that the states' proposals agree on.
 
     Shards and states lie in the same partitions, so only the messages move.
     """
-    inboxes = _descend(_climb(states, problem.tree), problem.tree, partial(shard.agree, problem))
+    inboxes = _descend(_climb(states, layout), layout, agree)
     return shards.drop("state").join(states, "task").join(inboxes, "task")
 
 
-def _descend(levels: list[GroupedData], layout: Tree, conclude: Callable) -> DataFrame:
-    """``(task, inbox)``: each shard's part of what the last nodes ``conclude`` from their sums.
+def _descend(levels: list[GroupedData], layout: Tree, answer: Callable) -> DataFrame:
+    """``(task, inbox)``: each shard's part of the ``answer`` of the last nodes.
 
     On the way down, a node reads its messages once more to see who needs which features.
     """
 
-    def answer(inbox: pa.Table) -> pa.Table:
-        received = messages.read(inbox)
-        keys, sums = add_up(received)
-        return messages.table(hand_down(received, keys, *conclude(sums)))
-
     def pass_on(inbox: pa.Table, answers: pa.Table) -> pa.Table:
         final = side_by_side(messages.read(answers))
         return messages.table(hand_down(messages.read(inbox), *final[2:]))
 
     *inner, roots = levels
-    replies = roots.applyInArrow(answer, _MESSAGES)
+    replies = roots.applyInArrow(lambda inbox: answer(inbox), _MESSAGES)
     for level, inboxes in reversed(list(enumerate(inner, start=1))):
         answered = inboxes.cogroup(_delivered(replies, layout, level))
         replies = answered.applyInArrow(pass_on, _MESSAGES)

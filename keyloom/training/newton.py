@@ -68,8 +68,10 @@ class SparseRows:
     def where(self, wanted: np.ndarray) -> "SparseRows":
         if wanted.all():
             return self
-        kept = wanted.repeat(self.lengths)
-        return SparseRows(self.lengths[wanted], self.columns[kept], self.values[kept], self.width)
+        lengths = self.lengths[wanted]
+        kept = (self.starts[wanted] - lengths.cumsum() + lengths).repeat(lengths)
+        kept += np.arange(len(kept))
+        return SparseRows(lengths, self.columns[kept], self.values[kept], self.width)
 
     def narrowed(self) -> tuple["SparseRows", np.ndarray]:
         """These rows without the columns that none of them has, and the columns that remain."""

@@ -57,6 +57,10 @@ class Equilibrated(NamedTuple):
 
 def equilibrate(rows: SparseRows, scales: np.ndarray, sweep: int) -> Equilibrated:
     """Shrink the outsized rows, and measure all rows as if their columns had one common scale."""
+    if scales.max() == 1 and np.abs(rows.values).max() <= _ALLOWANCE:
+        squares, ones = rows.squared(), np.ones(len(rows.lengths))
+        sizes = np.add.reduceat(squares.values, rows.starts)
+        return Equilibrated(rows, squares, ones, sizes, 0 * ones)
     growth = 2 ** np.clip(sweep - _PATIENT_SWEEPS, 0, np.log2(_LARGEST_SCALE))
     units = scales[rows.columns]
     limits = _ALLOWANCE * np.minimum(growth * units, _LARGEST_SCALE)

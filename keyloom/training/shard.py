@@ -63,6 +63,14 @@ class Memory(NamedTuple):
     recent_forces: np.ndarray
 
 
+class _Origin(NamedTuple):
+    """Agreed weights, their scores, and by how much the shard has wanted each to be larger."""
+
+    weights: np.ndarray
+    scores: np.ndarray
+    tension: np.ndarray
+
+
 def pack(problem: Problem, examples: pa.Table) -> list[Packed]:
     """A shard's examples, once for each group of fits.
 
@@ -164,45 +172,37 @@ class Task:
         outputs = np.empty((3, *agreed.shape), self.problem.precision)
         equilibrated = scaling.equilibrate(self._rows, scales, 1)
         for at in range(len(self._fits)):
-            outputs[:, at] = self._propose(at, 1, equilibrated, memory, agreed[at], tension[at])
+            origin = _Origin(agreed[at], equilibrated.rows.times(agreed[at]), tension[at])
+            outputs[:, at] = self._propose(at, 1, equilibrated, memory, origin)
         return memory, self._send(outputs)
 
     def advance(
-        self, sweep: int, resting: np.ndarray, memory: Memory, sent: np.ndarray, agreed: np.ndarray
-    ) -> tuple[Memory, list[Message]]:
-        """The next proposals, from the last ones and their outcome. ``resting`` fits stay put."""
+        self, sweep: int, resting: np.ndarray, memory: Memory, sent: np.ndarray, reply: Message
+    ) -> tuple[Memory, list[Message], np.ndarray]:
+        """The next proposals, and the shard's part of the figures that judge the last ones.
+
+        ``resting`` fits repeat their proposals.
+        """
         memory, outputs = Memory(*(part.copy() for part in memory)), np.stack(np.split(sent, 3))
         equilibrated = scaling.equilibrate(self._rows, memory.scales, sweep)
-        for at in np.flatnonzero(~resting[self.slots]):
-            start = agreed[at].astype(float)
-            tension = outputs[0, at] - outputs[1, at] * start
-            outputs[:, at] = self._propose(at, sweep, equilibrated, memory, start, tension)
-        return memory, self._send(outputs)
+        figures = np.zeros((len(self.problem.fits), 2 + len(self.problem.multiples)))
+        for at, (slot, weights) in enumerate(zip(self.slots, self.model(reply.sums))):
+            with np.errstate(over="ignore", invalid="ignore"):
+                scores = self._rows.times(weights)
+                figures[slot] = self._measure(at, memory, weights, scores)
+            if not resting[slot]:
+                start = reply.sums[at].astype(float)
+                if self.problem.by_forces or equilibrated.rows is not self._rows:
+                    scores = equilibrated.rows.times(start)
+                origin = _Origin(start, scores, tension=outputs[0, at] - outputs[1, at] * start)
+                outputs[:, at] = self._propose(at, sweep, equilibrated, memory, origin)
+        figures[self.slots, 1] += reply.totals
+        return memory, self._send(outputs), figures
 
     def model(self, agreed: np.ndarray) -> np.ndarray:
         """The weights that are judged and given out."""
         return agreed[-len(self._fits) :].astype(float)
 
-    def measure(self, memory: Memory, reply: Message) -> np.ndarray:
-        """The shard's part of the figures that ``Progress`` takes, for each of its fits.
-
-        They cover every row as it was given, whatever the refits left out or shrank.
-        """
-        figures = np.empty((len(self._fits), 2 + len(self.problem.multiples)))
-        for at, weights in enumerate(self.model(reply.sums)):
-            signs, targets, copies = self._roles(at)
-            loss, forces = self._fits[at].loss, memory.forces[at]
-            figures[at, :2] = np.stack([targets, forces * loss.give / 2]) @ (copies * forces)
-            size = (weights / memory.holders) @ weights / 2
-            with np.errstate(over="ignore", invalid="ignore"):
-                margins = np.where(copies > 0, signs * self._rows.times(weights), 0)
-                figures[at, 2:] = [
-                    copies @ loss.of(targets - multiple * margins) + multiple**2 * size
-                    for multiple in self.problem.multiples
-                ]
-        figures[:, 1] += reply.totals
-        return figures
-
     def held_out(self, weights: np.ndarray) -> pa.Table:
         """``(trial, id, label, copies, prediction, score)`` for the examples that trials left out.
 
@@ -255,20 +255,23 @@ class Task:
         targets = 1 - signs * packed.offsets[at]
         return signs, np.nan_to_num(targets), np.where(np.isnan(targets), 0.0, copies)
 
+    def _measure(self, at: int, memory: Memory, weights: np.ndarray, scores: np.ndarray) -> list:
+        """What ``Progress`` takes. It covers all rows as given, however refits treated them."""
+        (signs, targets, copies), loss = self._roles(at), self._fits[at].loss
+        forces, margins = memory.forces[at], np.where(copies > 0, signs * scores, 0)
+        size = (weights / memory.holders) @ weights / 2
+        objectives = (
+            copies @ loss.of(targets - multiple * margins) + multiple**2 * size
+            for multiple in self.problem.multiples
+        )
+        return [(copies * forces) @ targets, copies @ forces**2 * loss.give / 2, *objectives]
+
     def _propose(
-        self,
-        at: int,
-        sweep: int,
-        equilibrated: scaling.Equilibrated,
-        memory: Memory,
-        start: np.ndarray,
-        tension: np.ndarray,
+        self, at: int, sweep: int, scaled: scaling.Equilibrated, memory: Memory, origin: _Origin
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Refit one class close to the agreed weights, and note its forces in ``memory``.
-
-        The ``tension`` is by how much the shard has so far wanted each weight to be larger.
-        """
-        (rows, squares, factors, sizes, cushions), loss = equilibrated, self._fits[at].loss
+        """Refit one class close to the agreed weights, and note its forces in ``memory``."""
+        (rows, squares, factors, sizes, cushions), (start, scores, tension) = scaled, origin
+        loss = self._fits[at].loss
         signs, targets, copies = self._roles(at)
         # About the force at which each row alone would reach its target.
         unit_forces = 1 / (copies * sizes + 0.1 / loss.cost)
@@ -285,7 +288,7 @@ class Task:
 
         aims = targets / factors + cushions * self.problem.tolerance
         steps = _STEP_BY_LENGTH * unit_forces + _STEP_BY_FORCE * recent
-        slack = aims - signs * rows.times(start) + forces / steps
+        slack = aims - signs * scores + forces / steps
         sharpness = 1 / (1 / steps + loss.give / factors / factors)
         springs = Springs(rows, signs, copies, sharpness, loss.largest_force * factors)
         # Inexact refits must become ever more exact for the sweeps to converge.
@@ -309,6 +312,6 @@ def _stiffness(share: np.ndarray, curvature: np.ndarray, sweep: int) -> np.ndarr
     rows lend any. With features of very different scales no one value suits all directions, so a
     long fit cycles through softer ones.
     """
-    firm = 2 * np.sqrt(share**2 + 16 * np.sqrt(share) * curvature) + curvature / 5
+    firm = 2 * np.sqrt(share**2 + 4 * np.sqrt(share) * curvature) + curvature / 5
     phase = 2 * np.pi * max(sweep - _STEADY_SWEEPS, 0) / _CYCLE_SWEEPS
     return firm ** float(0.55 + 0.45 * np.cos(phase))

@@ -1,6 +1,6 @@
 """A task as one row of a table: its packed examples, its state and the replies that it got."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +10,7 @@ from keyloom.training import messages, shard
 from keyloom.training.messages import Message, decode, encode
 from keyloom.training.problem import Problem
 from keyloom.training.shard import Memory, Packed, Task
-from keyloom.training.tree import side_by_side
+from keyloom.training.tree import add_up, hand_down, side_by_side
 
 STATE = pa.struct({"memory": pa.binary(), "outbox": pa.list_(pa.struct(messages.SCHEMA))})
 TASKS = pa.schema({"task": pa.int32(), "examples": pa.binary(), "state": STATE})
@@ -52,3 +52,21 @@ def read(
         task = Task(problem, number.as_py(), Packed(*decode(packed.as_buffer())))
         parts = decode(memory.as_buffer())
         yield Visit(task, Memory(*parts) if parts else None, joined(outbox).sums, joined(inbox))
+
+
+def sweep(
+    problem: Problem, number: int, resting: np.ndarray, *row: pa.Array
+) -> tuple[pa.Scalar, np.ndarray | float]:
+    """The next state of the task in one row, and its part of the figures for the present one."""
+    [(task, memory, sent, reply)] = read(problem, *row)
+    if memory is None:
+        return states([task.begin(sent, reply.sums)])[0], 0.0
+    *outcome, figures = task.advance(number, resting, memory, sent, reply)
+    return states([outcome])[0], figures
+
+
+def answer(conclude: Callable, inbox: pa.Table) -> pa.Table:
+    """The replies of one of the tree's last nodes, with what it concludes from its sums."""
+    received = messages.read(inbox)
+    keys, sums = add_up(received)
+    return messages.table(hand_down(received, keys, *conclude(sums)))

@@ -6,7 +6,6 @@ from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 
 from keyloom.training import shard
@@ -79,11 +78,11 @@ def solve(problem: Problem, tasks: dict[int, shard.Task]) -> Fitted:
     state = {at: task.begin(heard[at][0], heard[at][1].sums) for at, task in tasks.items()}
     for n_sweeps in range(1, SvmSettings.max_sweeps + 1):
         heard = exchange({at: state[at][1] for at in tasks}, partial(shard.agree, problem))
-        figures = np.zeros((len(problem.fits), 2 + len(problem.multiples)))
-        for at, task in tasks.items():
-            figures[task.slots] += task.measure(state[at][0], heard[at][1])
-        resting = progress.proven
-        progress.update(figures)
+        following = {
+            at: task.advance(n_sweeps + 1, progress.proven, state[at][0], *heard[at])
+            for at, task in tasks.items()
+        }
+        progress.update(sum(figures for *_, figures in following.values()))
         if progress.proven.all():
             roots = climb(problem.tree, (it for _, outbox in state.values() for it in outbox))[-1]
             found = pa.concat_tables(
@@ -92,10 +91,7 @@ def solve(problem: Problem, tasks: dict[int, shard.Task]) -> Fitted:
             )
             first = (row for row in found.to_pylist() if row["label"] == problem.fits[0].label)
             return Fitted({row["idx"]: row["weight"] for row in first}, n_sweeps)
-        state = {
-            at: task.advance(n_sweeps + 1, resting, state[at][0], heard[at][0], heard[at][1].sums)
-            for at, task in tasks.items()
-        }
+        state = {at: outcome[:2] for at, outcome in following.items()}
     raise AssertionError("the shards did not agree")
 
 

@@ -66,11 +66,11 @@ def test_no_labels_give_a_model_without_classes(spark):
 def test_shards_agree_on_the_optimum_after_losing_their_cache(shuffling_spark, monkeypatch):
     sweeps, agreed = [], consensus._agreed
 
-    def agreed_after_a_loss(shards, states, problem):
-        sweeps.append(problem.tree.n_shards)
+    def agreed_after_a_loss(shards, states, tree, agree):
+        sweeps.append(tree.n_shards)
         if len(sweeps) == 3:
             shards.unpersist(blocking=True)
-        return agreed(shards, states, problem)
+        return agreed(shards, states, tree, agree)
 
     monkeypatch.setattr(consensus, "_agreed", agreed_after_a_loss)
     examples = noisy_examples(300)
