@@ -88,7 +88,9 @@ def train_quality(
         return QualityModel(features, np.zeros(n_features + 1), np.zeros(1), np.full(1, 0.5))
 
     gram, moments = _normal_equations(examples, features)
-    inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+    # OpenBLAS can hang in an LU decomposition once a process has forked, as PySpark's does.
+    strengths, directions = np.linalg.eigh(gram)
+    inverse = directions / (np.maximum(strengths, 0) + ridge) @ directions.T
     weights = inverse @ moments
     tallies = _left_out_scores(examples, features, weights, inverse)
     return QualityModel(features, weights, *isotonic_curve(*tallies))
