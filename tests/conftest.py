@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    return get_session(
+    session = get_session(
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
@@ -32,6 +33,9 @@ def spark() -> SparkSession:
             "spark.log.level": "OFF",
         }
     )
+    # Forking for the JVM stops OpenBLAS's threads. A product restarts them; a solve would hang.
+    np.matmul(np.eye(512), np.eye(512))
+    return session
 
 
 @pytest.fixture(scope="session")
