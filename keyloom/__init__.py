@@ -9,4 +9,4 @@
 * ``queries``: the jobs applied to a folder that holds the standard tables.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
