@@ -1,6 +1,6 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton.
 
-Both sides are normalised to lower-case words, which are the automaton's symbols. Every run of
+Both sides are normalised to lower-case words, each spelled as a code of two symbols. Every run of
 ``window_words`` words of a benchmark item is a pattern, and one automaton finds all patterns in a
 single scan of each text. Matches are mapped back to offsets in the original text. The corpus is
 not shuffled.
@@ -22,8 +22,11 @@ from keyloom.llm.corpus import boxed, spread, texts_of, unboxed
 from keyloom.operators.lookup import row_bytes
 from keyloom.storage import observed_checkpoint
 
-# The automaton takes about sixty times the size of the benchmark in each Python worker.
-BENCHMARK_BYTES = 32 << 20
+# The automaton takes up to 300 times the size of the benchmark in each Python worker.
+BENCHMARK_BYTES = 8 << 20
+# The automaton looks through a state's symbols one by one, so each place gets few of them.
+_SECOND_SYMBOLS = 255
+_OTHER_WORD = "\0\0"
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "n_words", "start", "end")])
 _FINDING = pa.struct(
@@ -37,10 +40,10 @@ _FOLD = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256)).
 class _Patterns(NamedTuple):
     """An automaton that reports pattern numbers, and each pattern's word count and items.
 
-    ``symbols`` numbers the benchmark's words from 1; any other word is 0.
+    ``codes`` spells the words of the benchmark.
     """
 
-    symbols: dict[bytes, int]
+    codes: dict[bytes, str]
     automaton: ahocorasick.Automaton
     n_words: np.ndarray
     item_ids: list[list[str | None]]
@@ -106,34 +109,42 @@ def _patterns(benchmark: DataFrame, window_words: int, limit: int) -> _Patterns:
     if seen["size"] > limit:
         raise ValueError(f"the benchmark has {seen['size']} bytes, but the limit is {limit}")
 
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    symbols, n_words, item_ids = {}, [], []
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    codes, n_words, item_ids = {}, [], []
     for item_id, text in items.collect():
-        words = tuple(symbols.setdefault(word, len(symbols) + 1) for word in _words(bytes(text)))
+        words = [codes.setdefault(word, _code(len(codes))) for word in _words(bytes(text))]
         for window in _windows(words, window_words):
             number = automaton.get(window, len(n_words))
             if number == len(n_words):
                 automaton.add_word(window, number)
-                n_words.append(len(window))
+                n_words.append(len(window) // 2)
                 item_ids.append([])
             item_ids[number].append(item_id)
     automaton.make_automaton()
-    return _Patterns(symbols, automaton, np.array(n_words, np.int64), item_ids)
+    return _Patterns(codes, automaton, np.array(n_words, np.int64), item_ids)
 
 
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
-def _windows(words: tuple, window_words: int) -> Iterator[tuple]:
+def _code(number: int) -> str:
+    """No first symbol is also a second one, so patterns match only whole words."""
+    first, second = divmod(number, _SECOND_SYMBOLS)
+    return chr(1 + _SECOND_SYMBOLS + first) + chr(1 + second)
+
+
+def _windows(words: list[str], window_words: int) -> Iterator[str]:
     starts = range(max(len(words) - window_words, 0) + 1) if words else ()
-    return (words[start : start + window_words] for start in starts)
+    return ("".join(words[start : start + window_words]) for start in starts)
 
 
 def _finding(patterns: _Patterns, text: bytes) -> dict:
-    words = tuple(map(patterns.symbols.get, _words(text), repeat(0)))
-    matches = patterns.automaton.iter(words) if patterns.symbols and words else ()
-    lasts, numbers = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+    words = _words(text)
+    spelled = "".join(map(patterns.codes.get, words, repeat(_OTHER_WORD)))
+    matches = patterns.automaton.iter(spelled) if patterns.codes else ()
+    ends, numbers = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+    lasts = ends // 2
     if not len(lasts):
         return {"n_words": len(words), "item_ids": [], "spans": []}
 
