@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.batches import code_points, each_text, runs
 from keyloom.llm.corpus import identity, spread
-from keyloom.operators.lookup import hot_keys, lookup
-from keyloom.storage import ScratchTable, checkpoint
+from keyloom.llm.notes import origin_of, with_notes
+from keyloom.operators.lookup import hot_keys
+from keyloom.storage import ScratchTable
 
 _BREAKS = {"line": re.compile(r"[\n\r]"), "paragraph": re.compile(r"\n[^\S\n]*\n")}
+_WORD = re.compile(r"\S+")
 _DIGEST = ["high", "low"]
 _LARGEST_HASH = 2**32 - 1
-_UNITS = "array<struct<high: bigint, low: bigint, start: int, end: int>>"
+_UNITS = "array<struct<high: bigint, low: bigint, line: int, start: int, end: int>>"
 _SPANS = "array<struct<start: int, end: int>>"
 # No white space lies beyond U+3000, so the last entry stands for all later characters.
 _IS_WORD = np.array([not chr(point).isspace() for point in range(0x3002)])
@@ -38,8 +40,9 @@ def remove_repeats(
     documents: DataFrame,
     unit: Literal["line", "paragraph"] = "line",
     min_words: int = 8,
-    wrap_words: int | None = 20,
+    wrap_words: int | None = 18,
     rank: Column | None = None,
+    span_words: int = 16,
 ) -> DataFrame:
     """``(doc_id, text, removed, n_removed)`` for every row: its text without the repeated units.
 
@@ -49,27 +52,28 @@ def remove_repeats(
     ``n_removed`` is its total length. A unit goes with the white space that follows it, except that
     a line which is only partly removed keeps its line break.
 
-    A repeated line or paragraph goes however short it is. A fragment of a wrapped one that has
-    fewer than ``min_words`` words goes only if enough words around it repeat too, so chance phrases
-    stay. Of a repeated passage, under ``wrap_words + min_words`` words are missed at either end.
-    A long run of one word repeats itself, so even the earliest is cut down to its beginning.
-    With ``wrap_words=None`` only whole lines or paragraphs are compared.
+    A repeated line or paragraph goes however short it is, but none is cut for repeating itself. A
+    part of one goes only within ``span_words`` or more repeated words in a row, so chance phrases
+    stay, and a fragment of under ``min_words`` is compared together with the words around it. A
+    passage of ``2 * wrap_words + span_words - 1`` words, 51 by default, is long enough to be
+    caught; under ``wrap_words + min_words`` of them are missed at either end. With
+    ``wrap_words=None`` only whole lines or paragraphs are compared.
 
-    A null text stays null and an empty one empty. Rows with the same id and text are one document
-    and get the same result.
+    A null text stays null, an empty one empty, and one of any length is read whole. Rows with the
+    same id and text are one document and get the same result. An empty table gives no rows.
     """
-    if min_words < 1 or (wrap_words is not None and wrap_words < 1):
+    if min(min_words, span_words) < 1 or (wrap_words is not None and wrap_words < 1):
         raise ValueError("word counts must be positive")
-    rank = F.lit(0) if rank is None else rank
+    rank = F.lit(0 if rank is None else rank).alias("rank")
     rows = spread(documents).select(
-        F.col("doc_id").cast("bigint"), "text", identity(), rank.alias("rank")
+        F.col("doc_id").cast("bigint"), "text", identity(), rank, *origin_of(documents)
     )
-    cut = _units("text", _BREAKS[unit], min_words, wrap_words)
-    listed = ScratchTable(rows.select("rank", "identity", cut.alias("units")), "units").rows
-    spans = checkpoint(_later_occurrences(listed.select("rank", "identity.*", F.inline("units"))))
-    marked = lookup(rows.drop("rank"), spans, ["identity"], "left")
+    cut = rows.withColumn("units", _units("text", _BREAKS[unit], min_words, wrap_words))
+    listed = ScratchTable(cut.drop("doc_id", "text"), "units").rows
+    spans = _later_occurrences(listed.select("rank", "identity.*", F.inline("units")))
+    marked = with_notes(rows.drop("rank"), spans, listed).withColumnRenamed("note", "spans")
     affected = F.when(F.col("spans").isNotNull(), F.col("text"))
-    edited = marked.withColumn("edit", _cut_out(affected, "spans", _BREAKS[unit]))
+    edited = marked.withColumn("edit", _cut_out(affected, "spans", _BREAKS[unit], span_words))
     return edited.selectExpr(
         "doc_id",
         "if(spans IS NULL, text, edit.text) AS text",
@@ -79,12 +83,12 @@ def remove_repeats(
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """``(identity, spans)``: the runs of units in each document that occurred earlier somewhere.
+    """``(identity, note)``: the runs of units in each document that an earlier line has too.
 
     The units are shuffled once. Those of a hot digest stay apart by document; its first occurrence
     comes from an aggregation instead, of which there is a bounded number of rows to broadcast.
     """
-    place = F.struct(F.isnull("rank").alias("unranked"), "rank", "id", "content", "start")
+    place = F.struct(F.isnull("rank").alias("unranked"), "rank", "id", "content", "line")
     hot = F.broadcast(hot_keys(units, _DIGEST))
     crowded = units.join(hot, F.xxhash64(*_DIGEST) == F.col("_key"), "left_semi")
     firsts = crowded.groupBy(*_DIGEST).agg(F.min(place).alias("first"))
@@ -100,7 +104,7 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
         "identity",
         "sort_array(array_except(starts, ends)) AS start",
         "sort_array(array_except(ends, starts)) AS end",
-    ).selectExpr("identity", "arrays_zip(start, end) AS spans")
+    ).selectExpr("identity", "arrays_zip(start, end) AS note")
 
 
 def _units(text: str, breaks: re.Pattern, min_words: int, wrap_words: int | None) -> Column:
@@ -108,11 +112,12 @@ def _units(text: str, breaks: re.Pattern, min_words: int, wrap_words: int | None
     def hash_units(texts: pa.Array) -> pa.Array:
         decoded = (text.decode(errors="replace") for text in each_text(texts))
         hashed = (_hash_units(text, breaks, min_words, wrap_words) for text in decoded)
-        digests, bounds = zip(*hashed)
+        digests, bounds, lines = zip(*hashed)
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
         starts = np.concatenate([each[:-1] for each in bounds], dtype=np.int32)
         ends = np.concatenate([each[1:] for each in bounds], dtype=np.int32)
-        units = pa.StructArray.from_arrays([high, low, starts, ends], [*_DIGEST, "start", "end"])
+        fields = [high, low, np.concatenate(lines, dtype=np.int32), starts, ends]
+        units = pa.StructArray.from_arrays(fields, [*_DIGEST, "line", "start", "end"])
         offsets = np.cumsum([0, *(len(each) - 1 for each in bounds)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, units)
 
@@ -121,11 +126,11 @@ def _units(text: str, breaks: re.Pattern, min_words: int, wrap_words: int | None
 
 def _hash_units(
     text: str, breaks: re.Pattern, min_words: int, wrap_words: int | None
-) -> tuple[bytes, np.ndarray]:
-    """The 16-byte digests of a text's units, and the character offsets around them."""
+) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The 16-byte digests of a text's units, the character offsets around them, and their lines."""
     words = " ".join(text.casefold().split()).encode().split()
     if not words:
-        return b"", np.zeros(1, np.int64)
+        return b"", np.zeros(1, np.int64), np.zeros(0, np.int64)
     offsets, _ = runs(_IS_WORD.take(code_points(text), mode="clip"))
     line_ends = [0, *(found.start() for found in breaks.finditer(text)), len(text)]
     lines = np.unique(np.searchsorted(offsets, line_ends))
@@ -136,12 +141,13 @@ def _hash_units(
     line = np.searchsorted(lines, firsts, "right")
     lows = np.clip(lines[line] - min_words, lines[line - 1], firsts)
     highs = np.clip(lows + min_words, stops, lines[line])
-    seeds = (firsts - lows) * min_words + highs - stops
+    # Its place among them is part of the input: as a seed, it could cancel a change of letters.
+    places = (firsts - lows) * min_words + highs - stops
     digests = b"".join(
-        xxhash.xxh3_128_digest(b" ".join(words[low:high]), seed)
-        for low, high, seed in zip(lows.tolist(), highs.tolist(), seeds.tolist())
+        xxhash.xxh3_128_digest(b" ".join(words[low:high]) + b" " * place)
+        for low, high, place in zip(lows.tolist(), highs.tolist(), places.tolist())
     )
-    return digests, np.append(offsets[cuts[:-1]], len(text))
+    return digests, np.append(offsets[cuts[:-1]], len(text)), line
 
 
 def _wrap(
@@ -169,11 +175,11 @@ def _wrap(
     return cuts, np.clip(stops - max(wrap_words, min_words), firsts - into_run[firsts], firsts)
 
 
-def _cut_out(text: Column, spans: str, breaks: re.Pattern) -> Column:
+def _cut_out(text: Column, spans: str, breaks: re.Pattern, span_words: int) -> Column:
     @F.arrow_udf(f"struct<text: string, removed: {_SPANS}>")
     def cut_out_units(texts: pa.Array, units: pa.Array) -> pa.Array:
         edits = (
-            _without(text.decode(errors="replace"), found.as_py() or [], breaks)
+            _without(text.decode(errors="replace"), found.as_py() or [], breaks, span_words)
             for text, found in zip(each_text(texts), units)
         )
         return pa.array(edits, pa.struct([("text", texts.type), ("removed", units.type)]))
@@ -181,13 +187,29 @@ def _cut_out(text: Column, spans: str, breaks: re.Pattern) -> Column:
     return cut_out_units(text, spans)
 
 
-def _without(text: str, spans: list[dict], breaks: re.Pattern) -> tuple[str, list[tuple]]:
-    """The text without the given spans, and what was taken of each."""
+def _without(
+    text: str, spans: list[dict], breaks: re.Pattern, span_words: int
+) -> tuple[str, list[tuple]]:
+    """The text without the given spans, and what was taken. Of a short one, only whole lines go."""
     kept, removed, position = [], [], 0
     for start, end in map(dict.values, spans):
-        kept.append(before := text[position:start])
+        if len(text[start:end].split(maxsplit=span_words)) < span_words:
+            edges = [*(word.start() for word in _WORD.finditer(text, start, end)), end]
+            between_lines = [at for at in edges if _is_between_lines(text, at, breaks)]
+            if len(between_lines) < 2:
+                continue
+            start, *_, end = between_lines
+        kept.append(text[position:start])
         last_word_end = start + len(text[start:end].rstrip())
-        mid_line = before.strip() and not breaks.search(before, len(before.rstrip()))
+        mid_line = not _is_between_lines(text, start, breaks)
         position = last_word_end if mid_line and breaks.search(text, last_word_end, end) else end
         removed.append((start, position))
     return "".join([*kept, text[position:]]), removed
+
+
+def _is_between_lines(text: str, at: int, breaks: re.Pattern) -> bool:
+    """Whether ``at`` is the end of the text or the start of a line's first word."""
+    gap = at
+    while gap and text[gap - 1].isspace():
+        gap -= 1
+    return gap == 0 or at == len(text) or breaks.search(text, gap, at) is not None

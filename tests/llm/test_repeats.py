@@ -11,6 +11,37 @@ from keyloom.llm.repeats import _BREAKS, _hash_units, remove_repeats
 from tests import brute_force
 from tests.comparison import rows
 from tests.llm.helpers import corpus, prose, with_clashing_columns
+from tests.llm.plain_repeats import removed_spans
+
+
+def test_the_query_equals_a_sequential_scan_with_wrapping(spark, data_dir):
+    documents = sorted(brute_force.table(data_dir, "documents"), key=lambda row: row["doc_id"])
+    expected = removed_spans(row["text"] for row in documents)
+    found = [spans for *_, spans in rows(queries.texts_without_repeats(spark, data_dir))]
+    assert found == [",".join(f"{start}-{end}" for start, end in spans) for spans in expected]
+
+
+def test_texts_of_few_distinct_words_equal_a_sequential_scan(spark):
+    chance = random.Random(0)
+    pieces, weights = ["a ", "B ", "b\t", "é ", "\n", " \r\n "], [12, 3, 3, 4, 1, 1]
+    texts = ["".join(chance.choices(pieces, weights, k=n % 90)) for n in range(400)]
+    sizes = {"min_words": 3, "wrap_words": 5, "span_words": 9}
+    found = rows(remove_repeats(corpus(spark, enumerate(texts)), **sizes))
+    assert [removed for _, _, removed, _ in found] == list(removed_spans(texts, **sizes))
+
+
+def test_lines_that_occur_once_keep_their_own_repeats_and_short_shared_phrases(spark):
+    phrases = [f"{prose(20, n)} {prose(12, 0, 'XYZ')} {prose(20, 500 + n)}" for n in range(200)]
+    texts = ["matrix row:" + " 0" * 100, f"{prose(60, 999)} " * 3, *phrases]
+    assert [row[1] for row in rows(remove_repeats(corpus(spark, enumerate(texts))))] == texts
+
+
+def test_every_passage_of_over_fifty_words_is_caught(spark):
+    passages = [prose(51, seed, "ABCDEFGH") for seed in range(1000)]
+    texts = [f"{prose(25, n)} {it} {prose(25, 5000 + n)}" for n, it in enumerate(passages * 2)]
+    found = rows(remove_repeats(corpus(spark, enumerate(texts))))
+    lost = [101 - len(text.split()) for _, text, *_ in found]
+    assert max(lost[:1000]) == 0 and min(lost[1000:]) >= 16
 
 
 def test_whole_lines_equal_a_sequential_scan(spark, data_dir):
@@ -106,25 +137,25 @@ def test_runs_of_one_word_match_whatever_their_length(spark):
     texts = [f"before{n} {'la ' * n}after{n}" for n in lengths] + ["LA " * 95]
     found = rows(remove_repeats(corpus(spark, enumerate(texts))))
     later = [f"before{n} after{n}" for n in lengths[1:]]
-    assert [row[1] for row in found] == [f"before73 {'la ' * 20}after73", *later, ""]
+    assert [row[1] for row in found] == [texts[0], *later, ""]
 
 
 def test_a_passage_of_unequal_runs_goes_whole_and_other_runs_stay(spark):
     others = "fa " * 20 + "so " * 19
     texts = ["do " * 55 + "re " * 64 + "mi " * 99, "do " * 78 + "re " * 53 + "mi " * 61 + others]
     found = rows(remove_repeats(corpus(spark, enumerate(texts))))
-    assert [row[1] for row in found] == ["do " * 20 + "re " * 20 + "mi " * 20, others]
+    assert [row[1] for row in found] == [texts[0], others]
 
 
 def test_short_pieces_of_a_run_take_their_context_from_the_run(spark):
     texts = [f"{'la ' * n}{prose(10, 1)}" for n in (30, 31, 32)]
     found = rows(remove_repeats(corpus(spark, enumerate(texts)), wrap_words=3))
-    assert [row[1] for row in found] == [f"{'la ' * 9}{prose(10, 1)}", "", ""]
+    assert [row[1] for row in found] == [texts[0], "", ""]
 
 
 def test_a_run_is_cut_into_fixed_pieces_from_its_start_in_each_line():
     text = "a " * 6 + "a\n" + "a " * 1010
-    _, bounds = _hash_units(text, _BREAKS["line"], min_words=8, wrap_words=20)
+    _, bounds, _ = _hash_units(text, _BREAKS["line"], min_words=8, wrap_words=20)
     assert bounds.tolist() == [0, *range(14, len(text), 40), len(text)]
 
 
