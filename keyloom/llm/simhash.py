@@ -22,8 +22,9 @@ from keyloom.llm.batches import each_text
 from keyloom.llm.components import LINKS_SCHEMA, connected_components, star_links
 from keyloom.llm.corpus import boxed, identity, texts_of, unboxed
 from keyloom.llm.golay import fuzzy_keys, meeting_keys
+from keyloom.llm.notes import origin_of, with_notes
 from keyloom.operators.lookup import lookup
-from keyloom.storage import ScratchTable, checkpoint
+from keyloom.storage import ScratchTable, checkpoint, observed_checkpoint
 
 SEED = 42
 # Up to this size, comparing a bucket's fingerprints costs less than shuffling them again.
@@ -66,7 +67,8 @@ def near_duplicates(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that links lead to, the row's own included. Null and empty
     texts share the fingerprint 0 and link like any others. Repeated rows each get their row. A
-    null id names no component, so ``component_id`` is null only if all its ids are.
+    null id names no component, so ``component_id`` is null only if all its ids are. A text of any
+    length is hashed whole, and an empty table gives no rows.
     """
     classes = _classes(documents, shingle_words, max_distance, bucket_rows)
     return classes.select("doc_id", "fingerprint", "component_id")
@@ -77,20 +79,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component of ``near_duplicates``, with all its columns.
 
-    It is the row with the smallest id. Ties go by content, and repeated rows come out once.
+    It is the row with the smallest id. Ties go by content, and repeated rows come out once. An
+    empty table stays empty.
     """
-    classes = _classes(documents, shingle_words, max_distance, BUCKET_ROWS)
-    grouped = classes.where("leader IS NOT NULL").groupBy("identity", "leader").count()
-    contested = checkpoint(
-        grouped.where("identity != leader OR count > 1").selectExpr(
-            "identity", "identity = leader AS leads"
-        )
+    origin = origin_of(documents)
+    classes = _classes(documents, shingle_words, max_distance, BUCKET_ROWS, *origin)
+    grouped = classes.where("leader IS NOT NULL")
+    counted = grouped.groupBy("identity", "leader").count().where("identity != leader OR count > 1")
+    contested, seen = observed_checkpoint(
+        counted.selectExpr("identity", "identity = leader AS note"), n_repeated=F.count_if("note")
     )
-    rows = boxed(documents, identity())
-    kept = lookup(rows, contested.select("identity"), ["identity"], "left_anti").select("row")
-    repeated = contested.where("leads").select("identity")
-    if not repeated.isEmpty():
-        copies = lookup(rows, repeated, ["identity"], "left_semi").groupBy("identity")
+    marked = with_notes(boxed(documents, identity(), *origin), contested, grouped)
+    marked = marked.withColumnRenamed("note", "leads")
+    kept = marked.where("leads IS NULL").select("row")
+    if seen["n_repeated"]:
+        copies = marked.where("leads").groupBy("identity")
         kept = kept.union(copies.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row"))
     return unboxed(kept)
 
@@ -110,11 +113,12 @@ def close_links(
 
 
 def _classes(
-    documents: DataFrame, shingle_words: int, max_distance: int, bucket_rows: int
+    documents: DataFrame, shingle_words: int, max_distance: int, bucket_rows: int, *carried: Column
 ) -> DataFrame:
     """Each row's component. ``leader`` is its first identity, or null for a row on its own."""
     hashed = fingerprint("text", shingle_words).alias("fingerprint")
-    prints = ScratchTable(texts_of(documents).select("doc_id", identity(), hashed), "simhash").rows
+    listed = texts_of(documents).select("doc_id", identity(), hashed, *carried)
+    prints = ScratchTable(listed, "simhash").rows
     merged = prints.groupBy("fingerprint").agg(
         F.min("doc_id").alias("component_id"),
         F.min("identity").alias("leader"),
