@@ -25,8 +25,8 @@ _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
 _SEQUENCES_PER_PARTITION = 1 << 32
 _TOKENS_PER_BATCH = 1 << 18
-# Open windows are settled once they have room for this many tokens, which bounds a task's memory.
-_OPEN_TOKENS = 1 << 24
+# At four bytes a token, a task's open windows hold at most 64 MiB.
+OPEN_TOKENS = 1 << 24
 
 
 class Piece(NamedTuple):
@@ -61,11 +61,12 @@ class Window:
 class Packer:
     """Places documents as they arrive. Finished windows gather in ``closed``."""
 
-    def __init__(self, capacity: int, max_padding: float):
+    def __init__(self, capacity: int, max_padding: float, open_tokens: int = OPEN_TOKENS):
         self.closed: list[Window] = []
         self.levels = np.zeros(capacity + 1, np.int64)
         self._capacity = capacity
         self._max_padding = max_padding
+        self._open_tokens = open_tokens
         self._open: list[list[Window]] = [[] for _ in range(capacity)]
         self._n_tokens = 0
 
@@ -74,7 +75,7 @@ class Packer:
         for start in range(0, len(ids), self._capacity):
             self._place(whole.part(start, start + self._capacity))
         self._n_tokens += len(ids)
-        if self.levels.sum() * self._capacity >= _OPEN_TOKENS:
+        if self.levels.sum() * self._capacity >= self._open_tokens:
             self.settle()
 
     def settle(self) -> None:
@@ -123,6 +124,7 @@ def pack_documents(
     capacity: int = 1024,
     end_id: int = 0,
     max_padding: float = 0.001,
+    open_tokens: int = OPEN_TOKENS,
 ) -> DataFrame:
     """``(doc_id, start, length, doc_tokens, sequence_id, offset, token_ids)`` for every piece.
 
@@ -131,11 +133,14 @@ def pack_documents(
     numbers, and lies at ``offset`` in a sequence of at most ``capacity`` ids that has no gaps.
 
     A document is cut at multiples of ``capacity``. Further cuts are made only to bring padding
-    down to the share ``max_padding``, plus a last window per partition; 1 forbids them.
+    down to the share ``max_padding``, plus a last window per partition; 1 forbids them. To bound
+    its memory, a task also ends its open windows in this way once they hold room for
+    ``open_tokens``.
 
     A null or empty text is the single ``end_id``. Every row is packed, even if it repeats another
-    or has no id. Sequence ids are unique but not consecutive. Rows are packed in a fixed order, so
-    a retried task gives the same sequences.
+    or has no id, and an empty table gives no pieces. Sequence ids are unique but not consecutive.
+    Each partition is packed alone and in a fixed order. So a retried task gives the same
+    sequences, while another split size or number of cores gives other, equally valid ones.
     """
     if capacity < 1:
         raise ValueError("a sequence needs room for at least one token")
@@ -147,7 +152,7 @@ def pack_documents(
         first = next(batches, None)
         if first is None:
             return
-        encoder, packer = Encoder(definition.value), Packer(capacity, max_padding)
+        encoder, packer = Encoder(definition.value), Packer(capacity, max_padding, open_tokens)
         next_id = first["partition"][0].as_py() * _SEQUENCES_PER_PARTITION
         for batch in chain([first], batches):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):

@@ -106,3 +106,17 @@ def test_the_order_of_arrival_changes_nothing(spark):
         for order in (documents, documents[::-1])
     )
     assert forwards == backwards
+
+
+def test_open_windows_stay_within_their_bound_and_lose_no_token():
+    packer = Packer(10, max_padding=0, open_tokens=50)
+    for doc_id in range(100):
+        packer.add(doc_id, np.zeros(6, TOKEN_ID))
+        assert packer.levels.sum() < 5
+    assert [window.fill for window in packer.closed] == [10] * 60
+
+
+def test_with_room_for_one_open_window_each_document_gets_its_own(spark):
+    documents = corpus(spark, enumerate(["some text"] * 9))
+    pieces = pack_documents(documents, queries.tokenizer_file(), 64, open_tokens=64).collect()
+    assert len({piece.sequence_id for piece in pieces}) == len(pieces) == 9
