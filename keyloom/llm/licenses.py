@@ -26,7 +26,7 @@ from keyloom.functions.tokenizers import words
 from keyloom.llm.corpus import texts_of
 from keyloom.operators.lookup import table_bytes
 
-# The most template data that one scan broadcasts. It holds about four million words.
+# The most template data that is broadcast. It holds about four million words.
 TEMPLATE_BYTES = 32 << 20
 # A notice may take up this many times its template's length, to allow for insertions.
 STRETCH = 2
@@ -59,8 +59,8 @@ def scan_licenses(
 
     Documents without a match have no row, and that includes null and empty texts. A text of any
     length is scanned whole. Rows with the same id, or with none, are reported together. Templates
-    that are null or shorter than a shingle never match, and an empty table gives no rows. Templates
-    beyond ``template_bytes`` are broadcast in turns, each with a scan of its own.
+    that are null or shorter than a shingle never match, and an empty table gives no rows. The
+    corpus is scanned once, so templates whose broadcast would exceed ``template_bytes`` are refused.
     """
     if not 0 < stride <= window or not 0 < min_containment <= 1 or shingle_words < 1:
         raise ValueError("windows must leave no gaps, and sizes and shares must be positive")
@@ -76,16 +76,13 @@ def scan_licenses(
     [(least_chance, n_templates)] = known.agg(F.min(chance), F.count("*")).collect()
     n_bands = band_count(least_chance or 1, miss_probability)
     total_bytes = table_bytes(known) + n_templates * n_bands * _BAND_BYTES
-    n_scans = max(1, math.ceil(total_bytes / template_bytes))
+    if total_bytes > template_bytes:
+        raise ValueError(f"the templates need template_bytes={total_bytes} or more")
 
     shingles = _shingles("text", shingle_words).alias("shingles")
     texts = texts_of(documents).select("doc_id", F.xxhash64("text").alias("content"), shingles)
     signatures = _window_signatures(texts, window, stride, n_bands)
-    matches = None
-    for scan in range(n_scans):
-        share = known.where(F.pmod("template", n_scans) == scan)
-        verified = _verified(_surroundings(signatures, share, window, n_bands, min_containment))
-        matches = verified if matches is None else matches.union(verified)
+    matches = _verified(_surroundings(signatures, known, window, n_bands, min_containment))
     best = _best_fitting(matches.where(F.col("containment") >= min_containment))
     n_words = f"last - first + {shingle_words} AS n_words"
     return best.selectExpr("doc_id", "license", "containment", "first AS first_word", n_words)

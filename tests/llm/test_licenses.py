@@ -94,8 +94,12 @@ def test_the_query_equals_exhaustive_containment_and_runs_no_python(spark, data_
     assert not regex.search("Python|Arrow|Pandas|RDD", final_plan(found))
 
 
-@pytest.mark.parametrize("template_bytes", [1 << 20, 200_000])
-def test_every_notice_is_found_at_every_offset_and_after_small_edits(spark, template_bytes):
+def test_templates_beyond_the_broadcast_bound_are_refused(spark):
+    with pytest.raises(ValueError, match="template_bytes"):
+        scan_licenses(corpus(spark, [(1, MIT)]), common_notices(spark), template_bytes=20_000)
+
+
+def test_every_notice_is_found_at_every_offset_and_after_small_edits(spark):
     chance = random.Random(0)
     texts = [f"{prose(at, at)} {notice.upper()}" for at in range(7) for _, notice in NOTICES]
     for n_edits in range(12):
@@ -104,7 +108,7 @@ def test_every_notice_is_found_at_every_offset_and_after_small_edits(spark, temp
             words[at] = "edited"
         texts.append(f"{prose(300, n_edits)}\n# {' '.join(words)} {prose(40, 1)}")
     table = corpus(spark, enumerate(texts))
-    found = rows(scan_licenses(table, common_notices(spark), template_bytes=template_bytes))
+    found = rows(scan_licenses(table, common_notices(spark)))
     assert found == exhaustive(enumerate(texts))
     assert any(share < 1 for _, _, share, _, _ in found) and found[-1][0] < len(texts) - 1
 
