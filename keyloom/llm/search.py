@@ -17,16 +17,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from keyloom.bounded import small_table
 from keyloom.llm.batches import count_words, slabs, split_words
 from keyloom.llm.corpus import texts_of
 from keyloom.llm.k2treap import Descent, Level, Treap, compress
 from keyloom.operators.lookup import lookup, row_bytes
-from keyloom.storage import ScratchTable, observed_checkpoint
+from keyloom.storage import ScratchTable, data_files, is_complete, observed_checkpoint
 
 # Building a grid takes about twenty times the size of its texts.
 GRID_BYTES = 8 << 20
@@ -40,6 +41,7 @@ _REMEMBERED_BLOCKS = 64
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
 
+_HEADER = "n_documents bigint"
 _GRIDS = pa.schema(
     {
         "doc_ids": pa.list_(pa.int64()),
@@ -99,6 +101,21 @@ def build_index(
     return SearchIndex(ScratchTable(grids, "search-index").rows, n_documents)
 
 
+def save_index(index: SearchIndex, path: str) -> None:
+    """Store an index in a new folder, for other applications. Its header is written last."""
+    index.grids.write.parquet(path)
+    header = small_table(index.grids.sparkSession, [(index.n_documents,)], _HEADER)
+    header.write.parquet(f"{path}/_header")
+
+
+def load_index(spark: SparkSession, path: str) -> SearchIndex:
+    """The index that ``save_index`` stored. One whose saving broke off is refused."""
+    if not is_complete(spark, f"{path}/_header"):
+        raise FileNotFoundError(f"no complete search index lies at {path}")
+    header = spark.read.schema(_HEADER).parquet(*data_files(spark, f"{path}/_header")).first()
+    return SearchIndex(spark.read.schema(from_arrow_schema(_GRIDS)).parquet(path), *header)
+
+
 def search(
     index: SearchIndex, items: DataFrame, k: int = 50, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
