@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spark does not split files finer than this, so a smaller share per core leaves cores idle.
@@ -15,14 +15,17 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input out to the cores if it is too small to have been split for all of them.
+def use_small_batches(spark: SparkSession) -> None:
+    """Make a session hand texts to Python in batches of 4 MiB, unless a size has been chosen.
 
-    It also makes the session hand texts to Python in small batches, unless a size has been chosen.
+    Jobs call this once, to spare executor memory. No operator changes its session.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal an input out to the cores if it is too small to have been split for all of them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if _SMALLEST_TASK < size < cores * _SMALLEST_SPLIT:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyloom.bounded import small_table
 from keyloom.llm import quality, toxicity
+from keyloom.llm.corpus import use_small_batches
 from keyloom.llm.decontamination import find_contamination
 from keyloom.llm.language import identify_languages, train_language_model
 from keyloom.llm.license_notices import common_notices
@@ -41,6 +42,8 @@ URL_RULES = (
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Begin a job on a standard table: read it, and let the session ``use_small_batches``."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

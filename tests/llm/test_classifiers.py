@@ -194,3 +194,20 @@ def test_the_language_query_on_held_out_documents(spark, data_dir):
     assert all(row.held_out == (fold(row.doc_id, 5) == 0) for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.97
     assert np.mean([row.rejected for row in found]) <= 0.03
+
+
+def test_language_scores_and_rejections_are_calibrated_on_unseen_passages(spark):
+    # These made-up languages share all letters and differ only in how often they use them.
+    dialects = {"aa": "aaabbbccddeeff", "bb": "aabbccddeeefff"}
+    known = [(prose(40_000, n, dialects[lang]), lang) for n, lang in enumerate(dialects)]
+    table = small_table(spark, known, "text string, lang string")
+    model = train_language_model(table, false_rejections=0.1)
+    truth = np.array(list(dialects) * 1500)
+    texts = [prose(8, 10 + n, dialects[lang]) for n, lang in enumerate(truth)]
+    found = rows(identify_languages(corpus(spark, enumerate(texts)), model))
+    _, guesses, scores, rejected = map(np.array, zip(*found))
+    is_right = guesses == truth
+    assert 0.6 < is_right.mean() < 0.95
+    for third in np.split(np.argsort(scores), 3):
+        assert is_right[third].mean() == pytest.approx(scores[third].mean(), abs=0.05)
+    assert rejected[is_right].mean() == pytest.approx(0.1, abs=0.04)
