@@ -14,14 +14,7 @@ from keyloom.sources import delimited
 from keyloom.sources.delimited import write_delimited
 from keyloom.sources.lines import nonblank_lines, read_lines, read_numbered_lines, write_lines
 from keyloom.sources.raw_files import TITLE_WIDTH
-from keyloom.storage import (
-    checkpoint,
-    data_files,
-    escape_glob,
-    matching_bytes,
-    matching_files,
-    protect_inputs,
-)
+from keyloom.storage import checkpoint, data_files, escape_glob, matching_sizes, protect_inputs
 
 log = logging.getLogger(__name__)
 
@@ -93,11 +86,11 @@ def compact_files(
     are no more than the sources. Each run's files carry a higher number than the last, so appended
     lines are read last.
     """
-    sources = matching_files(spark, pattern)
+    sources = matching_sizes(spark, pattern)
     if not sources and not allow_no_match:
         raise FileNotFoundError(f"no file matches {pattern}")
     protect_inputs(spark, target, pattern)
-    by_size = max(1, math.ceil(matching_bytes(spark, pattern) / MERGED_FILE_BYTES))
+    by_size = max(1, math.ceil(sum(sources.values()) / MERGED_FILE_BYTES))
     write_lines(
         read_lines(spark, [escape_glob(source) for source in sources]),
         "line",

@@ -111,9 +111,10 @@ def matching_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(file.getPath().toString() for file in files)
 
 
-def matching_bytes(spark: SparkSession, pattern: str) -> int:
-    """The total size of the ``matching_files``."""
-    return sum(match.getLen() for match in _matches(spark, pattern) if match.isFile())
+def matching_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The ``matching_files`` with their sizes in bytes, from one listing."""
+    files = (match for match in _matches(spark, pattern) if match.isFile())
+    return dict(sorted((file.getPath().toString(), file.getLen()) for file in files))
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
@@ -133,11 +134,13 @@ def protect_inputs(
 
     An input may be a glob pattern, which stands for everything that it matches.
     """
-    sources = list(filter(None, inputs))
-    sources += [match.getPath().toString() for each in sources for match in _matches(spark, each)]
+    patterns = list(filter(None, inputs))
+    sources = [_qualified(spark, each) for each in patterns]
+    sources += [match.getPath().toString() for each in patterns for match in _matches(spark, each)]
     for target in [targets] if isinstance(targets, str) else filter(None, targets):
+        folder = f"{_qualified(spark, target)}/"
         for source in sources:
-            if _lies_in(spark, source, target):
+            if f"{source}/".startswith(folder):
                 raise ValueError(f"writing to {target} would replace the input {source}")
 
 
@@ -154,6 +157,9 @@ def _resolve(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    return _resolve(spark, path)[1].toString().rstrip("/")
+
+
 def _lies_in(spark: SparkSession, path: str, folder: str) -> bool:
-    inner, outer = (_resolve(spark, name)[1].toString().rstrip("/") for name in (path, folder))
-    return f"{inner}/".startswith(f"{outer}/")
+    return f"{_qualified(spark, path)}/".startswith(f"{_qualified(spark, folder)}/")
