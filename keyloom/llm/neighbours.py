@@ -64,6 +64,7 @@ def nearest_neighbours(
 
     Rows take no part if their id is null or their vector is null, empty, zero or has a null or
     non-finite component. A repeated id counts once, with the same one of its vectors on every run.
+    If either table is empty, so is the result.
     """
     if k < 1 or fan_in < 2:
         raise ValueError("k must be at least 1 and fan_in at least 2")

@@ -28,8 +28,9 @@ def pseudonymise(
     further groups of four digits may then be taken to start at another group.
 
     A null text stays null and an empty one empty. Rows are treated one by one, so repeated rows
-    and null ids pass through, and a text of any length is searched whole. A key derived from
-    ``secret`` is part of the query plan; whoever can read the plan can undo the pseudonyms.
+    and null ids pass through, and a text of any length is searched whole. An empty table gives no
+    rows. A key derived from ``secret`` is part of the query plan; whoever can read the plan can
+    undo the pseudonyms.
     """
     rewritten = _rewritten(texts_of(documents), secret, formats, inverse)
     kinds = "array_compact(flatten(replaced).kind)"

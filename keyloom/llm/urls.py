@@ -48,7 +48,7 @@ def judge_urls(
 
     A null or malformed URL has an empty host, which no rule fits. Repeated pages each get a row. A
     rule's null path fits every path; a rule without a host is ignored, and one with an unknown
-    verdict is an error.
+    verdict is an error. No pages give no rows, and without rules every page gets the default.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")

@@ -64,3 +64,13 @@ def test_odd_rows(spark):
     assert rows(nearest_neighbours(asking, table)) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0)]
     assert rows(nearest_neighbours(table.limit(0), table)) == []
     assert rows(nearest_neighbours(table, table.limit(0))) == []
+
+
+def test_an_id_with_different_vectors_counts_once_whatever_their_order(spark):
+    vectors = [(1, [1.0, 0.0]), (2, [1.0, 2.0]), (2, [1.0, 3.0])]
+    query = vectors_table(spark, vectors[:1])
+    forwards, backwards = (
+        rows(nearest_neighbours(query, vectors_table(spark, order)))
+        for order in (vectors, vectors[::-1])
+    )
+    assert forwards == backwards and forwards in ([(1, 1, 2, 2.0)], [(1, 1, 2, 3.0)])
