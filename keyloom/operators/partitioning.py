@@ -1,6 +1,14 @@
 """Partitioning compact rows before they are expanded into many."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Counting or sorting this many tokens or entries takes a task about 300 MB.
+ITEMS_PER_PARTITION = 1_000_000
+# The share of the rows that is expanded to count them. It affects balance, never results.
+_PROBE_FRACTION = 0.02
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -13,11 +21,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if is_split else rows.repartition(cores, *keys)
 
 
-def by_id(rows: DataFrame) -> DataFrame:
-    """Partition by ``id``, keeping at least the input's parallelism.
+def partitions_for(rows: DataFrame, items: Column | str) -> int:
+    """Enough partitions for each to fit in memory once the arrays ``items`` become rows."""
+    [(seen,)] = rows.sample(_PROBE_FRACTION, seed=0).agg(F.sum(F.array_size(items))).collect()
+    needed = math.ceil((seen or 0) / _PROBE_FRACTION / ITEMS_PER_PARTITION)
+    return max(needed, _parallelism(rows))
+
+
+def by_id(rows: DataFrame, n_partitions: int | None = None) -> DataFrame:
+    """Partition by ``id``, by default keeping at least the input's parallelism.
 
     A text is far smaller than its n-grams. Shuffling it before it is tokenized lets the later
     counts, windows and packing per id run in place.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), "id")
+    return rows.repartition(n_partitions or _parallelism(rows), "id")
+
+
+def _parallelism(rows: DataFrame) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())

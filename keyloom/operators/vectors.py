@@ -13,14 +13,14 @@ from keyloom.functions.arrays import value_counts
 from keyloom.functions.text import trimmed
 from keyloom.operators.dictionaries import distinct_terms, fit_dictionary, trimmed_users
 from keyloom.operators.lookup import lookup
-from keyloom.operators.partitioning import by_id, spread
+from keyloom.operators.partitioning import by_id, partitions_for, spread
 from keyloom.storage import ScratchTable, checkpoint
 
 
-def term_frequency(texts: DataFrame, tokens: Column) -> DataFrame:
+def term_frequency(texts: DataFrame, tokens: Column, n_partitions: int | None = None) -> DataFrame:
     """``(id, term, n, tf)``: each term's count in a text, and its share of the text's tokens."""
     return (
-        by_id(texts)
+        by_id(texts, n_partitions or partitions_for(texts, tokens))
         .select("id", tokens.alias("tokens"))
         .selectExpr("id", "size(tokens) AS n_tokens", "tokens")
         # For a plain explode, Spark adds a filter on the size that tokenizes a second time.
