@@ -5,6 +5,7 @@ its id. Vectors gathered from many rows have no such bound and go through ``l2_n
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.arrays import value_counts
 from keyloom.functions.text import trimmed
 from keyloom.operators.dictionaries import distinct_terms, fit_dictionary, trimmed_users
-from keyloom.operators.lookup import lookup
+from keyloom.operators.lookup import lookup, lookup_by_frequency
 from keyloom.operators.partitioning import by_id, partitions_for, spread
 from keyloom.storage import ScratchTable, checkpoint
 
@@ -31,14 +32,29 @@ def term_frequency(texts: DataFrame, tokens: Column, n_partitions: int | None =
     )
 
 
-def known_terms(terms: DataFrame, dictionary: DataFrame, size: int | None = None) -> DataFrame:
+def known_terms(
+    terms: DataFrame,
+    dictionary: DataFrame,
+    size: int | None = None,
+    n_partitions: int | None = None,
+) -> DataFrame:
     """The rows whose ``term`` is in the dictionary, with its ``idx`` and ``idf``.
 
     ``size`` is the dictionary's size in bytes, if that is known. Its ``df``, if it has one, tells
-    which terms are hot.
+    which terms are hot. If the rows lie in ``n_partitions`` by id, so does the result.
     """
     counts = dictionary.selectExpr("term", "df AS count") if "df" in dictionary.columns else None
-    return lookup(terms, dictionary.select("term", "idx", "idf"), ["term"], "inner", size, counts)
+    table = dictionary.select("term", "idx", "idf")
+    matched = partial(lookup_by_frequency, terms, table, "term", "inner", size, counts)
+    return matched(partial(by_id, n_partitions=n_partitions)) if n_partitions else matched()
+
+
+def _distinct_known_terms(
+    texts: DataFrame, tokens: Column, dictionary: DataFrame, size: int | None = None
+) -> DataFrame:
+    n_partitions = partitions_for(texts, tokens)
+    terms = by_id(texts, n_partitions).select("id", distinct_terms(tokens))
+    return known_terms(terms, dictionary, size, n_partitions)
 
 
 def tfidf_entries(
@@ -64,7 +80,7 @@ def corpus_tfidf(documents: DataFrame, tokens: Column) -> DataFrame:
 
 def idf_entries(texts: DataFrame, tokens: Column, dictionary: DataFrame) -> DataFrame:
     """``(id, term, idx, value)``: unit-length vectors of ``idf``; repeats change nothing."""
-    known = known_terms(by_id(texts).select("id", distinct_terms(tokens)), dictionary)
+    known = _distinct_known_terms(texts, tokens, dictionary)
     return with_unit_value(known, "idf").select("id", "term", "idx", "value")
 
 
@@ -72,7 +88,7 @@ def binary_vectors(
     texts: DataFrame, tokens: Column, dictionary: DataFrame, size: int | None = None
 ) -> DataFrame:
     """``(id, features)``: ``1 / sqrt(k)`` for each of a text's k distinct known terms."""
-    known = known_terms(by_id(texts).select("id", distinct_terms(tokens)), dictionary, size)
+    known = _distinct_known_terms(texts, tokens, dictionary, size)
     return presence_vectors(known.groupBy("id").agg(F.expr("sort_array(collect_list(idx)) AS idx")))
 
 
@@ -159,7 +175,7 @@ def unpack(vectors: DataFrame) -> DataFrame:
 
 def named_entries(vectors: DataFrame, names: DataFrame) -> DataFrame:
     """The unpacked vectors with the columns of ``names``, such as the term, for each ``idx``."""
-    return lookup(unpack(vectors), names, ["idx"], "left")
+    return lookup_by_frequency(unpack(vectors), names, "idx", "left")
 
 
 def attach_vectors(rows: DataFrame, vectors: DataFrame, how: str = "left") -> DataFrame:

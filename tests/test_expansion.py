@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.tokenizers import words
-from keyloom.operators import partitioning, vectors
+from keyloom.operators import lookup, partitioning, vectors
+from keyloom.operators.dictionaries import fit_dictionary
+from keyloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.comparison import rows
 
 
@@ -14,6 +16,28 @@ def small_partitions(monkeypatch):
     monkeypatch.setattr(partitioning, "ITEMS_PER_PARTITION", 1000, raising=False)
 
 
+@pytest.fixture
+def narrow_spark(spark):
+    """A session that can broadcast the common words of ``texts_in``, but not the rare ones."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "2000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture
+def n_shuffled(monkeypatch) -> list[int]:
+    """The number of rows that each lookup has shuffled."""
+    counts, join = [], lookup._salted_join
+
+    def counted(moved, *others):
+        counts.append(moved.count())
+        return join(moved, *others)
+
+    monkeypatch.setattr(lookup, "_salted_join", counted)
+    return counts
+
+
 def texts_in(spark) -> DataFrame:
     """Each text has three common words, one of them twice, and one that only two texts share."""
     terms = "'a' || id % 2, 'a' || id % 2, 'b' || id % 3, 'c' || id % 5, 'rare' || id div 2"
@@ -29,3 +53,24 @@ def test_terms_are_counted_in_partitions_of_bounded_size(spark, small_partitions
     counts = vectors.term_frequency(texts_in(spark), words("keyword"))
     assert largest_partition(counts) < 1500
     assert rows(counts.groupBy("n", "tf").count()) == [(1, 0.2, 6000), (2, 0.4, 2000)]
+
+
+def test_only_rare_terms_travel_to_a_large_dictionary(spark, narrow_spark, n_shuffled):
+    def entries(session) -> DataFrame:
+        texts = texts_in(session).union(session.sql("SELECT -1, 'unknown'"))
+        dictionary = fit_dictionary(texts, words("keyword"))
+        found = vectors.binary_vectors(texts, words("keyword"), dictionary)
+        packed = vectors.attach_vectors(texts.select("id"), found).localCheckpoint()
+        return vectors.named_entries(packed, dictionary.select("idx", "term"))
+
+    assert rows(entries(narrow_spark)) == rows(entries(spark))
+    assert len(n_shuffled) == 2 and max(n_shuffled) <= 2001
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_by_frequency_equals_a_plain_join(narrow_spark, how):
+    key = "CASE id % 3 WHEN 0 THEN id % 4 WHEN 1 THEN id END AS key"
+    facts = narrow_spark.range(3000).selectExpr("id", key)
+    table = narrow_spark.range(2000).selectExpr("nullif(id % 1500, 2) AS key", "id AS found")
+    found = lookup.lookup_by_frequency(facts, table, "key", how)
+    assert rows(found) == rows(facts.join(table, "key", how))
