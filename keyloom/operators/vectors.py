@@ -73,9 +73,10 @@ def corpus_tfidf(documents: DataFrame, tokens: Column) -> DataFrame:
     counted = spread(documents).select("id", value_counts(tokens).alias("counts"))
     counts = ScratchTable(counted, "term-counts").rows
     dictionary = fit_dictionary(counts, F.col("counts.value"))
-    terms = by_id(counts).selectExpr("id", "inline(counts) AS (term, n)")
-    weighted = with_unit_value(known_terms(terms, dictionary), "idf", "n")
-    return weighted.select("id", "term", "idx", "value")
+    n_partitions = partitions_for(counts, "counts.n")
+    terms = by_id(counts, n_partitions).selectExpr("id", "inline(counts) AS (term, n)")
+    known = known_terms(terms, dictionary, n_partitions=n_partitions)
+    return with_unit_value(known, "idf", "n").select("id", "term", "idx", "value")
 
 
 def idf_entries(texts: DataFrame, tokens: Column, dictionary: DataFrame) -> DataFrame:

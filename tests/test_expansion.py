@@ -9,6 +9,7 @@ from keyloom.operators import lookup, partitioning, vectors
 from keyloom.operators.dictionaries import fit_dictionary
 from keyloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.comparison import rows
+from tests.helpers import final_plan
 
 
 @pytest.fixture
@@ -74,3 +75,12 @@ def test_a_lookup_by_frequency_equals_a_plain_join(narrow_spark, how):
     table = narrow_spark.range(2000).selectExpr("nullif(id % 1500, 2) AS key", "id AS found")
     found = lookup.lookup_by_frequency(facts, table, "key", how)
     assert rows(found) == rows(facts.join(table, "key", how))
+
+
+def test_common_terms_of_documents_are_weighed_where_they_lie(
+    spark, narrow_spark, n_shuffled, small_partitions
+):
+    entries = vectors.corpus_tfidf(texts_in(narrow_spark), words("keyword"))
+    assert rows(entries) == rows(vectors.corpus_tfidf(texts_in(spark), words("keyword")))
+    assert n_shuffled == [2000] and largest_partition(entries) < 2000
+    assert "Exchange" not in final_plan(entries).split("Union")[0]
