@@ -61,7 +61,8 @@ def tfidf_entries(
     texts: DataFrame, tokens: Column, dictionary: DataFrame, size: int | None = None
 ) -> DataFrame:
     """``(id, term, idx, tf, idf, value)``: unit-length vectors of ``tf * idf``."""
-    known = known_terms(term_frequency(texts, tokens), dictionary, size)
+    n_partitions = partitions_for(texts, tokens)
+    known = known_terms(term_frequency(texts, tokens, n_partitions), dictionary, size, n_partitions)
     return with_unit_value(known, "idf", "tf").select("id", "term", "idx", "tf", "idf", "value")
 
 

@@ -8,6 +8,7 @@ from keyloom.functions.tokenizers import words
 from keyloom.operators import lookup, partitioning, vectors
 from keyloom.operators.dictionaries import fit_dictionary
 from keyloom.operators.lookup import BROADCAST_LIMIT_SETTING
+from keyloom.plans import features
 from tests.comparison import rows
 from tests.helpers import final_plan
 
@@ -84,3 +85,16 @@ def test_common_terms_of_documents_are_weighed_where_they_lie(
     assert rows(entries) == rows(vectors.corpus_tfidf(texts_in(spark), words("keyword")))
     assert n_shuffled == [2000] and largest_partition(entries) < 2000
     assert "Exchange" not in final_plan(entries).split("Union")[0]
+
+
+def test_title_vectors_are_packed_in_partitions_of_bounded_size(
+    spark, narrow_spark, small_partitions
+):
+    def packed(session) -> DataFrame:
+        keywords = texts_in(session)
+        titles = keywords.selectExpr("id AS position", "keyword", "array(keyword) AS titles")
+        return features.title_block(keywords, titles).vectors
+
+    broadcast, shuffled = packed(spark), packed(narrow_spark)
+    assert max(largest_partition(broadcast), largest_partition(shuffled)) < 400
+    assert rows(vectors.unpack(shuffled)) == rows(vectors.unpack(broadcast))
