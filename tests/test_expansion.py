@@ -9,8 +9,9 @@ from keyloom.operators import lookup, partitioning, vectors
 from keyloom.operators.dictionaries import fit_dictionary
 from keyloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from keyloom.plans import features
+from keyloom.sources import sparse_files
 from tests.comparison import rows
-from tests.helpers import final_plan
+from tests.helpers import final_plan, written_lines
 
 
 @pytest.fixture
@@ -98,3 +99,25 @@ def test_title_vectors_are_packed_in_partitions_of_bounded_size(
     broadcast, shuffled = packed(spark), packed(narrow_spark)
     assert max(largest_partition(broadcast), largest_partition(shuffled)) < 400
     assert rows(vectors.unpack(shuffled)) == rows(vectors.unpack(broadcast))
+
+
+def test_only_lines_with_very_many_buyers_are_shuffled(spark, tmp_path, monkeypatch):
+    moved, arrange = [], sparse_files.arrange
+
+    def noted(texts, *order):
+        moved.extend(rows(texts.select("id").distinct()))
+        return arrange(texts, *order)
+
+    monkeypatch.setattr(sparse_files, "arrange", noted)
+    keywords = spark.range(3).selectExpr("id", "repeat('!', id + 1) AS keyword", "7 AS label")
+    user_name = "lpad(id % 6400, 4, '0') AS user_name"
+    pairs = spark.range(12_804).selectExpr("if(id < 12800, '!', '!!') AS keyword", user_name)
+    titles = keywords.selectExpr("id AS position", "keyword", "array('') AS titles")
+    features.store_multi_source_entries(keywords, titles, pairs, str(tmp_path))
+
+    assert moved == [(0,)]
+    assert sorted(written_lines(tmp_path / "features")) == [
+        "0\t7 " + " ".join(f"{idx}:0.003125" for idx in range(1, 6401)),
+        "1\t7 1:0.125 2:0.125 3:0.125 4:0.125",
+        "2\t7",
+    ]
