@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
+from keyloom.bounded import small_table
 from keyloom.operators.examples import Profile
 from keyloom.session import fixed_plan_session
 from keyloom.storage import Generation, checkpoint, release_shuffles, reopen
@@ -248,17 +249,21 @@ def _pack(dealt: DataFrame, problem: Problem) -> DataFrame:
 
 
 def _starting_weights(start: DataFrame, problem: Problem) -> DataFrame:
-    """Messages that add the given weights to the shards' announcements, one for each block."""
+    """Messages that add the given weights to the shards' announcements, one for each root."""
 
     @F.arrow_udf("bigint")
     def block_of(indices: pa.Array) -> pa.Array:
         return pa.array(problem.tree.blocks(problem.tree.height, tree.keys_of(indices.to_numpy())))
 
     def announce(weights: pa.Table) -> pa.Table:
-        return messages.table(shard.announce_weights(problem, weights))
-
-    by_block = start.withColumn("block", block_of("idx")).groupBy("block")
-    return checkpoint(by_block.applyInArrow(announce, _MESSAGES))
+        return messages.table([shard.announce_weights(problem, weights)])
+
+    n_groups = problem.tree.n_groups
+    fits = [(fit.trial, fit.label, slot % n_groups) for slot, fit in enumerate(problem.fits)]
+    groups = small_table(start.sparkSession, fits, "trial int, label int, group_no int")
+    grouped = start.join(F.broadcast(groups), ["trial", "label"])
+    addressed = grouped.withColumn("node", block_of("idx") * n_groups + F.col("group_no"))
+    return checkpoint(addressed.groupBy("node").applyInArrow(announce, _MESSAGES))
 
 
 def _sweep(

@@ -117,20 +117,17 @@ def weight_rows(problem: Problem, multiples: np.ndarray, node: int, keys, sums)
     return pa.table(list(found), names=["trial", "label", "idx", "weight"])
 
 
-def announce_weights(problem: Problem, weights: pa.Table) -> list[Message]:
-    """Messages that tell the tree's last nodes one block's ``(trial, label, idx, weight)``."""
-    tree, names = problem.tree, ("trial", "label", "idx", "weight")
+def announce_weights(problem: Problem, weights: pa.Table) -> Message:
+    """The message that tells one of the last nodes its ``(node, trial, label, idx, weight)``."""
+    node, names = weights["node"][0].as_py(), ("trial", "label", "idx", "weight")
     trials, labels, indices, values = (weights[name].to_numpy() for name in names)
     keys, columns = np.unique(keys_of(indices), return_inverse=True)
-    first, outbox = int(tree.blocks(tree.height, keys)[0]) * tree.n_groups, []
-    for node in range(first, first + tree.n_groups):
-        fits = [problem.fits[slot] for slot in problem.slots(node)]
-        sums = np.zeros((_N_FACTS + 2 * len(fits), len(keys)))
-        for row, fit in zip(sums[-len(fits) :], fits):
-            is_own = (trials == fit.trial) & (labels == fit.label)
-            row[columns[is_own]] = values[is_own]
-        outbox.append(Message(node, OUTSIDE, keys, sums))
-    return outbox
+    fits = [problem.fits[slot] for slot in problem.slots(node)]
+    sums = np.zeros((_N_FACTS + 2 * len(fits), len(keys)))
+    for row, fit in zip(sums[-len(fits) :], fits):
+        is_own = (trials == fit.trial) & (labels == fit.label)
+        row[columns[is_own]] = values[is_own]
+    return Message(node, OUTSIDE, keys, sums)
 
 
 class Task:
