@@ -204,7 +204,9 @@ def _problem(
         for label in trial.labels
     ]
     sizes = extent.n_rows, extent.n_entries, extent.max_idx, settings.shard_entries
-    plan = partial(lay_out, len(fits), *sizes, spark.sparkContext.defaultParallelism)
+    n_given = 0 if examples is None else len({"offsets", "forces"} & set(examples.columns))
+    cores = spark.sparkContext.defaultParallelism
+    plan = partial(lay_out, len(fits), *sizes, cores, n_given=n_given)
     layout = plan()
     if examples is not None and plan(shard_width=1).n_groups < layout.n_groups:
         layout = plan(shard_width=_shard_width(examples, layout.n_shards))

@@ -14,6 +14,8 @@ ROWS_PER_CORE = 4000
 FAN_IN = 16
 # With the fan-in, this keeps what a node of the tree receives under 200 MB.
 WEIGHTS_PER_BLOCK = 1 << 19
+# Packing this many offsets or forces takes about as much memory as packing one entry.
+GIVEN_PER_ENTRY = 4
 
 
 class Fit(NamedTuple):
@@ -65,16 +67,19 @@ def lay_out(
     shard_entries: int,
     cores: int,
     shard_width: float = math.inf,
+    n_given: int = 0,
 ) -> Tree:
     """Enough shards and groups for each task to fit in memory, and for every core to have one.
 
     A task holds about as many weights and forces as it may hold entries. Spare cores go to further
     groups first, because fits need not agree with each other. ``shard_width`` is the number of
-    distinct features in a shard; unless it is known, every entry may be a new one.
+    distinct features in a shard; unless it is known, every entry may be a new one. Each row brings
+    ``n_given`` offsets and forces for every fit, and a shard is packed with those of all groups.
     """
     n_entries += n_rows
     useful_cores = min(cores, n_rows * n_fits // ROWS_PER_CORE)
-    n_shards = max(math.ceil(n_entries / shard_entries), useful_cores // n_fits, MIN_SHARDS)
+    n_packed = max(n_entries, n_rows * n_fits * n_given / GIVEN_PER_ENTRY)
+    n_shards = max(math.ceil(n_packed / shard_entries), useful_cores // n_fits, MIN_SHARDS)
 
     n_features = min(max_idx + 1, n_entries)
     shard_features = min(n_features, n_entries / n_shards, shard_width)

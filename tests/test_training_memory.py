@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.operators.examples import profile
+from keyloom.operators.examples import Profile, profile
 from keyloom.storage import Generation
 from keyloom.training import consensus, messages, problem, visits
 from keyloom.training.consensus import Trial
@@ -27,6 +27,16 @@ def test_a_task_holds_a_few_dozen_megabytes_at_any_size(n_fits, n_rows):
     assert 12 * n_entries / tree.n_shards + state < 32e6
 
 
+@pytest.mark.parametrize("given", [["offsets"], ["offsets", "forces"]])
+@pytest.mark.parametrize("n_classes", [33, 1000])
+def test_offsets_and_forces_count_towards_the_size_of_a_shard(spark, given, n_classes):
+    examples = examples_table(spark, [(1, 1, {1: 1.0})])
+    examples = examples.withColumns(dict.fromkeys(given, F.array_repeat(F.lit(0.0), n_classes)))
+    extent = Profile(tuple(range(n_classes)), n_rows=10**6, n_entries=2 * 10**6, max_idx=100)
+    planned = consensus._problem(spark, [Trial(extent.labels, 1)], extent, SvmSettings(), examples)
+    assert 8 * len(given) * n_classes * extent.n_rows / planned.tree.n_shards <= 32e6
+
+
 def test_a_shard_is_handed_out_compressed_and_one_task_at_a_time():
     row = {"shard": 1, "label": 0, "indices": [1, 2, 3, 4], "amounts": [0.5] * 4, "copies": [1, 1]}
     row |= {"offsets": [0.0] * 3, "forces": [0.0] * 3}
