@@ -37,8 +37,12 @@ def first(problem: Problem, examples: pa.Table) -> Iterator[pa.RecordBatch]:
 
 
 def states(outcomes: Iterable[tuple[Sequence[np.ndarray], list[Message]]]) -> pa.Array:
-    """The column of each task's memory and outbox."""
-    return pa.array([(encode(*memory), messages.spell(sent)) for memory, sent in outcomes], STATE)
+    """The column of each task's memory and outbox.
+
+    Spark holds many copies of a row while it sweeps. Most forces are 0, so they are compressed.
+    """
+    spelled = [(compress(encode(*memory)), messages.spell(sent)) for memory, sent in outcomes]
+    return pa.array(spelled, STATE)
 
 
 def read(
@@ -49,7 +53,7 @@ def read(
 
     for number, packed, memory, outbox, inbox in zip(numbers, examples, *state.flatten(), inboxes):
         task = Task(problem, number.as_py(), Packed(*decode(expand(packed.as_buffer()))))
-        parts = decode(memory.as_buffer())
+        parts = decode(expand(memory.as_buffer()))
         yield Visit(task, Memory(*parts) if parts else None, joined(outbox).sums, joined(inbox))
 
 
