@@ -66,3 +66,12 @@ def test_only_keys_are_read_again_on_the_way_down(spark, monkeypatch):
     replies = messages.read(inboxes.selectExpr("inline(inbox)").toArrow())
     assert [it.keys.tolist() for it in replies] == [it.keys.tolist() for it in inbox(10, 3)]
     assert [it.sums.item() for it in replies] == [0] * FAN_IN
+
+
+def test_sums_of_zero_take_no_room_in_a_message_and_all_come_back_exactly():
+    sums = np.maximum(np.random.default_rng(0).random((18, 50_000), np.float32) - 0.8, 0)
+    message = Message(3, 5, np.arange(50_000, dtype=np.uint64), sums, np.array([0.1, 7.0]))
+    sent = messages.table([message])
+    [received] = messages.read(sent)
+    assert all(map(np.array_equal, received, message))
+    assert sent.nbytes < sums.nbytes / 2
