@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from keyloom.model import LinearModel
+from keyloom.operators import scoring
 from keyloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from keyloom.operators.scoring import Scorer
 from tests.helpers import examples_table, model_of, noisy_examples
@@ -37,3 +38,14 @@ def test_scores_are_exact_when_examples_and_weights_span_many_batches(spark):
 
     found = Scorer(model).score_arrays(examples_table(session, examples)).collect()
     assert dict(found) == {row_id: scores(vector) for row_id, _, vector in examples}
+
+
+def test_a_larger_model_is_laid_out_in_more_tasks(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(scoring, "ITEMS_PER_PARTITION", 1000)
+    columns = "int(id % 4) AS label", "id div 4 AS idx", "double(id % 4) AS weight"
+    model = LinearModel(shuffling_spark.range(8000).selectExpr(*columns), (0, 1, 2, 3), 1999)
+
+    tasks = Scorer(model)._by_feature.groupBy(F.spark_partition_id(), "weights").count().collect()
+    assert all(task.weights == [0, 1, 2, 3] for task in tasks)
+    assert sum(task["count"] for task in tasks) == 2000
+    assert max(task["count"] for task in tasks) < 350
