@@ -7,7 +7,7 @@ from keyloom.bounded import collect_bounded, small_table
 from keyloom.model import MAX_CLASSES
 from keyloom.operators.examples import labeled
 from keyloom.operators.lookup import lookup
-from keyloom.operators.partitioning import by_id
+from keyloom.operators.partitioning import by_id, partitions_for
 from keyloom.operators.vectors import pack, unpack, with_unit_value
 from keyloom.storage import checkpoint
 
@@ -48,6 +48,7 @@ def reweight_by_lift(examples: DataFrame, lift: DataFrame) -> DataFrame:
 
     A feature that has no lift gets 1 before scaling.
     """
-    entries = unpack(by_id(examples.select("id", "label", "features"))).drop("value")
+    vectors = examples.select("id", "label", "features")
+    entries = unpack(by_id(vectors, partitions_for(vectors, "features"))).drop("value")
     rated = lookup(entries, lift.select("idx", "lift"), ["idx"], "left")
     return pack(with_unit_value(rated, "nvl(ln(lift), 1)"), ["id", "label"])
