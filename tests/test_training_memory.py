@@ -85,3 +85,21 @@ def test_the_messages_of_past_sweeps_are_released(spark, monkeypatch):
     monkeypatch.setattr(consensus, "Generation", lambda it: alive.append(it) or Generation(it))
     train_binary(examples_table(spark, noisy_examples(30)), 1)
     assert len(n_shuffles) > 2 and max(n_shuffles) == n_shuffles[0]
+
+
+@pytest.mark.parametrize("width", [24_000, 300_000])
+def test_weights_in_full_precision_do_not_make_a_task_larger(spark, monkeypatch, width):
+    class Planned(Exception):
+        pass
+
+    def stop(dealt, planned):
+        raise Planned(planned.tree)
+
+    monkeypatch.setattr(consensus, "_pack", stop)
+    extent = Profile(tuple(range(33)), n_rows=10**6, n_entries=10**8, max_idx=width)
+    examples, trials = examples_table(spark, [(1, 1, {1: 1.0})]), [Trial(extent.labels, 1)]
+    monkeypatch.setattr(consensus, "_shard_width", lambda *_: width)
+    with pytest.raises(Planned) as stopped:
+        consensus.solve(examples, trials, extent, SvmSettings(), by_forces=True).__enter__()
+    [tree] = stopped.value.args
+    assert 33 / tree.n_groups * (40 * width + 16 * extent.n_rows / tree.n_shards) <= 16e6
