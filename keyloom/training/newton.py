@@ -41,6 +41,13 @@ class Loss(NamedTuple):
         return self.cost * np.maximum(slack, 0) ** (2 if self.squared else 1)
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of so many entries from each start, one span after the other."""
+    places = (starts - lengths.cumsum() + lengths).repeat(lengths)
+    places += np.arange(len(places))
+    return places
+
+
 class SparseRows:
     """A sparse matrix stored row by row. No row is empty."""
 
@@ -69,8 +76,7 @@ class SparseRows:
         if wanted.all():
             return self
         lengths = self.lengths[wanted]
-        kept = (self.starts[wanted] - lengths.cumsum() + lengths).repeat(lengths)
-        kept += np.arange(len(kept))
+        kept = spans(self.starts[wanted], lengths)
         return SparseRows(lengths, self.columns[kept], self.values[kept], self.width)
 
     def narrowed(self) -> tuple["SparseRows", np.ndarray]:

@@ -25,9 +25,11 @@ def column_sums(rows: SparseRows) -> np.ndarray:
 
     The first column, which every row has, takes the size of the row's largest value.
     """
-    sizes = np.maximum(np.abs(rows.values), 1)
+    sizes = np.abs(rows.values)
+    np.maximum(sizes, 1, out=sizes)
     sizes[rows.starts] = np.maximum.reduceat(sizes, rows.starts)
-    return np.stack([np.bincount(rows.columns), np.bincount(rows.columns, 1 / sizes)])
+    inverses = np.divide(1, sizes, out=sizes)
+    return np.stack([np.bincount(rows.columns), np.bincount(rows.columns, inverses)])
 
 
 def column_scales(counts: np.ndarray, inverse_sizes: np.ndarray, bias: float) -> np.ndarray:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from keyloom.training import scaling
 from keyloom.training.messages import Message
-from keyloom.training.newton import SparseRows, Springs, refit
+from keyloom.training.newton import SparseRows, Springs, refit, spans
 from keyloom.training.problem import Problem
 from keyloom.training.tree import OUTSIDE, indices_of, keys_of
 
@@ -76,20 +76,28 @@ def pack(problem: Problem, examples: pa.Table) -> list[Packed]:
 
     Rows are sorted by id and columns by key, so the result does not depend on the order of
     arrival. The bias is the first column and the first entry of every row.
-    """
-    examples = examples.sort_by("id")
-    lengths = pc.list_value_length(examples["indices"]).to_numpy().astype(np.int64)
 
-    def flat(name: str, first: float) -> np.ndarray:
-        entries = pc.list_flatten(examples[name]).to_numpy()
-        return np.insert(entries, np.cumsum(lengths) - lengths, first)
+    Entries go straight to their places, a batch at a time, so no sorted copy of them is made.
+    """
+    order = np.argsort(examples["id"].to_numpy(), kind="stable")
+    sizes = pc.list_value_length(examples["indices"]).to_numpy().astype(np.int64)
+    lengths, starts = sizes[order] + 1, np.empty_like(sizes)
+    starts[order] = lengths.cumsum() - lengths + 1
+
+    def flat(name: str, first: np.generic) -> np.ndarray:
+        placed, at = np.full(lengths.sum(), first), 0
+        for batch in examples[name].chunks:
+            rows, at = slice(at, at + len(batch)), at + len(batch)
+            entries = pc.list_flatten(batch).to_numpy(zero_copy_only=False)
+            placed[spans(starts[rows], sizes[rows])] = entries
+        return placed
 
     def by_row(name: str) -> np.ndarray:
-        return pc.list_flatten(examples[name]).to_numpy().reshape(len(examples), -1).T
+        return pc.list_flatten(examples[name]).to_numpy().reshape(len(examples), -1)[order].T
 
-    keys, columns = np.unique(keys_of(flat("indices", 0)), return_inverse=True)
-    matrix = keys, lengths + 1, columns.astype(np.int32), flat("amounts", max(problem.bias, 0))
-    rows = examples["id"].to_numpy(), examples["label"].to_numpy(), by_row("copies")
+    keys, columns = _numbered(keys_of(flat("indices", np.int64(0))))
+    matrix = keys, lengths, columns, flat("amounts", np.float64(max(problem.bias, 0)))
+    rows = examples["id"].to_numpy()[order], examples["label"].to_numpy()[order], by_row("copies")
     offsets, forces, n_groups = by_row("offsets"), by_row("forces"), problem.tree.n_groups
     return [
         Packed(*matrix, *rows, offsets[group::n_groups], forces[group::n_groups])
@@ -97,6 +105,13 @@ def pack(problem: Problem, examples: pa.Table) -> list[Packed]:
     ]
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and each key's place among them, in half the memory of ``np.unique``."""
+    distinct = np.sort(keys)
+    distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])]
+    return distinct, np.searchsorted(distinct, keys).astype(np.min_scalar_type(len(distinct)))
+
+
 def agree(problem: Problem, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What a block's summed proposals come to, and half the squared length of each fit's pull.
 
