@@ -50,6 +50,7 @@ for _name in ("messages", "newton", "problem", "scaling", "shard", "tree", "visi
 log = logging.getLogger(__name__)
 
 _MESSAGES = from_arrow_schema(messages.SCHEMA)
+_SHARDS = from_arrow_schema(visits.SHARDS)
 _STATE = from_arrow_type(visits.STATE)
 
 
@@ -161,14 +162,15 @@ def solve(
     problem = _problem(spark, trials, extent, settings, examples, by_forces)
     stored = Generation(_pack(_deal(examples, trials, problem.tree.n_shards), problem))
     packed = reopen(stored.rows, fixed_plan_session(spark))
-    placed = packed.drop("state").repartitionById(problem.n_tasks, "task")
+    copies = packed.select("readers", "examples").mapInArrow(visits.hand_out, _SHARDS)
+    placed = copies.repartitionById(problem.n_tasks, "task")
     # Spark copies a task's row several times outside its accounts, so the heap is kept free.
     shards = placed.sortWithinPartitions("task").persist(StorageLevel.DISK_ONLY)
     generations = [stored]
     try:
         progress, propose = Progress(problem), _Pickled(visits.sweep, problem)
         agree = _Pickled(visits.answer, partial(shard.agree, problem))
-        introduced = _introduced(shards, packed.drop("examples"), start, problem)
+        introduced = _introduced(shards, packed.select("task", "state"), start, problem)
         generations.append(_sweep(introduced, propose, 1, progress)[0])
         for number in range(1, settings.max_sweeps + 1):
             # The next sweep measures what it starts from, so that is the state to give out.
@@ -243,7 +245,7 @@ def _deal(examples: DataFrame, trials: Sequence[Trial], n_shards: int) -> DataFr
 
 
 def _pack(dealt: DataFrame, problem: Problem) -> DataFrame:
-    """One row per task: its packed ``examples``, and a first ``state`` that announces them."""
+    """One row per task: a first ``state``, and the packed ``examples`` of any ``readers``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from visits.first(problem, pa.Table.from_batches(batches))

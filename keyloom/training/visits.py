@@ -1,6 +1,7 @@
 """A task as one row of a table: its packed examples, its state and the replies that it got."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,8 @@ from keyloom.training.shard import Memory, Packed, Task
 from keyloom.training.tree import Gathered, hand_down, side_by_side
 
 STATE = pa.struct({"memory": pa.binary(), "outbox": pa.list_(pa.struct(messages.SCHEMA))})
-TASKS = pa.schema({"task": pa.int32(), "examples": pa.binary(), "state": STATE})
+SHARDS = pa.schema({"task": pa.int32(), "examples": pa.binary()})
+TASKS = pa.schema([*SHARDS, ("readers", pa.list_(pa.int32())), ("state", STATE)])
 
 
 class Visit(NamedTuple):
@@ -29,11 +31,29 @@ class Visit(NamedTuple):
 
 
 def first(problem: Problem, examples: pa.Table) -> Iterator[pa.RecordBatch]:
-    """The rows of the tasks that hold one shard's examples. Each has a copy, so they go singly."""
+    """The rows of one shard's tasks, singly. A row brings the examples of its ``readers``.
+
+    Spark keeps the rows of a checkpoint on its heap while it writes or reads them. So the first
+    row brings the examples for all, unless offsets or forces set the tasks apart.
+    """
     groups = shard.pack(problem, examples)
-    for number, packed in enumerate(groups, examples["shard"][0].as_py() * len(groups)):
+    numbers = [examples["shard"][0].as_py() * len(groups) + at for at in range(len(groups))]
+    if len(groups[0].offsets) or len(groups[0].forces):
+        served = [[number] for number in numbers]
+    else:
+        served = [numbers]
+    for number, packed, readers in zip_longest(numbers, groups, served, fillvalue=[]):
         announced = states([((), Task(problem, number, packed).announce())])
-        yield pa.record_batch([[number], [compress(encode(*packed))], announced], schema=TASKS)
+        stored = compress(encode(*packed)) if readers else None
+        yield pa.record_batch([[number], [stored], [readers], announced], schema=TASKS)
+
+
+def hand_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A copy of the ``examples`` for each of their ``readers``, one at a time."""
+    for batch in batches:
+        for at, readers in enumerate(batch["readers"].to_pylist()):
+            for number in readers:
+                yield pa.record_batch([[number], batch["examples"][at : at + 1]], schema=SHARDS)
 
 
 def states(outcomes: Iterable[tuple[Sequence[np.ndarray], list[Message]]]) -> pa.Array:
