@@ -236,11 +236,29 @@ def _deal(examples: DataFrame, trials: Sequence[Trial], n_shards: int) -> DataFr
     if "forces" in examples.columns:
         copies = F.array(F.lit(True), *masks).cast("array<bigint>")
         distinct = examples.select(*map(F.expr, content), copies.alias("copies"), "id")
-    else:
-        copies = F.array(F.count("*"), *map(F.count_if, masks))
-        merged = examples.groupBy(*map(F.expr, content)).agg(copies.alias("copies"))
-        distinct = merged.withColumn("id", F.xxhash64("label", "indices", "amounts", "offsets"))
-    dealt = distinct.withColumn("shard", F.pmod("id", n_shards).cast("int"))
+        return _by_shard(distinct, n_shards)
+    counted = F.array(F.lit(True), *masks).alias("counted")
+    return _merged(examples.select(*map(F.expr, content), counted), 1 + len(masks), n_shards)
+
+
+def _merged(examples: DataFrame, n_counts: int, n_shards: int) -> DataFrame:
+    """Equal examples as one row in their shard, with the ``copies`` that each count has met.
+
+    Merging holds whole vectors, so it runs in as many tasks as there are shards. The copies from
+    each input partition are merged first, so a very common example does not crowd one task.
+    """
+    content, places = examples.drop("counted").columns, range(n_counts)
+    sourced = examples.withColumn("source", F.spark_partition_id())
+    marked = sourced.withColumn("part", F.xxhash64("source", *content))
+    counts = F.array(*(F.count_if(F.col("counted")[at]) for at in places)).alias("copies")
+    parts = marked.repartition(n_shards, "part").groupBy("part", *content).agg(counts)
+    named = parts.withColumn("id", F.xxhash64("label", "indices", "amounts", "offsets"))
+    totals = F.array(*(F.sum(F.col("copies")[at]) for at in places)).alias("copies")
+    return _by_shard(named, n_shards).groupBy("shard", "id", *content).agg(totals)
+
+
+def _by_shard(examples: DataFrame, n_shards: int) -> DataFrame:
+    dealt = examples.withColumn("shard", F.pmod("id", n_shards).cast("int"))
     return dealt.repartitionById(n_shards, "shard")
 
 

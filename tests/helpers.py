@@ -1,6 +1,7 @@
 """Building small inputs and reading what jobs wrote."""
 
 import random
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -62,6 +63,22 @@ def run_ahead(spark: SparkSession, folder: str, queries: Iterable[Callable]):
         pool.shutdown(cancel_futures=True)
 
 
+def most_rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The most rows that one task of the ``job`` read from a shuffle."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    stages = [store.taskList(stage, 0, 10_000) for it in jobs for stage in it.stageIds]
+    metrics = (tasks.apply(at).taskMetrics() for tasks in stages for at in range(tasks.size()))
+    return max(it.get().shuffleReadMetrics().recordsRead() for it in metrics if it.isDefined())
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that computed ``rows``."""
     rows.collect()
